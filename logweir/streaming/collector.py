@@ -32,5 +32,5 @@ def start_collector(
 
 def read_collected(spark: SparkSession, target: str) -> DataFrame:
     """The committed records: ``line`` is the JSON text, and ``parsed`` tells whether the source line was an object."""
-    records = spark.read.schema("value string, parsed string").text(target)
-    return records.selectExpr("value AS line", "boolean(parsed) AS parsed")
+    in_parsed_folder = "split_part(_metadata.file_path, '/', -2) = 'parsed=true'"
+    return spark.read.text(target).selectExpr("value AS line", f"{in_parsed_folder} AS parsed")

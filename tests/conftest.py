@@ -6,6 +6,7 @@ import pytest
 
 from logweir.operators.ordered import SLICE_ROWS_SETTING
 from logweir.session import local_session
+from tests.odd_tables import OddTables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -34,3 +35,17 @@ def tiny_slices(spark):
     spark.conf.set(SLICE_ROWS_SETTING, "7")
     yield
     spark.conf.unset(SLICE_ROWS_SETTING)
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd"), **OddTables(1).tables())
+
+
+@pytest.fixture(params=["recorded", "odd"])
+def tables(request):
+    """The recorded tables, and then the odd ones under tiny slices."""
+    if request.param == "recorded":
+        return request.getfixturevalue("data_dir")
+    request.getfixturevalue("tiny_slices")
+    return request.getfixturevalue("odd_dir")
