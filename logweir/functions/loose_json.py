@@ -1,9 +1,10 @@
 """Reading JSON objects whose keys and value types are not known in advance.
 
 ``from_json`` into a string map forgets whether "200.7" was a number or a string, respells numbers,
-and ignores whatever follows the object. So before parsing, one regular expression rewrites every
-string and number as a *tagged* string: ``"abc"`` becomes ``"|abc"`` and ``1.50`` becomes ``"1.50|"``.
-A parsed object is a map from tagged keys to tagged values; read it with the accessors below.
+and ignores whatever follows the object. So before parsing, one regular expression *tags* the values
+that would lose something. The number ``1.50`` becomes the string ``"|1.50|"``, and a string that
+could pass for another kind of value, such as ``"true"``, becomes ``"||true"``. A parsed object is a
+map from keys to such values; read them with the ``as_`` functions.
 """
 
 from __future__ import annotations
@@ -12,32 +13,39 @@ from collections.abc import Iterable, Mapping
 
 from logweir.functions.sql import quoted
 
-_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_CHARS = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
-_NEXT_SCALAR = rf'\G([^"0-9-]*+)(?:"({_STRING_BODY})"|({_NUMBER})(?!\s*:))'
-_TAGGED_SCALAR = rf'"([^"|]++)\|"|(")\|({_STRING_BODY}")'
+# A key, or a string that starts like no tag, object, array, boolean or escape.
+_PLAIN_STRING = rf'"(?:(?![|{{\[tf\\]){_CHARS}"|{_CHARS}"(?=\s*:))'
+_NEXT_TO_TAG = rf'\G((?:[^"0-9-]*+{_PLAIN_STRING})*+[^"0-9-]*+)(?:"({_CHARS})"|({_NUMBER})(?!\s*:))'
+_UNTAGGED_STRING = rf'"(?:(?!\|){_CHARS}"|{_CHARS}"(?=:))'
+_NEXT_TO_UNTAG = rf'\G((?:[^"]*+{_UNTAGGED_STRING})*+[^"]*+)(?:(")\|\|({_CHARS}")|"\|([^|]++)\|")'
 _ESCAPED_SURROGATES = r"\\uD[89AB][0-9A-F]{2}\\uD[C-F][0-9A-F]{2}"
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
-def _parse_whole(tagged: str, kind: str, end_mark: str, is_end_mark: str, result: str) -> str:
-    """Parse exactly one value: an untagged end mark, which no input can forge, must come right after it."""
-    parsed = f"from_json(concat('[', {tagged}, ',{end_mark}]'), 'array<{kind}>', {_STRICT})"
-    return f"transform(array({parsed}), p -> CASE WHEN size(p) = 2 AND {is_end_mark} THEN {result} END)[0]"
+def _tag(text: str) -> str:
+    return f"""regexp_replace({text}, r'{_NEXT_TO_TAG}', '$1"|$3|$2"')"""
 
 
-def _tag(text: str) -> str:
-    return f"""regexp_replace({text}, r'{_NEXT_SCALAR}', '$1"$3|$2"')"""
+def _untag(text: str) -> str:
+    return f"regexp_replace({text}, r'{_NEXT_TO_UNTAG}', '$1$2$3$4')"
 
 
-def _untag(nested: str) -> str:
+def _nested_text(nested: str) -> str:
     """The compact text of a nested value, with characters beyond U+FFFF unescaped again."""
     return rf"""aggregate(
         array_distinct(regexp_extract_all({nested}, r'{_ESCAPED_SURROGATES}', 0)),
-        regexp_replace({nested}, r'{_TAGGED_SCALAR}', '$1$2$3'),
+        {_untag(nested)},
         (plain, pair) -> replace(plain, pair, decode(unhex(replace(pair, r'\u', '')), 'UTF-16BE')))"""
 
 
+def _parse_whole(tagged: str, kind: str, end_mark: str, found_mark: str, result: str) -> str:
+    """Parse exactly one value: the string "|", which tagging never leaves, must come right after it."""
+    parsed = f"from_json(concat('[', {tagged}, ',{end_mark}]'), 'array<{kind}>', {_STRICT})"
+    return f"transform(array({parsed}), p -> CASE WHEN size(p) = 2 AND {found_mark} = '|' THEN {result} END)[0]"
+
+
 def _last_of_each_key(members: str) -> str:
     keys = f"map_keys({members})"
     is_last = f"NOT array_contains(slice({keys}, i + 2, size({members})), entry.key)"
@@ -47,70 +55,67 @@ def _last_of_each_key(members: str) -> str:
 
 def parse_object(text: str) -> str:
     """The members of ``text`` if it is exactly one JSON object, else null. A repeated key's last value wins."""
-    is_end_mark = "map_contains_key(p[1], 'end')"
-    return _parse_whole(_tag(text), "map<string,string>", '{"end":""}', is_end_mark, _last_of_each_key("p[0]"))
+    return _parse_whole(_tag(text), "map<string,string>", '{"":"|"}', "p[1]['']", _last_of_each_key("p[0]"))
 
 
 def parse_elements(text: str) -> str:
-    """The tagged elements of a JSON array, or a lone object as the only element; else null."""
+    """The elements of a JSON array, or a lone object as the only element; else null."""
     lone = rf"({text} RLIKE r'^[ \t\r\n]*+\{{')"
     listed = f"concat(if({lone}, '[', ''), {_tag(text)}, if({lone}, ']', ''))"
-    elements = f"if(size(p[0]) > 1 AND {lone}, NULL, p[0])"
-    return _parse_whole(listed, "array<string>", '["end"]', "p[1] = array('end')", elements)
+    return _parse_whole(listed, "array<string>", '["|"]', "get(p[1], 0)", f"if(size(p[0]) > 1 AND {lone}, NULL, p[0])")
+
+
+def member(members: str, key: str) -> str:
+    """The value under ``key``; null if it is absent or JSON null."""
+    return f"{members}[{quoted(key)}]"
 
 
 def as_object(value: str) -> str:
-    """The members of a tagged value that is an object, else null."""
+    """The members of a value that is an object, else null."""
     parsed = f"CASE WHEN startswith({value}, '{{') THEN from_json({value}, 'map<string,string>') END"
     return f"transform(array({parsed}), parsed -> {_last_of_each_key('parsed')})[0]"
 
 
-def member(members: str, key: str) -> str:
-    """The tagged value under ``key``; null if it is absent or JSON null."""
-    return f"{members}[{quoted('|' + key)}]"
-
-
 def as_string(value: str) -> str:
     """The content of a JSON string; null for any other value."""
-    return f"CASE WHEN startswith({value}, '|') THEN substr({value}, 2) END"
+    return f"""CASE WHEN startswith({value}, '||') THEN substr({value}, 3)
+        WHEN left({value}, 1) NOT IN ('|', '{{', '[', 't', 'f') THEN {value} END"""
 
 
 def as_number(value: str) -> str:
     """A JSON number as a double; null for any other value."""
-    is_number = f"endswith({value}, '|') AND NOT startswith({value}, '|')"
+    is_number = f"startswith({value}, '|') AND NOT startswith({value}, '||')"
     return f"CASE WHEN {is_number} THEN try_cast(replace({value}, '|') AS double) END"
 
 
-def _non_string_text(value: str) -> str:
-    return f"if(endswith({value}, '|'), replace({value}, '|'), {_untag(value)})"
-
-
 def as_text(value: str) -> str:
     """A string's content, a number as written, or the compact JSON text of any other value."""
-    return f"coalesce({as_string(value)}, {_non_string_text(value)})"
+    return f"""CASE WHEN (left({value}, 1) IN ('|', '{{', '[')) IS NOT TRUE THEN {value}
+        WHEN startswith({value}, '||') THEN substr({value}, 3)
+        WHEN startswith({value}, '|') THEN replace({value}, '|')
+        ELSE {_nested_text(value)} END"""
 
 
-def _without(members: str, keys: Iterable[str]) -> str:
-    return f"map_filter({members}, (k, v) -> k NOT IN ({', '.join(quoted('|' + key) for key in keys)}))"
+def _without(members: str, keys: Iterable[str], condition: str) -> str:
+    return f"map_filter({members}, (k, v) -> k NOT IN ({', '.join(map(quoted, keys))}) AND {condition})"
 
 
 def other_members(members: str, known: Iterable[str]) -> str:
     """A plain map of the non-null members outside ``known``, each value as text."""
-    entries = f"filter(map_entries({_without(members, known)}), e -> e.value IS NOT NULL)"
-    return f"map_from_entries(transform({entries}, e -> (substr(e.key, 2), {as_text('e.value')})))"
-
-
-def _json_string(text: str) -> str:
-    return f"btrim(to_json(array({text})), '[]')"
+    return f"transform_values({_without(members, known, 'v IS NOT NULL')}, (k, v) -> {as_text('v')})"
 
 
 def render_object(members: str, replacements: Mapping[str, str]) -> str:
-    """The object as compact JSON with some keys set to strings. A null replacement leaves its key out."""
-    value = f"""CASE WHEN e.value IS NULL THEN 'null'
-        WHEN startswith(e.value, '|') THEN {_json_string("substr(e.value, 2)")}
-        ELSE {_non_string_text("e.value")} END"""
-    replaced = ", ".join(f"{quoted('|' + key)}, concat('|', {text})" for key, text in replacements.items())
-    entries = f"""concat(map_entries({_without(members, replacements)}),
-        filter(map_entries(map({replaced})), e -> e.value IS NOT NULL))"""
-    pairs = f"transform({entries}, e -> concat({_json_string('substr(e.key, 2)')}, ':', {value}))"
-    return f"concat('{{', array_join({pairs}, ','), '}}')"
+    """The object as compact JSON with some keys set to strings. A null replacement leaves its key out.
+
+    Spark writes the strings, numbers and nulls in one call. The other values are JSON already and follow them.
+    """
+    is_json = "(left(v, 1) IN ('{', '[', 't', 'f')) IS TRUE"
+    replaced = ", ".join(f"{quoted(key)}, concat('||', {text})" for key, text in replacements.items())
+    scalars = f"""array(
+        btrim(to_json({_without(members, replacements, f"NOT {is_json}")}), '{{}}'),
+        btrim(to_json(named_struct({replaced}), map('ignoreNullFields', 'true')), '{{}}'))"""
+    others = f"""transform(map_entries({_without(members, replacements, is_json)}),
+        e -> concat(btrim(to_json(array(e.key)), '[]'), ':', e.value))"""
+    tagged = f"concat('{{', array_join(array_remove(concat({scalars}, {others}), ''), ','), '}}')"
+    return _untag(tagged)

@@ -28,7 +28,7 @@ def ceil_to(number: str, step: int) -> str:
 
 def divide_half_even(dividend: str, divisor: str) -> str:
     """The exact quotient of an integer and a positive integer, rounded half to even."""
-    top, bottom = f"abs(CAST({dividend} AS decimal(36, 0)))", f"CAST({divisor} AS decimal(20, 0))"
+    top, bottom = f"abs(bigint({dividend}))", f"bigint({divisor})"
     half_up = f"(2 * {top} + {bottom}) div (2 * {bottom})"
     tie_above_even = f"(2 * {top}) % (4 * {bottom}) = {bottom}"
     return f"(if({dividend} < 0, -1, 1) * ({half_up} - int({tie_above_even})))"

@@ -24,9 +24,8 @@ def message_hash(text: str) -> str:
     The hash is h = 31h + u over UTF-16 units, so a character beyond U+FFFF counts as its two
     surrogates. The least 32-bit integer has no positive twin and stays negative.
     """
-    code_points = f"transform(split(coalesce({text}, ''), ''), letter -> ascii(letter))"
-    two_units = "(h * 31 + 55232 + shiftright(point, 10)) * 31 + 56320 + (point & 1023)"
+    two_units = "(h * 31 + 55232 + shiftright(ascii(letter), 10)) * 31 + 56320 + (ascii(letter) & 1023)"
     return f"""aggregate(
-        {code_points}, 0L,
-        (h, point) -> if(point < 65536, h * 31 + point, {two_units}) & 4294967295,
+        split(coalesce({text}, ''), ''), 0L,
+        (h, letter) -> if(octet_length(letter) < 4, h * 31 + ascii(letter), {two_units}) & 4294967295,
         h -> CASE WHEN h < 2147483648 THEN h WHEN h = 2147483648 THEN -h ELSE 4294967296 - h END)"""

@@ -22,16 +22,15 @@ def parse_instant(text: str) -> str:
     return f"CASE WHEN {text} RLIKE r'{_WELL_FORMED}' THEN unix_millis(try_cast({text} AS timestamp_ltz)) END"
 
 
-def _wall_clock(instant: str) -> str:
-    seconds = f"({floor_to(instant, SECOND)} div {SECOND})"
-    return f"string(TIMESTAMP_NTZ '1970-01-01 00:00:00' + {seconds} * INTERVAL '1' SECOND)"
+def _digits(instant: str, unit: int, cycle: int, width: int = 2) -> str:
+    return f"lpad(string(pmod({instant}, {cycle}) div {unit}), {width}, '0')"
 
 
 def format_instant(instant: str) -> str:
     """``YYYY-MM-DDThh:mm:ss.ffffffZ``, without the fraction if that is zero."""
-    millis = f"pmod({instant}, {SECOND})"
-    fraction = f"if({millis} = 0, '', concat('.', lpad(string({millis}), 3, '0'), '000'))"
-    return f"concat(replace({_wall_clock(instant)}, ' ', 'T'), {fraction}, 'Z')"
+    clock = ", ".join(_digits(instant, unit, cycle) for unit, cycle in ((HOUR, DAY), (MINUTE, HOUR), (SECOND, MINUTE)))
+    fraction = f"if({instant} % {SECOND} = 0, '', concat('.', {_digits(instant, 1, SECOND, width=3)}, '000'))"
+    return f"concat({utc_day(instant)}, 'T', concat_ws(':', {clock}), {fraction}, 'Z')"
 
 
 def utc_day(instant: str) -> str:
@@ -41,7 +40,7 @@ def utc_day(instant: str) -> str:
 
 def utc_hour(instant: str) -> str:
     """``YYYY-MM-DD--HH``, the name of an archive folder."""
-    return f"replace(substring_index({_wall_clock(instant)}, ':', 1), ' ', '--')"
+    return f"concat({utc_day(instant)}, '--', {_digits(instant, HOUR, DAY)})"
 
 
 def to_epoch_ms(text: str) -> int:

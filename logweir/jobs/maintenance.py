@@ -11,7 +11,7 @@ from logweir.functions.text import has_digit
 from logweir.operators.audits import leaks_by_host
 from logweir.operators.records import mask_fields
 from logweir.session import materialize
-from logweir.sources.stores import Archive
+from logweir.sources.stores import Archive, Stores
 from logweir.sources.table import Table
 
 _FILE = "input_file_name()"
@@ -57,6 +57,12 @@ def expire_days(store: Table, as_of: date, keep_days: int) -> DataFrame:
     )
 
 
+def apply_retention(stores: Stores, as_of: date, search_days: int, metrics_days: int) -> DataFrame:
+    """Expire the old days of the search and metrics stores. The archive keeps everything."""
+    search = expire_days(stores.search, as_of, search_days).selectExpr("'search' AS store", "*")
+    return search.unionByName(expire_days(stores.metrics, as_of, metrics_days).selectExpr("'metrics' AS store", "*"))
+
+
 def remask_archive(rows: DataFrame, target: Archive) -> DataFrame:
     """Write archive ``rows`` with all user ids masked to a new archive, and report which hosts had leaked them."""
 

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from logweir.operators.records import explode_batches, normalize_records
 from logweir.operators.wire import encode_events
-from logweir.session import cached, materialize
+from logweir.session import materialize
 from logweir.sources.table import Batch
 from logweir.sources.topic import Topic
+from logweir.streaming.job import StreamJob
+
+_log = logging.getLogger(__name__)
 
 # Headers that say where in which post a record stood.
 POST_HEADERS = {"batch_id": "bigint", "position": "int"}
@@ -26,8 +30,18 @@ class Shipment(NamedTuple):
 def ship_batches(batches: DataFrame, topic: Topic, batch: Batch | None = None) -> Shipment:
     """Publish every acceptable element, keyed by correlation id, so that a request stays in one partition, in order."""
     posts = batches.selectExpr("batch_id", "received_ms AS append_ms", "body")
-    with cached(normalize_records(explode_batches(posts), clock="append_ms")) as events:
-        records = materialize(encode_events(events.where("accepted")))
-        shipment = Shipment(*events.selectExpr("count_if(accepted)", "count_if(NOT accepted)").first())
-    topic.publish(records, ["append_ms", "batch_id", "position"], batch)
-    return shipment
+    records = materialize(encode_events(normalize_records(explode_batches(posts), clock="append_ms")))
+    topic.publish(records.where("accepted"), ["append_ms", "batch_id", "position"], batch)
+    return Shipment(*records.selectExpr("count_if(accepted)", "count_if(NOT accepted)").first())
+
+
+class Shipper(StreamJob):
+    """Ship a stream of posts, each exactly once."""
+
+    def __init__(self, topic: Topic, checkpoint: str) -> None:
+        super().__init__(topic.spark, checkpoint)
+        self.topic = topic
+
+    def handle(self, rows: DataFrame, batch: Batch) -> None:
+        shipment = ship_batches(rows, self.topic, batch)
+        _log.info("Batch %d: %d records accepted, %d failed", batch.number, *shipment)

@@ -106,3 +106,15 @@ def label_logs(logs: DataFrame, templates: DataFrame) -> DataFrame:
         .agg(*exprs("min(struct(wildcards, template)).template AS template"))
     )
     return lookup_join(logs, materialize(labels), "message")
+
+
+def template_traffic(logs: DataFrame, templates: DataFrame) -> DataFrame:
+    """New logs counted by service and template. Those that fit none are ``novel`` and counted by their shape."""
+    messages = logs.groupBy("service_name", "message").agg(*exprs("count(*) AS logs", "min(event_time_ms) AS first_ms"))
+    shape = f"array_join(transform({_TOKENS}, token -> if({has_digit('token')}, '{WILDCARD}', token)), ' ')"
+    return (
+        label_logs(materialize(messages), templates)
+        .selectExpr("service_name", f"nvl(template, {shape}) AS pattern", "template IS NULL AS novel", "logs", "first_ms")
+        .groupBy("service_name", "pattern", "novel")
+        .agg(*exprs("sum(logs) AS logs", "count(*) AS messages", "min(first_ms) AS first_ms"))
+    )

@@ -42,8 +42,10 @@ def _reading(counter: str) -> str:
 def _rate(counter: str, previous: str) -> str:
     """Growth per second to one decimal. A counter that was reset gives 0, and no elapsed time gives null."""
     elapsed = f"(sample_ms - {previous}.sample_ms)"
-    growth = f"greatest(0, CAST({counter} AS decimal(20, 0)) - {previous}.total)"
-    tenths = divide_half_even(f"{growth} * {10 * SECOND}", elapsed)
+    growth = f"greatest(0, {counter} - {previous}.total)"
+    # Only the remainder is scaled as an integer, so a huge jump of the counter cannot overflow.
+    rest = divide_half_even(f"{growth} % {elapsed} * {10 * SECOND}", elapsed)
+    tenths = f"(double({growth} div {elapsed}) * {10 * SECOND} + {rest})"
     return f"CASE WHEN {counter} IS NOT NULL AND {elapsed} > 0 THEN {tenths} / 10 END"
 
 

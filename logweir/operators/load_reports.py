@@ -119,3 +119,24 @@ def burst_report(samples: DataFrame, slack: int = 50) -> DataFrame:
         )
         .selectExpr("*", f"nvl(lag_final <= lag_first + {slack}, false) AS drained")
     )
+
+
+def burst_series(samples: DataFrame) -> DataFrame:
+    """The backlog through each burst, with the records per second by which it shrank since the last reading of it."""
+    order = ["sample_ms", "sample_id"]
+    readings = samples.where("phase = 'burst'").select("bench_id", *order, "consumer_lag", "processing_rate")
+    linked = with_running(
+        readings,
+        ["bench_id"],
+        order,
+        minus_start_ms=group_max("-sample_ms"),
+        last=max_before("CASE WHEN consumer_lag IS NOT NULL THEN struct(sample_ms, sample_id, consumer_lag) END"),
+    )
+    return linked.selectExpr(
+        "bench_id",
+        "sample_id",
+        "sample_ms + minus_start_ms AS elapsed_ms",
+        "consumer_lag",
+        "processing_rate",
+        f"try_divide({SECOND}d * (last.consumer_lag - consumer_lag), sample_ms - last.sample_ms) AS drain_rate",
+    )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from logweir.functions.numbers import floor_to
-from logweir.functions.sql import exprs, with_exprs
+from logweir.functions.sql import exprs, with_costly, with_exprs
 
 SLICE_ROWS_SETTING = "spark.logweir.maxRowsPerSlice"
 _MAX_SLICE_ROWS = 4_000_000
@@ -84,9 +84,7 @@ def with_running(
     position = f"struct({', '.join([*keys, *order])})"
     row_count = rows.count() if row_count is None else row_count
     slices = _slice_count(rows, row_count)
-    strides = ", ".join(str(1 << power) for power in reversed(range(slices.bit_length() + 1)))
-    cuts_passed = f"aggregate(array({strides}), 0, (n, step) -> if(get(_cuts, n + step - 1) <= {position}, n + step, n))"
-    sliced = with_exprs(rows.withColumn("_cuts", _cuts(rows, position, row_count, slices)), _slice=cuts_passed)
+    sliced = _with_slice(rows.withColumn("_cuts", _cuts(rows, position, row_count, slices)), position, slices)
 
     within = {name: column.over(column.value, ["_slice", *keys], order) for name, column in columns.items()}
     result = with_exprs(sliced.drop("_cuts"), _part=f"struct({', '.join(['_slice', *keys])})", **within)
@@ -105,17 +103,25 @@ def _slice_count(rows: DataFrame, row_count: int) -> int:
 
 
 def _cuts(rows: DataFrame, position: str, row_count: int, slices: int) -> Column:
-    """A sorted array of the positions at which a new slice starts, from a sample of bounded size."""
+    """The sorted positions, fewer than ``slices``, at which a new slice starts, from a sample of bounded size."""
     positions = rows.selectExpr(f"{position} AS position")
     cuts = "[]"
     if slices > 1:
         share = min(1.0, slices * _SAMPLES_PER_SLICE / row_count)
-        stride = max(1, round(share * row_count / slices))
-        picks = f"filter(sort_array(collect_list(position)), (cut, i) -> i > 0 AND i % {stride} = 0)"
-        cuts = positions.sample(share, seed=0).selectExpr(f"to_json({picks})").first()[0]
+        sample = positions.sample(share, seed=0).selectExpr("sort_array(collect_list(position)) AS drawn")
+        picks = f"filter(drawn, (cut, i) -> i > 0 AND i % ceil(size(drawn) / {slices}) = 0)"
+        cuts = sample.selectExpr(f"to_json({picks})").first()[0]
     return F.from_json(F.lit(cuts), ArrayType(positions.schema[0].dataType))
 
 
+def _with_slice(rows: DataFrame, position: str, slices: int) -> DataFrame:
+    """Add ``_slice``, the number of cuts at or before the row, by a binary search unrolled into projections."""
+    rows = with_exprs(rows, _position=position, _slice="0")
+    for stride in (1 << power for power in reversed(range(slices.bit_length()))):
+        rows = with_exprs(rows, _slice=f"_slice + if(get(_cuts, _slice + {stride - 1}) <= _position, {stride}, 0)")
+    return with_costly(rows, "_slice", "_slice").drop("_position")
+
+
 def _other_slices(sliced: DataFrame, keys: Sequence[str], columns: dict[str, Running]) -> DataFrame:
     """For each part of a divided group, what the group's other slices contribute to it."""
 

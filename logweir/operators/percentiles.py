@@ -28,9 +28,8 @@ def value_ranks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
 def percentile_of_ranks(value: str, percent: int) -> str:
     """An aggregate over ``value_ranks`` that picks an actual value, never an interpolated one."""
-    near = f"{percent} * (group_size - 1) BETWEEN 100 * (below - 1) AND 100 * (below + copies)"
     holds = f"{nearest_index(percent, 'group_size')} - below BETWEEN 0 AND copies - 1"
-    return f"max(CASE WHEN {near} AND {holds} THEN {value} END)"
+    return f"max(CASE WHEN {holds} THEN {value} END)"
 
 
 def latency_percentiles(logs: DataFrame, percents: Sequence[int] = PERCENTS) -> DataFrame:

@@ -16,6 +16,8 @@ from logweir.operators.ordered import first_per_group
 # The fields that are matched and counted by their exact value.
 KEYWORD_FIELDS = ("service_name", "level", "correlation_id", "status_class", "region", "endpoint", "user_id", "host")
 
+MODES = ("any", "all", "exact")
+
 # Longer messages are found by their words only; they are not ranked by exact text.
 EXACT_MESSAGE_CHARS = 256
 
@@ -40,8 +42,8 @@ def _matches(mode: str, query: str) -> str:
         "all": f"size({wanted}) > 0 AND size(array_except({wanted}, _tokens)) = 0",
         "exact": f"message = {quoted(query)}",
     }
-    if mode not in conditions:
-        raise ValueError(f"The search mode must be one of {', '.join(conditions)}, not {mode!r}.")
+    if mode not in MODES:
+        raise ValueError(f"The search mode must be one of {', '.join(MODES)}, not {mode!r}.")
     return conditions[mode]
 
 

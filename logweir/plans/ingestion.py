@@ -15,10 +15,10 @@ from logweir.schemas import EVENT, TOPIC_ARRIVAL
 from logweir.session import scratch_folder
 from logweir.sources.files import Folder
 from logweir.sources.log_files import restore_log_files, write_service_logs
-from logweir.sources.replay import stretches
+from logweir.sources.replay import split_evenly
 from logweir.sources.stores import DeadLetters, Stores
 from logweir.sources.table import Table
-from logweir.sources.tables import read_table
+from logweir.sources.tables import read_table, read_table_spread
 from logweir.sources.topic import Topic
 from logweir.streaming.collector import read_collected, start_collector
 
@@ -26,7 +26,7 @@ _FLAT_FIELDS = [name for name in EVENT if name != "extra"]
 
 
 def _line_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    objects = records.parse_lines(read_table(spark, data_dir, "log_lines")).where("record IS NOT NULL")
+    objects = records.parse_lines(read_table_spread(spark, data_dir, "log_lines")).where("record IS NOT NULL")
     return records.lines_to_events(objects, clock="read_ms")
 
 
@@ -36,7 +36,7 @@ def collect_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
     The hosts' files appear in two waves, and the collector is stopped between them.
     """
     folder = scratch_folder(spark, "collector")
-    waves = stretches(read_table(spark, data_dir, "log_lines"), "crc32(host)", count=2)
+    waves = split_evenly(read_table(spark, data_dir, "log_lines"), "crc32(host)", parts=2)
     for lines in waves:
         restore_log_files(lines, f"{folder}/logs")
         start_collector(spark, f"{folder}/logs", f"{folder}/records", f"{folder}/checkpoint").awaitTermination()
@@ -69,14 +69,14 @@ def collect_extra_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the accepted and failed records of each posted batch, with its shipper's running totals."""
-    return records.ingest_counts(read_table(spark, data_dir, "shipper_batches"))
+    return records.ingest_counts(read_table_spread(spark, data_dir, "shipper_batches"))
 
 
 def ship_batches_to_topic(spark: SparkSession, data_dir: str, partitions: int = 3) -> DataFrame:
     """Publish the posted batches as binary events, and return them as decoded from the topic."""
     folder = scratch_folder(spark, "shipper")
     target = Topic(spark, f"{folder}/topic", partitions, POST_HEADERS)
-    shipment = ship_batches(read_table(spark, data_dir, "shipper_batches"), target)
+    shipment = ship_batches(read_table_spread(spark, data_dir, "shipper_batches"), target)
     Folder(spark, folder).publish_json("shipment.json", shipment._asdict())
     place = [*POST_HEADERS, "partition_no", "record_offset"]
     fields = ["correlation_id", "service_name", "timestamp", "status_code", "ingest_ts_ms"]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logweir.functions.times import to_epoch_ms
 from logweir.models import error_risk, templates, unusual_traces, volume_forecast
+from logweir.operators.enrichment import valid_logs
 from logweir.operators.joins import lookup_join
 from logweir.operators.metrics import current_metrics
 from logweir.session import materialize, scratch_folder
@@ -36,6 +37,12 @@ def learn_message_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup_join(learned, table, "template").select("message", "logs", "template", "template_logs")
 
 
+def label_new_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the incoming logs by the templates learned from the archive, and flag the patterns never seen there."""
+    table = templates.template_table(templates.learn_templates(read_table(spark, data_dir, "log_archive")))
+    return templates.template_traffic(valid_logs(read_table(spark, data_dir, "log_events")), _saved(table, "templates"))
+
+
 def forecast_log_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn to forecast each service's next-minute volume, and forecast the last fifth of its history."""
     folder = scratch_folder(spark, "volume-model")

@@ -60,3 +60,8 @@ def benchmark_ramp_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_burst_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every benchmark whether the backlog drained after the traffic burst."""
     return load_reports.burst_report(read_table(spark, data_dir, "bench_samples"))
+
+
+def benchmark_burst_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart how the backlog grew and drained through every benchmark's burst."""
+    return load_reports.burst_series(read_table(spark, data_dir, "bench_samples"))

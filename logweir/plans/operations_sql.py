@@ -82,3 +82,10 @@ FROM (
     SELECT bench_id, list(consumer_lag ORDER BY sample_ms, sample_id) FILTER (consumer_lag IS NOT NULL) AS lags
     FROM bench_samples WHERE phase = 'burst' GROUP BY bench_id)
 """
+
+BENCHMARK_BURST_SERIES = """
+SELECT bench_id, sample_id, sample_ms - min(sample_ms) OVER burst AS elapsed_ms, consumer_lag, processing_rate,
+    1000 * (lag(consumer_lag IGNORE NULLS) OVER burst - consumer_lag)
+        / nullif(sample_ms - lag(if(consumer_lag IS NULL, NULL, sample_ms) IGNORE NULLS) OVER burst, 0) AS drain_rate
+FROM bench_samples WHERE phase = 'burst' WINDOW burst AS (PARTITION BY bench_id ORDER BY sample_ms, sample_id)
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import islice
+
 from pyspark.sql import DataFrame, SparkSession
 
 from logweir.functions.numbers import floor_to
@@ -12,7 +14,7 @@ from logweir.operators.dead_letters import INVALID, LATE
 from logweir.operators.metrics import SLIDING, TUMBLING, WindowKind, with_epoch_bounds
 from logweir.schemas import MEASURES
 from logweir.session import scratch_folder
-from logweir.sources.replay import Inbox, replay, stretches
+from logweir.sources.replay import deliveries, even_cuts, replay
 from logweir.sources.stores import Archive, DeadLetters, MetricsStore, SearchStore, Stores
 from logweir.sources.tables import read_table
 from logweir.streaming.alerts import AlertMonitor
@@ -22,6 +24,7 @@ from logweir.streaming.processor import EventProcessor, TopicProcessor
 from logweir.streaming.rates import ProcessingRate
 from logweir.streaming.requests import TraceAssembler, UnansweredRequests
 from logweir.streaming.sinks import Archiver, MetricsWriter, SearchIndexer
+from logweir.streaming.watermarked import WatermarkedMetrics
 from logweir.streaming.windows import LateEvents, WindowCorrections, WindowMetrics
 
 
@@ -66,17 +69,17 @@ def resume_after_stop(spark: SparkSession, data_dir: str, stop_at: str = "2025-0
     """Crash the main job with a batch written but not acknowledged, start it again, and count what the stores hold."""
     target, checkpoint = _folders(spark, "recovery")
     events = read_table(spark, data_dir, "log_events")
-    inbox = Inbox(events, scratch_folder(spark, "inbox"))
-    *acknowledged, interrupted = stretches(events.where(f"ingest_ts_ms < {to_epoch_ms(stop_at)}"), "ingest_ts_ms", count=2)
+    stop_ms = to_epoch_ms(stop_at)
+    earlier_cuts = even_cuts(events.where(f"ingest_ts_ms < {stop_ms}"), "ingest_ts_ms", stretches=2)
+    arrivals = deliveries(events, "ingest_ts_ms", [*earlier_cuts, stop_ms], scratch_folder(spark, "inbox"))
 
     first_run = EventProcessor(Stores.under(spark, target), checkpoint, windows=[TUMBLING])
-    inbox.feed(acknowledged, first_run.start)
-    inbox.deliver(interrupted)
-    stop_unacknowledged(first_run, inbox.stream())
+    for stream in islice(arrivals, len(earlier_cuts)):
+        first_run.start(stream).awaitTermination()
+    stop_unacknowledged(first_run, next(arrivals))
 
     stores = Stores.under(spark, target)
-    second_run = EventProcessor(stores, checkpoint, windows=[TUMBLING])
-    inbox.feed([events.where(f"ingest_ts_ms >= {to_epoch_ms(stop_at)}")], second_run.start)
+    EventProcessor(stores, checkpoint, windows=[TUMBLING]).start(next(arrivals)).awaitTermination()
     kinds = [f"int(kind = '{kind}') AS {kind}" for kind in (INVALID, LATE)]
     return _tally(
         ["service_name"],
@@ -87,11 +90,15 @@ def resume_after_stop(spark: SparkSession, data_dir: str, stop_at: str = "2025-0
     )
 
 
+def _windows(metrics: DataFrame) -> DataFrame:
+    return with_epoch_bounds(metrics).selectExpr("service_name", "window_start_ms", "window_end_ms", *MEASURES)
+
+
 def _window_metrics(spark: SparkSession, data_dir: str, kind: WindowKind) -> DataFrame:
     target, checkpoint = _folders(spark, "metrics")
     job = WindowMetrics(MetricsStore(spark, target), checkpoint, [kind])
     _feed(job, data_dir)
-    return with_epoch_bounds(job.store.read()).selectExpr("service_name", "window_start_ms", "window_end_ms", *MEASURES)
+    return _windows(job.store.read())
 
 
 def stream_tumbling_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,6 +111,15 @@ def stream_sliding_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return _window_metrics(spark, data_dir, SLIDING)
 
 
+def stream_archive_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Play the archive back in event-time order, and keep one-minute metrics on Spark's own watermark."""
+    target, checkpoint = _folders(spark, "metrics")
+    job = WatermarkedMetrics(MetricsStore(spark, target), checkpoint)
+    logs = read_table(spark, data_dir, "log_archive").select("service_name", "event_time_ms", "level", "latency_ms")
+    replay(logs, "event_time_ms", scratch_folder(spark, "inbox"), job.start)
+    return _windows(job.totals.read())
+
+
 def stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report every event that came too late for its one-minute window."""
     target, checkpoint = _folders(spark, "late-events")

@@ -41,6 +41,11 @@ WHERE window_type = 'sliding_1m_10s' AND (seen_ms IS NULL OR seen_ms < window_st
 GROUP BY ALL
 """
 
+STREAM_ARCHIVE_METRICS = f"""
+SELECT service_name, minute_ms AS window_start_ms, minute_ms + 60000 AS window_end_ms, {MEASURES}
+FROM (SELECT *, {floored("event_time_ms", 60_000)} AS minute_ms FROM log_archive) GROUP BY ALL
+"""
+
 STREAM_LATE_EVENTS = f"""
 SELECT record_id, 'late_event' AS reason, service_name AS service, correlation_id AS cid, event_time_ms,
     seen_ms - event_time_ms AS behind_ms

@@ -16,7 +16,7 @@ from logweir.operators.metrics import current_metrics, with_epoch_bounds
 from logweir.operators.validation import reason_class, validate_events
 from logweir.schemas import MEASURES
 from logweir.session import scratch_folder
-from logweir.sources.replay import stretches
+from logweir.sources.replay import split_evenly
 from logweir.sources.stores import Archive, Stores
 from logweir.sources.tables import read_table
 
@@ -64,7 +64,7 @@ def read_archive_range(
 def compact_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the logs in one commit per group of hosts, compact the small files that leaves, and report per hour."""
     archive = Archive(spark, scratch_folder(spark, "archive"))
-    for rows in stretches(read_table(spark, data_dir, "log_archive"), "xxhash64(host)"):
+    for rows in split_evenly(read_table(spark, data_dir, "log_archive"), "xxhash64(host)"):
         archive.write(rows)
     return maintenance.compact_archive(archive)
 
@@ -76,9 +76,7 @@ def apply_retention(
     stores = Stores.under(spark, scratch_folder(spark, "retention"), archive=False)
     stores.search.write(read_table(spark, data_dir, "search_docs"))
     stores.metrics.write(current_metrics(read_table(spark, data_dir, "metric_writes")))
-    search = maintenance.expire_days(stores.search, date.fromisoformat(as_of), search_days)
-    metrics = maintenance.expire_days(stores.metrics, date.fromisoformat(as_of), metrics_days)
-    return search.selectExpr("'search' AS store", "*").unionByName(metrics.selectExpr("'metrics' AS store", "*"))
+    return maintenance.apply_retention(stores, date.fromisoformat(as_of), search_days, metrics_days)
 
 
 def remask_archive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,14 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+# Jobs cache a batch only for the moments in which its outputs are written, so compressing it does not pay.
+CACHE_SETTINGS = {
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 SETTINGS = {
+    **CACHE_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -35,7 +42,6 @@ def local_session(cores: int | str = "*", memory: str = "8g") -> SparkSession:
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
-            "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
         },
     )
 

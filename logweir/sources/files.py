@@ -24,6 +24,11 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._system.exists(self._new_path(self.path(name)))
 
+    def file_size(self, name: str) -> int | None:
+        """The size of a file in bytes; ``None`` for a folder."""
+        status = self._system.getFileStatus(self._new_path(self.path(name)))
+        return status.getLen() if status.isFile() else None
+
     def glob(self, pattern: str) -> list[str]:
         """The names that match ``pattern``, sorted."""
         literal_root = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.root)
@@ -40,14 +45,22 @@ class Folder:
 
     def publish_json(self, name: str, content: dict) -> None:
         """Create a new file that readers see whole or not at all."""
-        draft, target = self._new_path(self.path(f".draft-{uuid.uuid4().hex}")), self._new_path(self.path(name))
-        stream = self._system.create(draft, False)
+        draft = f".draft-{uuid.uuid4().hex}"
+        stream = self._system.create(self._new_path(self.path(draft)), False)
         try:
             stream.write(json.dumps(content).encode())
         finally:
             stream.close()
-        if self._system.exists(target) or not self._system.rename(draft, target):
-            raise FileExistsError(f"Another writer created {self.path(name)} first.")
+        self.move(draft, name)
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file or folder, never over another one."""
+        target = self._new_path(self.path(new_name))
+        if self._system.exists(target) or not self._system.rename(self._new_path(self.path(name)), target):
+            raise FileExistsError(f"Another writer created {self.path(new_name)} first.")
+
+    def make(self, name: str) -> None:
+        self._system.mkdirs(self._new_path(self.path(name)))
 
     def discard(self, name: str) -> None:
         """Remove a folder. Only for uniquely named ones that the caller wrote itself in this run."""

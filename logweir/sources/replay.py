@@ -2,45 +2,52 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from itertools import pairwise
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-_ROWS_PER_FILE = 250_000
+from logweir.functions.sql import with_exprs
+from logweir.sources.files import Folder
 
+# Small row groups let all cores share a batch that consists of few files.
+_SPLITTABLE = {"parquet.block.size": str(4 * 1024 * 1024)}
 
-def stretches(rows: DataFrame, arrival: str, count: int = 3) -> list[DataFrame]:
-    """All ``rows`` in up to ``count`` consecutive stretches of about equal size, by a non-null integer expression."""
-    shares = ", ".join(f"{step / count}d" for step in range(1, count + 1))
+
+def even_cuts(rows: DataFrame, arrival: str, stretches: int = 3) -> list[int]:
+    """The values of an integer expression that cut ``rows`` into stretches of about equal size."""
+    shares = ", ".join(f"{step / stretches}d" for step in range(1, stretches + 1))
     quantiles = rows.selectExpr(f"percentile_approx({arrival}, array({shares}), 100)").first()[0] or []
-    edges = [-(2**63), *sorted(set(quantiles[:-1])), 2**63]
-    return [rows.where(f"{arrival} >= {low} AND {arrival} < {high}") for low, high in pairwise(edges)]
+    return sorted(set(quantiles[:-1]))
 
 
-class Inbox:
-    """A folder into which rows are delivered as Parquet files, and from which a job reads them as a stream."""
+def _stretch_number(arrival: str, cuts: Sequence[int]) -> str:
+    return " + ".join(["0", *(f"int({arrival} >= {cut})" for cut in cuts)])
 
-    def __init__(self, like: DataFrame, folder: str) -> None:
-        self._spark, self._schema, self._folder = like.sparkSession, like.schema, folder
 
-    def deliver(self, rows: DataFrame) -> None:
-        rows.write.mode("append").option("maxRecordsPerFile", _ROWS_PER_FILE).parquet(self._folder)
+def split_evenly(rows: DataFrame, by: str, parts: int = 3) -> list[DataFrame]:
+    """All ``rows`` in up to ``parts`` consecutive stretches of a non-null integer expression."""
+    cuts = even_cuts(rows, by, parts)
+    return [rows.where(f"{_stretch_number(by, cuts)} = {number}") for number in range(len(cuts) + 1)]
 
-    def stream(self) -> DataFrame:
-        return self._spark.readStream.schema(self._schema).parquet(self._folder)
 
-    def feed(self, deliveries: Iterable[DataFrame], start: Callable[[DataFrame], StreamingQuery]) -> None:
-        """After each delivery, ``start`` the job from its checkpoint and let it catch up.
+def deliveries(rows: DataFrame, arrival: str, cuts: Sequence[int], folder: str) -> Iterator[DataFrame]:
+    """A file stream of ``rows``, yielded again each time the next stretch between ``cuts`` has arrived in it.
 
-        The job rests while files arrive, so it never sees half a delivery out of order.
-        """
-        for rows in deliveries:
-            self.deliver(rows)
-            start(self.stream()).awaitTermination()
+    The table is read once. Let the job catch up and rest before taking the next stretch, so that it
+    never sees half of one.
+    """
+    spark, files = rows.sparkSession, Folder(rows.sparkSession, folder)
+    numbered = with_exprs(rows, stretch=_stretch_number(arrival, cuts))
+    numbered.write.options(**_SPLITTABLE).partitionBy("stretch").parquet(files.path("waiting"))
+    files.make("arrived")
+    for number in range(len(cuts) + 1):
+        if files.exists(f"waiting/stretch={number}"):
+            files.move(f"waiting/stretch={number}", f"arrived/{number}")
+        yield spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true").parquet(files.path("arrived"))
 
 
 def replay(rows: DataFrame, arrival: str, folder: str, start: Callable[[DataFrame], StreamingQuery]) -> None:
-    """Stream a whole table through a job in several batches, in the order of its ``arrival`` column."""
-    Inbox(rows, folder).feed(stretches(rows, arrival), start)
+    """Stream a whole table in arrival order through a job, which starts from its checkpoint for each stretch."""
+    for stream in deliveries(rows, arrival, even_cuts(rows, arrival), folder):
+        start(stream).awaitTermination()

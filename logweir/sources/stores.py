@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logweir.functions.times import to_datetime, utc_day, utc_hour
 from logweir.operators.enrichment import to_archive_rows, to_search_docs
@@ -44,7 +45,22 @@ class SearchStore(_TimeTable):
 
     def upsert_logs(self, logs: DataFrame, arrival: Sequence[str], batch: Batch | None = None) -> None:
         """Store enriched logs. Of several with one id, the last to arrive wins."""
-        self.write(newest_per_key(to_search_docs(logs), ["doc_id"], *arrival), batch)
+        self.write(newest_per_key(to_search_docs(logs), ["doc_id"], *arrival), batch, gather=False)
+
+    def read_request(self, correlation_id: str) -> DataFrame:
+        """The documents of one request.
+
+        Their ids start with the request's. Only a filter on the key can run before the newest copies are picked.
+        """
+        candidates = self.read().where(F.col("doc_id").startswith(f"{correlation_id}:"))
+        return candidates.where(F.col("correlation_id") == correlation_id)
+
+    def read_newest(self, documents: int) -> DataFrame:
+        """The last few days, enough of them to hold the newest ``documents``."""
+        days, span = sorted(self.commits()), 1
+        while span < len(days) and self.read(days[-span:]).limit(documents).count() < documents:
+            span *= 2
+        return self.read(days[-span:])
 
 
 class Archive(_TimeTable):
@@ -60,7 +76,7 @@ class Archive(_TimeTable):
 
     def append_logs(self, logs: DataFrame, batch: Batch | None = None) -> None:
         """Store enriched logs."""
-        self.write(to_archive_rows(logs), batch)
+        self.write(to_archive_rows(logs), batch, gather=False)
 
 
 class MetricsStore(_TimeTable):
@@ -100,6 +116,10 @@ class Stores:
             MetricsStore(spark, f"{root}/metrics") if metrics else None,
         )
 
+    def tables(self) -> list[Table]:
+        """The stores that are switched on."""
+        return [table for table in (self.dead_letters, self.search, self.archive, self.metrics) if table]
+
 
 def read_plain_archive(spark: SparkSession, root: str) -> DataFrame:
     """Archive rows from Parquet files that another tool laid out in folders of any shape."""

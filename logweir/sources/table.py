@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +37,6 @@ class Layout:
     key: tuple[str, ...] = ()
     file_order: tuple[str, ...] = ()
     file_format: str = "parquet"
-    write_options: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def columns(self) -> Schema:
@@ -72,6 +71,11 @@ class Table:
         self._folder = Folder(spark, root)
         self._versions = Versions(spark, self._folder.path("_manifests"))
         self._written: set[str] = set()
+        self._listed: tuple[list[str], DataFrame | None] = [], None
+
+    @property
+    def root(self) -> str:
+        return self._folder.root
 
     @property
     def version(self) -> int:
@@ -100,16 +104,25 @@ class Table:
             return rows
         return rows.unionByName(newest_per_key(self._scan(layered), [self.layout.partition, *self.layout.key], "version"))
 
-    def write(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Append or upsert ``rows``, unless ``batch`` has been applied. They must be unique on the table's key."""
+    def read_commit(self, version: int) -> DataFrame:
+        """The rows that one version of the table wrote."""
+        written = {name: [one for one in ids if one.startswith(f"{version}-")] for name, ids in self.commits().items()}
+        return self._scan(written).drop("version")
+
+    def write(self, rows: DataFrame, batch: Batch | None = None, gather: bool = True) -> None:
+        """Append or upsert ``rows``, unless ``batch`` has been applied. They must be unique on the table's key.
+
+        Without ``gather`` nothing is shuffled and each task writes its own files, which suits rows
+        that fall into few partitions.
+        """
         if not self.holds(batch):
-            self._commit(rows, batch=batch)
+            self._commit(self._placed(rows, gather), batch=batch)
 
     def replace(
         self, partitions: Collection[str], rows: DataFrame, check: Callable[[DataFrame], None] | None = None
     ) -> None:
         """Swap ``partitions`` for ``rows`` in one step. ``check`` sees the new files first and vetoes by raising."""
-        self._commit(rows, retire=partitions, check=check)
+        self._commit(self._placed(rows, gather=True), retire=partitions, check=check)
 
     def drop(self, partitions: Collection[str]) -> None:
         """Take whole partitions out of the table, without reading or writing any row."""
@@ -142,25 +155,25 @@ class Table:
         return [self._name(partition, commit) for partition, ids in commits.items() for commit in ids]
 
     def _scan(self, commits: Mapping[str, list[str]]) -> DataFrame:
-        if not commits:
-            return no_rows(self.spark, {**self.layout.columns, "version": "bigint"})
-        rows = self.spark.read.load(
-            [self._folder.path(name) for name in self._folders(commits)],
-            format=self.layout.file_format,
-            schema=ddl({**self.layout.columns, "commit": "string"}),
-            basePath=self._folder.root,
-        )
-        return rows.selectExpr(*self.layout.columns, "bigint(substring_index(commit, '-', 1)) AS version")
+        paths, columns = [self._folder.path(name) for name in self._folders(commits)], self.layout.columns
+        if not paths:
+            return no_rows(self.spark, {**columns, "version": "bigint"})
+        # Committed folders never change, so reading the same ones again needs no second listing.
+        if paths != self._listed[0]:
+            reader = self.spark.read.schema(ddl({**columns, "commit": "string"})).option("basePath", self.root)
+            self._listed = paths, reader.load(paths, self.layout.file_format)
+        return self._listed[1].selectExpr(*columns, "bigint(substring_index(commit, '-', 1)) AS version")
+
+    def _placed(self, rows: DataFrame, gather: bool) -> DataFrame:
+        layout = self.layout
+        derived = [f"{layout.partition_value} AS {layout.partition}"] if layout.partition_value else []
+        placed = rows.selectExpr(*layout.schema, *derived)
+        return gathered(placed, layout.partition) if gather else placed
 
     def _write_files(self, rows: DataFrame, commit: str) -> dict[str, list[str]]:
-        layout = self.layout
-        placed = rows.selectExpr(*layout.schema)
-        if layout.partition_value:
-            placed = with_exprs(placed, **{layout.partition: layout.partition_value})
-        ordered = with_exprs(gathered(placed, layout.partition), commit=f"'{commit}'").sortWithinPartitions(
-            layout.partition, "commit", *layout.file_order
-        )
-        ordered.write.save(self._folder.root, layout.file_format, "append", [layout.partition, "commit"], **layout.write_options)
+        folders = [self.layout.partition, "commit"]
+        ordered = with_exprs(rows, commit=f"'{commit}'").sortWithinPartitions(*folders, *self.layout.file_order)
+        ordered.write.save(self.root, self.layout.file_format, mode="append", partitionBy=folders)
         names = self._folder.glob(self._name("*", commit))
         self._written.update(names)
         return {name.split("/")[0].partition("=")[2]: [commit] for name in names}

@@ -23,8 +23,9 @@ class Topic(Table):
         self.partitions = partitions
 
     def next_offsets(self) -> dict[int, int]:
-        """The offset that each non-empty partition gives to its next record."""
-        return {number: last + 1 for number, last in self.read().groupBy("partition_no").max("record_offset").collect()}
+        """The offset that each non-empty partition gives to its next record, read from its last commit alone."""
+        newest = self._scan({partition: ids[-1:] for partition, ids in self.commits().items()})
+        return {number: last + 1 for number, last in newest.groupBy("partition_no").max("record_offset").collect()}
 
     def publish(self, records: DataFrame, order: Sequence[str], batch: Batch | None = None) -> None:
         """Append records so that those of one key share a partition and follow each other in ``order``."""
@@ -50,3 +51,18 @@ def stream_kafka_topic(spark: SparkSession, servers: str, topic: str = "logs", m
     if max_records_per_batch:
         options["maxOffsetsPerTrigger"] = str(max_records_per_batch)
     return from_kafka_rows(spark.readStream.format("kafka").options(**options).load())
+
+
+def to_kafka_rows(records: DataFrame) -> DataFrame:
+    """Topic records as rows for Spark's Kafka sink.
+
+    Kafka keeps order only for a single producer, so each partition is sent by one task, in offset order.
+    """
+    in_order = records.repartition("partition_no").sortWithinPartitions("partition_no", "record_offset")
+    return in_order.selectExpr("partition_no AS `partition`", "record_key AS key", "payload AS value")
+
+
+def publish_to_kafka(records: DataFrame, servers: str, topic: str = "logs") -> None:
+    """Send a batch of topic records to Kafka, at least once. Needs Spark's Kafka connector on the class path."""
+    options = {"kafka.bootstrap.servers": servers, "kafka.compression.type": "lz4", "topic": topic}
+    to_kafka_rows(records).write.format("kafka").options(**options).save()

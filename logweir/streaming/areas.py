@@ -8,26 +8,23 @@ from logweir.functions.numbers import floor_to
 from logweir.functions.sql import exprs
 from logweir.functions.times import MINUTE, utc_day
 from logweir.operators.enrichment import enrich_lookup, valid_logs
-from logweir.sources.table import Batch, Layout, Table
-from logweir.streaming.job import StreamJob
+from logweir.sources.table import Layout, Table
+from logweir.streaming.job import AggregationJob
 
 AREA_TOTAL = {"area": "string", "window_start_ms": "bigint", "count": "bigint", "error_count": "bigint", "error_rate": "double"}
 
 
-class AreaErrors(StreamJob):
+class AreaErrors(AggregationJob):
     """Look up each event's area and keep totals per area and window in Spark's state store.
 
     Every event counts however late it is, so there is no watermark. The state is one row per area
     and window, which grows with the calendar and not with the traffic.
     """
 
-    output_mode = "update"
-
     def __init__(self, sites: DataFrame, target: str, checkpoint: str, window_ms: int = 5 * MINUTE) -> None:
-        super().__init__(sites.sparkSession, checkpoint)
-        self.sites, self.window_ms = sites, window_ms
         layout = Layout(AREA_TOTAL, "day", utc_day("window_start_ms"), key=("area", "window_start_ms"))
-        self.totals = Table(self.spark, target, layout)
+        super().__init__(Table(sites.sparkSession, target, layout), checkpoint)
+        self.sites, self.window_ms = sites, window_ms
 
     def prepare(self, source: DataFrame) -> DataFrame:
         logs = valid_logs(source).selectExpr("region", "event_time_ms", "level")
@@ -37,10 +34,3 @@ class AreaErrors(StreamJob):
             .agg(*exprs("count(*) AS count", "count_if(level = 'ERROR') AS error_count"))
             .selectExpr("*", "error_count / count AS error_rate")
         )
-
-    def handle(self, rows: DataFrame, batch: Batch) -> None:
-        if self.totals.holds(batch):
-            # The state store advances only when the batch is computed, even if its result is stored already.
-            rows.write.format("noop").mode("append").save()
-        else:
-            self.totals.write(rows, batch)

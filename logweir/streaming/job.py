@@ -7,19 +7,24 @@ remembered is a table beside Spark's checkpoint.
 
 from __future__ import annotations
 
+import logging
+import time
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
 from functools import partial
 from typing import ClassVar
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from logweir.schemas import Schema, ddl
-from logweir.session import run_together
+from logweir.session import CACHE_SETTINGS, run_together
 from logweir.sources.files import Folder, Versions
-from logweir.sources.table import Batch, no_rows
+from logweir.sources.table import Batch, Table, no_rows
+
+_log = logging.getLogger(__name__)
 
 
 class Carried:
@@ -100,6 +105,9 @@ class StreamJob(ABC):
         """
 
         def on_batch(rows: DataFrame, number: int) -> None:
+            # The batch belongs to the stream's private copy of the session, so the caller's is not changed.
+            for name, value in CACHE_SETTINGS.items():
+                rows.sparkSession.conf.set(name, value)
             # A new checkpoint numbers its batches from 0 again, but has a new id.
             batch = Batch(self._stream_id(), number)
             if not self.carried.holds(batch):
@@ -111,9 +119,46 @@ class StreamJob(ABC):
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         return writer.start(checkpointLocation=self._checkpoint.root)
 
+    def catch_up(self, source: Table) -> None:
+        """Handle the new commits of a table that is only ever appended to, each as one batch."""
+        for version in range(1, source.version + 1):
+            batch = Batch(source.root, version)
+            if not self.carried.holds(batch):
+                self.handle(self.prepare(source.read_commit(version)), batch)
+
     def closing_batch(self) -> Batch:
         """The identity of a last step that settles whatever is still open once the stream has ended."""
         return Batch(f"{self._stream_id()}-end", self.carried.version)
 
     def _stream_id(self) -> str:
         return self._checkpoint.read_json("metadata")["id"]
+
+
+class AggregationJob(StreamJob):
+    """A streaming aggregation in Spark's own state store, whose changed rows are upserted after each batch."""
+
+    output_mode = "update"
+
+    def __init__(self, totals: Table, checkpoint: str) -> None:
+        super().__init__(totals.spark, checkpoint)
+        self.totals = totals
+
+    def handle(self, rows: DataFrame, batch: Batch) -> None:
+        if self.totals.holds(batch):
+            # The state store advances only when the batch is computed, even if its result is stored already.
+            rows.write.format("noop").mode("append").save()
+        else:
+            self.totals.write(rows, batch)
+
+
+def run_with_restarts(start: Callable[[], StreamingQuery], restarts: int = 3, pause_s: float = 10.0) -> None:
+    """Run a stream to its end. After a failure, pause and start it again from its checkpoint, ``restarts`` times."""
+    for restarts_left in reversed(range(restarts + 1)):
+        try:
+            start().awaitTermination()
+            return
+        except StreamingQueryException as failure:
+            if not restarts_left:
+                raise
+            _log.warning("The stream failed and restarts in %s s: %s", pause_s, failure)
+            time.sleep(pause_s)

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from logweir.functions.sql import quoted, with_exprs
 from logweir.operators.metrics import TUMBLING, WindowKind, log_totals, to_metrics
+from logweir.sources.stores import MetricsStore
+from logweir.streaming.job import AggregationJob
 
 
 def with_event_time(logs: DataFrame, delay_ms: int) -> DataFrame:
@@ -29,3 +31,14 @@ def watermarked_metrics(logs: DataFrame, kind: WindowKind = TUMBLING) -> DataFra
         window_end_ms="unix_millis(window.end)",
     )
     return to_metrics(totals)
+
+
+class WatermarkedMetrics(AggregationJob):
+    """Keep one kind of window current in the metrics store from a stream of enriched logs."""
+
+    def __init__(self, store: MetricsStore, checkpoint: str, kind: WindowKind = TUMBLING) -> None:
+        super().__init__(store, checkpoint)
+        self.kind = kind
+
+    def prepare(self, source: DataFrame) -> DataFrame:
+        return watermarked_metrics(source, self.kind)

@@ -67,3 +67,8 @@ def assert_matches_sql(frame, folder, statement):
     assert layout(actual) == layout(expected), f"got {layout(actual)}, wanted {layout(expected)}"
     assert_same_rows(*([tuple(row.values()) for row in table.to_pylist()] for table in (actual, expected)))
     return actual.num_rows
+
+
+def contents(stores):
+    """Everything that readers of the stores see, in a form that compares equal regardless of order."""
+    return [sorted(table.read().toJSON().collect()) for table in stores.tables()]

@@ -32,10 +32,11 @@ JSON_VALUES = ["null", "true", "false", "0", "-0", "200", "200.7", "-200.7", "1.
 JSON_VALUES += ["2147483648", "-2147483648.9", "1" * 30, '"404"', '"200.7"', '"3000000000"', '"true"', '"NaN"', '""']
 JSON_VALUES += ['"|"', '"5|"', '"1d"', r'"a\"b\\"', r'"\u00e9\n7"', '"$1 [x]"', '"rider-٤٢-42"', '"{}"', "[]", "{ }"]
 JSON_VALUES += ['[1.0, "a b", null, [true]]', '{"z": {"k": "🚕|"}, "a": 1e-7, "": "\\""}']
+JSON_VALUES += ['{"||k": "||v", "|5|": "|5|", "t": "false"}', '"||"', '"|7|"', '"[1]"', r'"\u007b}"', '"fine"']
 JSON_KEYS = [*sorted(by_hand.KNOWN_KEYS), "status_code", "latency_ms", "Level", "amount", "log", "", "|", "a.b", "end"]
-JSON_KEYS += [r"user\u005fid", "extra", "ingest_ts_ms"]
+JSON_KEYS += [r"user\u005fid", "extra", "ingest_ts_ms", "||k", "|5|"]
 JUNK_LINES = ["", " ", "17", "null", "[1, 2]", '"text"', "worker 60 is listening\r", "{}", '{"a": 1} x', '{"a": 1}{}']
-JUNK_LINES += ['{"a": 1},{"end": ""}]', "{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": 1.}', '{"a": -}', "{1: 2}"]
+JUNK_LINES += ['{"a": 1},{"": "|"}]', "{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": 1.}', '{"a": -}', "{1: 2}"]
 JUNK_LINES += ['{"a": 1,}', '{"user_id": "rider-42', '{"a": "x\ty"}', '[{"a": 1}]', '{"a": 1}]', ' {"a": 1}\r']
 
 
