@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from logweir.functions.numbers import ceil_to, divide_half_even
 from logweir.functions.sql import exprs
 from logweir.functions.times import SECOND
-from logweir.operators.ordered import group_max, group_sum, sum_through, with_running
+from logweir.operators.ordered import group_max, group_sum, max_before, sum_through, with_running
 from logweir.operators.percentiles import PERCENTS, nearest_index
 from logweir.session import materialize
 
