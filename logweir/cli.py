@@ -10,6 +10,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logweir import schemas
 from logweir.functions.times import to_epoch_ms
 from logweir.jobs.backfill import backfill
 from logweir.jobs.ingest import FileIngest, line_account
@@ -19,30 +20,46 @@ from logweir.jobs.shipper import POST_HEADERS, Shipper
 from logweir.operators import alerts, dashboards, search, traces
 from logweir.operators.enrichment import DEBUG_KEEP_RATE
 from logweir.plans import named_queries
-from logweir.schemas import NUMBERED_EVENT, POSTED_BATCH, TOPIC_RECORD, ddl
 from logweir.session import build_session
+from logweir.sources.log_files import file_stream
 from logweir.sources.stores import Stores, read_plain_archive
 from logweir.sources.table import Batch
 from logweir.sources.topic import Topic, stream_kafka_topic
+from logweir.streaming.alerts import AlertMonitor
 from logweir.streaming.collector import start_collector
 from logweir.streaming.job import run_with_restarts
 from logweir.streaming.processor import TopicProcessor
+from logweir.streaming.rates import ProcessingRate
+from logweir.streaming.requests import TraceAssembler, UnansweredRequests
+from logweir.streaming.windows import WindowCorrections
 
 Options = argparse.Namespace
 Command = Callable[[SparkSession, Options], DataFrame | None]
 
+# Each live monitor's job, and the layout of the rows that it follows.
+MONITORS = {
+    "incidents": (AlertMonitor, schemas.METRIC_WRITE),
+    "traces": (TraceAssembler, schemas.NUMBERED_EVENT),
+    "unanswered": (UnansweredRequests, schemas.NUMBERED_EVENT),
+    "corrections": (WindowCorrections, schemas.NUMBERED_EVENT),
+    "rates": (ProcessingRate, schemas.HEALTH_POLL),
+}
+
 
 def _collect(spark: SparkSession, options: Options) -> None:
     """Follow log files, and write their lines as tagged, masked JSON records."""
-    run_with_restarts(
-        lambda: start_collector(spark, options.logs, options.records, options.checkpoint, interval=options.interval)
-    )
+    pace = {"interval": options.interval, "max_files_per_batch": options.max_files}
+    run_with_restarts(lambda: start_collector(spark, options.logs, options.records, options.checkpoint, **pace))
+
+
+def _follow(spark: SparkSession, options: Options, folder: str, schema: schemas.Schema) -> DataFrame:
+    return file_stream(spark, options.max_files).schema(schemas.ddl(schema)).parquet(folder)
 
 
 def _ship(spark: SparkSession, options: Options) -> None:
     """Publish a folder of posted batches to a topic table."""
     job = Shipper(Topic(spark, options.topic, options.partitions, POST_HEADERS), options.checkpoint)
-    posts = spark.readStream.schema(ddl(POSTED_BATCH)).parquet(options.posts)
+    posts = _follow(spark, options, options.posts, schemas.POSTED_BATCH)
     run_with_restarts(lambda: job.start(posts, options.interval))
 
 
@@ -50,13 +67,26 @@ def _process(spark: SparkSession, options: Options) -> None:
     """Fan the log topic out to search, archive, metrics and dead letters."""
     stores = Stores.under(spark, options.stores, options.search, options.archive, options.metrics)
     job = TopicProcessor(stores, options.checkpoint, options.debug_keep_rate)
+
+    def tidy(_: Batch) -> None:
+        for table in (stores.search, stores.archive, stores.metrics):
+            if table:
+                table.compact_settled(options.compact_at)
+
     if options.topic:
-        job.catch_up(Topic(spark, options.topic))
+        job.catch_up(Topic(spark, options.topic), after_batch=tidy)
         return
     if options.kafka:
         source = stream_kafka_topic(spark, options.kafka, options.kafka_topic, options.max_records)
     else:
-        source = spark.readStream.schema(ddl(TOPIC_RECORD)).parquet(options.records)
+        source = _follow(spark, options, options.records, schemas.TOPIC_RECORD)
+    run_with_restarts(lambda: job.start(source, options.interval, after_batch=tidy))
+
+
+def _watch(spark: SparkSession, options: Options) -> None:
+    """Run a live monitor on a folder of arriving Parquet files."""
+    monitor, schema = MONITORS[options.monitor]
+    job, source = monitor(spark, options.target, options.checkpoint), _follow(spark, options, options.source, schema)
     run_with_restarts(lambda: job.start(source, options.interval))
 
 
@@ -64,13 +94,13 @@ def _ingest(spark: SparkSession, options: Options) -> DataFrame:
     """Load new log files straight into the stores, and account for every line."""
     stores = Stores.under(spark, options.stores)
     job = FileIngest(stores, f"{options.stores}/line_counts", options.checkpoint, options.debug_keep_rate)
-    job.run(options.logs)
+    job.run(options.logs, options.max_files)
     return line_account(job.line_counts.read(), stores.archive.read())
 
 
 def _backfill(spark: SparkSession, options: Options) -> None:
     """Reprocess the events of a time range into the stores."""
-    events = spark.read.schema(ddl(NUMBERED_EVENT)).parquet(options.events)
+    events = spark.read.schema(schemas.ddl(schemas.NUMBERED_EVENT)).parquet(options.events)
     backfill(events, Stores.under(spark, options.stores), options.start, options.end, options.debug_keep_rate)
 
 
@@ -100,10 +130,10 @@ def _retain(spark: SparkSession, options: Options) -> DataFrame:
 
 
 def _unused(spark: SparkSession, options: Options) -> None:
-    """List the folders that compaction, retention or a crash left behind, for deletion."""
+    """List the paths that compaction, retention or a crash left behind, for deletion."""
     for table in Stores.under(spark, options.stores).tables():
-        for folder in table.unused_folders():
-            print(folder)
+        for path in table.unused_folders() + table.old_manifests():
+            print(path)
 
 
 def _trace(spark: SparkSession, options: Options) -> DataFrame:
@@ -150,7 +180,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="logweir", description="Collect, store and analyse service logs on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    live, ranged, shown = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    paced, live, ranged, shown = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    paced.add_argument("--max-files", type=int, help="the most input files in one batch")
     live.add_argument("--interval", help="keep running, with a batch this often, such as '30 seconds'")
     ranged.add_argument("--start", type=to_epoch_ms, required=True, help="ISO 8601; UTC unless it names a zone")
     ranged.add_argument("--end", type=to_epoch_ms, required=True)
@@ -165,20 +196,24 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(place)
         return added
 
-    command(_collect, "logs records checkpoint", live)
-    command(_ship, "posts topic checkpoint", live).add_argument("--partitions", type=int, default=3)
+    command(_collect, "logs records checkpoint", paced, live)
+    command(_ship, "posts topic checkpoint", paced, live).add_argument("--partitions", type=int, default=3)
 
-    process = command(_process, "stores checkpoint", live)
+    process = command(_process, "stores checkpoint", paced, live)
     source = process.add_mutually_exclusive_group(required=True)
     source.add_argument("--topic", help="work off a topic table that 'ship' wrote")
     source.add_argument("--records", help="follow a folder of Parquet files of topic records")
     source.add_argument("--kafka", metavar="SERVERS", help="follow a Kafka topic")
     process.add_argument("--kafka-topic", default="logs")
     process.add_argument("--max-records", type=int, help="the most Kafka records in one batch")
+    process.add_argument("--compact-at", type=int, default=50, help="compact quiet partitions with this many commits")
     for store in ("search", "archive", "metrics"):
         process.add_argument(f"--{store}", action=argparse.BooleanOptionalAction, default=True)
 
-    ingest, reprocess = command(_ingest, "logs stores checkpoint", shown), command(_backfill, "events stores", ranged)
+    command(_watch, "source target checkpoint", paced, live).add_argument("--monitor", choices=MONITORS, required=True)
+
+    ingest = command(_ingest, "logs stores checkpoint", paced, shown)
+    reprocess = command(_backfill, "events stores", ranged)
     for sampling in (process, ingest, reprocess):
         sampling.add_argument("--debug-keep-rate", type=float, default=DEBUG_KEEP_RATE)
 

@@ -1,0 +1,10 @@
+"""Looking things up in arrays."""
+
+from __future__ import annotations
+
+
+def count_up_to(ascending: str, value: str, max_size: int) -> str:
+    """How many elements of a sorted array are at most ``value``, by binary search. ``max_size`` bounds its size."""
+    strides = ", ".join(str(1 << power) for power in reversed(range(max(max_size, 1).bit_length())))
+    step = f"passed + if(get({ascending}, passed + stride - 1) <= {value}, stride, 0)"
+    return f"aggregate(array({strides}), 0, (passed, stride) -> {step})"

@@ -21,11 +21,7 @@ def search_tokens(text: str) -> str:
 def message_hash(text: str) -> str:
     """The magnitude of the JVM's 32-bit string hash, which is part of a search document's id.
 
-    The hash is h = 31h + u over UTF-16 units, so a character beyond U+FFFF counts as its two
-    surrogates. The least 32-bit integer has no positive twin and stays negative.
+    The least 32-bit integer has no positive twin, and wraps around to itself.
     """
-    two_units = "(h * 31 + 55232 + shiftright(ascii(letter), 10)) * 31 + 56320 + (ascii(letter) & 1023)"
-    return f"""aggregate(
-        split(coalesce({text}, ''), ''), 0L,
-        (h, letter) -> if(octet_length(letter) < 4, h * 31 + ascii(letter), {two_units}) & 4294967295,
-        h -> CASE WHEN h < 2147483648 THEN h WHEN h = 2147483648 THEN -h ELSE 4294967296 - h END)"""
+    signed = f"bigint(java_method('java.util.Objects', 'hashCode', coalesce({text}, '')))"
+    return f"((abs({signed}) + {2**31}) % {2**32} - {2**31})"

@@ -21,16 +21,17 @@ def backfill(events: DataFrame, stores: Stores, start_ms: int, end_ms: int, debu
     """
     if start_ms >= end_ms:
         raise ValueError("A backfill's start must lie before its end.")
-    in_range = valid_logs(events, clock="ingest_ts_ms").where(f"event_time_ms >= {start_ms} AND event_time_ms < {end_ms}")
+    in_range = valid_logs(events, clock="ingest_ts_ms").where(f"event_time_ms BETWEEN {start_ms} AND {end_ms - 1}")
     with cached(sample_debug(in_range, debug_keep_rate)) as logs:
         outputs = []
         if stores.metrics:
             whole = window_totals(logs).where(f"window_start_ms >= {start_ms} AND window_end_ms <= {end_ms}")
             outputs.append(lambda: stores.metrics.write(to_metrics(whole)))
         if stores.search:
-            outputs.append(lambda: stores.search.upsert_logs(logs, EVENT_ARRIVAL))
+            outputs.append(lambda: stores.search.upsert_logs(logs, EVENT_ARRIVAL, gather=True))
         if stores.archive:
-            outputs.append(lambda: stores.archive.append_logs(not_archived(logs, stores.archive.read_range(start_ms, end_ms))))
+            missing = not_archived(logs, stores.archive.read_range(start_ms, end_ms))
+            outputs.append(lambda: stores.archive.append_logs(missing, gather=True))
         run_together(events.sparkSession, outputs)
 
 

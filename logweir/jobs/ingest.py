@@ -13,14 +13,16 @@ from logweir.operators.enrichment import DEBUG_KEEP_RATE, enrich, is_kept
 from logweir.operators.metrics import WINDOW, WINDOWS, to_metrics, window_totals
 from logweir.operators.records import COLLECTOR, is_collectable, lines_to_events, parse_lines
 from logweir.operators.validation import validate_events
-from logweir.session import cached, run_together
+from logweir.session import cached, job_settings, run_together
 from logweir.sources.log_files import stream_log_lines
 from logweir.sources.stores import Stores
 from logweir.sources.table import Batch, Layout, Table
 from logweir.streaming.job import StreamJob
 
 OUTCOMES = ("skipped", "invalid", "sampled_out", "archived")
-LINE_COUNTS = Layout({"read_ms": "bigint", "host": "string", "outcome": "string", "lines": "bigint"}, "day", utc_day("read_ms"))
+LINE_COUNTS = Layout(
+    {"read_ms": "bigint", "host": "string", "outcome": "string", "lines": "bigint"}, "day", utc_day("read_ms")
+)
 
 
 def classify_lines(lines: DataFrame, debug_keep_rate: float = DEBUG_KEEP_RATE, collector: str = COLLECTOR) -> DataFrame:
@@ -29,9 +31,10 @@ def classify_lines(lines: DataFrame, debug_keep_rate: float = DEBUG_KEEP_RATE, c
     A line that is no JSON object becomes an invalid event whose message is the line, all digits masked.
     """
     records = parse_lines(with_exprs(lines, line=f"CASE WHEN {is_collectable('line')} THEN line END"))
+    fault = "CASE WHEN NOT parsed THEN 'not_a_json_object' WHEN status_code IS NULL THEN 'status_out_of_range' END"
     events = with_exprs(
         lines_to_events(with_exprs(records, parsed="record IS NOT NULL"), "read_ms", collector),
-        decode_error="CASE WHEN NOT parsed THEN 'not_a_json_object' WHEN status_code IS NULL THEN 'status_out_of_range' END",
+        decode_error=fault,
         message=f"if(parsed, message, {mask_digits('line')})",
     )
     outcome = f"""CASE WHEN line IS NULL THEN 'skipped' WHEN reason IS NOT NULL THEN 'invalid'
@@ -46,16 +49,19 @@ class FileIngest(StreamJob):
     out again from the archive, so they also count the lines of earlier runs.
     """
 
-    def __init__(self, stores: Stores, line_counts: str, checkpoint: str, debug_keep_rate: float = DEBUG_KEEP_RATE) -> None:
+    def __init__(
+        self, stores: Stores, line_counts: str, checkpoint: str, debug_keep_rate: float = DEBUG_KEEP_RATE
+    ) -> None:
         if stores.metrics and not stores.archive:
             raise ValueError("Metrics of loaded files are worked out from the archive, so it must be switched on.")
         super().__init__(stores.dead_letters.spark, checkpoint)
         self.stores, self.debug_keep_rate = stores, debug_keep_rate
         self.line_counts = Table(self.spark, line_counts, LINE_COUNTS)
 
-    def run(self, log_folder: str) -> None:
+    def run(self, log_folder: str, max_files_per_batch: int | None = None) -> None:
         """Load what is in ``log_folder`` now, and return when it is stored."""
-        self.start(stream_log_lines(self.spark, log_folder)).awaitTermination()
+        with job_settings(self.spark):
+            self.start(stream_log_lines(self.spark, log_folder, max_files_per_batch)).awaitTermination()
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return classify_lines(source, self.debug_keep_rate)
@@ -77,13 +83,19 @@ class FileIngest(StreamJob):
 
     def _archive_and_measure(self, logs: DataFrame, batch: Batch) -> None:
         archive, metrics = self.stores.archive, self.stores.metrics
+        is_first_load = archive.version == 0
         archive.append_logs(logs, batch)
         if metrics:
-            reach = max(kind.size_ms for kind in WINDOWS)
-            edges = ", ".join(floor_to(f"(event_time_ms + {shift})", HOUR) for shift in (-reach, reach))
-            hours = logs.selectExpr(f"explode(array({edges})) AS hour_ms").distinct().selectExpr(utc_hour("hour_ms"))
-            totals = window_totals(archive.read({name for (name,) in hours.collect()}))
-            metrics.write(to_metrics(totals.join(window_totals(logs), list(WINDOW), "left_semi")), batch)
+            metrics.write(to_metrics(window_totals(logs) if is_first_load else recounted_windows(logs, archive)), batch)
+
+
+def recounted_windows(logs: DataFrame, archive: Archive) -> DataFrame:
+    """The archive's totals for the windows that ``logs`` fall into. Only the hours around those are read."""
+    reach = max(kind.size_ms for kind in WINDOWS)
+    edges = ", ".join(floor_to(f"(event_time_ms + {shift})", HOUR) for shift in (-reach, reach))
+    hours = logs.selectExpr(f"explode(array({edges})) AS hour_ms").distinct().selectExpr(utc_hour("hour_ms"))
+    totals = window_totals(archive.read({name for (name,) in hours.collect()}))
+    return totals.join(window_totals(logs), list(WINDOW), "left_semi")
 
 
 def line_account(line_counts: DataFrame, archive: DataFrame) -> DataFrame:
@@ -91,4 +103,5 @@ def line_account(line_counts: DataFrame, archive: DataFrame) -> DataFrame:
     dropped = line_counts.where("outcome != 'archived'").selectExpr("host", "outcome", "lines", "false AS is_error")
     archived = archive.selectExpr("host", "'archived' AS outcome", "1L AS lines", "level = 'ERROR' AS is_error")
     by_outcome = [f"sum(if(outcome = '{outcome}', lines, 0)) AS {outcome}" for outcome in OUTCOMES]
-    return dropped.unionByName(archived).groupBy("host").agg(*exprs("sum(lines) AS lines", *by_outcome, "count_if(is_error) AS errors"))
+    figures = exprs("sum(lines) AS lines", *by_outcome, "count_if(is_error) AS errors")
+    return dropped.unionByName(archived).groupBy("host").agg(*figures)

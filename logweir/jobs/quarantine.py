@@ -8,17 +8,20 @@ from pyspark.sql import DataFrame
 
 from logweir.functions.sql import exprs, with_exprs
 from logweir.functions.times import utc_day
-from logweir.operators.dead_letters import INVALID, invalid_letters, late_letters
+from logweir.operators.dead_letters import INVALID, all_letters, invalid_letters
 from logweir.operators.enrichment import valid_logs
-from logweir.operators.lateness import late_logs, with_stream_time
-from logweir.operators.validation import reason_class, repair_events, validate_events
+from logweir.operators.lateness import late_logs, with_window_time
+from logweir.operators.metrics import TUMBLING
+from logweir.operators.validation import keep_valid, reason_class, repair_events, validate_events
 from logweir.operators.wire import decode_events
 from logweir.schemas import DEAD_LETTER, EVENT, EVENT_ARRIVAL
 from logweir.session import cached, materialize, run_together
 from logweir.sources.stores import Archive, DeadLetters
 from logweir.sources.table import Batch, Layout, Table
 
-VALID_RECORDS = Layout({"partition_no": "int", "record_offset": "bigint", "append_ms": "bigint", **EVENT}, "day", utc_day("append_ms"))
+VALID_RECORDS = Layout(
+    {"partition_no": "int", "record_offset": "bigint", "append_ms": "bigint", **EVENT}, "day", utc_day("append_ms")
+)
 
 # The kind of a letter that has been mended and is on its way to the archive.
 _RECOVERED = "recovered"
@@ -31,20 +34,21 @@ def quarantine_topic(records: DataFrame, valid: Table, dead_letters: DeadLetters
             valid.spark,
             [
                 lambda: dead_letters.write(invalid_letters(checked), batch),
-                lambda: valid.write(checked.where("reason IS NULL"), batch),
+                lambda: valid.write(checked.where("reason IS NULL"), batch, gather=False),
             ],
         )
 
 
 def quarantine_events(events: DataFrame, dead_letters: DeadLetters, batch: Batch | None = None) -> None:
     """Write the invalid and the late ones among a finished run of events to the one channel."""
-    timing = valid_logs(events).selectExpr(*EVENT_ARRIVAL, "service_name", "correlation_id", "host", "event_time_ms")
-    with cached(timing):
-        late = late_letters(late_logs(with_stream_time(timing, EVENT_ARRIVAL)))
-        dead_letters.write(invalid_letters(validate_events(events)).unionByName(late), batch)
+    checked = validate_events(events)
+    stamped, _ = with_window_time(keep_valid(checked), EVENT_ARRIVAL, [TUMBLING])
+    dead_letters.write(all_letters(checked, late_logs(stamped)), batch)
 
 
-def replay_letters(dead_letters: DeadLetters, archive: Archive, repair: Callable[[DataFrame], DataFrame] = repair_events) -> DataFrame:
+def replay_letters(
+    dead_letters: DeadLetters, archive: Archive, repair: Callable[[DataFrame], DataFrame] = repair_events
+) -> DataFrame:
     """Apply ``repair`` to the quarantined events, archive those that now pass, and keep the rest as they were.
 
     Returns each ``letter`` beside its repaired fields and their ``reason``, null if it is recovered.
@@ -53,7 +57,9 @@ def replay_letters(dead_letters: DeadLetters, archive: Archive, repair: Callable
     """
     _archive_recovered(dead_letters, archive)
     letters = dead_letters.read([INVALID]).selectExpr(
-        f"struct({', '.join(DEAD_LETTER)}) AS letter", "event.*", "CASE WHEN event IS NULL THEN reason END AS decode_error"
+        f"struct({', '.join(DEAD_LETTER)}) AS letter",
+        "event.*",
+        "CASE WHEN event IS NULL THEN reason END AS decode_error",
     )
     outcomes = materialize(validate_events(repair(letters)))
     if not outcomes.where("reason IS NULL").isEmpty():

@@ -46,13 +46,16 @@ class ErrorRiskModel:
         routes = calls.groupBy(*exprs(f"{_ROUTE} AS route"))
         usual = materialize(routes.agg(*exprs("avg(ln(latency_ms)) AS usual_log_latency")))
         # Calls alike to a few percent of latency become one weighted row, which each iteration reads instead.
-        alike = _with_slowness(calls, usual).groupBy(*exprs(*CATEGORIES, "rint(slowness * 16) / 16 AS slowness", "double(is_error) AS label"))
+        traits = exprs(*CATEGORIES, "rint(slowness * 16) / 16 AS slowness", "double(is_error) AS label")
+        alike = _with_slowness(calls, usual).groupBy(*traits)
         prior = calls.sparkSession.sql("VALUES (0d, 1L), (1d, 1L) AS prior (label, weight)")
         examples = materialize(alike.agg(*exprs("count(*) AS weight")).unionByName(prior, allowMissingColumns=True))
         weight = examples.selectExpr("sum(weight)").first()[0]
         stages = [
             FeatureHasher(inputCols=[*CATEGORIES, "slowness"], outputCol="features", numFeatures=hashed_features),
-            LogisticRegression(weightCol="weight", regParam=_PRIOR_PRECISION / weight, standardization=False, maxIter=50, tol=1e-4),
+            LogisticRegression(
+                weightCol="weight", regParam=_PRIOR_PRECISION / weight, standardization=False, maxIter=50, tol=1e-4
+            ),
         ]
         return cls(usual, Pipeline(stages=stages).fit(examples))
 
@@ -73,7 +76,8 @@ class ErrorRiskModel:
 
 def risk_quality(scored: DataFrame) -> dict[str, float | None]:
     """How well the risks rank labelled calls, and how close their mean is to the true share of errors."""
-    quality = scored.selectExpr("count(*) AS calls", "avg(int(is_error)) AS error_share", "avg(risk) AS mean_risk").first()
+    figures = ["count(*) AS calls", "avg(int(is_error)) AS error_share", "avg(risk) AS mean_risk"]
+    quality = scored.selectExpr(*figures).first()
     area = None
     if quality.calls and 0 < quality.error_share < 1:
         evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk")

@@ -20,7 +20,11 @@ MIN_TOKENS = 4
 
 # Stands for any token with a digit in a shape. No other token can be mistaken for it.
 _NUMBER = "0"
-_TOKENS = r"regexp_extract_all(message, r'\S+', 0)"
+_PLACE = ["length", "position", "token"]
+
+
+def _tokens(text: str) -> str:
+    return rf"regexp_extract_all({text}, r'\S+', 0)"
 
 
 def _variable_positions(lists: DataFrame, min_variants: int) -> DataFrame:
@@ -75,10 +79,12 @@ def _shape_templates(shapes: DataFrame) -> DataFrame:
 
 def learn_templates(logs: DataFrame, min_variants: int = MIN_VARIANTS) -> DataFrame:
     """``(message, logs, template)`` for every distinct message."""
-    counted = logs.where("message IS NOT NULL").groupBy("message").agg(*exprs("count(*) AS logs", f"{_TOKENS} AS tokens"))
+    by_message = logs.where("message IS NOT NULL").groupBy("message")
+    counted = by_message.agg(*exprs("count(*) AS logs", f"{_tokens('message')} AS tokens"))
     shaped = with_exprs(counted, shape=f"transform(tokens, token -> if({has_digit('token')}, '{_NUMBER}', token))")
     messages = materialize(with_exprs(shaped, shape_id="unhex(md5(array_join(shape, ' ')))"))
-    lists = materialize(messages.selectExpr("shape_id", "stack(2, false, tokens, true, shape) AS (is_shape, tokens)").distinct())
+    both_forms = "stack(2, false, tokens, true, shape) AS (is_shape, tokens)"
+    lists = materialize(messages.selectExpr("shape_id", both_forms).distinct())
     shapes = lists.where("is_shape").selectExpr("shape_id", "tokens AS shape")
     shapes = materialize(shapes.join(_variable_positions(lists, min_variants), "shape_id", "left"))
     return materialize(messages.join(_shape_templates(shapes), "shape_id").select("message", "logs", "template"))
@@ -89,18 +95,40 @@ def template_table(learned: DataFrame) -> DataFrame:
     return learned.groupBy("template").agg(*exprs("sum(logs) AS template_logs"))
 
 
+def _tokenized(texts: DataFrame, text: str) -> DataFrame:
+    return texts.selectExpr(text, f"unhex(md5({text})) AS text_id", f"{_tokens(text)} AS tokens")
+
+
+def _token_places(texts: DataFrame) -> DataFrame:
+    """Each token of tokenized texts with its position from 1, after an empty one that every text holds at 0."""
+    places = "posexplode(concat(array(''), tokens)) AS (position, token)"
+    return texts.selectExpr("text_id", "size(tokens) AS length", places)
+
+
+def _anchored_layouts(templates: DataFrame) -> DataFrame:
+    """Where tokenized templates have their wildcards, filed under each one's rarest fixed token."""
+    fixed = _token_places(templates).where(f"token != '{WILDCARD}'")
+    return (
+        fixed.join(fixed.groupBy(*_PLACE).count(), _PLACE)
+        .groupBy("text_id")
+        .agg(*exprs(f"min(struct(count, position = 0, struct({', '.join(_PLACE)}) AS place)).place AS anchor"))
+        .join(templates, "text_id")
+        .selectExpr("anchor.*", f"transform(tokens, token -> token = '{WILDCARD}') AS blanks")
+        .distinct()
+    )
+
+
 def label_logs(logs: DataFrame, templates: DataFrame) -> DataFrame:
     """Add ``template``, the most specific one in ``templates`` that fits the message; null for a new pattern.
 
-    A message is tried once for each layout of wildcards of its length, not once for each template.
+    A template can only fit a message that holds its rarest fixed token in the same place. So a
+    message tries just the few layouts of wildcards filed under its own tokens, never each template.
     """
-    blanks = rf"transform(regexp_extract_all(template, r'\S+', 0), token -> token = '{WILDCARD}') AS blanks"
-    layouts = templates.selectExpr(blanks).distinct().selectExpr("blanks", "size(blanks) AS length")
-    messages = logs.where("message IS NOT NULL").select("message").distinct().selectExpr("message", f"{_TOKENS} AS tokens")
+    messages = _tokenized(logs.where("message IS NOT NULL").select("message").distinct(), "message")
+    layouts = materialize(_anchored_layouts(_tokenized(templates, "template")))
+    trials = _token_places(messages).join(layouts, _PLACE).join(messages, "text_id")
     labels = (
-        with_exprs(messages, length="size(tokens)")
-        .join(layouts, "length")
-        .selectExpr("message", f"{_template('tokens', 'blanks')} AS template", "size(array_remove(blanks, false)) AS wildcards")
+        with_exprs(trials, template=_template("tokens", "blanks"), wildcards="size(array_remove(blanks, false))")
         .join(templates, "template", "left_semi")
         .groupBy("message")
         .agg(*exprs("min(struct(wildcards, template)).template AS template"))
@@ -111,10 +139,11 @@ def label_logs(logs: DataFrame, templates: DataFrame) -> DataFrame:
 def template_traffic(logs: DataFrame, templates: DataFrame) -> DataFrame:
     """New logs counted by service and template. Those that fit none are ``novel`` and counted by their shape."""
     messages = logs.groupBy("service_name", "message").agg(*exprs("count(*) AS logs", "min(event_time_ms) AS first_ms"))
-    shape = f"array_join(transform({_TOKENS}, token -> if({has_digit('token')}, '{WILDCARD}', token)), ' ')"
+    blanked = f"token -> if({has_digit('token')}, '{WILDCARD}', token)"
+    shape = f"array_join(transform({_tokens('message')}, {blanked}), ' ')"
+    labelled = label_logs(materialize(messages), templates)
     return (
-        label_logs(materialize(messages), templates)
-        .selectExpr("service_name", f"nvl(template, {shape}) AS pattern", "template IS NULL AS novel", "logs", "first_ms")
+        with_exprs(labelled, pattern=f"nvl(template, {shape})", novel="template IS NULL")
         .groupBy("service_name", "pattern", "novel")
         .agg(*exprs("sum(logs) AS logs", "count(*) AS messages", "min(first_ms) AS first_ms"))
     )

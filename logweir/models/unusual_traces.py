@@ -47,7 +47,7 @@ def request_traits(docs: DataFrame) -> DataFrame:
 
 
 def learn_normal_traits(traits: DataFrame) -> DataFrame:
-    """Each trait's ``surprise`` in nats. Requests are counted, not logs, so a flooding id cannot define what is normal."""
+    """Each trait's ``surprise`` in nats. Requests are counted, not logs, so a flooding id cannot set the norm."""
     counts = traits.groupBy("trait", "aspect", "context", "outcome").agg(*exprs("count(*) AS requests"))
     chances = counts.groupBy("aspect", "context").agg(*exprs("sum(requests) AS chances"))
     return with_exprs(counts.join(chances, ["aspect", "context"]), surprise="ln(chances / requests)")

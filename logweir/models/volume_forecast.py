@@ -13,7 +13,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
 from logweir.functions.sql import with_exprs
-from logweir.operators.metrics import TUMBLING
+from logweir.operators.metrics import TUMBLING, with_epoch_bounds
 from logweir.operators.ordered import group_sum, sum_before, with_lookback, with_running
 from logweir.session import materialize
 
@@ -26,8 +26,8 @@ def volume_examples(metrics: DataFrame, held_out_parts: int = 5) -> DataFrame:
 
     The last ``1 / held_out_parts`` of each service's minutes are marked ``held_out``.
     """
-    minutes = metrics.where(TUMBLING.selector).where("count >= 0")
-    series = materialize(minutes.selectExpr("service_name", "unix_millis(window_start) AS window_start_ms", "count AS actual"))
+    minutes = with_epoch_bounds(metrics.where(TUMBLING.selector).where("count >= 0"))
+    series = materialize(minutes.selectExpr("service_name", "window_start_ms", "count AS actual"))
     numbered = with_running(
         series,
         ["service_name"],

@@ -91,18 +91,22 @@ def silent_gaps(metrics: DataFrame, min_minutes: int = 3) -> DataFrame:
     )
     gap_before = f"previous + {MINUTE}, minute_ms, false"
     gap_after = f"CASE WHEN minute_ms = final THEN minute_ms + {MINUTE} END, {fleet_end_ms}L, true"
-    gaps = linked.selectExpr("service_name", f"stack(2, {gap_before}, {gap_after}) AS (gap_start_ms, gap_end_ms, ongoing)")
+    gaps = linked.selectExpr("*", f"stack(2, {gap_before}, {gap_after}) AS (gap_start_ms, gap_end_ms, ongoing)")
     return gaps.selectExpr(
         "service_name", "gap_start_ms", "gap_end_ms", f"(gap_end_ms - gap_start_ms) div {MINUTE} AS minutes", "ongoing"
     ).where(f"minutes >= {min_minutes}")
 
 
-def latency_anomalies(metrics: DataFrame, factor: float = 2.0, history_ms: int = HOUR, min_history: int = 5) -> DataFrame:
+def latency_anomalies(
+    metrics: DataFrame, factor: float = 2.0, history_ms: int = HOUR, min_history: int = 5
+) -> DataFrame:
     """The minutes in which a service was over ``factor`` times slower than the median of its preceding hour."""
     minutes = with_epoch_bounds(metrics.where(TUMBLING.selector).where(is_measured("avg_latency_ms"))).select(
         "service_name", "window_start_ms", "avg_latency_ms"
     )
-    recalled = with_lookback(minutes, ["service_name"], "window_start_ms", history_ms, past="collect_list(avg_latency_ms)")
+    recalled = with_lookback(
+        minutes, ["service_name"], "window_start_ms", history_ms, past="collect_list(avg_latency_ms)"
+    )
     ranked = with_exprs(recalled, past="sort_array(past)", history="size(past)").where(f"history >= {min_history}")
     median = "get(past, int((history - 1) div 2)) / 2 + get(past, int(history div 2)) / 2"
     return (

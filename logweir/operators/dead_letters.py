@@ -17,7 +17,8 @@ def _as_letters(rows: DataFrame, **values: str) -> DataFrame:
     """Fill the dead-letter layout from ``values`` and from whichever origin columns the source has."""
     origin = {"host", "ingest_ts_ms", "record_id", "partition_no", "record_offset"}.intersection(rows.columns)
     values = {"service": "service_name", "cid": "correlation_id", **{name: name for name in origin}, **values}
-    return rows.selectExpr(*(f"CAST({values.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in DEAD_LETTER.items()))
+    columns = [f"CAST({values.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in DEAD_LETTER.items()]
+    return rows.selectExpr(*columns)
 
 
 def invalid_letters(checked: DataFrame) -> DataFrame:
@@ -41,11 +42,14 @@ def invalid_letters(checked: DataFrame) -> DataFrame:
     )
 
 
-def late_letters(late: DataFrame) -> DataFrame:
-    """A letter for each late log, telling how far it was behind the stream's ``seen_ms``."""
-    return _as_letters(
-        late, kind=f"'{LATE}'", reason="'late_event'", event_time_ms="event_time_ms", behind_ms="seen_ms - event_time_ms"
-    )
+def late_letters(late: DataFrame, behind: str = "NULL") -> DataFrame:
+    """A letter for each late log. ``behind`` is how far it was behind the stream, where that is known exactly."""
+    return _as_letters(late, kind=f"'{LATE}'", reason="'late_event'", event_time_ms="event_time_ms", behind_ms=behind)
+
+
+def all_letters(checked: DataFrame, late: DataFrame) -> DataFrame:
+    """The letters of both kinds, for the one channel."""
+    return invalid_letters(checked).unionByName(late_letters(late))
 
 
 def letters_by_host(letters: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from logweir.functions.numbers import integer_text, is_finite, parse_decimal
 from logweir.functions.sql import quoted, with_costly, with_exprs
 from logweir.functions.text import message_hash
 from logweir.operators.joins import lookup_join
-from logweir.operators.validation import validate_events
+from logweir.operators.validation import keep_valid, validate_events
 
 DEBUG_KEEP_RATE = 0.1
 WALL_CLOCK = "unix_millis(current_timestamp())"
@@ -24,8 +24,7 @@ def enrich(checked: DataFrame, clock: str = WALL_CLOCK) -> DataFrame:
     ``clock`` is a SQL expression; pass a column such as ``ingest_ts_ms`` for a repeatable result.
     """
     return with_exprs(
-        checked.where("reason IS NULL").drop("reason"),
-        level="upper(level)",
+        keep_valid(checked),
         status_class="if(status_code BETWEEN 200 AND 599, concat(status_code div 100, 'xx'), 'none')",
         region="if(region != '', region, 'unknown')",
         processing_ts_ms=f"bigint({clock})",

@@ -55,7 +55,9 @@ def error_origins(logs: DataFrame) -> DataFrame:
     )
     # A request has one row per failing service here, however many logs it has.
     in_order = "OVER (PARTITION BY correlation_id ORDER BY first_ms, service_name)"
-    ranked = with_exprs(failures, is_origin=f"row_number() {in_order} = 1", next_service=f"lead(service_name) {in_order}")
+    ranked = with_exprs(
+        failures, is_origin=f"row_number() {in_order} = 1", next_service=f"lead(service_name) {in_order}"
+    )
     return ranked.groupBy("service_name").agg(
         *exprs(
             "count(*) AS requests",
@@ -93,7 +95,9 @@ def incident_impact(logs: DataFrame, min_errors: int = 2, min_percent: int = 20)
     outage = ["service_name", "start_ms"]
     during = errors.join(materialize(_outage_hours(hourly, min_errors, min_percent)), ["service_name", "hour_ms"])
     sizes = during.groupBy(*outage).agg(
-        *exprs(f"max(hour_ms) + {HOUR} AS end_ms", "sum(errors) AS errors", "count(DISTINCT region) AS regions", _REQUESTS)
+        *exprs(
+            f"max(hour_ms) + {HOUR} AS end_ms", "sum(errors) AS errors", "count(DISTINCT region) AS regions", _REQUESTS
+        )
     )
     failing = in_requests(errors).selectExpr("correlation_id", "service_name AS other").distinct()
     others = (

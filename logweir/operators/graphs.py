@@ -2,25 +2,39 @@
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from logweir.functions.sql import exprs
 from logweir.session import materialize
 
+# A task looks at this many Arrow batches of edges at a time: a million edges at Spark's default batch size.
+_BATCHES_AT_ONCE = 100
+
+# Tasks carry these few functions with them, so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for each node that the undirected edges ``(a, b)`` tie to another node.
 
-    ``component`` is one of the component's nodes. Each pass merges every node into its neighbour
-    with the least hash, which removes a constant share of the nodes whatever their names, and turns
-    a hub with all its spokes into a point instead of pairing the spokes. The merges are then
+    ``component`` is one of the component's nodes. Each pass merges every node into the one with the
+    least hash that some task can reach from it over its own share of the edges. That includes all
+    its neighbours, so a pass removes at least a constant share of the nodes whatever their names, and
+    turns a hub with all its spokes into a point instead of pairing the spokes. The merges are then
     followed back from the last pass to the first. See Bögeholz, Brand and Todor, "In-database
     connected component analysis" (ICDE 2020).
     """
     merges: list[DataFrame] = []
-    edges = materialize(edges.where("a != b"))
+    edges = materialize(edges.where("a != b").hint("rebalance", "a"))
     while not merges or not edges.isEmpty():
-        merge = materialize(_least_neighbours(edges, seed=len(merges)))
+        merge = materialize(_least_reachable(edges, seed=len(merges)))
         merges.append(merge)
         edges = materialize(_contract(edges, merge))
 
@@ -31,12 +45,33 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels.withColumnRenamed("target", "component")
 
 
-def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    def rank(node: str) -> str:
-        return f"named_struct('rank', xxhash64({seed}, {node}), 'node', {node})"
+def _least_reachable(edges: DataFrame, seed: int) -> DataFrame:
+    ranked = edges.selectExpr("a", "b", f"xxhash64({seed}, a) AS rank_a", f"xxhash64({seed}, b) AS rank_b")
+    offers = ranked.mapInArrow(_offers, ranked.selectExpr("a AS node", "b AS target", "rank_b AS rank").schema)
+    return offers.groupBy("node").agg(*exprs("min(struct(rank, target)).target AS target"))
+
+
+def _offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each node of a bounded share of the edges, the node of least rank that this share ties it to."""
+    for share in map(pa.Table.from_batches, batched(batches, _BATCHES_AT_ONCE)):
+        ends = pa.concat_arrays(share["a"].chunks + share["b"].chunks).dictionary_encode()
+        nodes, numbers = ends.dictionary, ends.indices.to_numpy()
+        ranks = np.empty(len(nodes), np.int64)
+        ranks[numbers] = np.concatenate([share["rank_a"], share["rank_b"]])
+        by_rank = np.argsort(ranks)
+        targets = by_rank[_least_connected(*np.split(np.argsort(by_rank)[numbers], 2), len(nodes))]
+        yield pa.record_batch({"node": nodes.take(by_rank), "target": nodes.take(targets), "rank": ranks[targets]})
+
 
-    offers = edges.selectExpr("explode(array(a, b)) AS node", f"least({rank('a')}, {rank('b')}) AS offer")
-    return offers.groupBy("node").agg(*exprs("min(offer).node AS target"))
+def _least_connected(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+    """For each of the numbers below ``size``, the least one that the edges ``(left, right)`` tie it to."""
+    least = np.arange(size)
+    while (apart := least[left] != least[right]).any():
+        left, right = least[left[apart]], least[right[apart]]
+        np.minimum.at(least, np.maximum(left, right), np.minimum(left, right))
+        while (least != least[least]).any():
+            least = least[least]
+    return least
 
 
 def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:

@@ -60,6 +60,12 @@ def consumer_lag_series(polls: DataFrame) -> DataFrame:
     return with_rate(poll_readings(polls).drop("records_processed"), "total_messages", "ingest_rate")
 
 
+def processing_rate_series(polls: DataFrame) -> DataFrame:
+    """The stream job's record count and processing rate at every poll."""
+    readings = poll_readings(polls).drop("total_messages", "consumer_lag")
+    return with_rate(readings, "records_processed", "processing_rate")
+
+
 def backlog_episodes(polls: DataFrame, threshold: int = 1_000) -> DataFrame:
     """Every unbroken run of polls with a backlog above ``threshold``: how high it went and when it drained.
 
@@ -94,7 +100,8 @@ def backlog_episodes(polls: DataFrame, threshold: int = 1_000) -> DataFrame:
 
 
 def _reading_before_last(readings: DataFrame, counter: str, name: str) -> DataFrame:
-    newest = first_per_group(readings.where(f"{counter} IS NOT NULL"), ["deployment"], "sample_ms DESC, poll_id DESC", 2, "age")
+    answered = readings.where(f"{counter} IS NOT NULL")
+    newest = first_per_group(answered, ["deployment"], "sample_ms DESC, poll_id DESC", 2, "age")
     return newest.where("age = 2").selectExpr("deployment", f"{_reading(counter)} AS {name}")
 
 
@@ -102,15 +109,21 @@ def _metrics_section(metrics: DataFrame | None) -> Column:
     if metrics is None:
         return F.lit(None).cast(_METRICS_SECTION)
     services = "sort_array(collect_list(struct(service_name, bround(error_rate, 4), bround(avg_latency_ms, 1))))"
-    return latest_windows(metrics).selectExpr(f"CAST(struct(max(error_rate), {services}) AS {_METRICS_SECTION})").scalar()
+    section = f"CAST(struct(max(error_rate), {services}) AS {_METRICS_SECTION})"
+    return latest_windows(metrics).selectExpr(section).scalar()
+
+
+def search_store_reading(docs: DataFrame) -> DataFrame:
+    """One row: the number of documents, and the time from writing the newest one to processing it."""
+    lag = "nullif(processing_ts_ms, 0) - nullif(event_time_ms, 0)"
+    newest_lag = f"max(struct(event_time_ms, doc_id, {lag} AS lag_ms)).lag_ms"
+    return docs.selectExpr("count(*) AS indexed_docs", f"{newest_lag} AS processing_lag_ms")
 
 
 def _search_section(docs: DataFrame | None) -> Column:
     if docs is None:
         return F.lit(None).cast(_SEARCH_SECTION)
-    lag = "nullif(processing_ts_ms, 0) - nullif(event_time_ms, 0)"
-    newest_lag = f"max(struct(event_time_ms, doc_id, {lag} AS lag_ms)).lag_ms"
-    return docs.selectExpr(f"CAST(struct(count(*), {newest_lag}) AS {_SEARCH_SECTION})").scalar()
+    return search_store_reading(docs).selectExpr("struct(*)").scalar()
 
 
 def health_snapshots(polls: DataFrame, metrics: DataFrame | None, docs: DataFrame | None) -> DataFrame:

@@ -6,16 +6,27 @@ only between batches and drops late rows silently; here every late log can be re
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
+from dataclasses import replace
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from logweir.functions.arrays import count_up_to
 from logweir.functions.numbers import floor_to
-from logweir.functions.sql import exprs, with_exprs
+from logweir.functions.sql import exprs, with_costly, with_exprs
 from logweir.functions.times import SECOND
-from logweir.operators.metrics import DISORDER_MS, TUMBLING, WindowKind
+from logweir.operators.metrics import DISORDER_MS, TUMBLING, WindowKind, closing_tick
 from logweir.operators.ordered import max_before, sum_through, with_running
 
+# Up to this many ticks, about three days of them, the course of the stream's time travels with the plan.
+MAX_LISTED_TICKS = 50_000
+
+LATENESS_SETTINGS_S = (0, 10, 30, 60, 300)
+
 
 def with_stream_time(
     logs: DataFrame, arrival: Sequence[str], seen_before_ms: int | None = None, row_count: int | None = None
@@ -28,21 +39,63 @@ def with_stream_time(
     return stamped if seen_before_ms is None else with_exprs(stamped, seen_ms=f"greatest(seen_ms, {seen_before_ms}L)")
 
 
+def with_window_time(
+    logs: DataFrame,
+    arrival: Sequence[str],
+    windows: Sequence[WindowKind],
+    seen_before_ms: int | None = None,
+    max_ticks: int = MAX_LISTED_TICKS,
+) -> tuple[DataFrame, int | None]:
+    """Add a ``seen_ms`` just exact enough to tell which ``windows`` had closed; also give the newest event time.
+
+    Windows close only on ticks, so all that matters is which log first reached each tick. That list
+    grows with the calendar and not with the traffic, and each log finds its place in it where it
+    lies, without a shuffle. Logs that span more than ``max_ticks`` are put in arrival order instead.
+    """
+    place = f"struct({', '.join(arrival)})"
+    ticks = logs.groupBy(*exprs(f"{floor_to('event_time_ms', closing_tick(windows))} AS tick_ms")).agg(
+        *exprs(f"min({place}) AS reached_at", "max(event_time_ms) AS newest_ms")
+    )
+    listed = ticks.take(max_ticks + 1)
+    if len(listed) > max_ticks:
+        row_count, newest_ms = logs.selectExpr("count(*)", "max(event_time_ms)").first()
+        return with_stream_time(logs, arrival, seen_before_ms, row_count), newest_ms
+
+    listed.sort(key=lambda tick: tick.reached_at)
+    places = json.dumps([tick.reached_at.asDict() for tick in listed])
+    times = json.dumps(list(accumulate((tick.tick_ms for tick in listed), max)))
+    course = {
+        "_places": F.from_json(F.lit(places), ArrayType(ticks.schema["reached_at"].dataType)),
+        "_times": F.from_json(F.lit(times), "array<bigint>"),
+        "_before": F.lit(seen_before_ms).cast("bigint"),
+    }
+    # A log that moves the time on counts itself here. That is harmless: its own windows end after it.
+    seen = f"greatest(_before, get(_times, {count_up_to('_places', place, len(listed))} - 1))"
+    stamped = with_costly(logs.withColumns(course), "seen_ms", seen).drop(*course)
+    return stamped, max((tick.newest_ms for tick in listed), default=None)
+
+
 def _overdue(kind: WindowKind) -> str:
     """How far the stream was past the end of a log's last window when the log arrived."""
     return f"(seen_ms - {floor_to('event_time_ms', kind.slide_ms)} - {kind.size_ms})"
 
 
+def _is_late(kind: WindowKind) -> str:
+    return f"{_overdue(kind)} >= {kind.grace_ms}"
+
+
 def late_logs(stamped: DataFrame, kind: WindowKind = TUMBLING) -> DataFrame:
     """The logs whose every window of this kind had closed when they arrived."""
-    return stamped.where(f"{_overdue(kind)} >= {kind.grace_ms}")
+    return stamped.where(_is_late(kind))
 
 
-def lateness_profile(stamped: DataFrame, settings_s: Sequence[int] = (0, 10, 30, 60, 300)) -> DataFrame:
+def lateness_profile(
+    logs: DataFrame, arrival: Sequence[str], settings_s: Sequence[int] = LATENESS_SETTINGS_S
+) -> DataFrame:
     """How many logs of each service every allowed-lateness setting would lose."""
-    losses = ", ".join(
-        f"({seconds}, count_if({_overdue(TUMBLING)} >= {DISORDER_MS + seconds * SECOND}))" for seconds in settings_s
-    )
+    trials = {seconds: replace(TUMBLING, lateness_ms=seconds * SECOND) for seconds in settings_s}
+    stamped, _ = with_window_time(logs, arrival, list(trials.values()))
+    losses = ", ".join(f"({seconds}, count_if({_is_late(kind)}))" for seconds, kind in trials.items())
     return (
         stamped.groupBy("service_name")
         .agg(*exprs("count(*) AS events", f"array({losses}) AS losses"))
@@ -68,6 +121,10 @@ def correction_steps(stamped: DataFrame, arrival: Sequence[str], kind: WindowKin
 def corrected_totals(steps: DataFrame, arrival: Sequence[str]) -> DataFrame:
     """For each correction among ``correction_steps``, its window's counts up to and including it."""
     totals = with_running(
-        steps, ["service_name", "window_start_ms"], arrival, count=sum_through("logs"), error_count=sum_through("errors")
+        steps,
+        ["service_name", "window_start_ms"],
+        arrival,
+        count=sum_through("logs"),
+        error_count=sum_through("errors"),
     )
     return totals.where(f"{arrival[0]} IS NOT NULL").drop("logs", "errors")

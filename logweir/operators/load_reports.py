@@ -25,7 +25,10 @@ def status_counts(requests: DataFrame) -> DataFrame:
 
 
 def run_summaries(
-    requests: DataFrame, recent: int = RECENT_REQUESTS, window_s: int = RATE_WINDOW_S, percents: Sequence[int] = PERCENTS
+    requests: DataFrame,
+    recent: int = RECENT_REQUESTS,
+    window_s: int = RATE_WINDOW_S,
+    percents: Sequence[int] = PERCENTS,
 ) -> DataFrame:
     """Each run's closing statistics: totals, achieved rate and percentiles of its ``recent`` last latencies."""
     timed = "int(completed_ms IS NOT NULL AND latency_ms IS NOT NULL)"
@@ -48,7 +51,9 @@ def run_summaries(
         )
     )
     picks = {percent: f"get(latencies, int({nearest_index(percent, 'size(latencies)')}))" for percent in percents}
-    return runs.selectExpr("* EXCEPT (latencies)", *(f"nvl(bround({pick}, 1), 0d) AS p{p}" for p, pick in picks.items()))
+    return runs.selectExpr(
+        "* EXCEPT (latencies)", *(f"nvl(bround({pick}, 1), 0d) AS p{p}" for p, pick in picks.items())
+    )
 
 
 def throughput_series(requests: DataFrame, window_s: int = RATE_WINDOW_S) -> DataFrame:

@@ -24,7 +24,7 @@ DISORDER_MS = 5 * SECOND
 
 @dataclass(frozen=True)
 class WindowKind:
-    """Epoch-aligned windows ``[start, end)``. One is due ``DISORDER_MS`` after its end and closed ``lateness_ms`` later."""
+    """Epoch-aligned windows ``[start, end)``, due ``DISORDER_MS`` after the end and closed ``lateness_ms`` later."""
 
     name: str
     size_ms: int
@@ -103,19 +103,27 @@ def _windows_of_pane(windows: Sequence[WindowKind]) -> str:
     return f"inline(array({', '.join(entries)})) AS (window_type, window_start_ms, window_end_ms, closes_ms)"
 
 
-def window_totals(logs: DataFrame, windows: Sequence[WindowKind] = WINDOWS, seen: str = "bigint(NULL)") -> DataFrame:
-    """The totals of every non-empty window of every kind, from one pass over the logs.
+def closing_tick(windows: Sequence[WindowKind]) -> int:
+    """The longest interval at whose multiples all these windows close."""
+    return math.gcd(*(kind.slide_ms for kind in windows), *(kind.grace_ms for kind in windows), DISORDER_MS)
+
+
+def window_shares(logs: DataFrame, windows: Sequence[WindowKind], seen: str = "bigint(NULL)") -> DataFrame:
+    """What the logs add to the windows of every kind, as totals that are still to be merged.
 
     Logs are reduced to panes before they fan out to overlapping windows, so only panes are shuffled
     and copied. ``seen`` is the stream's event time when a log arrived; the log then misses the
     windows that had closed. By default nothing is late.
     """
-    pane = math.gcd(*(kind.slide_ms for kind in windows))
-    # Windows close only at multiples of this, so a finer stream time would change nothing.
-    tick = math.gcd(pane, *(kind.grace_ms for kind in windows))
-    keys = exprs("service_name", f"{floor_to('event_time_ms', pane)} AS pane_ms", f"{floor_to(seen, tick)} AS arrived_ms")
+    pane = floor_to("event_time_ms", math.gcd(*(kind.slide_ms for kind in windows)))
+    keys = exprs("service_name", f"{pane} AS pane_ms", f"{floor_to(seen, closing_tick(windows))} AS arrived_ms")
     spread = log_totals(logs, *keys).selectExpr("*", _windows_of_pane(windows))
-    return merge_totals(spread.where("arrived_ms IS NULL OR arrived_ms < closes_ms"), list(WINDOW))
+    return spread.where("arrived_ms IS NULL OR arrived_ms < closes_ms").selectExpr(*WINDOW, *TOTALS)
+
+
+def window_totals(logs: DataFrame, windows: Sequence[WindowKind] = WINDOWS) -> DataFrame:
+    """The totals of every non-empty window of every kind, from one pass over logs of which none is late."""
+    return merge_totals(window_shares(logs, windows), list(WINDOW))
 
 
 def to_metrics(totals: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from logweir.functions.arrays import count_up_to
 from logweir.functions.numbers import floor_to
 from logweir.functions.sql import exprs, with_costly, with_exprs
 
@@ -84,7 +85,8 @@ def with_running(
     position = f"struct({', '.join([*keys, *order])})"
     row_count = rows.count() if row_count is None else row_count
     slices = _slice_count(rows, row_count)
-    sliced = _with_slice(rows.withColumn("_cuts", _cuts(rows, position, row_count, slices)), position, slices)
+    marked = rows.withColumn("_cuts", _cuts(rows, position, row_count, slices))
+    sliced = with_costly(marked, "_slice", count_up_to("_cuts", position, slices))
 
     within = {name: column.over(column.value, ["_slice", *keys], order) for name, column in columns.items()}
     result = with_exprs(sliced.drop("_cuts"), _part=f"struct({', '.join(['_slice', *keys])})", **within)
@@ -114,14 +116,6 @@ def _cuts(rows: DataFrame, position: str, row_count: int, slices: int) -> Column
     return F.from_json(F.lit(cuts), ArrayType(positions.schema[0].dataType))
 
 
-def _with_slice(rows: DataFrame, position: str, slices: int) -> DataFrame:
-    """Add ``_slice``, the number of cuts at or before the row, by a binary search unrolled into projections."""
-    rows = with_exprs(rows, _position=position, _slice="0")
-    for stride in (1 << power for power in reversed(range(slices.bit_length()))):
-        rows = with_exprs(rows, _slice=f"_slice + if(get(_cuts, _slice + {stride - 1}) <= _position, {stride}, 0)")
-    return with_costly(rows, "_slice", "_slice").drop("_position")
-
-
 def _other_slices(sliced: DataFrame, keys: Sequence[str], columns: dict[str, Running]) -> DataFrame:
     """For each part of a divided group, what the group's other slices contribute to it."""
 

@@ -64,8 +64,9 @@ def search_messages(docs: DataFrame, searches: Sequence[tuple[str, str]]) -> Dat
 def tail_logs(docs: DataFrame, size: int = 30) -> DataFrame:
     """The newest documents by event time, numbered from 1. Each task passes on only its own newest."""
     newest = docs.orderBy(F.desc("event_time_ms"), F.desc("doc_id")).limit(size)
-    ranked = "sort_array(collect_list(struct(event_time_ms, doc_id, struct(*) AS doc)), false)"
-    return newest.selectExpr(f"posexplode({ranked})").selectExpr("pos + 1 AS position", "col.doc.*")
+    is_older = "({0}.event_time_ms, {0}.doc_id) < ({1}.event_time_ms, {1}.doc_id)".format
+    ranked = f"array_sort(collect_list(struct(*)), (a, b) -> int({is_older('a', 'b')}) - int({is_older('b', 'a')}))"
+    return newest.selectExpr(f"posexplode({ranked})").selectExpr("pos + 1 AS position", "col.*")
 
 
 def top_messages(docs: DataFrame, size: int = 10) -> DataFrame:
@@ -124,7 +125,8 @@ def extra_key_profile(docs: DataFrame) -> DataFrame:
             "min(first_ms) AS first_ms",
         )
     )
-    return keys.join(docs.groupBy("service_name").agg(*exprs("count(*) AS service_documents")), "service_name").selectExpr(
+    services = docs.groupBy("service_name").agg(*exprs("count(*) AS service_documents"))
+    return keys.join(services, "service_name").selectExpr(
         "service_name",
         "extra_key",
         "documents",

@@ -14,6 +14,7 @@ from logweir.operators.percentiles import PERCENTS
 from logweir.operators.traces import in_requests
 
 ALL_DAYS = "all"
+FLOOD_FIELDS = ("correlation_id", "host", "message")
 
 
 def approx_latency_percentiles(logs: DataFrame, percents: Sequence[int] = PERCENTS, accuracy: int = 2_000) -> DataFrame:
@@ -48,10 +49,10 @@ def distinct_requests(sketches: DataFrame) -> DataFrame:
     merged = sketches.groupBy("service_name").agg(
         *exprs(f"'{ALL_DAYS}' AS day", "sum(logs) AS logs", "hll_union_agg(sketch) AS sketch")
     )
-    return sketches.unionByName(merged).selectExpr("service_name", "day", "logs", "hll_sketch_estimate(sketch) AS requests")
+    return with_exprs(sketches.unionByName(merged), requests="hll_sketch_estimate(sketch)").drop("sketch")
 
 
-def hot_keys(logs: DataFrame, fields: Sequence[str] = ("correlation_id", "host", "message"), share: float = 0.01) -> DataFrame:
+def hot_keys(logs: DataFrame, fields: Sequence[str] = FLOOD_FIELDS, share: float = 0.01) -> DataFrame:
     """The values that hold at least ``share`` of all rows in a field, from one pass and one sketch per field.
 
     The frequent-items sketch is off by under 5% of that share. Values are reported from three

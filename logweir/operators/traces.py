@@ -98,7 +98,9 @@ def request_outcomes(logs: DataFrame, gateway: str = GATEWAY) -> DataFrame:
     recency = "CAST(event_time_ms AS decimal(19, 0)) * 4294967296 + status_code"
     requests = in_requests(logs).groupBy("correlation_id")
     outcomes = requests.agg(
-        *exprs("min(event_time_ms) AS first_ms", f"max_by(status_code, CASE WHEN {closes} THEN {recency} END) AS status")
+        *exprs(
+            "min(event_time_ms) AS first_ms", f"max_by(status_code, CASE WHEN {closes} THEN {recency} END) AS status"
+        )
     )
     hours = outcomes.groupBy(*exprs(f"{floor_to('first_ms', HOUR)} AS hour_ms")).agg(
         *exprs(
@@ -115,10 +117,11 @@ def slowest_requests(logs: DataFrame, size: int = 20, gateway: str = GATEWAY) ->
     """The slowest requests of each gateway endpoint, each with the service behind it that took longest."""
     at_gateway = f"service_name = {quoted(gateway)}"
     name = f"if({at_gateway}, nvl(endpoint, ''), service_name)"
+    call = f"struct(-latency_ms AS speed, {name} AS name)"
     requests = (
         in_requests(logs)
         .where(is_measured("latency_ms"))
-        .selectExpr("correlation_id", f"{at_gateway} AS at_gateway", f"struct(-latency_ms AS speed, {name} AS name) AS call")
+        .selectExpr("correlation_id", f"{at_gateway} AS at_gateway", f"{call} AS call")
         .groupBy("correlation_id")
         .agg(*exprs("min(call) FILTER (WHERE at_gateway) AS whole", "min(call) FILTER (WHERE NOT at_gateway) AS part"))
         .where("whole IS NOT NULL")

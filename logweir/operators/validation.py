@@ -11,6 +11,9 @@ from logweir.schemas import NO_REQUEST
 # The accepted levels, in any case.
 LEVELS = ("DEBUG", "INFO", "WARN", "WARNING", "ERROR")
 
+# The fields that decide whether an event is valid.
+CHECKED_FIELDS = ("timestamp", "service_name", "level", "correlation_id")
+
 
 def validate_events(events: DataFrame) -> DataFrame:
     """Add ``event_time_ms`` and ``reason``, the event's first fault or null. Nothing is trimmed.
@@ -27,6 +30,16 @@ def validate_events(events: DataFrame) -> DataFrame:
     return with_exprs(with_costly(events, "event_time_ms", parse_instant("timestamp")), reason=reason)
 
 
+def keep_valid(checked: DataFrame) -> DataFrame:
+    """The validated events without a fault, with their level in upper case."""
+    return with_exprs(checked.where("reason IS NULL").drop("reason"), level="upper(level)")
+
+
+def valid_events(events: DataFrame) -> DataFrame:
+    """Validate and keep the valid events, for work that needs no enrichment and so reads few columns."""
+    return keep_valid(validate_events(events))
+
+
 def reason_class(reason: str) -> str:
     """A reason without the offending value that it quotes, for counting."""
     return f"substring_index({reason}, ':', 1)"

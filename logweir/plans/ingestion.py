@@ -12,7 +12,7 @@ from logweir.operators import records, topic, wire
 from logweir.operators.dead_letters import letters_by_host
 from logweir.operators.enrichment import sample_debug, valid_logs
 from logweir.schemas import EVENT, TOPIC_ARRIVAL
-from logweir.session import scratch_folder
+from logweir.session import job_settings, scratch_folder
 from logweir.sources.files import Folder
 from logweir.sources.log_files import restore_log_files, write_service_logs
 from logweir.sources.replay import split_evenly
@@ -37,9 +37,10 @@ def collect_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = scratch_folder(spark, "collector")
     waves = split_evenly(read_table(spark, data_dir, "log_lines"), "crc32(host)", parts=2)
-    for lines in waves:
-        restore_log_files(lines, f"{folder}/logs")
-        start_collector(spark, f"{folder}/logs", f"{folder}/records", f"{folder}/checkpoint").awaitTermination()
+    with job_settings(spark):
+        for lines in waves:
+            restore_log_files(lines, f"{folder}/logs")
+            start_collector(spark, f"{folder}/logs", f"{folder}/records", f"{folder}/checkpoint").awaitTermination()
     return records.parse_lines(read_collected(spark, f"{folder}/records")).selectExpr(
         *(f"{records.record_text(key)} AS {key}" for key in ("host", "collector")),
         "parsed",
@@ -64,7 +65,9 @@ def normalize_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collect_extra_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every context key of every line, with its value as text."""
-    return _line_events(spark, data_dir).selectExpr("line_id", "explode_outer(extra) AS (extra_key, extra_value)").where("extra_key IS NOT NULL")
+    # A plain explode would make Catalyst add a filter that builds each map a second time.
+    entries = _line_events(spark, data_dir).selectExpr("line_id", "explode_outer(extra) AS (extra_key, extra_value)")
+    return entries.where("extra_key IS NOT NULL")
 
 
 def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,8 +113,8 @@ def repartition_topic(spark: SparkSession, data_dir: str, partitions: int = 6) -
     """Republish the topic over more partitions, and return each record's old and new place."""
     origin = {"old_partition": "int", "old_offset": "bigint"}
     target = Topic(spark, scratch_folder(spark, "topic"), partitions, origin)
-    old = with_exprs(read_table(spark, data_dir, "topic_records"), old_partition="partition_no", old_offset="record_offset")
-    target.publish(old, TOPIC_ARRIVAL)
+    old = read_table(spark, data_dir, "topic_records")
+    target.publish(with_exprs(old, old_partition="partition_no", old_offset="record_offset"), TOPIC_ARRIVAL)
     return target.read().selectExpr(
         "old_partition AS partition_no",
         "old_offset AS record_offset",
@@ -125,7 +128,8 @@ def quarantine_invalid_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate every topic record, and return those set aside with their first reason."""
     folder = scratch_folder(spark, "quarantine")
     dead_letters = DeadLetters(spark, f"{folder}/dead_letters")
-    quarantine_topic(read_table(spark, data_dir, "topic_records"), Table(spark, f"{folder}/valid", VALID_RECORDS), dead_letters)
+    valid = Table(spark, f"{folder}/valid", VALID_RECORDS)
+    quarantine_topic(read_table(spark, data_dir, "topic_records"), valid, dead_letters)
     return dead_letters.read().select("partition_no", "record_offset", "reason", "raw_len", "detail")
 
 

@@ -117,7 +117,8 @@ GROUP BY caller, callee
 """
 
 SERVICE_BLAST_RADIUS = f"""
-WITH RECURSIVE calls AS (SELECT DISTINCT service_name AS caller, {context_string("downstream")} AS callee FROM log_archive),
+WITH RECURSIVE calls AS (
+    SELECT DISTINCT service_name AS caller, {context_string("downstream")} AS callee FROM log_archive),
 chains AS (
     SELECT caller, callee, 1 AS hops FROM calls
     UNION

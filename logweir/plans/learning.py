@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logweir.functions.times import to_epoch_ms
 from logweir.models import error_risk, templates, unusual_traces, volume_forecast
-from logweir.operators.enrichment import valid_logs
 from logweir.operators.joins import lookup_join
 from logweir.operators.metrics import current_metrics
+from logweir.operators.validation import valid_events
 from logweir.session import materialize, scratch_folder
 from logweir.sources.files import Folder
 from logweir.sources.tables import read_table
@@ -40,13 +40,15 @@ def learn_message_templates(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_new_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the incoming logs by the templates learned from the archive, and flag the patterns never seen there."""
     table = templates.template_table(templates.learn_templates(read_table(spark, data_dir, "log_archive")))
-    return templates.template_traffic(valid_logs(read_table(spark, data_dir, "log_events")), _saved(table, "templates"))
+    incoming = valid_events(read_table(spark, data_dir, "log_events"))
+    return templates.template_traffic(incoming, _saved(table, "templates"))
 
 
 def forecast_log_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn to forecast each service's next-minute volume, and forecast the last fifth of its history."""
     folder = scratch_folder(spark, "volume-model")
-    examples = materialize(volume_forecast.volume_examples(current_metrics(read_table(spark, data_dir, "metric_writes"))))
+    metrics = current_metrics(read_table(spark, data_dir, "metric_writes"))
+    examples = materialize(volume_forecast.volume_examples(metrics))
     model = volume_forecast.fit_volume_model(examples)
     model.save(f"{folder}/model")
     forecasts = volume_forecast.forecast_volume(model, examples.where("held_out"))

@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logweir.functions.times import to_epoch_ms
 from logweir.operators import alerts, dashboards, errors, lateness, metrics, percentiles, sketches
-from logweir.operators.enrichment import valid_logs
+from logweir.operators.validation import valid_events
 from logweir.schemas import EVENT_ARRIVAL, MEASURES
-from logweir.session import materialize, scratch_folder
+from logweir.session import scratch_folder
 from logweir.sources.table import Layout, Table
 from logweir.sources.tables import read_table
 
-REQUEST_SKETCHES = Layout({"service_name": "string", "day": "string", "logs": "bigint", "sketch": "binary"}, "day", key=("service_name",))
+REQUEST_SKETCHES = Layout(
+    {"service_name": "string", "day": "string", "logs": "bigint", "sketch": "binary"}, "day", key=("service_name",)
+)
 
 
 def _metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,8 +71,7 @@ def latency_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many events each allowed-lateness setting would lose."""
-    logs = valid_logs(read_table(spark, data_dir, "log_events")).selectExpr(*EVENT_ARRIVAL, "service_name", "event_time_ms")
-    return lateness.lateness_profile(lateness.with_stream_time(materialize(logs), EVENT_ARRIVAL))
+    return lateness.lateness_profile(valid_events(read_table(spark, data_dir, "log_events")), EVENT_ARRIVAL)
 
 
 def latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,9 @@ def _published(report: DataFrame, purpose: str) -> DataFrame:
 
 def health_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one nested health reading per deployment, and return its main figures. A missing source gives nulls."""
-    polls, metrics, docs = (read_table_if_present(spark, data_dir, name) for name in ("health_polls", "metric_writes", "search_docs"))
+    polls = read_table_if_present(spark, data_dir, "health_polls")
+    metrics = read_table_if_present(spark, data_dir, "metric_writes")
+    docs = read_table_if_present(spark, data_dir, "search_docs")
     snapshots = health.health_snapshots(no_rows(spark, HEALTH_POLL) if polls is None else polls, metrics, docs)
     return _published(snapshots, "health").selectExpr(
         "deployment", "sample_ms", "broker.*", "stream_job.*", "search_store.*", "metrics_store.worst_error_rate"

@@ -41,7 +41,8 @@ WHERE consumer_lag > 1000 GROUP BY deployment, run
 LOAD_RUN_SUMMARY = f"""
 WITH totals AS (
     SELECT run_id, as_of_ms, count(*) AS sent, count(completed_ms) AS completed,
-        count(*) - count(completed_ms) AS in_flight, count(*) FILTER (completed_ms >= as_of_ms - 2000) / 2 AS achieved_rps
+        count(*) - count(completed_ms) AS in_flight,
+        count(*) FILTER (completed_ms >= as_of_ms - 2000) / 2 AS achieved_rps
     FROM (SELECT *, max(greatest(sent_ms, completed_ms)) OVER (PARTITION BY run_id) AS as_of_ms FROM load_requests)
     GROUP BY ALL),
 recent AS (

@@ -21,7 +21,8 @@ def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tail_logs(spark: SparkSession, data_dir: str, size: int = 30) -> DataFrame:
     """Show the newest logs in the search store."""
-    return search.tail_logs(_docs(spark, data_dir).select("doc_id", "timestamp", "event_time_ms", "service_name", "level", "correlation_id", "message"), size)
+    shown = ["doc_id", "timestamp", "event_time_ms", "service_name", "level", "correlation_id", "message"]
+    return search.tail_logs(_docs(spark, data_dir).select(shown), size)
 
 
 def filter_logs(
@@ -33,10 +34,14 @@ def filter_logs(
 ) -> DataFrame:
     """Find logs by exact keyword values within a time range, both ends included."""
     found = search.filter_logs(_docs(spark, data_dir), terms, to_epoch_ms(start), to_epoch_ms(end))
-    return found.select("doc_id", "event_time_ms", "service_name", "level", "status_code", "region", "correlation_id", "message")
+    return found.select(
+        "doc_id", "event_time_ms", "service_name", "level", "status_code", "region", "correlation_id", "message"
+    )
 
 
-def search_messages(spark: SparkSession, data_dir: str, searches: Sequence[tuple[str, str]] = UPSTREAM_TROUBLE) -> DataFrame:
+def search_messages(
+    spark: SparkSession, data_dir: str, searches: Sequence[tuple[str, str]] = UPSTREAM_TROUBLE
+) -> DataFrame:
     """Search the messages by any word, by all words, or by their exact text."""
     found = search.search_messages(_docs(spark, data_dir), searches)
     return found.select("mode", "doc_id", "event_time_ms", "service_name", "message")

@@ -34,7 +34,8 @@ def _folders(spark: SparkSession, purpose: str) -> tuple[str, str]:
 
 
 def _feed(job: StreamJob, data_dir: str, table: str = "log_events", arrival: str = "ingest_ts_ms") -> None:
-    replay(read_table(job.spark, data_dir, table), arrival, scratch_folder(job.spark, "inbox"), job.start)
+    rows = read_table(job.spark, data_dir, table).selectExpr(*job.reads)
+    replay(rows, arrival, scratch_folder(job.spark, "inbox"), job.start)
 
 
 def _tally(keys: list[str], *counts: DataFrame) -> DataFrame:
@@ -42,7 +43,8 @@ def _tally(keys: list[str], *counts: DataFrame) -> DataFrame:
     together = counts[0]
     for table in counts[1:]:
         together = together.unionByName(table, allowMissingColumns=True)
-    return together.groupBy(*keys).agg(*exprs(*(f"nvl(sum({name}), 0) AS {name}" for name in together.columns if name not in keys)))
+    sums = [f"nvl(sum({name}), 0) AS {name}" for name in together.columns if name not in keys]
+    return together.groupBy(*keys).agg(*exprs(*sums))
 
 
 def process_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,12 +57,13 @@ def process_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     _feed(TopicProcessor(stores, checkpoint), data_dir, "topic_records", "append_ms")
     minute = f"{floor_to('event_time_ms', MINUTE)} AS minute_ms"
     tumbling = stores.metrics.read().where(TUMBLING.selector)
+    invalid = stores.dead_letters.read([INVALID])
     return _tally(
         ["service_name", "minute_ms"],
         stores.archive.read().selectExpr("service_name", minute, "1 AS archived"),
         stores.search.read().selectExpr("service_name", minute, "1 AS documents"),
         stores.dead_letters.read([LATE]).selectExpr("service AS service_name", minute, "1 AS dead_letters"),
-        stores.dead_letters.read([INVALID]).selectExpr("'' AS service_name", "0 AS minute_ms", "count(*) AS dead_letters"),
+        invalid.selectExpr("'' AS service_name", "0 AS minute_ms", "count(*) AS dead_letters"),
         tumbling.selectExpr("service_name", "unix_millis(window_start) AS minute_ms", "count", "error_count"),
     )
 
@@ -115,8 +118,7 @@ def stream_archive_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Play the archive back in event-time order, and keep one-minute metrics on Spark's own watermark."""
     target, checkpoint = _folders(spark, "metrics")
     job = WatermarkedMetrics(MetricsStore(spark, target), checkpoint)
-    logs = read_table(spark, data_dir, "log_archive").select("service_name", "event_time_ms", "level", "latency_ms")
-    replay(logs, "event_time_ms", scratch_folder(spark, "inbox"), job.start)
+    _feed(job, data_dir, "log_archive", "event_time_ms")
     return _windows(job.totals.read())
 
 
@@ -141,7 +143,8 @@ def stream_hourly_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     job = Archiver(Archive(spark, target), checkpoint)
     _feed(job, data_dir)
     copied = ["event_time_ms", "service_name", "level", "correlation_id", "message", "status_class", "region"]
-    return job.archive.read().selectExpr("log_hour", *copied, "extra_json", "array_size(json_object_keys(extra_json)) AS extra_keys")
+    extra_keys = "array_size(json_object_keys(extra_json)) AS extra_keys"
+    return job.archive.read().selectExpr("log_hour", *copied, "extra_json", extra_keys)
 
 
 def upsert_search_docs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from logweir.operators.dead_letters import invalid_letters
 from logweir.operators.metrics import current_metrics, with_epoch_bounds
 from logweir.operators.validation import reason_class, validate_events
 from logweir.schemas import MEASURES
-from logweir.session import scratch_folder
+from logweir.session import run_together, scratch_folder
 from logweir.sources.replay import split_evenly
 from logweir.sources.stores import Archive, Stores
 from logweir.sources.tables import read_table
@@ -74,14 +74,16 @@ def apply_retention(
 ) -> DataFrame:
     """Drop expired days from the search and metrics stores, and report what went and what stayed."""
     stores = Stores.under(spark, scratch_folder(spark, "retention"), archive=False)
-    stores.search.write(read_table(spark, data_dir, "search_docs"))
-    stores.metrics.write(current_metrics(read_table(spark, data_dir, "metric_writes")))
+    docs = read_table(spark, data_dir, "search_docs")
+    metrics = current_metrics(read_table(spark, data_dir, "metric_writes"))
+    run_together(spark, [lambda: stores.search.write(docs), lambda: stores.metrics.write(metrics)])
     return maintenance.apply_retention(stores, date.fromisoformat(as_of), search_days, metrics_days)
 
 
 def remask_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mask the user ids that slipped into the archive, and name the hosts that leaked them."""
-    return maintenance.remask_archive(read_table(spark, data_dir, "log_archive"), Archive(spark, scratch_folder(spark, "masked")))
+    masked = Archive(spark, scratch_folder(spark, "masked"))
+    return maintenance.remask_archive(read_table(spark, data_dir, "log_archive"), masked)
 
 
 def reconcile_search_archive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,18 +11,26 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-# Jobs cache a batch only for the moments in which its outputs are written, so compressing it does not pay.
-CACHE_SETTINGS = {
+# Settings that make the jobs cheaper and never change a result. They are lent to any session that lacks them.
+JOB_SETTINGS = {
+    # A batch is cached only for the moments in which its outputs are written, so compressing it does not pay.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A stream runs in a copy of the session. An isolated copy compiles all code and starts all Python workers anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # No job emits anything without new input, and old state can as well be evicted by the next batch.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # A few hundred folders are listed sooner than a task for each of them is scheduled.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
 }
 
 SETTINGS = {
-    **CACHE_SETTINGS,
+    **JOB_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -34,18 +42,26 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def local_session(cores: int | str = "*", memory: str = "8g") -> SparkSession:
-    """A session sized for one machine, where listing a folder costs less than scheduling a task."""
+    """A session sized for one machine."""
     return build_session(
         f"local[{cores}]",
-        {
-            "spark.driver.memory": memory,
-            "spark.ui.showConsoleProgress": "false",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
-        },
+        {"spark.driver.memory": memory, "spark.ui.showConsoleProgress": "false", "spark.sql.shuffle.partitions": "8"},
     )
 
 
+@contextmanager
+def job_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply those of the ``JOB_SETTINGS`` that the session's owner has not chosen, and take them back afterwards."""
+    missing = [name for name in JOB_SETTINGS if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, JOB_SETTINGS[name])
+    try:
+        yield
+    finally:
+        for name in missing:
+            spark.conf.unset(name)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -79,7 +95,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while several actions read them. Lost blocks are recomputed."""
-    rows.persist()
+    with job_settings(rows.sparkSession):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -8,6 +8,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+_NUMBERED = "[0-9]*.json"
+
 
 class Folder:
     """A folder on a Hadoop file system. Names are relative to it."""
@@ -19,9 +21,11 @@ class Folder:
         self._system = self._new_path(self.root).getFileSystem(context._jsc.hadoopConfiguration())
 
     def path(self, name: str) -> str:
+        """The full path of a name."""
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
+        """Whether there is a file or folder of that name."""
         return self._system.exists(self._new_path(self.path(name)))
 
     def file_size(self, name: str) -> int | None:
@@ -37,6 +41,7 @@ class Folder:
         return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
 
     def read_json(self, name: str) -> dict:
+        """The content of a small JSON file."""
         stream = self._system.open(self._new_path(self.path(name)))
         try:
             return json.loads(bytes(stream.readAllBytes()))
@@ -60,6 +65,7 @@ class Folder:
             raise FileExistsError(f"Another writer created {self.path(new_name)} first.")
 
     def make(self, name: str) -> None:
+        """Create a folder unless it is there."""
         self._system.mkdirs(self._new_path(self.path(name)))
 
     def discard(self, name: str) -> None:
@@ -72,7 +78,7 @@ class Versions:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._folder = Folder(spark, root)
-        self._number = max((int(name.removesuffix(".json")) for name in self._folder.glob("[0-9]*.json")), default=0)
+        self._number = max((int(name.removesuffix(".json")) for name in self._folder.glob(_NUMBERED)), default=0)
         self._content = self._folder.read_json(f"{self._number}.json") if self._number else {}
 
     def latest(self) -> tuple[int, dict]:
@@ -81,6 +87,12 @@ class Versions:
             self._number, self._content = self._number + 1, self._folder.read_json(f"{self._number + 1}.json")
         return self._number, self._content
 
+    def superseded(self) -> list[str]:
+        """The paths of all versions but the newest."""
+        names = self._folder.glob(_NUMBERED)
+        newest = f"{self.latest()[0]}.json"
+        return [self._folder.path(name) for name in names if name != newest]
+
     def publish(self, number: int, content: dict) -> None:
         """Add version ``number``. It fails if another writer has added it meanwhile."""
         self._folder.publish_json(f"{number}.json", content)

@@ -6,17 +6,15 @@ A log may also be a folder ``<name>.log/`` of such files. Names in paths are URL
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from logweir.sources.table import gathered
 
 
-def stream_log_lines(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """``(host, line, file_path, read_ms)`` for every line of every log, from its start, as new files appear."""
-    reader = spark.readStream.schema("value string, host string").options(basePath=folder, lineSep="\n")
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.text(f"{folder}/host=*/*.log").selectExpr(
+def _lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    files = reader.schema("value string, host string").options(basePath=folder, lineSep="\n")
+    return files.text(f"{folder}/host=*/*.log").selectExpr(
         "coalesce(try_url_decode(host), host, '') AS host",
         "value AS line",
         "_metadata.file_path",
@@ -24,17 +22,37 @@ def stream_log_lines(spark: SparkSession, folder: str, max_files_per_batch: int
     )
 
 
+def read_log_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """``(host, line, file_path, read_ms)`` for every line of every log that is there now."""
+    return _lines(spark.read, folder)
+
+
+def stream_log_lines(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
+    """The same as a stream, from the start of each file, as new files appear."""
+    return _lines(file_stream(spark, max_files_per_batch), folder)
+
+
+def file_stream(spark: SparkSession, max_files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that works off a backlog of files in batches of bounded size, oldest first."""
+    reader = spark.readStream
+    return reader.option("maxFilesPerTrigger", max_files_per_batch) if max_files_per_batch else reader
+
+
 def restore_log_files(lines: DataFrame, folder: str) -> None:
-    """Put recorded ``(host, file_name, line)`` rows back on disk for a collector to find.
+    """Put recorded ``(host, file_name, line_id, line)`` rows back on disk, in order, for a collector to find.
 
     A host's files are merged by their ending, since opening a tiny file costs more than reading it.
+    A busy host's lines are cut into several files.
     """
     named = lines.selectExpr(
         "url_encode(host) AS host",
         r"concat('services', url_encode(regexp_extract(file_name, r'\.[^.]*\z', 0))) AS name",
+        "line_id",
         "line",
     )
-    gathered(named, "host", "name").write.mode("append").partitionBy("host", "name").text(folder)
+    order, tasks = ("host", "name", "line_id"), int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    in_order = named.repartitionByRange(tasks, *order).sortWithinPartitions(*order).drop("line_id")
+    in_order.write.mode("append").partitionBy("host", "name").text(folder)
 
 
 def write_service_logs(rendered: DataFrame, folder: str) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame
@@ -13,12 +14,17 @@ from logweir.sources.files import Folder
 # Small row groups let all cores share a batch that consists of few files.
 _SPLITTABLE = {"parquet.block.size": str(4 * 1024 * 1024)}
 
+# A large table is played in more stretches, so that a batch stays small enough to be cached.
+STRETCH_ROWS = 2_000_000_000
+_MAX_STRETCHES = 240
 
-def even_cuts(rows: DataFrame, arrival: str, stretches: int = 3) -> list[int]:
-    """The values of an integer expression that cut ``rows`` into stretches of about equal size."""
-    shares = ", ".join(f"{step / stretches}d" for step in range(1, stretches + 1))
-    quantiles = rows.selectExpr(f"percentile_approx({arrival}, array({shares}), 100)").first()[0] or []
-    return sorted(set(quantiles[:-1]))
+
+def even_cuts(rows: DataFrame, arrival: str, stretches: int = 3, stretch_rows: int = STRETCH_ROWS) -> list[int]:
+    """The values of an integer expression that cut ``rows`` into ``stretches`` or more, of about equal size."""
+    shares = ", ".join(f"{step / _MAX_STRETCHES}d" for step in range(_MAX_STRETCHES))
+    count, quantiles = rows.selectExpr("count(*)", f"percentile_approx({arrival}, array({shares}), 1000)").first()
+    stretches = min(max(stretches, math.ceil(count / stretch_rows)), _MAX_STRETCHES) if count else 0
+    return sorted({quantiles[number * _MAX_STRETCHES // stretches] for number in range(1, stretches)})
 
 
 def _stretch_number(arrival: str, cuts: Sequence[int]) -> str:
@@ -26,7 +32,7 @@ def _stretch_number(arrival: str, cuts: Sequence[int]) -> str:
 
 
 def split_evenly(rows: DataFrame, by: str, parts: int = 3) -> list[DataFrame]:
-    """All ``rows`` in up to ``parts`` consecutive stretches of a non-null integer expression."""
+    """All ``rows`` in about ``parts`` consecutive stretches of a non-null integer expression."""
     cuts = even_cuts(rows, by, parts)
     return [rows.where(f"{_stretch_number(by, cuts)} = {number}") for number in range(len(cuts) + 1)]
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from logweir.functions.times import to_datetime, utc_day, utc_hour
 from logweir.operators.enrichment import to_archive_rows, to_search_docs
+from logweir.operators.metrics import WindowKind, to_metrics
 from logweir.operators.ordered import newest_per_key
 from logweir.schemas import ARCHIVE_ROW, DEAD_LETTER, METRIC, METRIC_KEY, SEARCH_DOC, ddl
 from logweir.sources.table import Batch, Layout, Table
@@ -17,6 +18,19 @@ from logweir.sources.table import Batch, Layout, Table
 # Files ordered by request let a trace skip almost every page by its minimum and maximum.
 _TRACE_ORDER = ("correlation_id", "event_time_ms")
 
+_SEARCH = Layout(
+    SEARCH_DOC, "log_day", utc_day("event_time_ms"), key=("doc_id",), file_order=_TRACE_ORDER, spread=("doc_id",)
+)
+_METRICS = Layout(
+    METRIC,
+    "day",
+    utc_day("unix_millis(window_start)"),
+    key=METRIC_KEY,
+    file_order=("window_type", "window_start"),
+    spread=METRIC_KEY,
+)
+_DEAD_LETTERS = Layout(DEAD_LETTER, "kind", spread=("record_id", "record_offset", "detail"), file_format="json")
+
 
 class _TimeTable(Table):
     """A table whose partitions are UTC days or hours, named so that they sort by time."""
@@ -40,12 +54,13 @@ class SearchStore(_TimeTable):
     """Recent logs by event day, one document per ``doc_id``, so a redelivered log is stored once."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        layout = Layout(SEARCH_DOC, "log_day", utc_day("event_time_ms"), key=("doc_id",), file_order=_TRACE_ORDER)
-        super().__init__(spark, root, layout)
+        super().__init__(spark, root, _SEARCH)
 
-    def upsert_logs(self, logs: DataFrame, arrival: Sequence[str], batch: Batch | None = None) -> None:
-        """Store enriched logs. Of several with one id, the last to arrive wins."""
-        self.write(newest_per_key(to_search_docs(logs), ["doc_id"], *arrival), batch, gather=False)
+    def upsert_logs(
+        self, logs: DataFrame, arrival: Sequence[str], batch: Batch | None = None, gather: bool = False
+    ) -> None:
+        """Store enriched logs; ``gather`` those of many days. Of several with one id, the last to arrive wins."""
+        self.write(newest_per_key(to_search_docs(logs), ["doc_id"], *arrival), batch, gather)
 
     def read_request(self, correlation_id: str) -> DataFrame:
         """The documents of one request.
@@ -64,19 +79,23 @@ class SearchStore(_TimeTable):
 
 
 class Archive(_TimeTable):
-    """Every processed log, repeats too, as flat Parquet by event hour."""
+    """Every processed log, repeats too, as flat Parquet by the hour of ``time_column``.
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        super().__init__(spark, root, Layout(ARCHIVE_ROW, "log_hour", utc_hour("event_time_ms"), file_order=_TRACE_ORDER))
+    By event time, a replay fills the same folders again. By ``processing_ts_ms``, a past hour never changes.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, time_column: str = "event_time_ms") -> None:
+        super().__init__(spark, root, Layout(ARCHIVE_ROW, "log_hour", utc_hour(time_column), file_order=_TRACE_ORDER))
+        self.time_column = time_column
 
     @staticmethod
     def partition_at(instant_ms: int) -> str:
         moment = to_datetime(instant_ms)
         return f"{moment.date().isoformat()}--{moment:%H}"
 
-    def append_logs(self, logs: DataFrame, batch: Batch | None = None) -> None:
-        """Store enriched logs."""
-        self.write(to_archive_rows(logs), batch, gather=False)
+    def append_logs(self, logs: DataFrame, batch: Batch | None = None, gather: bool = False) -> None:
+        """Store enriched logs; ``gather`` them unless they come roughly in time order."""
+        self.write(to_archive_rows(logs), batch, gather)
 
 
 class MetricsStore(_TimeTable):
@@ -86,15 +105,22 @@ class MetricsStore(_TimeTable):
     time_literal = "timestamp_millis({})"
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        day = utc_day("unix_millis(window_start)")
-        super().__init__(spark, root, Layout(METRIC, "day", day, key=METRIC_KEY, file_order=("window_type", "window_start")))
+        super().__init__(spark, root, _METRICS)
+
+    def upsert_totals(self, totals: DataFrame, batch: Batch | None = None) -> None:
+        """Store the window totals of a live batch, which span a day or two."""
+        self.write(to_metrics(totals), batch, gather=False)
+
+    def read_windows(self, kind: WindowKind, start_ms: int, end_ms: int) -> DataFrame:
+        """The windows of one kind that start in ``[start_ms, end_ms)``."""
+        return self.read_range(start_ms, end_ms).where(kind.selector)
 
 
 class DeadLetters(Table):
     """The one channel for invalid and late records, as JSON lines."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        super().__init__(spark, root, Layout(DEAD_LETTER, "kind", file_format="json"))
+        super().__init__(spark, root, _DEAD_LETTERS)
 
 
 @dataclass(frozen=True)
@@ -107,7 +133,9 @@ class Stores:
     metrics: MetricsStore | None = None
 
     @classmethod
-    def under(cls, spark: SparkSession, root: str, search: bool = True, archive: bool = True, metrics: bool = True) -> Stores:
+    def under(
+        cls, spark: SparkSession, root: str, search: bool = True, archive: bool = True, metrics: bool = True
+    ) -> Stores:
         """The stores as sibling folders."""
         return cls(
             DeadLetters(spark, f"{root}/dead_letters"),

@@ -17,8 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from logweir.functions.sql import with_exprs
 from logweir.operators.ordered import newest_per_key
 from logweir.schemas import Schema, ddl
+from logweir.session import job_settings
 from logweir.sources.files import Folder, Versions
 
+# Into how many shares the rows of a coarse partition are dealt before they are gathered.
+_SHARES = 16
+
 
 class Batch(NamedTuple):
     """Identifies a unit of input, so that a repeat of it is recognized. A writer's numbers rise."""
@@ -29,13 +33,17 @@ class Batch(NamedTuple):
 
 @dataclass(frozen=True)
 class Layout:
-    """The columns of a table and how its rows are laid out in files."""
+    """The columns of a table and how its rows are laid out in files.
+
+    A table whose partitions are too few to keep the cores busy names columns to ``spread`` each one by.
+    """
 
     schema: Schema
     partition: str
     partition_value: str | None = None
     key: tuple[str, ...] = ()
     file_order: tuple[str, ...] = ()
+    spread: tuple[str, ...] = ()
     file_format: str = "parquet"
 
     @property
@@ -82,9 +90,10 @@ class Table:
         """The number of changes so far."""
         return self._versions.latest()[0]
 
-    def commits(self) -> dict[str, list[str]]:
-        """The commits that count in each partition, oldest first."""
-        return self._versions.latest()[1].get("commits", {})
+    def commits(self, partitions: Collection[str] | None = None) -> dict[str, list[str]]:
+        """The commits that count, oldest first, in each partition or only in the given ones."""
+        commits = self._versions.latest()[1].get("commits", {})
+        return commits if partitions is None else {name: commits[name] for name in sorted(commits.keys() & partitions)}
 
     def holds(self, batch: Batch | None) -> bool:
         """Whether the batch has been applied."""
@@ -97,12 +106,13 @@ class Table:
 
     def read_versioned(self, partitions: Collection[str] | None = None) -> DataFrame:
         """Like ``read``, with the ``version`` of the table that wrote each row."""
-        chosen = {name: ids for name, ids in self.commits().items() if partitions is None or name in partitions}
+        chosen = self.commits(partitions)
         layered = {name: ids for name, ids in chosen.items() if self.layout.key and len(ids) > 1}
         rows = self._scan({name: ids for name, ids in chosen.items() if name not in layered})
         if not layered:
             return rows
-        return rows.unionByName(newest_per_key(self._scan(layered), [self.layout.partition, *self.layout.key], "version"))
+        key = [self.layout.partition, *self.layout.key]
+        return rows.unionByName(newest_per_key(self._scan(layered), key, "version"))
 
     def read_commit(self, version: int) -> DataFrame:
         """The rows that one version of the table wrote."""
@@ -126,17 +136,30 @@ class Table:
 
     def drop(self, partitions: Collection[str]) -> None:
         """Take whole partitions out of the table, without reading or writing any row."""
-        if not self.commits().keys().isdisjoint(partitions):
+        if self.commits(partitions):
             self._commit(None, retire=partitions)
 
     def compact(self, partitions: Collection[str] | None = None) -> list[str]:
         """Rewrite the partitions that have several commits into few ordered files, and return their names."""
-        chosen = [name for name, ids in self.commits().items() if len(ids) > 1 and (partitions is None or name in partitions)]
+        chosen = [name for name, ids in self.commits(partitions).items() if len(ids) > 1]
         if chosen:
-            rows = self.read(set(chosen))
+            rows = self.read(chosen)
             self.replace(chosen, rows, check=lambda written: self._require_equal_counts(rows, written))
         return chosen
 
+    def compact_settled(self, min_commits: int) -> list[str]:
+        """Compact the partitions with at least ``min_commits`` commits that the latest change left alone.
+
+        A live job can call this between batches: each hour or day is then rewritten once it has gone quiet.
+        """
+        latest = f"{self.version}-"
+        fragmented = {name: ids for name, ids in self.commits().items() if len(ids) >= min_commits}
+        return self.compact([name for name, ids in fragmented.items() if not ids[-1].startswith(latest)])
+
+    def old_manifests(self) -> list[str]:
+        """The manifests that a newer one has replaced. They are safe to delete while no job uses the table."""
+        return self._versions.superseded()
+
     def unused_folders(self) -> list[str]:
         """The folders that no longer count, or never did. They are safe to delete while no job uses the table."""
         used = set(self._folders(self.commits()))
@@ -161,13 +184,17 @@ class Table:
         # Committed folders never change, so reading the same ones again needs no second listing.
         if paths != self._listed[0]:
             reader = self.spark.read.schema(ddl({**columns, "commit": "string"})).option("basePath", self.root)
-            self._listed = paths, reader.load(paths, self.layout.file_format)
+            with job_settings(self.spark):
+                self._listed = paths, reader.load(paths, self.layout.file_format)
         return self._listed[1].selectExpr(*columns, "bigint(substring_index(commit, '-', 1)) AS version")
 
     def _placed(self, rows: DataFrame, gather: bool) -> DataFrame:
         layout = self.layout
         derived = [f"{layout.partition_value} AS {layout.partition}"] if layout.partition_value else []
         placed = rows.selectExpr(*layout.schema, *derived)
+        if gather and layout.spread:
+            shared = with_exprs(placed, _share=f"pmod(xxhash64({', '.join(layout.spread)}), {_SHARES})")
+            return gathered(shared, layout.partition, "_share").drop("_share")
         return gathered(placed, layout.partition) if gather else placed
 
     def _write_files(self, rows: DataFrame, commit: str) -> dict[str, list[str]]:
@@ -198,4 +225,4 @@ class Table:
         partition = self.layout.partition
         signed = old.selectExpr(partition, "1 AS sign").union(new.selectExpr(partition, "-1"))
         if unequal := signed.groupBy(partition).sum("sign").where("`sum(sign)` != 0").head():
-            raise RuntimeError(f"Compaction changed the row count of {partition}={unequal[0]}; the old files stay in use.")
+            raise RuntimeError(f"Not published: compaction changed the row count of {partition}={unequal[0]}.")

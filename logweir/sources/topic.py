@@ -19,7 +19,8 @@ class Topic(Table):
     """
 
     def __init__(self, spark: SparkSession, root: str, partitions: int = 3, headers: Schema | None = None) -> None:
-        super().__init__(spark, root, Layout({**TOPIC_RECORD, **(headers or {})}, "partition_no", file_order=("record_offset",)))
+        layout = Layout({**TOPIC_RECORD, **(headers or {})}, "partition_no", file_order=("record_offset",))
+        super().__init__(spark, root, layout)
         self.partitions = partitions
 
     def next_offsets(self) -> dict[int, int]:
@@ -31,7 +32,9 @@ class Topic(Table):
         """Append records so that those of one key share a partition and follow each other in ``order``."""
         if not self.holds(batch):
             placed = place_records(records, self.partitions, order, self.next_offsets())
-            self.write(with_exprs(placed, partition_no="new_partition", record_offset="new_offset"), batch)
+            # Numbering has left the records in even slices of one partition each, which make good files as they are.
+            renumbered = with_exprs(placed, partition_no="new_partition", record_offset="new_offset")
+            self.write(renumbered, batch, gather=False)
 
 
 def from_kafka_rows(rows: DataFrame) -> DataFrame:
@@ -45,7 +48,9 @@ def from_kafka_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def stream_kafka_topic(spark: SparkSession, servers: str, topic: str = "logs", max_records_per_batch: int | None = None) -> DataFrame:
+def stream_kafka_topic(
+    spark: SparkSession, servers: str, topic: str = "logs", max_records_per_batch: int | None = None
+) -> DataFrame:
     """A Kafka topic from its earliest record. Needs Spark's Kafka connector on the class path."""
     options = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest"}
     if max_records_per_batch:

@@ -10,6 +10,7 @@ from logweir.functions.times import utc_day
 from logweir.operators.alerts import ERROR_RATE_RULE, AlertRule
 from logweir.operators.metrics import TUMBLING
 from logweir.operators.ordered import with_run
+from logweir.schemas import METRIC_KEY
 from logweir.session import cached
 from logweir.sources.table import Batch, Layout, Table
 from logweir.streaming.job import StreamJob
@@ -64,12 +65,14 @@ class AlertMonitor(StreamJob):
     remembers the writes that future ticks can still see, and the runs of breaches that are unbroken.
     """
 
+    reads = (*METRIC_KEY, "write_id", "written_ms", "error_rate")
     carries = {"visible_writes": _WRITE, "open_runs": _RUN}
 
     def __init__(self, spark: SparkSession, target: str, checkpoint: str, rule: AlertRule = ERROR_RATE_RULE) -> None:
         super().__init__(spark, checkpoint)
         self.rule = rule
-        self.incidents = Table(spark, target, Layout(INCIDENT, "day", utc_day("pending_ms"), key=("service_name", "pending_ms")))
+        layout = Layout(INCIDENT, "day", utc_day("pending_ms"), key=("service_name", "pending_ms"))
+        self.incidents = Table(spark, target, layout)
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return with_exprs(
@@ -104,7 +107,7 @@ class AlertMonitor(StreamJob):
             ahead = with_exprs(writes, first_tick=f"greatest(first_tick, {last_tick + rule.every_ms}L)")
             self.carried.commit(
                 batch,
-                lambda: self.incidents.write(fired, batch),
+                lambda: self.incidents.write(fired, batch, gather=False),
                 clock_ms=now_ms,
                 visible_writes=ahead.where("first_tick <= last_tick"),
                 open_runs=runs.where(f"tick_ms = {last_tick}"),

@@ -8,10 +8,17 @@ from logweir.functions.numbers import floor_to
 from logweir.functions.sql import exprs
 from logweir.functions.times import MINUTE, utc_day
 from logweir.operators.enrichment import enrich_lookup, valid_logs
+from logweir.operators.validation import CHECKED_FIELDS
 from logweir.sources.table import Layout, Table
 from logweir.streaming.job import AggregationJob
 
-AREA_TOTAL = {"area": "string", "window_start_ms": "bigint", "count": "bigint", "error_count": "bigint", "error_rate": "double"}
+AREA_TOTAL = {
+    "area": "string",
+    "window_start_ms": "bigint",
+    "count": "bigint",
+    "error_count": "bigint",
+    "error_rate": "double",
+}
 
 
 class AreaErrors(AggregationJob):
@@ -21,6 +28,8 @@ class AreaErrors(AggregationJob):
     and window, which grows with the calendar and not with the traffic.
     """
 
+    reads = (*CHECKED_FIELDS, "ingest_ts_ms", "status_code", "region")
+
     def __init__(self, sites: DataFrame, target: str, checkpoint: str, window_ms: int = 5 * MINUTE) -> None:
         layout = Layout(AREA_TOTAL, "day", utc_day("window_start_ms"), key=("area", "window_start_ms"))
         super().__init__(Table(sites.sparkSession, target, layout), checkpoint)
@@ -28,9 +37,10 @@ class AreaErrors(AggregationJob):
 
     def prepare(self, source: DataFrame) -> DataFrame:
         logs = valid_logs(source).selectExpr("region", "event_time_ms", "level")
+        window = floor_to("event_time_ms", self.window_ms)
         return (
             enrich_lookup(logs, self.sites.select("region", "area"))
-            .groupBy(*exprs("nvl(area, 'unknown') AS area", f"{floor_to('event_time_ms', self.window_ms)} AS window_start_ms"))
+            .groupBy(*exprs("nvl(area, 'unknown') AS area", f"{window} AS window_start_ms"))
             .agg(*exprs("count(*) AS count", "count_if(level = 'ERROR') AS error_count"))
             .selectExpr("*", "error_count / count AS error_rate")
         )

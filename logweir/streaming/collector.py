@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logweir.operators.records import COLLECTOR, SENSITIVE_FIELDS, collect_records
 from logweir.sources.log_files import stream_log_lines
+from logweir.streaming.job import start_stream
 
 
 def start_collector(
@@ -19,15 +20,15 @@ def start_collector(
     collector: str = COLLECTOR,
     sensitive: Sequence[str] = SENSITIVE_FIELDS,
     interval: str | None = None,
+    max_files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Collect every ``interval``, or without one, what is there now.
 
     Nothing is shuffled, and Spark's file sink commits each batch once, so a restart ships no line twice.
     """
-    records = collect_records(stream_log_lines(spark, log_folder), collector, sensitive)
-    writer = records.selectExpr("value", "string(parsed) AS parsed").writeStream
-    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    return writer.start(target, format="text", partitionBy="parsed", checkpointLocation=checkpoint)
+    records = collect_records(stream_log_lines(spark, log_folder, max_files_per_batch), collector, sensitive)
+    writer = records.selectExpr("value", "string(parsed) AS parsed").writeStream.format("text").partitionBy("parsed")
+    return start_stream(spark, writer.option("path", target), checkpoint, interval)
 
 
 def read_collected(spark: SparkSession, target: str) -> DataFrame:

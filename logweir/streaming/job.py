@@ -11,22 +11,31 @@ import logging
 import time
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import ClassVar
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from logweir.schemas import Schema, ddl
-from logweir.session import CACHE_SETTINGS, run_together
+from logweir.session import job_settings, run_together
 from logweir.sources.files import Folder, Versions
 from logweir.sources.table import Batch, Table, no_rows
 
 _log = logging.getLogger(__name__)
 
 
+def start_stream(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None
+) -> StreamingQuery:
+    """Run a batch every ``interval``, or without one, work off what is waiting and stop."""
+    triggered = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    with job_settings(spark):
+        return triggered.start(checkpointLocation=checkpoint)
+
+
 class Carried:
     """What a job carries from batch to batch: some named tables and a clock that never goes back."""
 
@@ -38,10 +47,12 @@ class Carried:
 
     @property
     def version(self) -> int:
+        """The number of batches so far."""
         return self._versions.latest()[0]
 
     @property
     def clock_ms(self) -> int | None:
+        """The greatest time that any batch has reported; ``None`` before the first."""
         return self._versions.latest()[1].get("clock_ms")
 
     def clock_after(self, instant_ms: int | None) -> int | None:
@@ -49,15 +60,23 @@ class Carried:
         return max((ms for ms in (self.clock_ms, instant_ms) if ms is not None), default=None)
 
     def holds(self, batch: Batch) -> bool:
-        return batch.number <= self._versions.latest()[1].get("batches", {}).get(batch.writer, -1)
+        """Whether the batch has been committed in full."""
+        return batch.number <= self.last_batch(batch.writer, default=-1)
+
+    def last_batch(self, writer: str, default: int) -> int:
+        """The number of the writer's last committed batch."""
+        return self._versions.latest()[1].get("batches", {}).get(writer, default)
 
     def rows(self, name: str) -> DataFrame:
+        """A table as the last batch left it; empty before the first."""
         snapshot = self._versions.latest()[1].get("snapshot")
         if snapshot is None:
             return no_rows(self._spark, self._schemas[name])
         return self._spark.read.schema(ddl(self._schemas[name])).parquet(self._folder.path(f"{snapshot}/{name}"))
 
-    def commit(self, batch: Batch, *outputs: Callable[[], None], clock_ms: int | None = None, **tables: DataFrame) -> None:
+    def commit(
+        self, batch: Batch, *outputs: Callable[[], None], clock_ms: int | None = None, **tables: DataFrame
+    ) -> None:
         """Write the batch's ``outputs`` and the next ``tables`` side by side, and only then move on.
 
         After a crash anywhere in between, the batch starts again from the old tables, and the outputs
@@ -71,15 +90,20 @@ class Carried:
         ]
         run_together(self._spark, [*outputs, *saves])
         batches = manifest.get("batches", {}) | {batch.writer: batch.number}
-        self._versions.publish(version + 1, {"snapshot": snapshot, "clock_ms": self.clock_after(clock_ms), "batches": batches})
+        manifest = {"snapshot": snapshot, "clock_ms": self.clock_after(clock_ms), "batches": batches}
+        self._versions.publish(version + 1, manifest)
         if self._own_snapshot:
             self._folder.discard(self._own_snapshot)
         self._own_snapshot = snapshot
 
 
 class StreamJob(ABC):
-    """A job that handles a stream batch by batch. Batches must come in arrival order, cut anywhere."""
+    """A job that handles a stream batch by batch. Batches must come in arrival order, cut anywhere.
+
+    A subclass names the source columns that it ``reads`` and the tables that it ``carries`` to the next batch.
+    """
 
+    reads: ClassVar[Sequence[str]] = ("*",)
     carries: ClassVar[Mapping[str, Schema]] = {}
     output_mode: ClassVar[str] = "append"
 
@@ -105,9 +129,6 @@ class StreamJob(ABC):
         """
 
         def on_batch(rows: DataFrame, number: int) -> None:
-            # The batch belongs to the stream's private copy of the session, so the caller's is not changed.
-            for name, value in CACHE_SETTINGS.items():
-                rows.sparkSession.conf.set(name, value)
             # A new checkpoint numbers its batches from 0 again, but has a new id.
             batch = Batch(self._stream_id(), number)
             if not self.carried.holds(batch):
@@ -116,15 +137,15 @@ class StreamJob(ABC):
                 after_batch(batch)
 
         writer = self.prepare(source).writeStream.outputMode(self.output_mode).foreachBatch(on_batch)
-        writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        return writer.start(checkpointLocation=self._checkpoint.root)
+        return start_stream(self.spark, writer, self._checkpoint.root, interval)
 
-    def catch_up(self, source: Table) -> None:
+    def catch_up(self, source: Table, after_batch: Callable[[Batch], None] | None = None) -> None:
         """Handle the new commits of a table that is only ever appended to, each as one batch."""
-        for version in range(1, source.version + 1):
+        for version in range(self.carried.last_batch(source.root, default=0) + 1, source.version + 1):
             batch = Batch(source.root, version)
-            if not self.carried.holds(batch):
-                self.handle(self.prepare(source.read_commit(version)), batch)
+            self.handle(self.prepare(source.read_commit(version)), batch)
+            if after_batch:
+                after_batch(batch)
 
     def closing_batch(self) -> Batch:
         """The identity of a last step that settles whatever is still open once the stream has ended."""

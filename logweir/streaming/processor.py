@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from logweir.functions.sql import with_exprs
-from logweir.operators.dead_letters import invalid_letters, late_letters
+from logweir.operators.dead_letters import all_letters
 from logweir.operators.enrichment import DEBUG_KEEP_RATE, WALL_CLOCK, enrich, is_kept
-from logweir.operators.lateness import late_logs
-from logweir.operators.metrics import WINDOWS, WindowKind, to_metrics
+from logweir.operators.lateness import late_logs, with_window_time
+from logweir.operators.metrics import TUMBLING, WINDOWS, WindowKind
 from logweir.operators.validation import validate_events
 from logweir.operators.wire import decode_events
 from logweir.schemas import EVENT_ARRIVAL, TOPIC_ARRIVAL
@@ -18,7 +18,7 @@ from logweir.session import cached
 from logweir.sources.stores import Stores
 from logweir.sources.table import Batch
 from logweir.streaming.job import StreamJob
-from logweir.streaming.windows import OPEN_WINDOWS, advance_windows, stamp_batch, still_open
+from logweir.streaming.windows import OPEN_WINDOWS, advance_windows, still_open
 
 
 class EventProcessor(StreamJob):
@@ -50,23 +50,20 @@ class EventProcessor(StreamJob):
         return with_exprs(checked, processing_ts_ms=self.clock)
 
     def handle(self, rows: DataFrame, batch: Batch) -> None:
-        stores = self.stores
+        stores, carried = self.stores, self.carried
         with cached(rows) as checked:
             logs = enrich(checked, clock="processing_ts_ms")
-            # Only these columns are shuffled into arrival order; messages and context stay where they are.
-            timing = {*self.arrival, "ingest_ts_ms", "service_name", "correlation_id", "host"}
-            timing |= {"event_time_ms", "level", "latency_ms"}
-            stamped, clock_ms = stamp_batch(logs.selectExpr(*sorted(timing)), self.arrival, self.carried)
-            with cached(stamped), cached(advance_windows(stamped, self.carried.rows("open_windows"), self.windows)) as totals:
-                letters = invalid_letters(checked).unionByName(late_letters(late_logs(stamped)))
-                outputs = [lambda: stores.dead_letters.write(letters, batch)]
+            stamped, newest_ms = with_window_time(logs, self.arrival, [TUMBLING, *self.windows], carried.clock_ms)
+            clock_ms = carried.clock_after(newest_ms)
+            with cached(advance_windows(stamped, carried.rows("open_windows"), self.windows)) as totals:
+                outputs = [lambda: stores.dead_letters.write(all_letters(checked, late_logs(stamped)), batch)]
                 if stores.search:
                     outputs.append(lambda: stores.search.upsert_logs(logs, self.arrival, batch))
                 if stores.archive:
                     outputs.append(lambda: stores.archive.append_logs(logs, batch))
                 if stores.metrics:
-                    outputs.append(lambda: stores.metrics.write(to_metrics(totals.where("changed")), batch))
-                self.carried.commit(batch, *outputs, clock_ms=clock_ms, open_windows=still_open(totals, clock_ms))
+                    outputs.append(lambda: stores.metrics.upsert_totals(totals.where("changed"), batch))
+                carried.commit(batch, *outputs, clock_ms=clock_ms, open_windows=still_open(totals, clock_ms))
 
 
 class TopicProcessor(EventProcessor):

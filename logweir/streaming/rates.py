@@ -31,4 +31,4 @@ class ProcessingRate(StreamJob):
         with cached(rows.unionByName(self.carried.rows("last_readings"), allowMissingColumns=True)) as readings:
             rates = with_rate(readings, "records_processed", "processing_rate").where("is_new")
             latest = newest_per_key(readings.where("records_processed IS NOT NULL"), ["deployment"], *POLL_ORDER)
-            self.carried.commit(batch, lambda: self.rates.write(rates, batch), last_readings=latest)
+            self.carried.commit(batch, lambda: self.rates.write(rates, batch, gather=False), last_readings=latest)

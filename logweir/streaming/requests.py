@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from logweir.functions.numbers import floor_to
 from logweir.functions.sql import exprs, quoted, with_exprs
 from logweir.functions.times import SECOND, utc_day
-from logweir.operators.enrichment import valid_logs
 from logweir.operators.traces import in_requests
-from logweir.schemas import GATEWAY
+from logweir.operators.validation import CHECKED_FIELDS, valid_events
+from logweir.schemas import EVENT_ARRIVAL, GATEWAY
 from logweir.session import cached
 from logweir.sources.table import Batch, Layout, Table
 from logweir.streaming.job import StreamJob
@@ -27,7 +27,13 @@ _TRACE_COUNTS = {
 _OPEN_TRACE = {**_TRACE_COUNTS, "names": "array<string>", "first_event_ms": "bigint", "last_event_ms": "bigint"}
 TRACE = {**_TRACE_COUNTS, "services": "int", "duration_ms": "bigint"}
 
-OPENING = {"record_id": "bigint", "correlation_id": "string", "endpoint": "string", "host": "string", "ingest_ts_ms": "bigint"}
+OPENING = {
+    "record_id": "bigint",
+    "correlation_id": "string",
+    "endpoint": "string",
+    "host": "string",
+    "ingest_ts_ms": "bigint",
+}
 _CLOSING = {"correlation_id": "string", "ingest_ts_ms": "bigint"}
 
 
@@ -71,6 +77,7 @@ def join_fragments(fragments: DataFrame, gap_ms: int) -> DataFrame:
 class TraceAssembler(StreamJob):
     """Write a summary of each trace once it has had no new log for ``gap_ms``, and then forget it."""
 
+    reads = (*CHECKED_FIELDS, "ingest_ts_ms")
     carries = {"open_traces": _OPEN_TRACE}
 
     def __init__(self, spark: SparkSession, target: str, checkpoint: str, gap_ms: int = 30 * SECOND) -> None:
@@ -79,7 +86,8 @@ class TraceAssembler(StreamJob):
         self.traces = Table(spark, target, Layout(TRACE, "day", utc_day("first_ingest_ms")))
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        return in_requests(valid_logs(source)).selectExpr("correlation_id", "ingest_ts_ms", "service_name", "level", "event_time_ms")
+        logs = in_requests(valid_events(source))
+        return logs.selectExpr("correlation_id", "ingest_ts_ms", "service_name", "level", "event_time_ms")
 
     def handle(self, rows: DataFrame, batch: Batch) -> None:
         fragments = trace_fragments(rows, self.gap_ms).unionByName(self.carried.rows("open_traces"))
@@ -92,8 +100,9 @@ class TraceAssembler(StreamJob):
         self._settle(self.carried.rows("open_traces"), "true", self.closing_batch())
 
     def _settle(self, traces: DataFrame, is_closed: str, batch: Batch) -> None:
-        closed = with_exprs(traces.where(is_closed), services="size(names)", duration_ms="last_event_ms - first_event_ms")
-        self.carried.commit(batch, lambda: self.traces.write(closed, batch), open_traces=traces.where(f"NOT {is_closed}"))
+        summaries = with_exprs(traces, services="size(names)", duration_ms="last_event_ms - first_event_ms")
+        closed, still_open = summaries.where(is_closed), traces.where(f"NOT {is_closed}")
+        self.carried.commit(batch, lambda: self.traces.write(closed, batch, gather=False), open_traces=still_open)
 
 
 def unanswered(openings: DataFrame, closings: DataFrame, wait_ms: int) -> DataFrame:
@@ -124,16 +133,19 @@ def unanswered(openings: DataFrame, closings: DataFrame, wait_ms: int) -> DataFr
 class UnansweredRequests(StreamJob):
     """Report each request that the gateway opened and did not close in time, once its wait is over."""
 
+    reads = (*CHECKED_FIELDS, *EVENT_ARRIVAL, "endpoint", "host", "status_code")
     carries = {"waiting": OPENING, "recent_closings": _CLOSING}
 
-    def __init__(self, spark: SparkSession, target: str, checkpoint: str, wait_ms: int = 10 * SECOND, gateway: str = GATEWAY) -> None:
+    def __init__(
+        self, spark: SparkSession, target: str, checkpoint: str, wait_ms: int = 10 * SECOND, gateway: str = GATEWAY
+    ) -> None:
         super().__init__(spark, checkpoint)
         self.wait_ms, self.gateway = wait_ms, gateway
         self.reports = Table(spark, target, Layout(OPENING, "day", utc_day("ingest_ts_ms")))
 
     def prepare(self, source: DataFrame) -> DataFrame:
         at_gateway = in_requests(source).where(f"service_name = {quoted(self.gateway)}")
-        return valid_logs(at_gateway).selectExpr(*OPENING, "status_code != 0 AS closes")
+        return valid_events(at_gateway).selectExpr(*OPENING, "status_code != 0 AS closes")
 
     def handle(self, rows: DataFrame, batch: Batch) -> None:
         with cached(rows) as events:
@@ -141,14 +153,14 @@ class UnansweredRequests(StreamJob):
             can_still_match = "true" if now_ms is None else f"ingest_ts_ms >= {now_ms - self.wait_ms}"
             openings = events.where("NOT closes").selectExpr(*OPENING).unionByName(self.carried.rows("waiting"))
             closings = events.where("closes").selectExpr(*_CLOSING).unionByName(self.carried.rows("recent_closings"))
-            recent = closings.where(can_still_match).groupBy("correlation_id").agg(*exprs("max(ingest_ts_ms) AS ingest_ts_ms"))
+            recent = closings.where(can_still_match).groupBy("correlation_id")
             with cached(unanswered(openings, closings, self.wait_ms)) as pending:
                 self.carried.commit(
                     batch,
                     lambda: self.reports.write(pending.where(f"NOT {can_still_match}"), batch),
                     clock_ms=now_ms,
                     waiting=pending.where(can_still_match),
-                    recent_closings=recent,
+                    recent_closings=recent.agg(*exprs("max(ingest_ts_ms) AS ingest_ts_ms")),
                 )
 
     def finish(self) -> None:

@@ -6,29 +6,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.sql import quoted, with_exprs
+from logweir.functions.times import DAY
 from logweir.operators.metrics import TUMBLING, WindowKind, log_totals, to_metrics
 from logweir.sources.stores import MetricsStore
 from logweir.streaming.job import AggregationJob
 
+# Spark's watermark starts at the epoch, and would drop a log from an unset clock that reads just before it.
+# No four-digit year lies further back than this.
+_BEFORE_EPOCH_MS = 720_000 * DAY
 
-def with_event_time(logs: DataFrame, delay_ms: int) -> DataFrame:
-    """Add ``event_time`` with a watermark ``delay_ms`` behind the greatest one seen."""
-    timed = with_exprs(logs, event_time="timestamp_millis(event_time_ms)")
+
+def with_event_time(logs: DataFrame, delay_ms: int, shift_ms: int = 0) -> DataFrame:
+    """Add ``event_time``, moved on by ``shift_ms``, with a watermark ``delay_ms`` behind the greatest one seen."""
+    timed = with_exprs(logs, event_time=f"timestamp_millis(event_time_ms + {shift_ms})")
     return timed.withWatermark("event_time", f"{delay_ms} milliseconds")
 
 
 def watermarked_metrics(logs: DataFrame, kind: WindowKind = TUMBLING) -> DataFrame:
     """A stream of metric rows: each once and final in append mode, or with corrections in update mode.
 
-    Only partial totals are shuffled, never logs. But the watermark moves between batches, so which
-    late logs still count depends on where the batches were cut.
+    The batch is read once and the state is Spark's own. But the watermark moves between batches, so
+    which late logs still count depends on where the batches were cut.
     """
+    shift_ms = (_BEFORE_EPOCH_MS // kind.slide_ms + 1) * kind.slide_ms
     window = F.window("event_time", f"{kind.size_ms} milliseconds", f"{kind.slide_ms} milliseconds")
     totals = with_exprs(
-        log_totals(with_event_time(logs, kind.grace_ms), "service_name", window),
+        log_totals(with_event_time(logs, kind.grace_ms, shift_ms), "service_name", window),
         window_type=quoted(kind.name),
-        window_start_ms="unix_millis(window.start)",
-        window_end_ms="unix_millis(window.end)",
+        window_start_ms=f"unix_millis(window.start) - {shift_ms}",
+        window_end_ms=f"unix_millis(window.end) - {shift_ms}",
     )
     return to_metrics(totals)
 
@@ -36,6 +42,8 @@ def watermarked_metrics(logs: DataFrame, kind: WindowKind = TUMBLING) -> DataFra
 class WatermarkedMetrics(AggregationJob):
     """Keep one kind of window current in the metrics store from a stream of enriched logs."""
 
+    reads = ("service_name", "event_time_ms", "level", "latency_ms")
+
     def __init__(self, store: MetricsStore, checkpoint: str, kind: WindowKind = TUMBLING) -> None:
         super().__init__(store, checkpoint)
         self.kind = kind

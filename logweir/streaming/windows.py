@@ -8,38 +8,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logweir.functions.sql import exprs
 from logweir.functions.times import utc_day
+from logweir.operators import lateness, metrics
 from logweir.operators.dead_letters import late_letters
-from logweir.operators.enrichment import valid_logs
-from logweir.operators.lateness import corrected_totals, correction_steps, late_logs, with_stream_time
-from logweir.operators.metrics import TOTALS, TUMBLING, WINDOW, WINDOWS, WindowKind, merge_totals, to_metrics, window_totals
+from logweir.operators.metrics import TOTALS, TUMBLING, WINDOW, WINDOWS, WindowKind
+from logweir.operators.validation import CHECKED_FIELDS, valid_events
 from logweir.schemas import EVENT_ARRIVAL
 from logweir.session import cached
 from logweir.sources.stores import DeadLetters, MetricsStore
 from logweir.sources.table import Batch, Layout, Table
-from logweir.streaming.job import Carried, StreamJob
+from logweir.streaming.job import StreamJob
 
 OPEN_WINDOWS = {"open_windows": {**WINDOW, **TOTALS}}
 
-CORRECTION = {
-    "record_id": "bigint",
-    "service_name": "string",
-    "window_start_ms": "bigint",
-    "count": "bigint",
-    "error_count": "bigint",
-}
-
-
-def stamp_batch(logs: DataFrame, arrival: Sequence[str], carried: Carried) -> tuple[DataFrame, int | None]:
-    """A cached batch of logs with the stream's time at each arrival, and that time after the batch."""
-    row_count, newest_ms = logs.selectExpr("count(*)", "max(event_time_ms)").first()
-    return with_stream_time(logs, arrival, carried.clock_ms, row_count), carried.clock_after(newest_ms)
+_MINUTE = {"service_name": "string", "window_start_ms": "bigint"}
+CORRECTION = {"record_id": "bigint", **_MINUTE, "count": "bigint", "error_count": "bigint"}
 
 
 def advance_windows(stamped: DataFrame, open_windows: DataFrame, windows: Sequence[WindowKind]) -> DataFrame:
     """Add a batch to the open windows. ``changed`` marks the windows that it touched."""
-    added = window_totals(stamped, windows, seen="seen_ms").selectExpr("*", "true AS changed")
+    added = metrics.window_shares(stamped, windows, seen="seen_ms").selectExpr("*", "true AS changed")
     together = added.unionByName(open_windows.selectExpr("*", "false AS changed"))
-    return merge_totals(together, list(WINDOW), "bool_or(changed) AS changed")
+    return metrics.merge_totals(together, list(WINDOW), "bool_or(changed) AS changed")
 
 
 def still_open(totals: DataFrame, clock_ms: int | None) -> DataFrame:
@@ -50,6 +39,7 @@ def still_open(totals: DataFrame, clock_ms: int | None) -> DataFrame:
 class WindowMetrics(StreamJob):
     """Keep the metrics store current from a stream of events. A correction replaces the earlier row."""
 
+    reads = (*EVENT_ARRIVAL, *CHECKED_FIELDS, "latency_ms")
     carries = OPEN_WINDOWS
 
     def __init__(self, store: MetricsStore, checkpoint: str, windows: Sequence[WindowKind] = WINDOWS) -> None:
@@ -57,65 +47,67 @@ class WindowMetrics(StreamJob):
         self.store, self.windows = store, windows
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        return valid_logs(source).selectExpr(*EVENT_ARRIVAL, "service_name", "event_time_ms", "level", "latency_ms")
+        return valid_events(source).selectExpr(*EVENT_ARRIVAL, "service_name", "event_time_ms", "level", "latency_ms")
 
     def handle(self, rows: DataFrame, batch: Batch) -> None:
-        with cached(rows) as logs:
-            stamped, clock_ms = stamp_batch(logs, EVENT_ARRIVAL, self.carried)
-            with cached(advance_windows(stamped, self.carried.rows("open_windows"), self.windows)) as totals:
-                self.carried.commit(
-                    batch,
-                    lambda: self.store.write(to_metrics(totals.where("changed")), batch),
-                    clock_ms=clock_ms,
-                    open_windows=still_open(totals, clock_ms),
-                )
+        stamped, newest_ms = lateness.with_window_time(rows, EVENT_ARRIVAL, self.windows, self.carried.clock_ms)
+        clock_ms = self.carried.clock_after(newest_ms)
+        with cached(advance_windows(stamped, self.carried.rows("open_windows"), self.windows)) as totals:
+            self.carried.commit(
+                batch,
+                lambda: self.store.upsert_totals(totals.where("changed"), batch),
+                clock_ms=clock_ms,
+                open_windows=still_open(totals, clock_ms),
+            )
 
 
 class LateEvents(StreamJob):
-    """Report every event that missed its one-minute window, instead of dropping it silently."""
+    """Report every event that missed its one-minute window, with how far behind it was to the millisecond."""
+
+    reads = (*EVENT_ARRIVAL, *CHECKED_FIELDS, "host")
 
     def __init__(self, dead_letters: DeadLetters, checkpoint: str) -> None:
         super().__init__(dead_letters.spark, checkpoint)
         self.dead_letters = dead_letters
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        return valid_logs(source).selectExpr(*EVENT_ARRIVAL, "service_name", "correlation_id", "host", "event_time_ms")
+        named = ["service_name", "correlation_id", "host"]
+        return valid_events(source).selectExpr(*EVENT_ARRIVAL, *named, "event_time_ms")
 
     def handle(self, rows: DataFrame, batch: Batch) -> None:
         with cached(rows) as logs:
-            stamped, clock_ms = stamp_batch(logs, EVENT_ARRIVAL, self.carried)
-            letters = late_letters(late_logs(stamped))
-            self.carried.commit(batch, lambda: self.dead_letters.write(letters, batch), clock_ms=clock_ms)
+            row_count, newest_ms = logs.selectExpr("count(*)", "max(event_time_ms)").first()
+            stamped = lateness.with_stream_time(logs, EVENT_ARRIVAL, self.carried.clock_ms, row_count)
+            letters = late_letters(lateness.late_logs(stamped), behind="seen_ms - event_time_ms")
+            self.carried.commit(
+                batch, lambda: self.dead_letters.write(letters, batch, gather=False), clock_ms=newest_ms
+            )
 
 
 class WindowCorrections(StreamJob):
     """Log the new totals each time a tolerably late event changes a one-minute window that was already due."""
 
-    carries = {"open_windows": {"service_name": "string", "window_start_ms": "bigint", "logs": "bigint", "errors": "bigint"}}
+    reads = (*EVENT_ARRIVAL, *CHECKED_FIELDS)
+    carries = {"open_windows": {**_MINUTE, "logs": "bigint", "errors": "bigint"}}
 
     def __init__(self, spark: SparkSession, target: str, checkpoint: str) -> None:
         super().__init__(spark, checkpoint)
         self.change_log = Table(spark, target, Layout(CORRECTION, "day", utc_day("window_start_ms")))
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        return valid_logs(source).selectExpr(*EVENT_ARRIVAL, "service_name", "event_time_ms", "level")
+        return valid_events(source).selectExpr(*EVENT_ARRIVAL, "service_name", "event_time_ms", "level")
 
     def handle(self, rows: DataFrame, batch: Batch) -> None:
-        with cached(rows) as logs:
-            stamped, clock_ms = stamp_batch(logs, EVENT_ARRIVAL, self.carried)
-            added = correction_steps(stamped, EVENT_ARRIVAL)
-            with cached(added.unionByName(self.carried.rows("open_windows"), allowMissingColumns=True)) as steps:
-                totals = steps.groupBy("service_name", "window_start_ms").agg(
-                    *exprs(
-                        "sum(logs) AS logs",
-                        "sum(errors) AS errors",
-                        f"window_start_ms + {TUMBLING.size_ms + TUMBLING.grace_ms} AS closes_ms",
-                    )
-                )
-                corrections = corrected_totals(steps, EVENT_ARRIVAL)
-                self.carried.commit(
-                    batch,
-                    lambda: self.change_log.write(corrections, batch),
-                    clock_ms=clock_ms,
-                    open_windows=still_open(totals, clock_ms),
-                )
+        stamped, newest_ms = lateness.with_window_time(rows, EVENT_ARRIVAL, [TUMBLING], self.carried.clock_ms)
+        clock_ms = self.carried.clock_after(newest_ms)
+        added = lateness.correction_steps(stamped, EVENT_ARRIVAL)
+        with cached(added.unionByName(self.carried.rows("open_windows"), allowMissingColumns=True)) as steps:
+            closes = f"window_start_ms + {TUMBLING.size_ms + TUMBLING.grace_ms} AS closes_ms"
+            totals = steps.groupBy(*_MINUTE).agg(*exprs("sum(logs) AS logs", "sum(errors) AS errors", closes))
+            corrections = lateness.corrected_totals(steps, EVENT_ARRIVAL)
+            self.carried.commit(
+                batch,
+                lambda: self.change_log.write(corrections, batch, gather=False),
+                clock_ms=clock_ms,
+                open_windows=still_open(totals, clock_ms),
+            )
