@@ -84,7 +84,9 @@ class OddTables(random.Random):
     def log_fields(self):
         context = {"trip_id": f"t{self.randrange(150)}", "payment_id": f"t{self.randrange(150)}", "_private": "x"}
         context |= {"downstream": self.choice([*SERVICES, ""]), "level": "high", "note": None}
-        context |= {key: self.choice(["3", "-2.5", "+4", "n/a", "", "1e999", "7" * 12]) for key in ("amount", "radius_km")}
+        context |= {
+            key: self.choice(["3", "-2.5", "+4", "n/a", "", "1e999", "7" * 12]) for key in ("amount", "radius_km")
+        }
         return {
             "service_name": self.choice(SERVICES),
             "level": self.choice(["INFO", "INFO", "DEBUG", "WARN", "WARNING", "ERROR", "ERROR"]),
@@ -167,11 +169,20 @@ class OddTables(random.Random):
             row = self.log_fields() | {"timestamp": stamp(at), "event_time_ms": at}
             row["status_class"] = f"{row['status_code'] // 100}xx" if 200 <= row["status_code"] < 600 else "none"
             row["processing_ts_ms"] = self.rarely([0], at + self.choice([-3, 0, 40, 5000, 5001]))
-            rows.append(row | {key: self.rarely([None], row[key]) for key in ("message", "endpoint", "user_id", "host")})
+            rows.append(
+                row | {key: self.rarely([None], row[key]) for key in ("message", "endpoint", "user_id", "host")}
+            )
         return rows
 
     def archive_rows(self, logs):
-        odd_context = ["", "[]", '{"trip_id": 7, "downstream": 1}', '{"trip_id": "t1"', r'{"trip\u005fid": "t1"}', "null"]
+        odd_context = [
+            "",
+            "[]",
+            '{"trip_id": 7, "downstream": 1}',
+            '{"trip_id": "t1"',
+            r'{"trip\u005fid": "t1"}',
+            "null",
+        ]
         rows = [
             log | {"extra_json": self.rarely(odd_context, json.dumps(log["extra"]) if log["extra"] else None)}
             for log in logs
@@ -187,7 +198,9 @@ class OddTables(random.Random):
                 for kind in self.choices(["tumbling_1m", "sliding_1m_10s", "other"], [6, 3, 1], k=3):
                     start = first_ms + minute * MINUTE + (10 * SECOND * self.randrange(6) if "sliding" in kind else 0)
                     measures = {"count": self.choice([0, 5, 50, 60]), "error_count": 1, "warn_count": 2}
-                    measures["error_rate"] = self.rarely([0.02, 0.00125, *NOT_FINITE], self.choice([0.03125, 0.5]), 0.12)
+                    measures["error_rate"] = self.rarely(
+                        [0.02, 0.00125, *NOT_FINITE], self.choice([0.03125, 0.5]), 0.12
+                    )
                     measures["avg_latency_ms"] = self.rarely([*NOT_FINITE, 0.35], self.choice(LATENCIES))
                     measures["max_latency_ms"] = self.rarely(NOT_FINITE, 500.0, 0.01)
                     row = {name: self.rarely([None], value, 0.03) for name, value in measures.items()}
@@ -205,7 +218,12 @@ class OddTables(random.Random):
             offsets = [{"partition_no": 0, "end_offset": self.rarely([None], total), "committed_offset": committed}]
             stages = [{"stage": "source", "read_records": self.rarely([None], total)}, None]
             row = {"poll_id": poll_id, "deployment": self.choice("aaabc"), "sample_ms": MIDNIGHT + 4000 * (step - 30)}
-            rows.append(row | {"offsets": self.rarely([None, []], offsets, 0.15), "stages": self.rarely([None, []], stages, 0.15)})
+            rows.append(
+                row | {
+                    "offsets": self.rarely([None, []], offsets, 0.15),
+                    "stages": self.rarely([None, []], stages, 0.15),
+                }
+            )
         return [*rows, {"poll_id": 999, "deployment": "down", "sample_ms": MIDNIGHT}]
 
     def load_requests(self):
@@ -215,7 +233,9 @@ class OddTables(random.Random):
             row = {"request_id": request_id, "run_id": self.choice([1, 1, 1, 1, 2, 3]), "sent_ms": sent}
             row["completed_ms"] = self.rarely([None, sent - 700], sent + 500 * self.randrange(9), 0.15)
             row["status_code"] = self.choice([None, -1, 0, 101, 200, 200, 999])
-            rows.append(row | {"latency_ms": self.rarely([None, math.nan], self.choice([0.25, 0.35, 10.05, 20.0, 31.26]))})
+            rows.append(
+                row | {"latency_ms": self.rarely([None, math.nan], self.choice([0.25, 0.35, 10.05, 20.0, 31.26]))}
+            )
         return [*rows, {"request_id": 999, "run_id": 4, "sent_ms": 0}]
 
     def bench_samples(self):

@@ -69,7 +69,9 @@ def test_lookback_reaches_across_blocks(spark):
 def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark, how):
     logs = spark.range(9_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN string(id) END AS key")
     lookup = spark.range(0, 9_000, 2).selectExpr("if(id = 0, 'hot', string(id)) AS key", "-id AS found")
-    assert_same_rows(rows_of(lookup_join(logs, lookup, "key", how, limit_bytes=0)), rows_of(logs.join(lookup, "key", how)))
+    assert_same_rows(
+        rows_of(lookup_join(logs, lookup, "key", how, limit_bytes=0)), rows_of(logs.join(lookup, "key", how))
+    )
 
 
 def test_a_stream_joins_a_lookup_too_large_to_broadcast(spark, tmp_path):
@@ -92,8 +94,10 @@ def distances(edges, start):
     return found
 
 
-def test_components_of_a_long_chain_a_star_and_loose_pairs(spark):
-    chance = random.Random(3)
+@pytest.mark.parametrize("edges_per_batch", ["1", "10000"])
+def test_components_of_a_long_chain_a_star_and_loose_pairs(spark, edges_per_batch):
+    spark, chance = spark.newSession(), random.Random(3)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", edges_per_batch)
     edges = [(f"chain{n:03}", f"chain{n + 1:03}") for n in range(300)] + [("hub", f"spoke{n}") for n in range(100)]
     edges += [(f"n{chance.randrange(150)}", f"n{chance.randrange(150)}") for _ in range(80)] + [("loop", "loop")]
     labels = dict(connected_components(spark.createDataFrame(edges, "a string, b string")).collect())

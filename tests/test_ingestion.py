@@ -48,7 +48,11 @@ def test_lines_become_typed_events(spark, tables):
     expected = []
     for row, record in parsed_lines(tables):
         if record is not None:
-            event = by_hand.event_of(record) | {"host": row["host"], "collector": "tailer", "ingest_ts_ms": row["read_ms"]}
+            event = by_hand.event_of(record) | {
+                "host": row["host"],
+                "collector": "tailer",
+                "ingest_ts_ms": row["read_ms"],
+            }
             event["user_id"] = by_hand.masked(event["user_id"])
             expected.append((row["line_id"], *(event[name] for name in FLAT_FIELDS)))
     assert_same_rows(rows_of(ingestion.normalize_log_lines(spark, tables)), expected)
@@ -67,7 +71,10 @@ def test_collector_hands_on_every_line_once(spark, tables):
     expected = []
     for row, record in parsed_lines(tables):
         if row["file_name"].endswith(".log") and not is_skipped(row):
-            *texts, user = (by_hand.text_of((record or {}).get(key)) for key in ("timestamp", "correlation_id", "message", "user_id"))
+            *texts, user = (
+                by_hand.text_of((record or {}).get(key))
+                for key in ("timestamp", "correlation_id", "message", "user_id")
+            )
             log = by_hand.masked(row["line"]) if record is None else None
             expected.append((row["host"], "tailer", record is not None, *texts, by_hand.masked(user), log))
     assert_same_rows(rows_of(ingestion.collect_log_files(spark, tables)), expected)
@@ -100,7 +107,9 @@ def test_posted_batches_are_counted(spark, tables):
         errors = len(elements or []) - accepted
         produced[shipper] += accepted
         failed[shipper] += errors
-        expected.append((post["batch_id"], shipper, elements is None, accepted, errors, produced[shipper], failed[shipper]))
+        expected.append(
+            (post["batch_id"], shipper, elements is None, accepted, errors, produced[shipper], failed[shipper])
+        )
     assert_same_rows(rows_of(ingestion.ingest_counts(spark, tables)), expected)
 
 
@@ -143,7 +152,11 @@ def test_topic_audits_find_the_split_ids(spark, tables):
         if event is not None:
             counts.update([("partition", str(row["partition_no"])), ("service", event["service_name"])])
             partitions[event["correlation_id"]].append(row["partition_no"])
-    split = [(key, len(set(found)), sorted(set(found)), len(found)) for key, found in partitions.items() if len(set(found)) > 1]
+    split = [
+        (key, len(set(found)), sorted(set(found)), len(found))
+        for key, found in partitions.items()
+        if len(set(found)) > 1
+    ]
     counts["total", "split_ids"] = len(split)
     assert_same_rows(rows_of(ingestion.split_key_audit(spark, tables)), split)
     assert_same_rows(rows_of(ingestion.verify_topic(spark, tables)), [(*label, n) for label, n in counts.items()])
@@ -160,7 +173,9 @@ def test_repartitioning_keeps_keys_together_and_in_order(spark, tables):
 
 def test_invalid_records_are_quarantined_with_their_first_reason(spark, tables):
     letters = rows_of(ingestion.quarantine_invalid_events(spark, tables))
-    reasons = [(*place(row), by_hand.reason_of(event), len(row["payload"] or b"")) for row, event in decoded_topic(tables)]
+    reasons = [
+        (*place(row), by_hand.reason_of(event), len(row["payload"] or b"")) for row, event in decoded_topic(tables)
+    ]
     assert_same_rows([letter[:-1] for letter in letters], [row for row in reasons if row[2]])
     assert all(0 < len(detail) <= 500 and not {'"', "\n"} & set(detail) for *_, detail in letters)
 

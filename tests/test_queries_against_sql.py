@@ -20,7 +20,9 @@ def test_query_matches_its_statement(spark, tables, name):
 def test_empty_tables_give_only_the_rows_that_are_always_there(spark, tmp_path):
     folder = write_tables(tmp_path)
     with ThreadPoolExecutor(4) as pool:
-        counts = {name: pool.submit(lambda query: len(query(spark, folder).collect()), q) for name, q in QUERIES.items()}
+        counts = {
+            name: pool.submit(lambda query: len(query(spark, folder).collect()), q) for name, q in QUERIES.items()
+        }
     assert {name: str(count.exception())[:300] for name, count in counts.items() if count.exception()} == {}
     with_rows = {name: count.result() for name, count in counts.items() if count.result()}
     assert with_rows == {"verify_topic": 3, "process_topic_stream": 1}

@@ -200,12 +200,21 @@ def test_shipping_continues_the_offsets_and_keeps_all_fields(spark, tmp_path):
         post = {"batch_id": number, "received_ms": 50 + number, "body": json.dumps([record, 5, record])}
         assert ship_batches(frame(spark, [post], schemas.POSTED_BATCH), topic, Batch("posts", number)) == (2, 1)
     records = topic.read().orderBy("record_offset").collect()
-    assert [(row.record_offset, row.batch_id, row.position) for row in records] == [(0, 0, 0), (1, 0, 2), (2, 1, 0), (3, 1, 2)]
-    assert by_hand.decode(records[-1].payload) == by_hand.event_of(by_hand.load_object(json.dumps(record))) | {"ingest_ts_ms": 51}
+    assert [(row.record_offset, row.batch_id, row.position) for row in records] == [
+        (0, 0, 0),
+        (1, 0, 2),
+        (2, 1, 0),
+        (3, 1, 2),
+    ]
+    assert by_hand.decode(records[-1].payload) == by_hand.event_of(by_hand.load_object(json.dumps(record))) | {
+        "ingest_ts_ms": 51
+    }
 
 
 def test_topic_files_are_in_offset_order(spark, odd_dir, tmp_path, tiny_slices):
-    Topic(spark, str(tmp_path), partitions=6).publish(read_table(spark, odd_dir, "topic_records"), schemas.TOPIC_ARRIVAL)
+    Topic(spark, str(tmp_path), partitions=6).publish(
+        read_table(spark, odd_dir, "topic_records"), schemas.TOPIC_ARRIVAL
+    )
     files = [pq.ParquetFile(path).read()["record_offset"].to_pylist() for path in tmp_path.glob("*/*/*.parquet")]
     assert len(files) == 6 and all(offsets == list(range(len(offsets))) for offsets in files)
 
@@ -238,3 +247,18 @@ def test_file_ingest_loads_each_file_once_and_masks_everything(spark, stores, tm
     assert stores.archive.read().count() == 3
     assert dict(quarantined_by_reason(stores.dead_letters).collect()) == {"not_a_json_object": 2, "bad_timestamp": 2}
     assert_same_rows(rows_of(stores.metrics.read().drop("day")), rows_of(service_metrics(stores.archive.read())))
+
+
+def test_a_live_job_compacts_only_the_hours_that_have_gone_quiet(spark, stores):
+    for number, instant in enumerate([0, 1, HOUR, HOUR + 1]):
+        stores.archive.append_logs(logs_of(spark, event(number, instant)))
+    assert stores.archive.compact_settled(min_commits=3) == []
+    assert stores.archive.compact_settled(min_commits=2) == ["1970-01-01--00"]
+    assert [len(ids) for ids in stores.archive.commits().values()] == [1, 2]
+
+
+def test_an_archive_can_go_by_processing_time(spark, tmp_path):
+    archive = Archive(spark, str(tmp_path), time_column="processing_ts_ms")
+    archive.append_logs(logs_of(spark, event(1, 0, ingest_ts_ms=MIDNIGHT), event(2, MIDNIGHT)))
+    found = archive.read_range(MIDNIGHT, MIDNIGHT + 1).select("log_hour", "correlation_id")
+    assert rows_of(found) == [("2025-03-11--00", "r1")]

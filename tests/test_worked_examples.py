@@ -17,7 +17,13 @@ def logs_of(spark, events):
 
 
 def test_window_arithmetic(spark):
-    lines = [(0, "INFO", 10.0), (10_000, "ERROR", 50.0), (20_000, "WARN", 0.0), (59_999, "warning", 20.0), (60_000, "INFO", -5.0)]
+    lines = [
+        (0, "INFO", 10.0),
+        (10_000, "ERROR", 50.0),
+        (20_000, "WARN", 0.0),
+        (59_999, "warning", 20.0),
+        (60_000, "INFO", -5.0),
+    ]
     logs = logs_of(spark, [event(at, at, level=level, latency_ms=ms, status_code=500) for at, level, ms in lines])
     metrics = with_epoch_bounds(service_metrics(logs)).orderBy("window_start")
     assert rows_of(metrics.where(TUMBLING.selector).select("window_start_ms", *schemas.MEASURES)) == [
@@ -57,18 +63,27 @@ def test_alert_fires_on_the_sixth_breach_and_carries_over_silence(spark):
 
 
 def test_the_trace_view_stops_at_200_and_the_archive_does_not(spark):
-    docs = frame(spark, [{"doc_id": f"d{n}", "correlation_id": "r", "event_time_ms": n} for n in range(201)], schemas.SEARCH_DOC)
+    docs = frame(
+        spark, [{"doc_id": f"d{n}", "correlation_id": "r", "event_time_ms": n} for n in range(201)], schemas.SEARCH_DOC
+    )
     assert rows_of(traces.trace_steps(docs).selectExpr("max(event_time_ms)", "min(span_count)")) == [(199, 200)]
     assert rows_of(traces.whole_traces(docs).selectExpr("count(*)", "max(step)")) == [(201, 201)]
 
 
 def poll(poll_id, sample_ms, *offsets):
-    entries = [{"partition_no": n, "end_offset": end, "committed_offset": done} for n, (end, done) in enumerate(offsets)]
+    entries = [
+        {"partition_no": n, "end_offset": end, "committed_offset": done} for n, (end, done) in enumerate(offsets)
+    ]
     return {"poll_id": poll_id, "deployment": "cell", "sample_ms": sample_ms, "offsets": entries}
 
 
 def test_backlog_and_ingest_rate(spark):
-    polls = [poll(1, 0, (110, 110)), poll(2, 1_000), poll(3, 2_000, (100, 90), (50, -1001), (20, 25)), poll(4, 4_000, (10, 10))]
+    polls = [
+        poll(1, 0, (110, 110)),
+        poll(2, 1_000),
+        poll(3, 2_000, (100, 90), (50, -1001), (20, 25)),
+        poll(4, 4_000, (10, 10)),
+    ]
     series = health.consumer_lag_series(frame(spark, polls, schemas.HEALTH_POLL)).orderBy("poll_id")
     assert rows_of(series.select("total_messages", "consumer_lag", "ingest_rate")) == [
         (110, 0, None),
@@ -94,7 +109,9 @@ def test_run_summary_uses_only_the_recent_latencies(spark, tiny_slices):
 
 
 def test_any_context_key_can_be_promoted(spark):
-    archive = frame(spark, [{"extra_json": '{"retry.count": "3", "ok": "true"}'}, {"extra_json": "{}"}], schemas.ARCHIVE_ROW)
+    archive = frame(
+        spark, [{"extra_json": '{"retry.count": "3", "ok": "true"}'}, {"extra_json": "{}"}], schemas.ARCHIVE_ROW
+    )
     promoted = promote_extra(archive, {"retry.count": "bigint", "ok": "boolean"})
     assert rows_of(promoted.select("`retry.count`", "ok")) == [(3, True)]
 
