@@ -16,7 +16,7 @@ from logweir.jobs.backfill import backfill
 from logweir.jobs.ingest import FileIngest, line_account
 from logweir.jobs.maintenance import apply_retention
 from logweir.jobs.quarantine import quarantined_by_reason, replay_letters
-from logweir.jobs.shipper import POST_HEADERS, Shipper
+from logweir.jobs.shipper import POST_HEADERS, Shipper, ship_collected
 from logweir.operators import alerts, dashboards, search, traces
 from logweir.operators.enrichment import DEBUG_KEEP_RATE
 from logweir.plans import named_queries
@@ -24,9 +24,9 @@ from logweir.session import build_session
 from logweir.sources.log_files import file_stream
 from logweir.sources.stores import Stores, read_plain_archive
 from logweir.sources.table import Batch
-from logweir.sources.topic import Topic, stream_kafka_topic
+from logweir.sources.topic import Topic, publish_to_kafka, stream_kafka_topic
 from logweir.streaming.alerts import AlertMonitor
-from logweir.streaming.collector import start_collector
+from logweir.streaming.collector import start_collector, stream_collected
 from logweir.streaming.job import run_with_restarts
 from logweir.streaming.processor import TopicProcessor
 from logweir.streaming.rates import ProcessingRate
@@ -57,10 +57,18 @@ def _follow(spark: SparkSession, options: Options, folder: str, schema: schemas.
 
 
 def _ship(spark: SparkSession, options: Options) -> None:
-    """Publish a folder of posted batches to a topic table."""
-    job = Shipper(Topic(spark, options.topic, options.partitions, POST_HEADERS), options.checkpoint)
-    posts = _follow(spark, options, options.posts, schemas.POSTED_BATCH)
-    run_with_restarts(lambda: job.start(posts, options.interval))
+    """Publish a folder of posted batches, or of collected records, to a topic table."""
+    if options.collected:
+        job = Shipper(Topic(spark, options.topic, options.partitions), options.checkpoint, ship_collected)
+        source = stream_collected(spark, options.source, options.max_files)
+    else:
+        job = Shipper(Topic(spark, options.topic, options.partitions, POST_HEADERS), options.checkpoint)
+        source = _follow(spark, options, options.source, schemas.POSTED_BATCH)
+
+    def forward(_: Batch) -> None:
+        publish_to_kafka(job.topic.read_commit(job.topic.version), options.kafka, options.kafka_topic)
+
+    run_with_restarts(lambda: job.start(source, options.interval, after_batch=forward if options.kafka else None))
 
 
 def _process(spark: SparkSession, options: Options) -> None:
@@ -197,14 +205,18 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command(_collect, "logs records checkpoint", paced, live)
-    command(_ship, "posts topic checkpoint", paced, live).add_argument("--partitions", type=int, default=3)
+    ship = command(_ship, "source topic checkpoint", paced, live)
+    ship.add_argument("--partitions", type=int, default=3)
+    ship.add_argument("--collected", action="store_true", help="the source is what 'collect' wrote")
+    ship.add_argument("--kafka", metavar="SERVERS", help="also send each batch to Kafka, at least once")
 
     process = command(_process, "stores checkpoint", paced, live)
     source = process.add_mutually_exclusive_group(required=True)
     source.add_argument("--topic", help="work off a topic table that 'ship' wrote")
     source.add_argument("--records", help="follow a folder of Parquet files of topic records")
     source.add_argument("--kafka", metavar="SERVERS", help="follow a Kafka topic")
-    process.add_argument("--kafka-topic", default="logs")
+    for brokered in (ship, process):
+        brokered.add_argument("--kafka-topic", default="logs")
     process.add_argument("--max-records", type=int, help="the most Kafka records in one batch")
     process.add_argument("--compact-at", type=int, default=50, help="compact quiet partitions with this many commits")
     for store in ("search", "archive", "metrics"):

@@ -9,7 +9,7 @@ map from keys to such values; read them with the ``as_`` functions.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from logweir.functions.sql import quoted
 
@@ -21,6 +21,8 @@ _NEXT_TO_TAG = rf'\G((?:[^"0-9-]*+{_PLAIN_STRING})*+[^"0-9-]*+)(?:"({_CHARS})"|(
 _UNTAGGED_STRING = rf'"(?:(?!\|){_CHARS}"|{_CHARS}"(?=:))'
 _NEXT_TO_UNTAG = rf'\G((?:[^"]*+{_UNTAGGED_STRING})*+[^"]*+)(?:(")\|\|({_CHARS}")|"\|([^|]++)\|")'
 _ESCAPED_SURROGATES = r"\\uD[89AB][0-9A-F]{2}\\uD[C-F][0-9A-F]{2}"
+_SIMPLE_STRING = r'"[^"\\\x00-\x1f]*+"'
+_SIMPLE_OBJECT = rf"^\{{{_SIMPLE_STRING}:{_SIMPLE_STRING}(?:,{_SIMPLE_STRING}:{_SIMPLE_STRING})*+\}}\z"
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
@@ -58,6 +60,22 @@ def parse_object(text: str) -> str:
     return _parse_whole(_tag(text), "map<string,string>", '{"":"|"}', "p[1]['']", _last_of_each_key("p[0]"))
 
 
+def parse_members(text: str, keys: Sequence[str]) -> str:
+    """Like ``parse_object``, but good only for reading ``keys``, which spares most texts the parser.
+
+    A text can only hold a key by spelling it out or through an escape. And in a compact object of
+    strings without escapes, a value simply runs from its key's last mention to the next quote.
+    """
+    entries = []
+    for key in keys:
+        opening = quoted(f'"{key}":"')
+        value = f"""substring_index(substring_index({text}, {opening}, -1), '"', 1)"""
+        entries.append(f"{quoted(key)}, CASE WHEN contains({text}, {opening}) THEN concat('||', {value}) END")
+    mentions = " OR ".join(f"contains({text}, {quoted(mention)})" for mention in (*keys, "\\"))
+    is_simple = f"{text} RLIKE r'{_SIMPLE_OBJECT}'" if all(map(str.isidentifier, keys)) else "false"
+    return f"CASE WHEN {mentions} THEN if({is_simple}, map({', '.join(entries)}), {parse_object(text)}) END"
+
+
 def parse_elements(text: str) -> str:
     """The elements of a JSON array, or a lone object as the only element; else null."""
     lone = rf"({text} RLIKE r'^[ \t\r\n]*+\{{')"

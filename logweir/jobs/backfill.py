@@ -22,7 +22,7 @@ def backfill(events: DataFrame, stores: Stores, start_ms: int, end_ms: int, debu
     if start_ms >= end_ms:
         raise ValueError("A backfill's start must lie before its end.")
     in_range = valid_logs(events, clock="ingest_ts_ms").where(f"event_time_ms BETWEEN {start_ms} AND {end_ms - 1}")
-    with cached(sample_debug(in_range, debug_keep_rate)) as logs:
+    with cached(sample_debug(in_range, debug_keep_rate), eager=True) as logs:
         outputs = []
         if stores.metrics:
             whole = window_totals(logs).where(f"window_start_ms >= {start_ms} AND window_end_ms <= {end_ms}")

@@ -68,7 +68,7 @@ class FileIngest(StreamJob):
 
     def handle(self, rows: DataFrame, batch: Batch) -> None:
         stores = self.stores
-        with cached(rows) as lines:
+        with cached(rows, eager=True) as lines:
             logs = enrich(lines.where("outcome = 'archived'"), clock="read_ms")
             counts = lines.groupBy("read_ms", "host", "outcome").agg(*exprs("count(*) AS lines"))
             outputs = [

@@ -29,7 +29,7 @@ _RECOVERED = "recovered"
 
 def quarantine_topic(records: DataFrame, valid: Table, dead_letters: DeadLetters, batch: Batch | None = None) -> None:
     """Send each topic record to exactly one place: decoded to ``valid``, or with its payload to the dead letters."""
-    with cached(validate_events(decode_events(records.drop("record_key")))) as checked:
+    with cached(validate_events(decode_events(records.drop("record_key"))), eager=True) as checked:
         run_together(
             valid.spark,
             [

@@ -1,15 +1,17 @@
-"""The shipper: turn posted JSON batches into binary events on the log topic."""
+"""The shipper: turn JSON records, posted in batches or collected from files, into binary events on the log topic."""
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from logweir.operators.records import explode_batches, normalize_records
+from logweir.functions.times import parse_instant
+from logweir.operators.records import explode_batches, is_acceptable, normalize_records, parse_lines, record_text
 from logweir.operators.wire import encode_events
-from logweir.session import materialize
+from logweir.session import cached
 from logweir.sources.table import Batch
 from logweir.sources.topic import Topic
 from logweir.streaming.job import StreamJob
@@ -21,27 +23,46 @@ POST_HEADERS = {"batch_id": "bigint", "position": "int"}
 
 
 class Shipment(NamedTuple):
-    """How many elements of the posts were published, and how many could not be."""
+    """How many records were published, and how many could not be."""
 
     accepted: int
     failed: int
 
 
+def _publish(records: DataFrame, topic: Topic, order: Sequence[str], batch: Batch | None) -> Shipment:
+    with cached(encode_events(normalize_records(records, clock="append_ms"))) as encoded:
+        shipment = Shipment(*encoded.selectExpr("count_if(accepted)", "count_if(NOT accepted)").first())
+        topic.publish(encoded.where("accepted"), ["append_ms", *order], batch)
+    _log.info("Shipped %d records to %s; %d failed", shipment.accepted, topic.root, shipment.failed)
+    return shipment
+
+
 def ship_batches(batches: DataFrame, topic: Topic, batch: Batch | None = None) -> Shipment:
     """Publish every acceptable element, keyed by correlation id, so that a request stays in one partition, in order."""
     posts = batches.selectExpr("batch_id", "received_ms AS append_ms", "body")
-    records = materialize(encode_events(normalize_records(explode_batches(posts), clock="append_ms")))
-    topic.publish(records.where("accepted"), ["append_ms", "batch_id", "position"], batch)
-    return Shipment(*records.selectExpr("count_if(accepted)", "count_if(NOT accepted)").first())
+    return _publish(explode_batches(posts), topic, list(POST_HEADERS), batch)
+
+
+def ship_collected(lines: DataFrame, topic: Topic, batch: Batch | None = None) -> Shipment:
+    """Publish a collector's ``(line, read_ms)`` records. Files have no order among them, so event time decides."""
+    records = parse_lines(lines).selectExpr(
+        "record",
+        "read_ms AS append_ms",
+        f"{is_acceptable('record')} AS accepted",
+        f"{parse_instant(record_text('timestamp'))} AS written_ms",
+        "xxhash64(line) AS tie_break",
+    )
+    return _publish(records, topic, ["written_ms", "tie_break"], batch)
 
 
 class Shipper(StreamJob):
-    """Ship a stream of posts, each exactly once."""
+    """Ship a stream of posts, each exactly once; or, with ``ship_collected``, a stream of collected records."""
 
-    def __init__(self, topic: Topic, checkpoint: str) -> None:
+    def __init__(
+        self, topic: Topic, checkpoint: str, ship: Callable[[DataFrame, Topic, Batch], Shipment] = ship_batches
+    ) -> None:
         super().__init__(topic.spark, checkpoint)
-        self.topic = topic
+        self.topic, self.ship = topic, ship
 
     def handle(self, rows: DataFrame, batch: Batch) -> None:
-        shipment = ship_batches(rows, self.topic, batch)
-        _log.info("Batch %d: %d records accepted, %d failed", batch.number, *shipment)
+        self.ship(rows, self.topic, batch)

@@ -21,7 +21,8 @@ ASPECTS = ("route", "level", "latency", "size")
 
 
 def _band(number: str, unit: str) -> str:
-    return f"concat('up to ', format_string('%.0f', pow(2, greatest(0, ceil(log2({number}))))), ' {unit}')"
+    """The next power of two as text; the last band is open-ended."""
+    return f"concat('up to ', shiftleft(1L, int(least(62, greatest(0, ceil(log2({number})))))), ' {unit}')"
 
 
 def request_traits(docs: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from logweir.functions import loose_json
 from logweir.functions.numbers import integer_text, is_finite, parse_decimal
-from logweir.functions.sql import quoted, with_costly, with_exprs
+from logweir.functions.sql import with_costly, with_exprs
 from logweir.functions.text import message_hash
 from logweir.operators.joins import lookup_join
 from logweir.operators.validation import keep_valid, validate_events
@@ -73,12 +73,8 @@ def enrich_lookup(logs: DataFrame, lookup: DataFrame, key: str = "region") -> Da
 
 
 def with_context(archive: DataFrame, *keys: str) -> DataFrame:
-    """Add ``context``, the parsed ``extra_json``, for reading ``keys`` from it.
-
-    A text can only hold a key by spelling it out or through an escape, so all others stay unparsed.
-    """
-    mentions = " OR ".join(f"contains(extra_json, {quoted(text)})" for text in (*keys, "\\"))
-    return with_costly(archive, "context", f"CASE WHEN {mentions} THEN {loose_json.parse_object('extra_json')} END")
+    """Add ``context``, the parsed ``extra_json``, for reading ``keys`` from it."""
+    return with_costly(archive, "context", loose_json.parse_members("extra_json", keys))
 
 
 def context_name(key: str) -> str:

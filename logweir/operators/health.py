@@ -13,6 +13,9 @@ from logweir.operators.ordered import first_per_group, max_before, newest_per_ke
 
 POLL_ORDER = ("sample_ms", "poll_id")
 
+# The unread records of the partition whose offsets are ``e``.
+_BACKLOG = "greatest(0, nvl(e.end_offset, 0) - greatest(0, e.committed_offset))"
+
 _METRICS_SECTION = """struct<worst_error_rate double,
     per_service array<struct<service string, error_rate double, avg_latency_ms double>>>"""
 _SEARCH_SECTION = "struct<indexed_docs bigint, processing_lag_ms bigint>"
@@ -24,13 +27,12 @@ def _sum_of(entries: str, term: str) -> str:
 
 def poll_readings(polls: DataFrame) -> DataFrame:
     """Each poll reduced to three sums, null where its source did not answer. A missing commit counts as 0."""
-    backlog = "greatest(0, nvl(e.end_offset, 0) - greatest(0, e.committed_offset))"
     return polls.selectExpr(
         "poll_id",
         "deployment",
         "sample_ms",
         f"{_sum_of('offsets', 'nvl(e.end_offset, 0)')} AS total_messages",
-        f"{_sum_of('offsets', backlog)} AS consumer_lag",
+        f"{_sum_of('offsets', _BACKLOG)} AS consumer_lag",
         f"{_sum_of('stages', 'nvl(e.read_records, 0)')} AS records_processed",
     )
 
@@ -99,6 +101,20 @@ def backlog_episodes(polls: DataFrame, threshold: int = 1_000) -> DataFrame:
     )
 
 
+def partition_lag_profile(polls: DataFrame) -> DataFrame:
+    """Each partition's backlog over a deployment's polls. Being the worst often hints at a hot key or slow reader."""
+    lags = polls.selectExpr("deployment", f"transform(offsets, e -> (e.partition_no, {_BACKLOG} AS lag)) AS lags")
+    readings = with_exprs(lags, worst="array_max(lags.lag)").selectExpr("deployment", "worst", "inline(lags)")
+    return readings.groupBy("deployment", "partition_no").agg(
+        *exprs(
+            "count(*) AS readings",
+            "avg(lag) AS lag_avg",
+            "max(lag) AS lag_peak",
+            "count_if(lag > 0 AND lag = worst) AS times_worst",
+        )
+    )
+
+
 def _reading_before_last(readings: DataFrame, counter: str, name: str) -> DataFrame:
     answered = readings.where(f"{counter} IS NOT NULL")
     newest = first_per_group(answered, ["deployment"], "sample_ms DESC, poll_id DESC", 2, "age")

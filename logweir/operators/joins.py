@@ -1,10 +1,14 @@
-"""Joining logs to a lookup table when a few keys hold a large share of the logs."""
+"""Combining tables when a few keys hold a large share of the rows."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logweir.functions.sql import exprs
+
 BROADCAST_BYTES = 32 * 1024 * 1024
 _HOT_SHARE = 0.001
 
@@ -37,3 +41,15 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str, copies:
     salted = rows.selectExpr("*", f"pmod(hash(to_json(struct(*))), {copies}) AS _salt")
     repeated = lookup.selectExpr("*", f"explode(sequence(0, {copies - 1})) AS _salt")
     return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+
+
+def tally(keys: Sequence[str], *counts: DataFrame) -> DataFrame:
+    """Sum the other columns of several tables by ``keys``, side by side, with 0 where a table has no row.
+
+    One aggregation over their union does the work of a full outer join for each table.
+    """
+    together = counts[0]
+    for table in counts[1:]:
+        together = together.unionByName(table, allowMissingColumns=True)
+    sums = [f"nvl(sum({name}), 0) AS {name}" for name in together.columns if name not in keys]
+    return together.groupBy(*keys).agg(*exprs(*sums))

@@ -15,12 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from logweir.functions.arrays import count_up_to
 from logweir.functions.numbers import floor_to
-from logweir.functions.sql import exprs, with_costly, with_exprs
+from logweir.functions.sql import exprs, with_exprs
 from logweir.functions.times import SECOND
 from logweir.operators.metrics import DISORDER_MS, TUMBLING, WindowKind, closing_tick
-from logweir.operators.ordered import max_before, sum_through, with_running
+from logweir.operators.ordered import max_before, sum_through, with_count_up_to, with_running
 
 # Up to this many ticks, about three days of them, the course of the stream's time travels with the plan.
 MAX_LISTED_TICKS = 50_000
@@ -70,8 +69,8 @@ def with_window_time(
         "_before": F.lit(seen_before_ms).cast("bigint"),
     }
     # A log that moves the time on counts itself here. That is harmless: its own windows end after it.
-    seen = f"greatest(_before, get(_times, {count_up_to('_places', place, len(listed))} - 1))"
-    stamped = with_costly(logs.withColumns(course), "seen_ms", seen).drop(*course)
+    located = with_count_up_to(logs.withColumns(course), "_reached", "_places", place, len(listed))
+    stamped = with_exprs(located, seen_ms="greatest(_before, get(_times, _reached - 1))").drop("_reached", *course)
     return stamped, max((tick.newest_ms for tick in listed), default=None)
 
 
@@ -104,6 +103,31 @@ def lateness_profile(
     )
 
 
+def fast_clock_damage(logs: DataFrame, arrival: Sequence[str], tolerance_ms: int = DISORDER_MS) -> DataFrame:
+    """Per host with a fast clock, the logs that it stamped in the future and the logs that were late only for those.
+
+    A stamp over ``tolerance_ms`` past the log's ingest time drags the stream's time with it and closes
+    everybody's windows early. A lost log is laid to the host that held the stream's time when it arrived.
+    """
+    marked = with_exprs(logs, ahead_ms="event_time_ms - ingest_ts_ms")
+    is_fast = f"ahead_ms > {tolerance_ms}"
+    stamped = with_running(
+        marked,
+        [],
+        arrival,
+        seen_ms=max_before(f"CASE WHEN NOT {is_fast} THEN event_time_ms END"),
+        leader=max_before(f"CASE WHEN {is_fast} THEN struct(event_time_ms, host) END"),
+    )
+    otherwise_punctual = stamped.where(f"({_is_late(TUMBLING)}) IS NOT TRUE")
+    lost = late_logs(with_exprs(otherwise_punctual, seen_ms="leader.event_time_ms")).select("leader.host")
+    hosts = marked.where(is_fast).select("host", "ahead_ms").unionByName(lost, allowMissingColumns=True).groupBy("host")
+    return hosts.agg(
+        *exprs(
+            "count(ahead_ms) AS fast_logs", "max(ahead_ms) AS max_ahead_ms", "count_if(ahead_ms IS NULL) AS made_late"
+        )
+    )
+
+
 def correction_steps(stamped: DataFrame, arrival: Sequence[str], kind: WindowKind = TUMBLING) -> DataFrame:
     """What the accepted logs add to each tumbling window: one row for all punctual ones, one per correction.
 

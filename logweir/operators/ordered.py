@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from logweir.functions.arrays import count_up_to
 from logweir.functions.numbers import floor_to
 from logweir.functions.sql import exprs, with_costly, with_exprs
 
@@ -86,7 +85,7 @@ def with_running(
     row_count = rows.count() if row_count is None else row_count
     slices = _slice_count(rows, row_count)
     marked = rows.withColumn("_cuts", _cuts(rows, position, row_count, slices))
-    sliced = with_costly(marked, "_slice", count_up_to("_cuts", position, slices))
+    sliced = with_count_up_to(marked, "_slice", "_cuts", position, slices - 1)
 
     within = {name: column.over(column.value, ["_slice", *keys], order) for name, column in columns.items()}
     result = with_exprs(sliced.drop("_cuts"), _part=f"struct({', '.join(['_slice', *keys])})", **within)
@@ -116,6 +115,18 @@ def _cuts(rows: DataFrame, position: str, row_count: int, slices: int) -> Column
     return F.from_json(F.lit(cuts), ArrayType(positions.schema[0].dataType))
 
 
+def with_count_up_to(rows: DataFrame, name: str, ascending: str, value: str, max_size: int) -> DataFrame:
+    """Add how many elements of a sorted array, which has at most ``max_size``, are not above ``value``.
+
+    The binary search is unrolled into projections: Spark compiles those, but would interpret a lambda.
+    """
+    rows = with_exprs(rows, _sought=value, _passed="0")
+    for stride in (1 << power for power in reversed(range(max_size.bit_length()))):
+        step = f"_passed + if(get({ascending}, _passed + {stride - 1}) <= _sought, {stride}, 0)"
+        rows = rows.withColumn("_passed", F.expr(step))
+    return with_costly(rows, name, "_passed").drop("_sought", "_passed")
+
+
 def _other_slices(sliced: DataFrame, keys: Sequence[str], columns: dict[str, Running]) -> DataFrame:
     """For each part of a divided group, what the group's other slices contribute to it."""
 

@@ -94,7 +94,8 @@ def collect_records(
     )
 
 
-def _is_acceptable(record: str) -> str:
+def is_acceptable(record: str) -> str:
+    """Whether a parsed record can become an event: it is an object, and its status fits 32 bits."""
     return f"({record} IS NOT NULL AND {_status_code(record)} IS NOT NULL)"
 
 
@@ -106,13 +107,13 @@ def explode_batches(batches: DataFrame) -> DataFrame:
     parsed = with_costly(batches, "elements", loose_json.parse_elements("body")).drop("body")
     elements = parsed.selectExpr("* EXCEPT (elements)", "posexplode(elements) AS (position, element)")
     records = with_costly(elements, "record", loose_json.as_object("element")).drop("element")
-    return with_exprs(records, accepted=_is_acceptable("record"))
+    return with_exprs(records, accepted=is_acceptable("record"))
 
 
 def ingest_counts(batches: DataFrame) -> DataFrame:
     """Accepted and failed elements of each posted batch, with its shipper's running totals."""
     records = f"transform(elements, element -> {loose_json.as_object('element')})"
-    accepted = f"bigint(coalesce(array_size(filter({records}, record -> {_is_acceptable('record')})), 0))"
+    accepted = f"bigint(coalesce(array_size(filter({records}, record -> {is_acceptable('record')})), 0))"
     parsed = with_costly(batches, "elements", loose_json.parse_elements("body"))
     counts = with_costly(parsed, "accepted", accepted).selectExpr(
         "batch_id",

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from logweir.functions.sql import exprs, with_exprs
 from logweir.operators.ordered import sum_before, with_running
-from logweir.operators.wire import decode_events
+from logweir.operators.wire import decode_events, encode_events
 from logweir.session import materialize
 
 
@@ -26,11 +26,11 @@ def place_records(
     return with_exprs(placed, new_offset=f"new_offset + array({starts})[new_partition]")
 
 
-def _split_ids(counts: DataFrame) -> DataFrame:
+def _split_ids(decoded: DataFrame) -> DataFrame:
     return (
-        counts.where("decode_error IS NULL")
+        decoded.where("decode_error IS NULL")
         .groupBy("correlation_id")
-        .agg(*exprs("sort_array(collect_set(partition_no)) AS partitions", "sum(records) AS records"))
+        .agg(*exprs("sort_array(collect_set(partition_no)) AS partitions", "count(*) AS records"))
         .where("size(partitions) > 1")
         .selectExpr("correlation_id", "size(partitions) AS n_partitions", "partitions", "records")
     )
@@ -38,8 +38,7 @@ def _split_ids(counts: DataFrame) -> DataFrame:
 
 def split_key_audit(records: DataFrame) -> DataFrame:
     """The correlation ids that lie in several partitions, and so have lost their ordering guarantee."""
-    decoded = decode_events(records.select("partition_no", "payload"), ["correlation_id"])
-    return _split_ids(with_exprs(decoded, records="1"))
+    return _split_ids(decode_events(records.select("partition_no", "payload"), ["correlation_id"]))
 
 
 def topic_distribution(records: DataFrame) -> DataFrame:
@@ -47,19 +46,30 @@ def topic_distribution(records: DataFrame) -> DataFrame:
 
     The topic is decoded once. The totals are there even if the topic is empty.
     """
-    counts = materialize(
-        decode_events(records.select("partition_no", "payload"), ["service_name", "correlation_id"]).selectExpr(
-            "partition_no", "service_name", "correlation_id", "decode_error", "1 AS records"
-        )
-    )
+    decoded = decode_events(records.select("partition_no", "payload"), ["service_name", "correlation_id"])
+    decoded = materialize(decoded.drop("payload", "raw_len"))
     labels = """if(decode_error IS NULL,
         array(('partition', string(partition_no)), ('service', concat(service_name)), ('total', 'decoded')),
         array(('total', 'undecodable')))"""
     zeros = [("total", name, 0) for name in ("decoded", "undecodable", "split_ids")]
     return (
-        counts.selectExpr(f"inline({labels}) AS (dimension, value)", "records AS n")
-        .union(_split_ids(counts).selectExpr("'total'", "'split_ids'", "1"))
+        decoded.selectExpr(f"inline({labels}) AS (dimension, value)", "1 AS n")
+        .union(_split_ids(decoded).selectExpr("'total'", "'split_ids'", "1"))
         .union(records.sparkSession.sql(f"VALUES {', '.join(map(str, zeros))}"))
         .groupBy("dimension", "value")
         .agg(*exprs("sum(n) AS n"))
     )
+
+
+def wire_savings(events: DataFrame) -> DataFrame:
+    """Per service, the bytes of events as JSON lines of length ``line_len``, and as payloads."""
+    encoded = encode_events(with_exprs(events, service="service_name"))
+    return encoded.groupBy(*exprs("service AS service_name")).agg(
+        *exprs(
+            "count(*) AS logs",
+            "sum(line_len) AS json_bytes",
+            "sum(raw_len) AS wire_bytes",
+            "max(raw_len) AS largest_payload",
+            "sum(line_len) / sum(raw_len) AS ratio",
+        )
+    )

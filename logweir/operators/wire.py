@@ -60,7 +60,8 @@ def _python_values(column: pa.Array) -> list:
 
 def encode_events(events: DataFrame) -> DataFrame:
     """Replace the event fields by ``record_key`` (the UTF-8 correlation id), ``payload`` and ``raw_len``."""
-    keyed = with_exprs(events, record_key="binary(correlation_id)")
+    # Zeros are left out of a payload, but the encoder would write a negative one.
+    keyed = with_exprs(events, record_key="binary(correlation_id)", latency_ms="if(latency_ms = 0, 0d, latency_ms)")
     passed = keyed.drop(*EVENT).schema
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from logweir.functions.sql import with_exprs
 from logweir.jobs.ingest import FileIngest, line_account
 from logweir.jobs.quarantine import VALID_RECORDS, quarantine_events, quarantine_topic
-from logweir.jobs.shipper import POST_HEADERS, ship_batches
+from logweir.jobs.shipper import POST_HEADERS, Shipper, ship_batches, ship_collected
 from logweir.operators import records, topic, wire
-from logweir.operators.dead_letters import letters_by_host
+from logweir.operators.dead_letters import INVALID, letters_by_host
 from logweir.operators.enrichment import sample_debug, valid_logs
+from logweir.operators.joins import tally
 from logweir.schemas import EVENT, TOPIC_ARRIVAL
 from logweir.session import job_settings, scratch_folder
 from logweir.sources.files import Folder
@@ -20,7 +21,8 @@ from logweir.sources.stores import DeadLetters, Stores
 from logweir.sources.table import Table
 from logweir.sources.tables import read_table, read_table_spread
 from logweir.sources.topic import Topic
-from logweir.streaming.collector import read_collected, start_collector
+from logweir.streaming.collector import read_collected, start_collector, stream_collected
+from logweir.streaming.processor import TopicProcessor
 
 _FLAT_FIELDS = [name for name in EVENT if name != "extra"]
 
@@ -58,6 +60,27 @@ def files_to_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_account(job.line_counts.read(), job.stores.archive.read())
 
 
+def delivery_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send the log files through collector, shipper, topic and main job, and count each host's logs at every stage."""
+    folder, lines = scratch_folder(spark, "delivery"), read_table(spark, data_dir, "log_lines")
+    logs, collected = f"{folder}/logs", f"{folder}/records"
+    broker, stores = Topic(spark, f"{folder}/topic"), Stores.under(spark, folder)
+    restore_log_files(lines, logs)
+    with job_settings(spark):
+        start_collector(spark, logs, collected, f"{folder}/collecting").awaitTermination()
+        shipper = Shipper(broker, f"{folder}/shipping", ship_collected)
+        shipper.start(stream_collected(spark, collected)).awaitTermination()
+        TopicProcessor(stores, f"{folder}/processing").catch_up(broker)
+    return tally(
+        ["host"],
+        lines.where("endswith(file_name, '.log')").selectExpr("host", "1 AS lines"),
+        read_collected(spark, collected).selectExpr("get_json_object(line, '$.host') AS host", "1 AS collected"),
+        wire.decode_events(broker.read().select("payload"), ["host"]).selectExpr("host", "1 AS shipped"),
+        stores.dead_letters.read([INVALID]).selectExpr("host", "1 AS invalid"),
+        stores.archive.read().selectExpr("host", "1 AS archived"),
+    )
+
+
 def normalize_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn loosely typed JSON lines into typed events with defaults and masked user ids."""
     return _line_events(spark, data_dir).selectExpr("line_id", *_FLAT_FIELDS)
@@ -88,25 +111,31 @@ def ship_batches_to_topic(spark: SparkSession, data_dir: str, partitions: int =
 
 def encode_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serialize every event to the binary wire format, keyed by correlation id."""
-    return wire.encode_events(read_table(spark, data_dir, "log_events"))
+    return wire.encode_events(read_table_spread(spark, data_dir, "log_events"))
+
+
+def wire_size_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure per service how much smaller its logs are on the wire than as JSON lines, to size the broker."""
+    events = _line_events(spark, data_dir).where("status_code IS NOT NULL")
+    return topic.wire_savings(events.selectExpr(*EVENT, "octet_length(line) AS line_len"))
 
 
 def decode_topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the topic into typed events, flagging the records that cannot be read."""
     place = ["partition_no", "record_offset"]
     pairs = "sort_array(transform(map_entries(extra), entry -> concat(entry.key, '=', entry.value))) AS extra_pairs"
-    decoded = wire.decode_events(read_table(spark, data_dir, "topic_records").selectExpr(*place, "payload"))
+    decoded = wire.decode_events(read_table_spread(spark, data_dir, "topic_records").selectExpr(*place, "payload"))
     return decoded.selectExpr(*place, "raw_len", "decode_error", *_FLAT_FIELDS, pairs)
 
 
 def verify_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how the topic's records spread over partitions and services."""
-    return topic.topic_distribution(read_table(spark, data_dir, "topic_records"))
+    return topic.topic_distribution(read_table_spread(spark, data_dir, "topic_records", min_kib=4096))
 
 
 def split_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the correlation ids whose records lie in several partitions."""
-    return topic.split_key_audit(read_table(spark, data_dir, "topic_records"))
+    return topic.split_key_audit(read_table_spread(spark, data_dir, "topic_records", min_kib=4096))
 
 
 def repartition_topic(spark: SparkSession, data_dir: str, partitions: int = 6) -> DataFrame:
@@ -129,7 +158,7 @@ def quarantine_invalid_events(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "quarantine")
     dead_letters = DeadLetters(spark, f"{folder}/dead_letters")
     valid = Table(spark, f"{folder}/valid", VALID_RECORDS)
-    quarantine_topic(read_table(spark, data_dir, "topic_records"), valid, dead_letters)
+    quarantine_topic(read_table_spread(spark, data_dir, "topic_records"), valid, dead_letters)
     return dead_letters.read().select("partition_no", "record_offset", "reason", "raw_len", "detail")
 
 
@@ -155,7 +184,7 @@ def sample_debug_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the stored logs as JSON lines in the services' own format, and return each line as parsed back."""
-    rendered = records.render_log_lines(read_table(spark, data_dir, "search_docs"))
+    rendered = records.render_log_lines(read_table_spread(spark, data_dir, "search_docs"))
     write_service_logs(rendered, scratch_folder(spark, "export"))
     return rendered.selectExpr(
         "doc_id",

@@ -8,7 +8,7 @@ from logweir.functions.times import to_epoch_ms
 from logweir.operators import alerts, dashboards, errors, lateness, metrics, percentiles, sketches
 from logweir.operators.validation import valid_events
 from logweir.schemas import EVENT_ARRIVAL, MEASURES
-from logweir.session import scratch_folder
+from logweir.session import materialize, scratch_folder
 from logweir.sources.table import Layout, Table
 from logweir.sources.tables import read_table
 
@@ -74,6 +74,12 @@ def lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.lateness_profile(valid_events(read_table(spark, data_dir, "log_events")), EVENT_ARRIVAL)
 
 
+def fast_clock_damage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the hosts whose clocks run ahead, and count the punctual events that each one made late."""
+    logs = valid_events(read_table(spark, data_dir, "log_events")).select(*EVENT_ARRIVAL, "host", "event_time_ms")
+    return lateness.fast_clock_damage(materialize(logs), EVENT_ARRIVAL)
+
+
 def latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give exact median and tail latencies per service and endpoint."""
     return percentiles.latency_percentiles(read_table(spark, data_dir, "log_archive"))

@@ -110,6 +110,20 @@ SELECT service_name, lateness_s, count(*) AS events, count(*) FILTER (overdue_ms
 FROM (SELECT *, unnest([0, 10, 30, 60, 300]) AS lateness_s FROM {arrived(VALID_LOGS)}) GROUP BY 1, 2
 """
 
+FAST_CLOCK_DAMAGE = f"""
+WITH logs AS (SELECT *, event_time_ms - ingest_ts_ms AS ahead_ms FROM {arrived(VALID_LOGS)}),
+fast AS (FROM logs WHERE ahead_ms > 5000),
+lost AS (
+    FROM logs QUALIFY overdue_ms >= 35000 AND coalesce(max(if(ahead_ms > 5000, NULL, event_time_ms))
+        OVER (ORDER BY ingest_ts_ms, record_id), minute_ms) < minute_ms + 95000),
+blamed AS (
+    SELECT first(fast.host ORDER BY fast.host DESC) AS host FROM lost JOIN fast ON fast.event_time_ms = lost.seen_ms
+    WHERE (fast.ingest_ts_ms, fast.record_id) < (lost.ingest_ts_ms, lost.record_id) GROUP BY lost.record_id)
+SELECT host, count(*) AS fast_logs, max(ahead_ms) AS max_ahead_ms,
+    (SELECT count(*) FROM blamed WHERE blamed.host = fast.host) AS made_late
+FROM fast GROUP BY host
+"""
+
 LATENCY_PERCENTILES = f"""
 SELECT service_name, coalesce(endpoint, '') AS endpoint, count(*) AS n, {_pick("latency_ms", 50)} AS p50,
     {_pick("latency_ms", 95)} AS p95, {_pick("latency_ms", 99)} AS p99, max(latency_ms) AS max_latency_ms

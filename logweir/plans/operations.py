@@ -39,6 +39,11 @@ def backlog_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.backlog_episodes(read_table(spark, data_dir, "health_polls"))
 
 
+def partition_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which partitions of each deployment hold its backlog."""
+    return health.partition_lag_profile(read_table(spark, data_dir, "health_polls"))
+
+
 def load_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the closing statistics of every load test."""
     return load_reports.run_summaries(read_table(spark, data_dir, "load_requests"))

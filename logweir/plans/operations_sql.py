@@ -90,3 +90,13 @@ SELECT bench_id, sample_id, sample_ms - min(sample_ms) OVER burst AS elapsed_ms,
         / nullif(sample_ms - lag(if(consumer_lag IS NULL, NULL, sample_ms) IGNORE NULLS) OVER burst, 0) AS drain_rate
 FROM bench_samples WHERE phase = 'burst' WINDOW burst AS (PARTITION BY bench_id ORDER BY sample_ms, sample_id)
 """
+
+PARTITION_LAG_PROFILE = """
+SELECT deployment, partition_no, count(*) AS readings, avg(lag) AS lag_avg, max(lag) AS lag_peak,
+    count(*) FILTER (lag > 0 AND place = 1) AS times_worst
+FROM (
+    SELECT *, greatest(coalesce(end_offset, 0) - if(committed_offset > 0, committed_offset, 0), 0) AS lag,
+        rank() OVER (PARTITION BY poll_id ORDER BY lag DESC) AS place
+    FROM (SELECT poll_id, deployment, unnest(offsets, recursive := true) FROM health_polls))
+GROUP BY deployment, partition_no
+"""

@@ -7,16 +7,16 @@ from itertools import islice
 from pyspark.sql import DataFrame, SparkSession
 
 from logweir.functions.numbers import floor_to
-from logweir.functions.sql import exprs
 from logweir.functions.times import MINUTE, to_epoch_ms
 from logweir.jobs.recovery_drill import stop_unacknowledged
 from logweir.operators.dead_letters import INVALID, LATE
+from logweir.operators.joins import tally
 from logweir.operators.metrics import SLIDING, TUMBLING, WindowKind, with_epoch_bounds
 from logweir.schemas import MEASURES
 from logweir.session import scratch_folder
 from logweir.sources.replay import deliveries, even_cuts, replay
 from logweir.sources.stores import Archive, DeadLetters, MetricsStore, SearchStore, Stores
-from logweir.sources.tables import read_table
+from logweir.sources.tables import read_table, read_table_spread
 from logweir.streaming.alerts import AlertMonitor
 from logweir.streaming.areas import AreaErrors
 from logweir.streaming.job import StreamJob
@@ -33,18 +33,13 @@ def _folders(spark: SparkSession, purpose: str) -> tuple[str, str]:
     return f"{folder}/target", f"{folder}/checkpoint"
 
 
-def _feed(job: StreamJob, data_dir: str, table: str = "log_events", arrival: str = "ingest_ts_ms") -> None:
-    rows = read_table(job.spark, data_dir, table).selectExpr(*job.reads)
-    replay(rows, arrival, scratch_folder(job.spark, "inbox"), job.start)
+def _recorded(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return read_table_spread(spark, data_dir, table, min_kib=4096)
 
 
-def _tally(keys: list[str], *counts: DataFrame) -> DataFrame:
-    """Sum the other columns of several tables by ``keys``, side by side, with 0 where a table has no row."""
-    together = counts[0]
-    for table in counts[1:]:
-        together = together.unionByName(table, allowMissingColumns=True)
-    sums = [f"nvl(sum({name}), 0) AS {name}" for name in together.columns if name not in keys]
-    return together.groupBy(*keys).agg(*exprs(*sums))
+def _feed(job: StreamJob, data_dir: str, table: str = "log_events", arrival: str = "ingest_ts_ms") -> None:
+    rows = _recorded(job.spark, data_dir, table).selectExpr(*job.reads)
+    replay(rows, arrival, scratch_folder(job.spark, "inbox"), job.start)
 
 
 def process_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +53,7 @@ def process_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     minute = f"{floor_to('event_time_ms', MINUTE)} AS minute_ms"
     tumbling = stores.metrics.read().where(TUMBLING.selector)
     invalid = stores.dead_letters.read([INVALID])
-    return _tally(
+    return tally(
         ["service_name", "minute_ms"],
         stores.archive.read().selectExpr("service_name", minute, "1 AS archived"),
         stores.search.read().selectExpr("service_name", minute, "1 AS documents"),
@@ -71,7 +66,7 @@ def process_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_after_stop(spark: SparkSession, data_dir: str, stop_at: str = "2025-03-11T00:00Z") -> DataFrame:
     """Crash the main job with a batch written but not acknowledged, start it again, and count what the stores hold."""
     target, checkpoint = _folders(spark, "recovery")
-    events = read_table(spark, data_dir, "log_events")
+    events = _recorded(spark, data_dir, "log_events")
     stop_ms = to_epoch_ms(stop_at)
     earlier_cuts = even_cuts(events.where(f"ingest_ts_ms < {stop_ms}"), "ingest_ts_ms", stretches=2)
     arrivals = deliveries(events, "ingest_ts_ms", [*earlier_cuts, stop_ms], scratch_folder(spark, "inbox"))
@@ -84,7 +79,7 @@ def resume_after_stop(spark: SparkSession, data_dir: str, stop_at: str = "2025-0
     stores = Stores.under(spark, target)
     EventProcessor(stores, checkpoint, windows=[TUMBLING]).start(next(arrivals)).awaitTermination()
     kinds = [f"int(kind = '{kind}') AS {kind}" for kind in (INVALID, LATE)]
-    return _tally(
+    return tally(
         ["service_name"],
         stores.dead_letters.read().selectExpr("service AS service_name", *kinds),
         stores.archive.read().selectExpr("service_name", "1 AS archived"),

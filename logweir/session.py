@@ -93,11 +93,16 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors while several actions read them. Lost blocks are recomputed."""
+def cached(rows: DataFrame, eager: bool = False) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors while several actions read them. Lost blocks are recomputed.
+
+    Be ``eager`` if the first actions run side by side, or each of them may compute the rows for itself.
+    """
     with job_settings(rows.sparkSession):
         rows.persist()
     try:
+        if eager:
+            rows.count()
         yield rows
     finally:
         rows.unpersist()

@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweir.functions.times import to_datetime, utc_day, utc_hour
+from logweir.functions.numbers import floor_to
+from logweir.functions.times import MINUTE, to_datetime, utc_day, utc_hour
 from logweir.operators.enrichment import to_archive_rows, to_search_docs
 from logweir.operators.metrics import WindowKind, to_metrics
 from logweir.operators.ordered import newest_per_key
@@ -27,7 +28,7 @@ _METRICS = Layout(
     utc_day("unix_millis(window_start)"),
     key=METRIC_KEY,
     file_order=("window_type", "window_start"),
-    spread=METRIC_KEY,
+    spread=(floor_to("unix_millis(window_start)", 10 * MINUTE),),
 )
 _DEAD_LETTERS = Layout(DEAD_LETTER, "kind", spread=("record_id", "record_offset", "detail"), file_format="json")
 

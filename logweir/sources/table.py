@@ -35,7 +35,7 @@ class Batch(NamedTuple):
 class Layout:
     """The columns of a table and how its rows are laid out in files.
 
-    A table whose partitions are too few to keep the cores busy names columns to ``spread`` each one by.
+    A table whose partitions are too few to keep the cores busy names expressions to ``spread`` each one by.
     """
 
     schema: Schema

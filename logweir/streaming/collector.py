@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from logweir.operators.records import COLLECTOR, SENSITIVE_FIELDS, collect_records
-from logweir.sources.log_files import stream_log_lines
+from logweir.sources.log_files import file_stream, stream_log_lines
 from logweir.streaming.job import start_stream
 
 
@@ -35,3 +35,9 @@ def read_collected(spark: SparkSession, target: str) -> DataFrame:
     """The committed records: ``line`` is the JSON text, and ``parsed`` tells whether the source line was an object."""
     in_parsed_folder = "split_part(_metadata.file_path, '/', -2) = 'parsed=true'"
     return spark.read.text(target).selectExpr("value AS line", f"{in_parsed_folder} AS parsed")
+
+
+def stream_collected(spark: SparkSession, target: str, max_files_per_batch: int | None = None) -> DataFrame:
+    """The committed records as a stream of ``(line, read_ms)``, for a shipper to follow."""
+    records = file_stream(spark, max_files_per_batch).schema("value string, parsed string").text(target)
+    return records.selectExpr("value AS line", "unix_millis(current_timestamp()) AS read_ms")

@@ -79,6 +79,9 @@ def test_from_log_files_to_records_and_stores(spark, run, tmp_path):
     run("collect @logs @records @collecting --max-files 10")
     lines = [json.loads(row.line) for row in read_collected(spark, f"{tmp_path}/records").collect()]
     assert {line.get("user_id") or line["log"] for line in lines} == {"u-**", "worker ** is up"}
+    run("ship @records @topic @shipping --collected")
+    run("process @brokered @processing --topic @topic --no-metrics")
+    assert run("tail @brokered", "host", "user_id") == [("node-1", "u-**")]
     assert run("ingest @logs @stores @loading", "host", "skipped", "invalid", "archived") == [("node-1", 1, 1, 1)]
 
 

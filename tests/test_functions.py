@@ -107,6 +107,16 @@ def test_objects_parse_exactly_when_strict_json_does(spark):
         assert members == expected, text
 
 
+def test_reading_a_few_members_agrees_with_the_full_parser(spark):
+    chance, words = random.Random(11), ["amount", "amount", "log", "xamount", "", ":", ",", "true", "|5|", "{", "a\tb"]
+    simple = [",".join('"{}":"{}"'.format(*chance.choices(words, k=2)) for _ in range(n % 4)) for n in range(1000)]
+    texts = [*mutated_json(1000), *(f"{{{members}}}{chance.choice(['', '', '', ' ', 'x'])}" for members in simple)]
+    member = loose_json.member(loose_json.parse_members("v", ["amount", "log"]), "amount")
+    value = f"transform(array({member}), a -> {loose_json.as_text('a')})"
+    for text, (amount,) in zip(texts, evaluate(spark, value, texts)):
+        assert amount == by_hand.text_of((by_hand.load_object(text) or {}).get("amount")), text
+
+
 def test_bodies_parse_exactly_when_strict_json_does(spark):
     texts = list(mutated_json(4000))
     are_objects = f"transform({loose_json.parse_elements('v')}, e -> {loose_json.as_object('e')} IS NOT NULL)"

@@ -100,6 +100,32 @@ def test_file_ingest_accounts_for_every_line(spark, tables):
     assert_same_rows(rows_of(ingestion.files_to_stores(spark, tables)), expected)
 
 
+def test_every_stage_from_files_to_stores_passes_on_what_it_should(spark, tables):
+    hosts = defaultdict(list)
+    for row, record in parsed_lines(tables):
+        if row["file_name"].endswith(".log"):
+            event = by_hand.event_of(record or {})
+            shipped = not is_skipped(row) and event["status_code"] is not None
+            invalid = shipped and by_hand.reason_of(event) is not None
+            archived = shipped and not invalid and by_hand.is_kept(event)
+            hosts[row["host"]].append((True, not is_skipped(row), shipped, invalid, archived))
+    expected = [(host, *map(sum, zip(*stages))) for host, stages in hosts.items()]
+    assert_same_rows(rows_of(ingestion.delivery_funnel(spark, tables)), expected)
+
+
+def test_wire_sizes_are_those_of_the_encoded_lines(spark, tables):
+    services = defaultdict(list)
+    for row, record in parsed_lines(tables):
+        if record is not None and (event := by_hand.event_of(record))["status_code"] is not None:
+            event |= {"host": row["host"], "collector": "tailer", "ingest_ts_ms": row["read_ms"]}
+            services[event["service_name"]].append((len(row["line"].encode()), len(by_hand.encode(event))))
+    expected = []
+    for service, sizes in services.items():
+        lines, payloads = zip(*sizes)
+        expected.append((service, len(sizes), sum(lines), sum(payloads), max(payloads), sum(lines) / sum(payloads)))
+    assert_same_rows(rows_of(ingestion.wire_size_savings(spark, tables)), expected)
+
+
 def test_posted_batches_are_counted(spark, tables):
     produced, failed, expected = Counter(), Counter(), []
     for post in posts_in_order(tables):

@@ -8,7 +8,9 @@ from logweir.operators import alerts, health, load_reports, search, traces
 from logweir.operators.enrichment import promote_extra, sample_debug, valid_logs
 from logweir.operators.metrics import SLIDING, TUMBLING, WindowKind, service_metrics, with_epoch_bounds
 from logweir.plans.operations import health_snapshot
-from tests.compare import rows_of
+from logweir.plans import streams_sql
+from logweir.sources.tables import read_table
+from tests.compare import assert_matches_sql, rows_of
 from tests.odd_tables import event, frame
 
 
@@ -93,6 +95,11 @@ def test_backlog_and_ingest_rate(spark):
     ]
 
 
+def test_processing_rates_of_a_finished_history_equal_the_live_ones(spark, odd_dir):
+    rates = health.processing_rate_series(read_table(spark, odd_dir, "health_polls"))
+    assert_matches_sql(rates, odd_dir, streams_sql.STREAM_PROCESSING_RATE)
+
+
 def test_health_reading_survives_missing_and_empty_stores(spark, tmp_path):
     frame(spark, [poll(1, 5, (7, 4))], schemas.HEALTH_POLL).write.parquet(f"{tmp_path}/health_polls.parquet")
     assert rows_of(health_snapshot(spark, str(tmp_path))) == [("cell", 5, 7, 3, None, None, None, None, None, None)]
