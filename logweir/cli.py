@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import time
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -13,17 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from logweir import schemas
 from logweir.functions.times import to_epoch_ms
 from logweir.jobs.backfill import backfill
+from logweir.jobs.health_poll import POLLS, poll_deployment
 from logweir.jobs.ingest import FileIngest, line_account
 from logweir.jobs.maintenance import apply_retention
 from logweir.jobs.quarantine import quarantined_by_reason, replay_letters
 from logweir.jobs.shipper import POST_HEADERS, Shipper, ship_collected
-from logweir.operators import alerts, dashboards, search, traces
+from logweir.operators import alerts, dashboards, health, records, search, traces
 from logweir.operators.enrichment import DEBUG_KEEP_RATE
 from logweir.plans import named_queries
 from logweir.session import build_session
-from logweir.sources.log_files import file_stream
+from logweir.sources.log_files import file_stream, write_service_logs
+from logweir.sources.search_bulk import write_bulk_requests
 from logweir.sources.stores import Stores, read_plain_archive
-from logweir.sources.table import Batch
+from logweir.sources.table import Batch, Table
 from logweir.sources.topic import Topic, publish_to_kafka, stream_kafka_topic
 from logweir.streaming.alerts import AlertMonitor
 from logweir.streaming.collector import start_collector, stream_collected
@@ -179,6 +182,24 @@ def _alerts(spark: SparkSession, options: Options) -> DataFrame:
     return states.where(f"eval_ms >= {options.start} AND eval_ms < {options.end}").orderBy("eval_ms", "service_name")
 
 
+def _health(spark: SparkSession, options: Options) -> DataFrame:
+    """Poll a topic table and the main job, and give one reading of backlog, rates and stores."""
+    stores, polls = Stores.under(spark, options.stores), Table(spark, f"{options.stores}/health_polls", POLLS)
+    job, now_ms = TopicProcessor(stores, options.checkpoint), time.time_ns() // 1_000_000
+    polls.write(poll_deployment(Topic(spark, options.topic), job, options.deployment, polls.version, now_ms))
+    recent = polls.read(sorted(polls.commits())[-2:])
+    return health.health_snapshots(recent, stores.metrics.read(), stores.search.read())
+
+
+def _export(spark: SparkSession, options: Options) -> None:
+    """Write the documents of a time range as the services' log lines, or as bulk requests for a search server."""
+    docs = Stores.under(spark, options.stores).search.read_range(options.start, options.end)
+    if options.bulk:
+        write_bulk_requests(docs, options.folder)
+    else:
+        write_service_logs(records.render_log_lines(docs), options.folder)
+
+
 def _query(spark: SparkSession, options: Options) -> DataFrame:
     """Run a named query over a folder of recorded tables."""
     return named_queries()[options.name](spark, options.data_dir)
@@ -243,6 +264,8 @@ def _parser() -> argparse.ArgumentParser:
     command(_search, "stores text", ranged, shown).add_argument("--mode", choices=search.MODES, default="all")
     command(_panels, "stores", ranged, shown)
     command(_alerts, "stores", ranged, shown).add_argument("--threshold", type=float, default=2.0, help="in percent")
+    command(_health, "stores topic checkpoint", shown).add_argument("--deployment", default="main")
+    command(_export, "stores folder", ranged).add_argument("--bulk", action="store_true")
 
     query = command(_query, "", shown)
     query.add_argument("name", choices=sorted(named_queries()), metavar="name")

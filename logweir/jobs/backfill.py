@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from logweir.functions.sql import with_exprs
 from logweir.operators.enrichment import sample_debug, valid_logs
+from logweir.operators.joins import lookup_join
 from logweir.operators.metrics import to_metrics, window_totals
 from logweir.schemas import EVENT_ARRIVAL
 from logweir.session import cached, run_together
@@ -39,4 +40,4 @@ def not_archived(logs: DataFrame, archived: DataFrame) -> DataFrame:
     """The logs of which ``archived`` holds no copy."""
     identity = ["correlation_id", "service_name", "event_time_ms", "level", "message"]
     held = with_exprs(archived, message="nvl(message, '')").selectExpr(*identity).distinct()
-    return logs.join(held, identity, "left_anti")
+    return lookup_join(logs, held, identity, "left_anti")

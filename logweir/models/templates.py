@@ -42,10 +42,11 @@ def _variable_positions(lists: DataFrame, min_variants: int) -> DataFrame:
         .selectExpr("shape_id", "is_shape", "digest", "posexplode(tokens) AS (position, token)")
         .selectExpr("shape_id", "is_shape", "position", f"{has_digit('token')} AS is_number", *others)
     )
-    crowded = slots.groupBy(*context).count().where(f"count >= {min_variants}")
+    # A position that holds only numbers is blank anyway, and leaving those out keeps this table small.
+    variants = slots.groupBy(*context).agg(*exprs("count(*) AS variants", "bool_and(is_number) AS only_numbers"))
+    crowded = materialize(variants.where(f"variants >= {min_variants} AND NOT only_numbers").select(context))
     return (
-        slots.where("NOT is_number")
-        .join(crowded, context, "left_semi")
+        lookup_join(slots.where("NOT is_number"), crowded, context, "left_semi")
         .groupBy("shape_id")
         .agg(*exprs("collect_set(position) FILTER (WHERE NOT is_shape) AS certain", "collect_set(position) AS likely"))
     )
@@ -74,7 +75,8 @@ def _shape_templates(shapes: DataFrame) -> DataFrame:
         .distinct()
     )
     chosen = _template("shape", "if(unfounded, cautious, bold)")
-    return proposed.join(unfounded, "proposal_id", "left").selectExpr("shape_id", f"{chosen} AS template")
+    judged = lookup_join(proposed, materialize(unfounded), "proposal_id")
+    return judged.selectExpr("shape_id", f"{chosen} AS template")
 
 
 def learn_templates(logs: DataFrame, min_variants: int = MIN_VARIANTS) -> DataFrame:
@@ -87,7 +89,9 @@ def learn_templates(logs: DataFrame, min_variants: int = MIN_VARIANTS) -> DataFr
     lists = materialize(messages.selectExpr("shape_id", both_forms).distinct())
     shapes = lists.where("is_shape").selectExpr("shape_id", "tokens AS shape")
     shapes = materialize(shapes.join(_variable_positions(lists, min_variants), "shape_id", "left"))
-    return materialize(messages.join(_shape_templates(shapes), "shape_id").select("message", "logs", "template"))
+    return lookup_join(messages, materialize(_shape_templates(shapes)), "shape_id").select(
+        "message", "logs", "template"
+    )
 
 
 def template_table(learned: DataFrame) -> DataFrame:
@@ -109,7 +113,7 @@ def _anchored_layouts(templates: DataFrame) -> DataFrame:
     """Where tokenized templates have their wildcards, filed under each one's rarest fixed token."""
     fixed = _token_places(templates).where(f"token != '{WILDCARD}'")
     return (
-        fixed.join(fixed.groupBy(*_PLACE).count(), _PLACE)
+        lookup_join(fixed, fixed.groupBy(*_PLACE).count(), _PLACE)
         .groupBy("text_id")
         .agg(*exprs(f"min(struct(count, position = 0, struct({', '.join(_PLACE)}) AS place)).place AS anchor"))
         .join(templates, "text_id")

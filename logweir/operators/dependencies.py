@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from logweir.functions.sql import exprs
 from logweir.operators.enrichment import context_name, with_context
 from logweir.operators.graphs import connected_components, shortest_reach
+from logweir.operators.joins import lookup_join
 from logweir.operators.traces import in_requests
 from logweir.session import materialize
 
@@ -57,10 +58,10 @@ def linked_requests(archive: DataFrame, keys: Sequence[str] = JOURNEY_KEYS) -> D
         .distinct()
     )
     shared = mentions.groupBy("key_no", "value").agg(*exprs("min(correlation_id) AS anchor", "count(*) AS requests"))
-    links = mentions.join(shared.where("requests > 1"), ["key_no", "value"])
+    links = lookup_join(mentions, materialize(shared.where("requests > 1")), ["key_no", "value"], "inner")
     members = materialize(connected_components(links.selectExpr("anchor AS a", "correlation_id AS b")))
     groups = members.groupBy("component").agg(*exprs("min(node) AS group_id", "count(*) AS group_size"))
-    linked = members.join(groups, "component").selectExpr("node AS correlation_id", "group_id", "group_size")
+    linked = lookup_join(members, groups, "component").selectExpr("node AS correlation_id", "group_id", "group_size")
     return (
         rows.select("correlation_id")
         .distinct()

@@ -9,38 +9,46 @@ from pyspark.sql import functions as F
 
 from logweir.functions.sql import exprs
 
-BROADCAST_BYTES = 32 * 1024 * 1024
+BROADCAST_BYTES_SETTING = "spark.logweir.maxBroadcastBytes"
+_MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 _HOT_SHARE = 0.001
+_STREAM_SALTS = 64
 
 
-def fits_broadcast(lookup: DataFrame, limit_bytes: int = BROADCAST_BYTES) -> bool:
+def fits_broadcast(lookup: DataFrame) -> bool:
     """Measure ``lookup`` and tell whether it is small enough to send to every executor."""
-    return lookup.selectExpr("nvl(sum(octet_length(to_json(struct(*)))), 0)").first()[0] <= limit_bytes
+    limit = int(lookup.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_MAX_BROADCAST_BYTES)))
+    return lookup.selectExpr("nvl(sum(octet_length(to_json(struct(*)))), 0)").first()[0] <= limit
 
 
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "left", limit_bytes: int = BROADCAST_BYTES
-) -> DataFrame:
-    """Join ``rows`` to a lookup that has one row per ``key``, without piling a hot key on one task.
+def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``rows`` to a lookup that has one row per key, without piling a hot key on one task.
 
     A lookup measured to be small is broadcast. Otherwise only its rows for the hot keys are, of
     which there are at most a thousand, and the other keys take an ordinary shuffle join. A stream
     cannot be searched for hot keys, so it is spread over copies of a large lookup instead.
+
+    Adaptive execution cannot stand in for this where the lookup is an aggregate on the same key: it
+    splits only joins that directly follow a shuffle on both sides. Both inputs are read several
+    times, so materialize a costly one.
     """
-    if fits_broadcast(lookup, limit_bytes):
-        return rows.join(F.broadcast(lookup), key, how)
+    keys = [on] if isinstance(on, str) else list(on)
+    if rows.select(keys).dtypes != lookup.select(keys).dtypes:
+        raise TypeError(f"Both sides of the join must have the same types in {', '.join(keys)}.")
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), keys, how)
     if rows.isStreaming:
-        return _salted_join(rows, lookup, key, how)
-    frequent = rows.freqItems([key], _HOT_SHARE).first()[0]
-    is_hot = F.col(key).isin([value for value in frequent if value is not None]).eqNullSafe(True)
-    hot = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), key, how)
-    return hot.unionByName(rows.where(~is_hot).join(lookup, key, how))
+        return _salted_join(rows, lookup, keys, how)
+    key_hash = F.xxhash64(*keys)
+    is_hot = key_hash.isin(rows.select(key_hash.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0])
+    hot = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), keys, how)
+    return hot.unionByName(rows.where(~is_hot).join(lookup, keys, how))
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str, copies: int = 64) -> DataFrame:
-    salted = rows.selectExpr("*", f"pmod(hash(to_json(struct(*))), {copies}) AS _salt")
-    repeated = lookup.selectExpr("*", f"explode(sequence(0, {copies - 1})) AS _salt")
-    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+    salted = rows.selectExpr("*", f"pmod(hash(to_json(struct(*))), {_STREAM_SALTS}) AS _salt")
+    repeated = lookup.selectExpr("*", f"explode(sequence(0, {_STREAM_SALTS - 1})) AS _salt")
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def tally(keys: Sequence[str], *counts: DataFrame) -> DataFrame:

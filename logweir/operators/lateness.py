@@ -9,9 +9,8 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from dataclasses import replace
-from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -60,20 +59,27 @@ def with_window_time(
         row_count, newest_ms = logs.selectExpr("count(*)", "max(event_time_ms)").first()
         return with_stream_time(logs, arrival, seen_before_ms, row_count), newest_ms
 
-    listed.sort(key=lambda tick: tick.reached_at)
-    places = json.dumps([tick.reached_at.asDict() for tick in listed])
-    times = json.dumps(list(accumulate((tick.tick_ms for tick in listed), max)))
+    places, times = _advances(listed, seen_before_ms)
     course = {
-        "_places": F.from_json(F.lit(places), ArrayType(ticks.schema["reached_at"].dataType)),
-        "_times": F.from_json(F.lit(times), "array<bigint>"),
-        "_before": F.lit(seen_before_ms).cast("bigint"),
+        "_places": F.from_json(F.lit(json.dumps(places)), ArrayType(ticks.schema["reached_at"].dataType)),
+        "_times": F.from_json(F.lit(json.dumps(times)), "array<bigint>"),
     }
     # A log that moves the time on counts itself here. That is harmless: its own windows end after it.
-    located = with_count_up_to(logs.withColumns(course), "_reached", "_places", place, len(listed))
-    stamped = with_exprs(located, seen_ms="greatest(_before, get(_times, _reached - 1))").drop("_reached", *course)
+    located = with_count_up_to(logs.withColumns(course), "_reached", "_places", place, len(places))
+    stamped = with_exprs(located, seen_ms="_times[_reached]").drop("_reached", *course)
     return stamped, max((tick.newest_ms for tick in listed), default=None)
 
 
+def _advances(ticks: Sequence[Row], seen_before_ms: int | None) -> tuple[list[dict], list[int | None]]:
+    """The arrivals at which the stream's time moves on, in order, and that time before the first and after each."""
+    places, times = [], [seen_before_ms]
+    for tick in sorted(ticks, key=lambda tick: tick.reached_at):
+        if times[-1] is None or tick.tick_ms > times[-1]:
+            places.append(tick.reached_at.asDict())
+            times.append(tick.tick_ms)
+    return places, times
+
+
 def _overdue(kind: WindowKind) -> str:
     """How far the stream was past the end of a log's last window when the log arrived."""
     return f"(seen_ms - {floor_to('event_time_ms', kind.slide_ms)} - {kind.size_ms})"

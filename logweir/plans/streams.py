@@ -15,6 +15,7 @@ from logweir.operators.metrics import SLIDING, TUMBLING, WindowKind, with_epoch_
 from logweir.schemas import MEASURES
 from logweir.session import scratch_folder
 from logweir.sources.replay import deliveries, even_cuts, replay
+from logweir.sources.search_bulk import daily_index
 from logweir.sources.stores import Archive, DeadLetters, MetricsStore, SearchStore, Stores
 from logweir.sources.tables import read_table, read_table_spread
 from logweir.streaming.alerts import AlertMonitor
@@ -148,7 +149,7 @@ def upsert_search_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     store = SearchStore(spark, target)
     store.write(read_table(spark, data_dir, "search_docs"))
     _feed(SearchIndexer(store, checkpoint, clock="ingest_ts_ms"), data_dir)
-    index = "concat('logs-', replace(log_day, '-', '.')) AS log_index"
+    index = f"{daily_index('event_time_ms')} AS log_index"
     return store.read().selectExpr("doc_id", index, "event_time_ms", "level", "message", "host", "processing_ts_ms")
 
 

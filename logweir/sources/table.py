@@ -51,6 +51,11 @@ class Layout:
         return {**self.schema, self.partition: self.schema.get(self.partition, "string")}
 
 
+def version_of(commit: str) -> int:
+    """The version of its table that a commit made."""
+    return int(commit.partition("-")[0])
+
+
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     """An empty table, which the optimizer removes from any plan."""
     columns = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in schema.items())
@@ -83,6 +88,7 @@ class Table:
 
     @property
     def root(self) -> str:
+        """The table's folder."""
         return self._folder.root
 
     @property
@@ -116,7 +122,7 @@ class Table:
 
     def read_commit(self, version: int) -> DataFrame:
         """The rows that one version of the table wrote."""
-        written = {name: [one for one in ids if one.startswith(f"{version}-")] for name, ids in self.commits().items()}
+        written = {name: [one for one in ids if version_of(one) == version] for name, ids in self.commits().items()}
         return self._scan(written).drop("version")
 
     def write(self, rows: DataFrame, batch: Batch | None = None, gather: bool = True) -> None:
@@ -152,9 +158,9 @@ class Table:
 
         A live job can call this between batches: each hour or day is then rewritten once it has gone quiet.
         """
-        latest = f"{self.version}-"
+        latest = self.version
         fragmented = {name: ids for name, ids in self.commits().items() if len(ids) >= min_commits}
-        return self.compact([name for name, ids in fragmented.items() if not ids[-1].startswith(latest)])
+        return self.compact([name for name, ids in fragmented.items() if version_of(ids[-1]) < latest])
 
     def old_manifests(self) -> list[str]:
         """The manifests that a newer one has replaced. They are safe to delete while no job uses the table."""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from logweir.functions.sql import with_exprs
 from logweir.operators.topic import place_records
 from logweir.schemas import TOPIC_RECORD, Schema
-from logweir.sources.table import Batch, Layout, Table
+from logweir.sources.table import Batch, Layout, Table, version_of
 
 
 class Topic(Table):
@@ -23,10 +23,15 @@ class Topic(Table):
         super().__init__(spark, root, layout)
         self.partitions = partitions
 
-    def next_offsets(self) -> dict[int, int]:
-        """The offset that each non-empty partition gives to its next record, read from its last commit alone."""
-        newest = self._scan({partition: ids[-1:] for partition, ids in self.commits().items()})
-        return {number: last + 1 for number, last in newest.groupBy("partition_no").max("record_offset").collect()}
+    def next_offsets(self, version: int | None = None) -> dict[int, int]:
+        """The offset that each non-empty partition gives to its next record, now or as of an earlier ``version``.
+
+        Only the last commit of each partition is read.
+        """
+        until = self.version if version is None else version
+        last = {name: [one for one in ids if version_of(one) <= until][-1:] for name, ids in self.commits().items()}
+        ends = self._scan(last).groupBy("partition_no").max("record_offset")
+        return {number: offset + 1 for number, offset in ends.collect()}
 
     def publish(self, records: DataFrame, order: Sequence[str], batch: Batch | None = None) -> None:
         """Append records so that those of one key share a partition and follow each other in ``order``."""

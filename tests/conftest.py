@@ -4,9 +4,8 @@ import os
 
 import pytest
 
-from logweir.operators.ordered import SLICE_ROWS_SETTING
 from logweir.session import local_session
-from tests.odd_tables import OddTables, write_tables
+from tests.odd_tables import TINY_LIMITS, OddTables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -30,11 +29,12 @@ def data_dir(recordings):
 
 
 @pytest.fixture
-def tiny_slices(spark):
-    """Cut ordered computations into slices of a few rows, as happens to a group that no task can hold."""
-    spark.conf.set(SLICE_ROWS_SETTING, "7")
+def tiny_limits(spark):
+    for name, value in TINY_LIMITS.items():
+        spark.conf.set(name, value)
     yield
-    spark.conf.unset(SLICE_ROWS_SETTING)
+    for name in TINY_LIMITS:
+        spark.conf.unset(name)
 
 
 @pytest.fixture(scope="session")
@@ -44,8 +44,8 @@ def odd_dir(spark, tmp_path_factory):
 
 @pytest.fixture(params=["recorded", "odd"])
 def tables(request):
-    """The recorded tables, and then the odd ones under tiny slices."""
+    """The recorded tables, and then the odd ones under tiny limits."""
     if request.param == "recorded":
         return request.getfixturevalue("data_dir")
-    request.getfixturevalue("tiny_slices")
+    request.getfixturevalue("tiny_limits")
     return request.getfixturevalue("odd_dir")

@@ -11,12 +11,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from logweir.functions.times import DAY, HOUR, MINUTE, SECOND, to_datetime, to_epoch_ms
+from logweir.operators.joins import BROADCAST_BYTES_SETTING
+from logweir.operators.ordered import SLICE_ROWS_SETTING
 from logweir.schemas import ddl
 from logweir.sources.tables import TABLES
 from tests import by_hand
 
 MIDNIGHT = to_epoch_ms("2025-03-11T00:00Z")
 
+# Under these settings a few rows take the paths of a huge table: many slices, and no lookup broadcast whole.
+TINY_LIMITS = {SLICE_ROWS_SETTING: "7", BROADCAST_BYTES_SETTING: "0"}
+
 SERVICES = ["edge-gateway"] * 4 + ["billing", "billing", "billing ", "Billing", "dispatch", "café/kiosk"]
 IDS = ["hot"] * 12 + ["-"] * 4 + [" ", "🚕", "\uffee", *(f"r{number}" for number in range(20))]
 MESSAGES = ["", "Aa", "BB", "é😀", "polygenelubricants", "Upstream TIMEOUT", "timeouts", "line 7\n at x", "x" * 257]

@@ -10,7 +10,7 @@ from logweir.operators.graphs import connected_components, shortest_reach
 from logweir.operators.joins import lookup_join
 from logweir.plans import ingestion, investigation, monitoring, searches
 from tests.compare import assert_same_rows, rows_of
-from tests.odd_tables import frame
+from tests.odd_tables import TINY_LIMITS, frame
 
 
 def plan_of(rows):
@@ -20,7 +20,7 @@ def plan_of(rows):
 @pytest.fixture(params=["one slice", "tiny slices"])
 def slicing(request):
     if request.param == "tiny slices":
-        request.getfixturevalue("tiny_slices")
+        request.getfixturevalue("tiny_limits")
 
 
 @pytest.mark.parametrize("keys", [[], ["key"]])
@@ -65,20 +65,33 @@ def test_lookback_reaches_across_blocks(spark):
     assert_same_rows(rows_of(result), [("a", at, sum(at - 3 <= other < at for other in positions)) for at in positions])
 
 
-@pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
-def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark, how):
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark, tiny_limits, how):
     logs = spark.range(9_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN string(id) END AS key")
     lookup = spark.range(0, 9_000, 2).selectExpr("if(id = 0, 'hot', string(id)) AS key", "-id AS found")
-    assert_same_rows(
-        rows_of(lookup_join(logs, lookup, "key", how, limit_bytes=0)), rows_of(logs.join(lookup, "key", how))
-    )
+    assert_same_rows(rows_of(lookup_join(logs, lookup, "key", how)), rows_of(logs.join(lookup, "key", how)))
+
+
+def test_hot_and_null_keys_of_a_large_lookup_stay_spread_over_the_tasks(spark):
+    session = spark.newSession()
+    for name, value in {**TINY_LIMITS, "spark.sql.autoBroadcastJoinThreshold": "-1"}.items():
+        session.conf.set(name, value)
+    key = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key"
+    joined = lookup_join(session.range(0, 24_000, 1, 8).selectExpr(key), session.range(9_000).toDF("key"), "key")
+    placed = joined.selectExpr("key", "spark_partition_id()").collect()
+    assert max(Counter(placed).values()) == 1_000
+
+
+def test_a_lookup_with_another_key_type_is_refused(spark):
+    with pytest.raises(TypeError):
+        lookup_join(spark.range(3), spark.range(3).selectExpr("int(id) AS id"), "id")
 
 
-def test_a_stream_joins_a_lookup_too_large_to_broadcast(spark, tmp_path):
+def test_a_stream_joins_a_lookup_too_large_to_broadcast(spark, tiny_limits, tmp_path):
     logs = spark.range(90).selectExpr("string(id % 3) AS key", "id")
     lookup = spark.range(2).selectExpr("string(id) AS key", "-id AS found")
     logs.write.parquet(f"{tmp_path}/in")
-    joined = lookup_join(spark.readStream.schema(logs.schema).parquet(f"{tmp_path}/in"), lookup, "key", limit_bytes=0)
+    joined = lookup_join(spark.readStream.schema(logs.schema).parquet(f"{tmp_path}/in"), lookup, "key")
     writer = joined.writeStream.trigger(availableNow=True)
     writer.start(f"{tmp_path}/out", checkpointLocation=f"{tmp_path}/checkpoint").awaitTermination()
     assert_same_rows(rows_of(spark.read.parquet(f"{tmp_path}/out")), rows_of(logs.join(lookup, "key", "left")))

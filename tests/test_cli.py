@@ -1,6 +1,7 @@
 """The command line, from posted batches and log files to the answers read from the stores."""
 
 import json
+import math
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,6 +13,7 @@ from logweir.sources.log_files import read_log_lines
 from logweir.sources.stores import Stores
 from logweir.streaming.collector import read_collected
 from logweir.streaming.requests import TraceAssembler
+from tests import by_hand
 from tests.compare import rows_of
 from tests.odd_tables import MIDNIGHT, event, stamp, to_arrow
 
@@ -48,8 +50,10 @@ def test_from_posted_batches_to_answers(run, tmp_path, capsys):
     bodies = [[record(minute)] for minute in range(7)] + [[record(7, level="fatal"), record(7, level="LOUD")]]
     posts = [{"batch_id": n, "received_ms": n, "body": json.dumps(body)} for n, body in enumerate(bodies)]
     store_table(tmp_path / "posts", posts, schemas.POSTED_BATCH)
-    for _ in range(2):
+    for backlog, documents in ((9, 0), (0, 7)):
         run("ship @posts @topic @shipping")
+        ((broker, search),) = run("health @stores @topic @processing", "broker", "search_store")
+        assert (broker["total_messages"], broker["consumer_lag"], search["indexed_docs"]) == (9, backlog, documents)
         run("process @stores @processing --topic @topic")
 
     assert run("trace @stores r1", "step", "message") == [(1, "try 2 failed"), (2, "try 3 failed")]
@@ -96,6 +100,22 @@ def test_history_is_backfilled_adopted_and_watched(spark, run, tmp_path):
     assert TraceAssembler(spark, f"{tmp_path}/traces", f"{tmp_path}/watching").traces.read().count() == 1
 
 
+def test_stored_logs_are_exported_as_lines_and_as_bulk_requests(run, tmp_path):
+    def lines_in(pattern):
+        return [json.loads(line) for path in tmp_path.glob(pattern) for line in path.read_text().splitlines()]
+
+    logged = event(1, MIDNIGHT, message="two\nlines", latency_ms=math.inf, extra={"trip_id": "t1"})
+    store_table(tmp_path / "events", [logged], schemas.NUMBERED_EVENT)
+    run(f"backfill @events @stores {FIRST_HOUR}")
+    run(f"export @stores @lines {FIRST_HOUR}")
+    run(f"export @stores @bulk {FIRST_HOUR} --bulk")
+    assert [line["trip_id"] for line in lines_in("lines/service=billing.log/*.txt")] == ["t1"]
+    action, document = lines_in("bulk/log_index=logs-2025.03.11/*.txt")
+    assert action == {"index": {"_index": "logs-2025.03.11", "_id": by_hand.doc_id(logged)}}
+    assert (document["@timestamp"], document["extra"]) == (logged["timestamp"], logged["extra"])
+    assert document["message"] == "two\nlines" and "latency_ms" not in document
+
+
 def test_a_named_query_is_printed(run, odd_dir, capsys):
     run(f"query archive_error_rates {odd_dir}")
     assert "edge-gateway" in capsys.readouterr().out

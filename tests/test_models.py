@@ -111,7 +111,7 @@ def held_out_minutes(folder):
     }
 
 
-def test_every_held_out_minute_gets_a_forecast(spark, odd_dir, tiny_slices):
+def test_every_held_out_minute_gets_a_forecast(spark, odd_dir, tiny_limits):
     rows = learning.forecast_log_volume(spark, odd_dir).collect()
     assert {tuple(row[:4]) for row in rows} == held_out_minutes(odd_dir)
     assert all(0 <= row.forecast < math.inf for row in rows)

@@ -1,28 +1,54 @@
 """Every named query that SQL can state gives what DuckDB gives, and every query copes with empty tables."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
 from logweir.plans import named_queries
 from tests.compare import assert_matches_sql, sql_statements
-from tests.odd_tables import write_tables
+from tests.odd_tables import TINY_LIMITS, write_tables
 
 QUERIES = named_queries()
 STATEMENTS = sql_statements()
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
+
+def compare(spark, folder, name):
+    result = QUERIES[name](spark, folder)
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+    return assert_matches_sql(result, folder, STATEMENTS[name])
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir, odd_dir):
+    """The selected comparisons, started side by side, since each one alone leaves most cores idle."""
+    cramped, zone = spark.newSession(), "spark.sql.session.timeZone"
+    for name, value in {**TINY_LIMITS, zone: spark.conf.get(zone)}.items():
+        cramped.conf.set(name, value)
+    inputs = {"recorded": (spark, data_dir), "odd": (cramped, odd_dir)}
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        yield {(one["rows"], one["name"]): pool.submit(compare, *inputs[one["rows"]], one["name"]) for one in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(spark, tables, name):
-    assert assert_matches_sql(QUERIES[name](spark, tables), tables, STATEMENTS[name]) > 0
+@pytest.mark.parametrize("rows", ["recorded", "odd"])
+def test_query_matches_its_statement(comparisons, rows, name):
+    assert comparisons[rows, name].result() > 0
 
 
 def test_empty_tables_give_only_the_rows_that_are_always_there(spark, tmp_path):
     folder = write_tables(tmp_path)
     with ThreadPoolExecutor(4) as pool:
-        counts = {
-            name: pool.submit(lambda query: len(query(spark, folder).collect()), q) for name, q in QUERIES.items()
-        }
+        counts = {name: pool.submit(lambda run: len(run(spark, folder).collect()), QUERIES[name]) for name in QUERIES}
     assert {name: str(count.exception())[:300] for name, count in counts.items() if count.exception()} == {}
     with_rows = {name: count.result() for name, count in counts.items() if count.result()}
     assert with_rows == {"verify_topic": 3, "process_topic_stream": 1}
+
+
+def test_every_query_is_in_the_catalogue():
+    catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in QUERIES if f"| `{name}` |" not in catalogue] == []

@@ -211,7 +211,7 @@ def test_shipping_continues_the_offsets_and_keeps_all_fields(spark, tmp_path):
     }
 
 
-def test_topic_files_are_in_offset_order(spark, odd_dir, tmp_path, tiny_slices):
+def test_topic_files_are_in_offset_order(spark, odd_dir, tmp_path, tiny_limits):
     Topic(spark, str(tmp_path), partitions=6).publish(
         read_table(spark, odd_dir, "topic_records"), schemas.TOPIC_ARRIVAL
     )

@@ -108,7 +108,7 @@ def test_health_reading_survives_missing_and_empty_stores(spark, tmp_path):
     assert rows_of(health_snapshot(spark, str(tmp_path))) == [("cell", 5, 7, 3, None, None, None, 0, None, None)]
 
 
-def test_run_summary_uses_only_the_recent_latencies(spark, tiny_slices):
+def test_run_summary_uses_only_the_recent_latencies(spark, tiny_limits):
     done = [(n, 999.0) for n in range(30)] + [(7_900, 40.0), (8_000, 10.0), (9_000, 30.0), (10_000, 20.0)]
     requests = [{"request_id": at, "run_id": 1, "sent_ms": 0, "completed_ms": at, "latency_ms": ms} for at, ms in done]
     summary = load_reports.run_summaries(frame(spark, requests, schemas.LOAD_REQUEST), recent=4)
