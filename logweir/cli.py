@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from logweir import schemas
-from logweir.functions.times import to_epoch_ms
+from logweir.functions.times import DAY, to_epoch_ms
 from logweir.jobs.backfill import backfill
 from logweir.jobs.health_poll import POLLS, poll_deployment
 from logweir.jobs.ingest import FileIngest, line_account
@@ -22,7 +22,7 @@ from logweir.jobs.shipper import POST_HEADERS, Shipper, ship_collected
 from logweir.operators import alerts, dashboards, health, records, search, traces
 from logweir.operators.enrichment import DEBUG_KEEP_RATE
 from logweir.plans import named_queries
-from logweir.session import build_session
+from logweir.session import build_session, materialize
 from logweir.sources.log_files import file_stream, write_service_logs
 from logweir.sources.search_bulk import write_bulk_requests
 from logweir.sources.stores import Stores, read_plain_archive
@@ -151,7 +151,9 @@ def _trace(spark: SparkSession, options: Options) -> DataFrame:
     """Follow one request across all services."""
     stores, request = Stores.under(spark, options.stores), {"correlation_id": options.correlation_id}
     if options.cold:
-        steps = traces.whole_traces(search.filter_logs(stores.archive.read(), request))
+        archive, near_ms = stores.archive, options.near
+        rows = archive.read() if near_ms is None else archive.read_range(near_ms - DAY, near_ms + DAY)
+        steps = traces.whole_traces(materialize(search.filter_logs(rows, request)))
     else:
         steps = traces.trace_steps(stores.search.read_request(options.correlation_id))
     return steps.select("step", "timestamp", "service_name", "level", "status_code", "message").orderBy("step")
@@ -163,9 +165,13 @@ def _tail(spark: SparkSession, options: Options) -> DataFrame:
 
 
 def _search(spark: SparkSession, options: Options) -> DataFrame:
-    """Search the messages of a time range."""
+    """Find the logs of a time range by the words of their message, by exact keyword values, or by both."""
     docs = Stores.under(spark, options.stores).search.read_range(options.start, options.end)
-    return search.search_messages(docs, [(options.mode, options.text)])
+    terms: dict[str, list[str]] = {}
+    for field, _, value in (term.partition("=") for term in options.where):
+        terms.setdefault(field, []).append(value)
+    found = search.filter_logs(docs, terms)
+    return found if options.text is None else search.search_messages(found, [(options.mode, options.text)])
 
 
 def _panels(spark: SparkSession, options: Options) -> DataFrame:
@@ -259,9 +265,14 @@ def _parser() -> argparse.ArgumentParser:
     retain.add_argument("--metrics-days", type=int, required=True)
     command(_unused, "stores")
 
-    command(_trace, "stores correlation_id", shown).add_argument("--cold", action="store_true", help="use the archive")
+    trace = command(_trace, "stores correlation_id", shown)
+    trace.add_argument("--cold", action="store_true", help="use the archive, which has the whole trace however old")
+    trace.add_argument("--near", type=to_epoch_ms, help="read only the archive's hours within a day of this time")
     command(_tail, "stores", shown)
-    command(_search, "stores text", ranged, shown).add_argument("--mode", choices=search.MODES, default="all")
+    find = command(_search, "stores", ranged, shown)
+    find.add_argument("text", nargs="?")
+    find.add_argument("--mode", choices=search.MODES, default="all")
+    find.add_argument("--where", action="append", default=[], metavar="FIELD=VALUE", help="may be repeated")
     command(_panels, "stores", ranged, shown)
     command(_alerts, "stores", ranged, shown).add_argument("--threshold", type=float, default=2.0, help="in percent")
     command(_health, "stores topic checkpoint", shown).add_argument("--deployment", default="main")

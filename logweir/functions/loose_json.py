@@ -13,16 +13,24 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from logweir.functions.sql import quoted
 
+# The content of a JSON string, and a JSON number. All repeats are possessive, so no text makes a match backtrack.
 _CHARS = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
-# A key, or a string that starts like no tag, object, array, boolean or escape.
+
+# A string that needs no tag: a key, or one that starts like no tag, object, array, boolean or escape.
 _PLAIN_STRING = rf'"(?:(?![|{{\[tf\\]){_CHARS}"|{_CHARS}"(?=\s*:))'
+# From the end of the last match: (1) all that needs no tag, then (2) a string's content or (3) a number.
 _NEXT_TO_TAG = rf'\G((?:[^"0-9-]*+{_PLAIN_STRING})*+[^"0-9-]*+)(?:"({_CHARS})"|({_NUMBER})(?!\s*:))'
+
+# The way back: (1) all that has no tag, then (2, 3) a tagged string with its quotes or (4) a tagged number.
 _UNTAGGED_STRING = rf'"(?:(?!\|){_CHARS}"|{_CHARS}"(?=:))'
 _NEXT_TO_UNTAG = rf'\G((?:[^"]*+{_UNTAGGED_STRING})*+[^"]*+)(?:(")\|\|({_CHARS}")|"\|([^|]++)\|")'
-_ESCAPED_SURROGATES = r"\\uD[89AB][0-9A-F]{2}\\uD[C-F][0-9A-F]{2}"
+
+# A compact object of strings without escapes, which is what the archive nearly always holds.
 _SIMPLE_STRING = r'"[^"\\\x00-\x1f]*+"'
 _SIMPLE_OBJECT = rf"^\{{{_SIMPLE_STRING}:{_SIMPLE_STRING}(?:,{_SIMPLE_STRING}:{_SIMPLE_STRING})*+\}}\z"
+
+_ESCAPED_SURROGATES = r"\\uD[89AB][0-9A-F]{2}\\uD[C-F][0-9A-F]{2}"
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
@@ -60,20 +68,23 @@ def parse_object(text: str) -> str:
     return _parse_whole(_tag(text), "map<string,string>", '{"":"|"}', "p[1]['']", _last_of_each_key("p[0]"))
 
 
+def may_hold(text: str, keys: Sequence[str]) -> str:
+    """A cheap test that rules most texts out: one can only hold a key by spelling it out or through an escape."""
+    return " OR ".join(f"contains({text}, {quoted(mention)})" for mention in (*keys, "\\"))
+
+
 def parse_members(text: str, keys: Sequence[str]) -> str:
     """Like ``parse_object``, but good only for reading ``keys``, which spares most texts the parser.
 
-    A text can only hold a key by spelling it out or through an escape. And in a compact object of
-    strings without escapes, a value simply runs from its key's last mention to the next quote.
+    In a compact object of strings without escapes, a value runs from its key's last mention to the next quote.
     """
     entries = []
     for key in keys:
         opening = quoted(f'"{key}":"')
         value = f"""substring_index(substring_index({text}, {opening}, -1), '"', 1)"""
         entries.append(f"{quoted(key)}, CASE WHEN contains({text}, {opening}) THEN concat('||', {value}) END")
-    mentions = " OR ".join(f"contains({text}, {quoted(mention)})" for mention in (*keys, "\\"))
     is_simple = f"{text} RLIKE r'{_SIMPLE_OBJECT}'" if all(map(str.isidentifier, keys)) else "false"
-    return f"CASE WHEN {mentions} THEN if({is_simple}, map({', '.join(entries)}), {parse_object(text)}) END"
+    return f"if({is_simple}, map({', '.join(entries)}), {parse_object(text)})"
 
 
 def parse_elements(text: str) -> str:

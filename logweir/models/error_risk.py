@@ -41,7 +41,7 @@ class ErrorRiskModel:
     classifier: PipelineModel
 
     @classmethod
-    def fit(cls, calls: DataFrame, hashed_features: int = 2**14) -> ErrorRiskModel:
+    def fit(cls, calls: DataFrame, hashed_features: int = 2**14, iterations: int = 25) -> ErrorRiskModel:
         """Learn from labelled calls. One featureless call of each kind is added, so one-sided data still fits."""
         routes = calls.groupBy(*exprs(f"{_ROUTE} AS route"))
         usual = materialize(routes.agg(*exprs("avg(ln(latency_ms)) AS usual_log_latency")))
@@ -51,20 +51,20 @@ class ErrorRiskModel:
         prior = calls.sparkSession.sql("VALUES (0d, 1L), (1d, 1L) AS prior (label, weight)")
         examples = materialize(alike.agg(*exprs("count(*) AS weight")).unionByName(prior, allowMissingColumns=True))
         weight = examples.selectExpr("sum(weight)").first()[0]
-        stages = [
-            FeatureHasher(inputCols=[*CATEGORIES, "slowness"], outputCol="features", numFeatures=hashed_features),
-            LogisticRegression(
-                weightCol="weight", regParam=_PRIOR_PRECISION / weight, standardization=False, maxIter=50, tol=1e-4
-            ),
-        ]
-        return cls(usual, Pipeline(stages=stages).fit(examples))
+        hasher = FeatureHasher(inputCols=[*CATEGORIES, "slowness"], outputCol="features", numFeatures=hashed_features)
+        regression = LogisticRegression(
+            weightCol="weight", regParam=_PRIOR_PRECISION / weight, standardization=False, maxIter=iterations
+        )
+        return cls(usual, Pipeline(stages=[hasher, regression]).fit(examples))
 
     def save(self, folder: str) -> None:
+        """Write the model to a new folder."""
         self.usual_latencies.write.parquet(f"{folder}/usual_latencies")
         self.classifier.save(f"{folder}/classifier")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> ErrorRiskModel:
+        """The model that ``save`` wrote."""
         usual = spark.read.schema("route bigint, usual_log_latency double").parquet(f"{folder}/usual_latencies")
         return cls(usual, PipelineModel.load(f"{folder}/classifier"))
 

@@ -20,7 +20,7 @@ JOURNEY_KEYS = ("trip_id", "payment_id")
 
 def service_calls(archive: DataFrame) -> DataFrame:
     """``(correlation_id, caller, callee)`` for each row that names a called service."""
-    calls = with_context(archive.where("extra_json IS NOT NULL"), CALLEE_KEY)
+    calls = with_context(archive, CALLEE_KEY)
     named = calls.selectExpr("correlation_id", "service_name AS caller", f"{context_name(CALLEE_KEY)} AS callee")
     return named.where("callee IS NOT NULL")
 
@@ -52,7 +52,7 @@ def linked_requests(archive: DataFrame, keys: Sequence[str] = JOURNEY_KEYS) -> D
     """
     rows = in_requests(archive)
     mentions = materialize(
-        with_context(rows.where("extra_json IS NOT NULL"), *keys)
+        with_context(rows, *keys)
         .selectExpr("correlation_id", f"posexplode(array({', '.join(map(context_name, keys))})) AS (key_no, value)")
         .where("value IS NOT NULL")
         .distinct()

@@ -73,8 +73,9 @@ def enrich_lookup(logs: DataFrame, lookup: DataFrame, key: str = "region") -> Da
 
 
 def with_context(archive: DataFrame, *keys: str) -> DataFrame:
-    """Add ``context``, the parsed ``extra_json``, for reading ``keys`` from it."""
-    return with_costly(archive, "context", loose_json.parse_members("extra_json", keys))
+    """The rows whose ``extra_json`` may hold any of ``keys``, with a ``context`` to read those from."""
+    candidates = archive.where(loose_json.may_hold("extra_json", keys))
+    return with_costly(candidates, "context", loose_json.parse_members("extra_json", keys))
 
 
 def context_name(key: str) -> str:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.functions.numbers import floor_to
@@ -35,16 +35,16 @@ def filter_logs(
     return docs if end_ms is None else docs.where(f"event_time_ms <= {end_ms}")
 
 
-def _matches(mode: str, query: str) -> str:
-    wanted = search_tokens(quoted(query))
-    conditions = {
-        "any": f"arrays_overlap(_tokens, {wanted})",
-        "all": f"size({wanted}) > 0 AND size(array_except({wanted}, _tokens)) = 0",
-        "exact": f"message = {quoted(query)}",
-    }
+def _matches(spark: SparkSession, mode: str, query: str) -> str:
     if mode not in MODES:
         raise ValueError(f"The search mode must be one of {', '.join(MODES)}, not {mode!r}.")
-    return conditions[mode]
+    if mode == "exact":
+        return f"message = {quoted(query)}"
+    # Spark cuts the query into words too, so that both sides agree on what a letter is.
+    words = map(quoted, spark.sql(f"SELECT {search_tokens(quoted(query))}").first()[0])
+    # Most messages fail the cheap first test, and are never cut into words.
+    found = [f"(contains(_lowered, {word}) AND array_contains({search_tokens('message')}, {word}))" for word in words]
+    return (" OR " if mode == "any" else " AND ").join(found) or "false"
 
 
 def search_messages(docs: DataFrame, searches: Sequence[tuple[str, str]]) -> DataFrame:
@@ -52,10 +52,11 @@ def search_messages(docs: DataFrame, searches: Sequence[tuple[str, str]]) -> Dat
 
     Modes 'any' and 'all' compare words, ignoring case and punctuation. Mode 'exact' compares the whole text.
     """
-    outcomes = ", ".join(f"{quoted(mode)}, {quoted(query)}, {_matches(mode, query)}" for mode, query in searches)
+    spark = docs.sparkSession
+    outcomes = ", ".join(f"{quoted(mode)}, {quoted(query)}, {_matches(spark, mode, query)}" for mode, query in searches)
     return (
-        with_exprs(docs, _tokens=search_tokens("message"))
-        .selectExpr("* EXCEPT (_tokens)", f"stack({len(searches)}, {outcomes}) AS (mode, query, _found)")
+        with_exprs(docs, _lowered="lower(message)")
+        .selectExpr("* EXCEPT (_lowered)", f"stack({len(searches)}, {outcomes}) AS (mode, query, _found)")
         .where("_found")
         .drop("_found")
     )
@@ -64,8 +65,8 @@ def search_messages(docs: DataFrame, searches: Sequence[tuple[str, str]]) -> Dat
 def tail_logs(docs: DataFrame, size: int = 30) -> DataFrame:
     """The newest documents by event time, numbered from 1. Each task passes on only its own newest."""
     newest = docs.orderBy(F.desc("event_time_ms"), F.desc("doc_id")).limit(size)
-    is_older = "({0}.event_time_ms, {0}.doc_id) < ({1}.event_time_ms, {1}.doc_id)".format
-    ranked = f"array_sort(collect_list(struct(*)), (a, b) -> int({is_older('a', 'b')}) - int({is_older('b', 'a')}))"
+    left, right = "(a.event_time_ms, a.doc_id)", "(b.event_time_ms, b.doc_id)"
+    ranked = f"array_sort(collect_list(struct(*)), (a, b) -> int({left} < {right}) - int({left} > {right}))"
     return newest.selectExpr(f"posexplode({ranked})").selectExpr("pos + 1 AS position", "col.*")
 
 

@@ -70,7 +70,8 @@ def resume_after_stop(spark: SparkSession, data_dir: str, stop_at: str = "2025-0
     events = _recorded(spark, data_dir, "log_events")
     stop_ms = to_epoch_ms(stop_at)
     earlier_cuts = even_cuts(events.where(f"ingest_ts_ms < {stop_ms}"), "ingest_ts_ms", stretches=2)
-    arrivals = deliveries(events, "ingest_ts_ms", [*earlier_cuts, stop_ms], scratch_folder(spark, "inbox"))
+    later_cuts = even_cuts(events.where(f"ingest_ts_ms > {stop_ms}"), "ingest_ts_ms", stretches=1)
+    arrivals = deliveries(events, "ingest_ts_ms", [*earlier_cuts, stop_ms, *later_cuts], scratch_folder(spark, "inbox"))
 
     first_run = EventProcessor(Stores.under(spark, target), checkpoint, windows=[TUMBLING])
     for stream in islice(arrivals, len(earlier_cuts)):
@@ -78,7 +79,9 @@ def resume_after_stop(spark: SparkSession, data_dir: str, stop_at: str = "2025-0
     stop_unacknowledged(first_run, next(arrivals))
 
     stores = Stores.under(spark, target)
-    EventProcessor(stores, checkpoint, windows=[TUMBLING]).start(next(arrivals)).awaitTermination()
+    second_run = EventProcessor(stores, checkpoint, windows=[TUMBLING])
+    for stream in arrivals:
+        second_run.start(stream).awaitTermination()
     kinds = [f"int(kind = '{kind}') AS {kind}" for kind in (INVALID, LATE)]
     return tally(
         ["service_name"],

@@ -11,6 +11,9 @@ from pyspark.sql.streaming import DataStreamReader
 
 from logweir.sources.table import gathered
 
+# Jobs cache their batch, so even without a limit of the caller's, a backlog is taken a terabyte at a time.
+MAX_BATCH_BYTES = 2**40
+
 
 def _lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     files = reader.schema("value string, host string").options(basePath=folder, lineSep="\n")
@@ -34,8 +37,9 @@ def stream_log_lines(spark: SparkSession, folder: str, max_files_per_batch: int
 
 def file_stream(spark: SparkSession, max_files_per_batch: int | None = None) -> DataStreamReader:
     """A reader that works off a backlog of files in batches of bounded size, oldest first."""
-    reader = spark.readStream
-    return reader.option("maxFilesPerTrigger", max_files_per_batch) if max_files_per_batch else reader
+    if max_files_per_batch:
+        return spark.readStream.option("maxFilesPerTrigger", max_files_per_batch)
+    return spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
 
 
 def restore_log_files(lines: DataFrame, folder: str) -> None:
@@ -58,4 +62,4 @@ def restore_log_files(lines: DataFrame, folder: str) -> None:
 def write_service_logs(rendered: DataFrame, folder: str) -> None:
     """Write the column ``line`` as UTF-8 text, in one folder ``service=<name>.log`` per service."""
     named = rendered.selectExpr("concat(url_encode(service_name), '.log') AS service", "line")
-    gathered(named, "service").write.partitionBy("service").text(folder)
+    gathered(named, "service", spread=["line"]).write.partitionBy("service").text(folder)

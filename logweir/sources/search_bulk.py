@@ -25,6 +25,6 @@ def write_bulk_requests(docs: DataFrame, folder: str) -> None:
     fields |= {"@timestamp": "timestamp", "latency_ms": f"CASE WHEN {is_finite('latency_ms')} THEN latency_ms END"}
     document = ", ".join(f"'{name}', {value}" for name, value in fields.items())
     action = "named_struct('index', named_struct('_index', log_index, '_id', doc_id))"
-    indexed = gathered(docs.selectExpr("*", f"{daily_index('event_time_ms')} AS log_index"), "log_index")
+    indexed = gathered(docs.selectExpr("*", f"{daily_index('event_time_ms')} AS log_index"), "log_index", ["doc_id"])
     requests = indexed.selectExpr("log_index", rf"concat(to_json({action}), '\n', to_json(named_struct({document})))")
     requests.write.option("maxRecordsPerFile", 20_000).partitionBy("log_index").text(folder)

@@ -8,7 +8,7 @@ the change; once it has, the same batch is never applied again. A table has one
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -62,13 +62,18 @@ def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     return spark.sql(f"SELECT {columns} WHERE false")
 
 
-def gathered(rows: DataFrame, *columns: str) -> DataFrame:
-    """Bring each output folder's rows together in tasks of even size; a big folder is split over many.
+def gathered(rows: DataFrame, folder: str, spread: Sequence[str] = ()) -> DataFrame:
+    """Bring the rows of each value of ``folder`` together in tasks of even size; a big folder is split over many.
 
-    Only adaptive execution can split, so without it the rows stay where they are.
+    Adaptive execution splits only what is too large for one task. Expressions to ``spread`` by also
+    let several cores share a folder of middling size. Without adaptive execution the rows stay where they are.
     """
-    adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
-    return rows.hint("rebalance", *columns) if adaptive else rows
+    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") != "true":
+        return rows
+    if not spread:
+        return rows.hint("rebalance", folder)
+    shared = with_exprs(rows, _share=f"pmod(xxhash64({', '.join(spread)}), {_SHARES})")
+    return shared.hint("rebalance", folder, "_share").drop("_share")
 
 
 class Table:
@@ -198,10 +203,7 @@ class Table:
         layout = self.layout
         derived = [f"{layout.partition_value} AS {layout.partition}"] if layout.partition_value else []
         placed = rows.selectExpr(*layout.schema, *derived)
-        if gather and layout.spread:
-            shared = with_exprs(placed, _share=f"pmod(xxhash64({', '.join(layout.spread)}), {_SHARES})")
-            return gathered(shared, layout.partition, "_share").drop("_share")
-        return gathered(placed, layout.partition) if gather else placed
+        return gathered(placed, layout.partition, layout.spread) if gather else placed
 
     def _write_files(self, rows: DataFrame, commit: str) -> dict[str, list[str]]:
         folders = [self.layout.partition, "commit"]

@@ -130,11 +130,7 @@ class StreamJob(ABC):
 
         def on_batch(rows: DataFrame, number: int) -> None:
             # A new checkpoint numbers its batches from 0 again, but has a new id.
-            batch = Batch(self._stream_id(), number)
-            if not self.carried.holds(batch):
-                self.handle(rows, batch)
-            if after_batch:
-                after_batch(batch)
+            self._apply(rows, Batch(self._stream_id(), number), after_batch)
 
         writer = self.prepare(source).writeStream.outputMode(self.output_mode).foreachBatch(on_batch)
         return start_stream(self.spark, writer, self._checkpoint.root, interval)
@@ -142,15 +138,20 @@ class StreamJob(ABC):
     def catch_up(self, source: Table, after_batch: Callable[[Batch], None] | None = None) -> None:
         """Handle the new commits of a table that is only ever appended to, each as one batch."""
         for version in range(self.carried.last_batch(source.root, default=0) + 1, source.version + 1):
-            batch = Batch(source.root, version)
-            self.handle(self.prepare(source.read_commit(version)), batch)
-            if after_batch:
-                after_batch(batch)
+            self._apply(self.prepare(source.read_commit(version)), Batch(source.root, version), after_batch)
 
     def closing_batch(self) -> Batch:
         """The identity of a last step that settles whatever is still open once the stream has ended."""
         return Batch(f"{self._stream_id()}-end", self.carried.version)
 
+    def _apply(self, rows: DataFrame, batch: Batch, after_batch: Callable[[Batch], None] | None) -> None:
+        if not self.carried.holds(batch):
+            started = time.monotonic()
+            self.handle(rows, batch)
+            _log.info("%s handled batch %d in %.1f s", type(self).__name__, batch.number, time.monotonic() - started)
+        if after_batch:
+            after_batch(batch)
+
     def _stream_id(self) -> str:
         return self._checkpoint.read_json("metadata")["id"]
 

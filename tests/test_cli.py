@@ -59,6 +59,7 @@ def test_from_posted_batches_to_answers(run, tmp_path, capsys):
     assert run("trace @stores r1", "step", "message") == [(1, "try 2 failed"), (2, "try 3 failed")]
     assert run("tail @stores --rows 2", "position", "message") == [(1, "try 6 failed"), (2, "try 5 failed")]
     assert run(f"search @stores FAILED,4 {FIRST_HOUR}", "message") == [("try 4 failed",)]
+    assert len(run(f"search @stores {FIRST_HOUR} --where correlation_id=r0 --where correlation_id=r3", "doc_id")) == 3
     assert run(f"panels @stores {FIRST_HOUR}", "panel", "value").count(("error_rate", 100.0)) == 7
     states = [state for _, state in run(f"alerts @stores {FIRST_HOUR}", "eval_ms", "state")]
     assert states == ["Pending"] * 5 + ["Firing"] * 9 + ["NoData"]
@@ -66,6 +67,7 @@ def test_from_posted_batches_to_answers(run, tmp_path, capsys):
     assert run("replay @stores", "reason", "dead_letters") == [("invalid_level", 1)]
     run("compact @stores")
     assert run("trace @stores r3 --cold", "step", "level") == [(1, "ERROR"), (2, "ERROR")]
+    assert run("trace @stores r3 --cold --near 2025-03-09", "step") == []
     kept = run("retain @stores --as-of 2025-03-13 --search-days 1 --metrics-days 2", "store", "day", "expired")
     assert kept == [("metrics", "2025-03-10", True), ("metrics", "2025-03-11", False), ("search", "2025-03-11", True)]
     run("unused @stores")

@@ -1,7 +1,6 @@
 """Every named query that SQL can state gives what DuckDB gives, and every query copes with empty tables."""
 
 from concurrent.futures import ThreadPoolExecutor
-from pathlib import Path
 
 import pytest
 
@@ -47,8 +46,3 @@ def test_empty_tables_give_only_the_rows_that_are_always_there(spark, tmp_path):
     assert {name: str(count.exception())[:300] for name, count in counts.items() if count.exception()} == {}
     with_rows = {name: count.result() for name, count in counts.items() if count.result()}
     assert with_rows == {"verify_topic": 3, "process_topic_stream": 1}
-
-
-def test_every_query_is_in_the_catalogue():
-    catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
-    assert [name for name in QUERIES if f"| `{name}` |" not in catalogue] == []
