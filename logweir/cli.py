@@ -123,33 +123,33 @@ def _adopt(spark: SparkSession, options: Options) -> None:
 
 def _replay(spark: SparkSession, options: Options) -> DataFrame:
     """Repair quarantined events, archive those that recover, and count the rest."""
-    stores = Stores.under(spark, options.stores)
+    stores = Stores.existing(spark, options.stores)
     replay_letters(stores.dead_letters, stores.archive)
     return quarantined_by_reason(stores.dead_letters)
 
 
 def _compact(spark: SparkSession, options: Options) -> None:
     """Fold each partition's commits into few ordered files."""
-    for table in Stores.under(spark, options.stores).tables():
+    for table in Stores.existing(spark, options.stores).tables():
         table.compact()
 
 
 def _retain(spark: SparkSession, options: Options) -> DataFrame:
     """Drop expired days from the search and metrics stores."""
-    stores = Stores.under(spark, options.stores)
+    stores = Stores.existing(spark, options.stores)
     return apply_retention(stores, options.as_of, options.search_days, options.metrics_days)
 
 
 def _unused(spark: SparkSession, options: Options) -> None:
     """List the paths that compaction, retention or a crash left behind, for deletion."""
-    for table in Stores.under(spark, options.stores).tables():
+    for table in Stores.existing(spark, options.stores).tables():
         for path in table.unused_folders() + table.old_manifests():
             print(path)
 
 
 def _trace(spark: SparkSession, options: Options) -> DataFrame:
     """Follow one request across all services."""
-    stores, request = Stores.under(spark, options.stores), {"correlation_id": options.correlation_id}
+    stores, request = Stores.existing(spark, options.stores), {"correlation_id": options.correlation_id}
     if options.cold:
         archive, near_ms = stores.archive, options.near
         rows = archive.read() if near_ms is None else archive.read_range(near_ms - DAY, near_ms + DAY)
@@ -161,12 +161,12 @@ def _trace(spark: SparkSession, options: Options) -> DataFrame:
 
 def _tail(spark: SparkSession, options: Options) -> DataFrame:
     """Show the newest logs."""
-    return search.tail_logs(Stores.under(spark, options.stores).search.read_newest(options.rows), options.rows)
+    return search.tail_logs(Stores.existing(spark, options.stores).search.read_newest(options.rows), options.rows)
 
 
 def _search(spark: SparkSession, options: Options) -> DataFrame:
     """Find the logs of a time range by the words of their message, by exact keyword values, or by both."""
-    docs = Stores.under(spark, options.stores).search.read_range(options.start, options.end)
+    docs = Stores.existing(spark, options.stores).search.read_range(options.start, options.end)
     terms: dict[str, list[str]] = {}
     for field, _, value in (term.partition("=") for term in options.where):
         terms.setdefault(field, []).append(value)
@@ -176,7 +176,7 @@ def _search(spark: SparkSession, options: Options) -> DataFrame:
 
 def _panels(spark: SparkSession, options: Options) -> DataFrame:
     """Give the dashboard's series for a time range."""
-    metrics = Stores.under(spark, options.stores).metrics.read_range(options.start, options.end + 1)
+    metrics = Stores.existing(spark, options.stores).metrics.read_range(options.start, options.end + 1)
     return dashboards.panel_series(metrics, options.start, options.end).orderBy("panel", "service_name", "time_ms")
 
 
@@ -184,7 +184,7 @@ def _alerts(spark: SparkSession, options: Options) -> DataFrame:
     """Give each service's alert state at every tick of a time range."""
     rule = alerts.AlertRule(threshold_pct=options.threshold)
     first_ms = options.start - rule.lookback_ms - rule.hold_ms
-    states = alerts.alert_states(Stores.under(spark, options.stores).metrics.read_range(first_ms, options.end), rule)
+    states = alerts.alert_states(Stores.existing(spark, options.stores).metrics.read_range(first_ms, options.end), rule)
     return states.where(f"eval_ms >= {options.start} AND eval_ms < {options.end}").orderBy("eval_ms", "service_name")
 
 
@@ -194,12 +194,12 @@ def _health(spark: SparkSession, options: Options) -> DataFrame:
     job, now_ms = TopicProcessor(stores, options.checkpoint), time.time_ns() // 1_000_000
     polls.write(poll_deployment(Topic(spark, options.topic), job, options.deployment, polls.version, now_ms))
     recent = polls.read(sorted(polls.commits())[-2:])
-    return health.health_snapshots(recent, stores.metrics.read(), stores.search.read())
+    return health.health_snapshots(recent, health.service_readings(stores.metrics.read()), stores.search.read())
 
 
 def _export(spark: SparkSession, options: Options) -> None:
     """Write the documents of a time range as the services' log lines, or as bulk requests for a search server."""
-    docs = Stores.under(spark, options.stores).search.read_range(options.start, options.end)
+    docs = Stores.existing(spark, options.stores).search.read_range(options.start, options.end)
     if options.bulk:
         write_bulk_requests(docs, options.folder)
     else:
@@ -286,10 +286,14 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, and print or store its result."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
     logging.basicConfig()
     logging.getLogger("logweir").setLevel(logging.INFO)
-    result = options.run(spark or build_session(), options)
+    try:
+        result = options.run(spark or build_session(), options)
+    except (FileNotFoundError, ValueError) as mistake:
+        parser.error(str(mistake))
     if result is None:
         return
     if options.output:

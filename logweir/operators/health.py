@@ -9,6 +9,7 @@ from logweir.functions.numbers import divide_half_even
 from logweir.functions.sql import exprs, with_exprs
 from logweir.functions.times import SECOND
 from logweir.operators.dashboards import latest_windows
+from logweir.operators.joins import fits_broadcast
 from logweir.operators.ordered import first_per_group, max_before, newest_per_key, with_running
 
 POLL_ORDER = ("sample_ms", "poll_id")
@@ -121,12 +122,17 @@ def _reading_before_last(readings: DataFrame, counter: str, name: str) -> DataFr
     return newest.where("age = 2").selectExpr("deployment", f"{_reading(counter)} AS {name}")
 
 
-def _metrics_section(metrics: DataFrame | None) -> Column:
-    if metrics is None:
+def service_readings(metrics: DataFrame) -> DataFrame:
+    """Each service's newest moving error rate and mean latency."""
+    return latest_windows(metrics).selectExpr("service_name AS service", "error_rate", "avg_latency_ms")
+
+
+def _metrics_section(services: DataFrame | None) -> Column:
+    if services is None:
         return F.lit(None).cast(_METRICS_SECTION)
-    services = "sort_array(collect_list(struct(service_name, bround(error_rate, 4), bround(avg_latency_ms, 1))))"
-    section = f"CAST(struct(max(error_rate), {services}) AS {_METRICS_SECTION})"
-    return latest_windows(metrics).selectExpr(section).scalar()
+    listed = "sort_array(collect_list(struct(service, bround(error_rate, 4), bround(avg_latency_ms, 1))))"
+    section = f"struct(max(error_rate), {listed if fits_broadcast(services) else 'NULL'})"
+    return services.selectExpr(f"CAST({section} AS {_METRICS_SECTION})").scalar()
 
 
 def search_store_reading(docs: DataFrame) -> DataFrame:
@@ -142,8 +148,11 @@ def _search_section(docs: DataFrame | None) -> Column:
     return search_store_reading(docs).selectExpr("struct(*)").scalar()
 
 
-def health_snapshots(polls: DataFrame, metrics: DataFrame | None, docs: DataFrame | None) -> DataFrame:
-    """One nested reading per deployment, with a section per source. A missing source gives nulls, not a failure."""
+def health_snapshots(polls: DataFrame, services: DataFrame | None, docs: DataFrame | None) -> DataFrame:
+    """One nested reading per deployment, with a section per source. A missing source gives nulls, not a failure.
+
+    Each lists the ``service_readings``, unless those measure too large to be sent to every task.
+    """
     readings = poll_readings(polls)
     ingest_rate = _rate("total_messages", "broker_before")
     processing_rate = _rate("records_processed", "job_before")
@@ -157,5 +166,5 @@ def health_snapshots(polls: DataFrame, metrics: DataFrame | None, docs: DataFram
             f"struct(total_messages, consumer_lag, {ingest_rate} AS ingest_rate) AS broker",
             f"struct(records_processed, {processing_rate} AS processing_rate) AS stream_job",
         )
-        .withColumns({"metrics_store": _metrics_section(metrics), "search_store": _search_section(docs)})
+        .withColumns({"metrics_store": _metrics_section(services), "search_store": _search_section(docs)})
     )

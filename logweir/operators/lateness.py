@@ -20,8 +20,8 @@ from logweir.functions.times import SECOND
 from logweir.operators.metrics import DISORDER_MS, TUMBLING, WindowKind, closing_tick
 from logweir.operators.ordered import max_before, sum_through, with_count_up_to, with_running
 
-# Up to this many ticks, about three days of them, the course of the stream's time travels with the plan.
-MAX_LISTED_TICKS = 50_000
+# Up to this many ticks, over half a day of them, the course of the stream's time travels with the plan.
+MAX_LISTED_TICKS = 10_000
 
 LATENESS_SETTINGS_S = (0, 10, 30, 60, 300)
 

@@ -10,7 +10,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -37,11 +37,13 @@ class Running:
     frame: str
 
     def over(self, value: str, partition: Sequence[str], order: Sequence[str]) -> str:
-        window = f"PARTITION BY {', '.join(partition)} ORDER BY {', '.join(order)} {self.frame}"
-        return f"{self.function}({value}) OVER ({window})"
+        """The same function of ``value`` as a plain window expression."""
+        window = f"OVER (PARTITION BY {', '.join(partition)} ORDER BY {', '.join(order)} {self.frame})"
+        return f"coalesce(sum({value}) {window}, 0)" if self.function == "sum" else f"max({value}) {window}"
 
     def merged(self, left: str, right: str) -> str:
-        return f"nvl({left}, 0) + nvl({right}, 0)" if self.function == "sum" else f"greatest({left}, {right})"
+        """The result over two sets of rows, from that of each. The right one may be null."""
+        return f"{left} + nvl({right}, 0)" if self.function == "sum" else f"greatest({left}, {right})"
 
 
 def sum_through(value: str) -> Running:
@@ -77,27 +79,41 @@ def with_running(
     The rows are cut into even slices along (keys, order). Each slice runs its own window, and the
     groups that a cut divides get the totals of their other slices added. The cuts are constants in
     the plan, so a retried task sees the same slices; they affect the balance only, never the result.
+    The rows are counted first, and only those too few to be worth cutting stay in one slice.
 
     ``rows`` is read several times, so it should be a scan, cached or materialized. Pass ``row_count``
     if it is known.
     """
     position = f"struct({', '.join([*keys, *order])})"
     row_count = rows.count() if row_count is None else row_count
-    slices = _slice_count(rows, row_count)
+    slices = slice_count(rows.sparkSession, row_count)
+    if slices == 1:
+        return _with_windows(with_exprs(rows, _slice="0"), keys, order, columns).drop("_slice")
+
     marked = rows.withColumn("_cuts", _cuts(rows, position, row_count, slices))
     sliced = with_count_up_to(marked, "_slice", "_cuts", position, slices - 1)
+    within = _with_windows(sliced.drop("_cuts").repartitionById(slices, "_slice"), keys, order, columns)
+    # At most two rows per slice, and the number of slices is bounded.
+    others = F.broadcast(_other_slices(sliced, keys, columns))
+    joined = with_exprs(within, _part=_part(keys)).join(others, "_part", "left")
+    merged = {name: column.merged(name, f"_other.{name}") for name, column in columns.items()}
+    return with_exprs(joined, **merged).drop("_slice", "_part", "_other")
+
+
+def _with_windows(
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], columns: dict[str, Running]
+) -> DataFrame:
+    windows = {name: column.over(column.value, ["_slice", *keys], order) for name, column in columns.items()}
+    return with_exprs(sliced, **windows)
+
 
-    within = {name: column.over(column.value, ["_slice", *keys], order) for name, column in columns.items()}
-    result = with_exprs(sliced.drop("_cuts"), _part=f"struct({', '.join(['_slice', *keys])})", **within)
-    if slices > 1:
-        # At most two rows per slice, and the number of slices is bounded.
-        result = result.join(F.broadcast(_other_slices(sliced, keys, columns)), "_part", "left")
-    merged = {name: column.merged(name, f"_other.{name}" if slices > 1 else "NULL") for name, column in columns.items()}
-    return with_exprs(result, **merged).drop("_slice", "_part", "_other")
+def _part(keys: Sequence[str]) -> str:
+    """Names the rows of one group in one slice. Unlike a key, a struct with nulls in it equals itself."""
+    return f"struct({', '.join(['_slice', *keys])})"
 
 
-def _slice_count(rows: DataFrame, row_count: int) -> int:
-    spark = rows.sparkSession
+def slice_count(spark: SparkSession, row_count: int) -> int:
+    """Into how many slices, one for each task, ``with_running`` cuts that many rows."""
     to_fit_a_task = math.ceil(row_count / int(spark.conf.get(SLICE_ROWS_SETTING, str(_MAX_SLICE_ROWS))))
     to_use_all_cores = min(4 * spark.sparkContext.defaultParallelism, row_count // _MIN_SLICE_ROWS)
     return min(max(to_fit_a_task, to_use_all_cores, 1), _MAX_SLICES)
@@ -106,12 +122,10 @@ def _slice_count(rows: DataFrame, row_count: int) -> int:
 def _cuts(rows: DataFrame, position: str, row_count: int, slices: int) -> Column:
     """The sorted positions, fewer than ``slices``, at which a new slice starts, from a sample of bounded size."""
     positions = rows.selectExpr(f"{position} AS position")
-    cuts = "[]"
-    if slices > 1:
-        share = min(1.0, slices * _SAMPLES_PER_SLICE / row_count)
-        sample = positions.sample(share, seed=0).selectExpr("sort_array(collect_list(position)) AS drawn")
-        picks = f"filter(drawn, (cut, i) -> i > 0 AND i % ceil(size(drawn) / {slices}) = 0)"
-        cuts = sample.selectExpr(f"to_json({picks})").first()[0]
+    share = min(1.0, slices * _SAMPLES_PER_SLICE / row_count)
+    sample = positions.sample(share, seed=0).selectExpr("sort_array(collect_list(position)) AS drawn")
+    picks = f"filter(drawn, (cut, i) -> i > 0 AND i % ceil(size(drawn) / {slices}) = 0)"
+    cuts = sample.selectExpr(f"to_json({picks})").first()[0]
     return F.from_json(F.lit(cuts), ArrayType(positions.schema[0].dataType))
 
 
@@ -144,7 +158,7 @@ def _other_slices(sliced: DataFrame, keys: Sequence[str], columns: dict[str, Run
         .agg(*exprs(*(f"{column.function}({column.value}) AS {name}" for name, column in columns.items())))
     )
     others = ", ".join(f"'{name}', {across_slices(name, column)}" for name, column in columns.items())
-    return parts.selectExpr(f"struct({', '.join(['_slice', *keys])}) AS _part", f"named_struct({others}) AS _other")
+    return parts.selectExpr(f"{_part(keys)} AS _part", f"named_struct({others}) AS _other")
 
 
 def with_lookback(rows: DataFrame, keys: Sequence[str], position: str, reach: int, **aggregates: str) -> DataFrame:

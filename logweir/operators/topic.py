@@ -13,7 +13,11 @@ from logweir.session import materialize
 
 
 def place_records(
-    records: DataFrame, partitions: int, order: Sequence[str], next_offsets: Mapping[int, int] | None = None
+    records: DataFrame,
+    partitions: int,
+    order: Sequence[str],
+    next_offsets: Mapping[int, int],
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add ``new_partition`` and ``new_offset``, so that a key stays in one partition and keeps ``order``.
 
@@ -21,8 +25,8 @@ def place_records(
     Offsets run without gaps from the partition's entry in ``next_offsets``, or from 0.
     """
     keyed = with_exprs(records, new_partition=f"int(nvl(crc32(record_key), 0) % {partitions})")
-    placed = with_running(keyed, ["new_partition"], order, new_offset=sum_before("1"))
-    starts = ", ".join(f"{(next_offsets or {}).get(number, 0)}L" for number in range(partitions))
+    placed = with_running(keyed, ["new_partition"], order, row_count, new_offset=sum_before("1"))
+    starts = ", ".join(f"{next_offsets.get(number, 0)}L" for number in range(partitions))
     return with_exprs(placed, new_offset=f"new_offset + array({starts})[new_partition]")
 
 

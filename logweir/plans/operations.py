@@ -11,20 +11,24 @@ from logweir.sources.table import no_rows
 from logweir.sources.tables import read_table, read_table_if_present
 
 
-def _published(report: DataFrame, purpose: str) -> DataFrame:
+def _published(report: DataFrame, folder: str) -> DataFrame:
     """Write a report as JSON with its nulls spelled out, and read it back."""
-    folder = scratch_folder(report.sparkSession, purpose)
     report.write.json(folder, ignoreNullFields=False)
     return report.sparkSession.read.schema(report.schema).json(folder)
 
 
 def health_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write one nested health reading per deployment, and return its main figures. A missing source gives nulls."""
+    """Write one nested health reading per deployment, and return its main figures. A missing source gives nulls.
+
+    The services' readings are also written beside it, for a fleet too large to be listed in each one.
+    """
+    folder = scratch_folder(spark, "health")
     polls = read_table_if_present(spark, data_dir, "health_polls")
     metrics = read_table_if_present(spark, data_dir, "metric_writes")
     docs = read_table_if_present(spark, data_dir, "search_docs")
-    snapshots = health.health_snapshots(no_rows(spark, HEALTH_POLL) if polls is None else polls, metrics, docs)
-    return _published(snapshots, "health").selectExpr(
+    services = None if metrics is None else _published(health.service_readings(metrics), f"{folder}/services")
+    snapshots = health.health_snapshots(no_rows(spark, HEALTH_POLL) if polls is None else polls, services, docs)
+    return _published(snapshots, f"{folder}/snapshots").selectExpr(
         "deployment", "sample_ms", "broker.*", "stream_job.*", "search_store.*", "metrics_store.worst_error_rate"
     )
 
@@ -61,7 +65,8 @@ def status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_ramp_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a JSON report of sustained rates, backlog and lag at each load step of every benchmark."""
-    return _published(load_reports.ramp_report(read_table(spark, data_dir, "bench_samples")), "ramp-report")
+    report = load_reports.ramp_report(read_table(spark, data_dir, "bench_samples"))
+    return _published(report, scratch_folder(spark, "ramp-report"))
 
 
 def benchmark_burst_report(spark: SparkSession, data_dir: str) -> DataFrame:

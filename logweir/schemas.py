@@ -82,7 +82,8 @@ METRIC: Schema = {
     "window_type": "string",
     **MEASURES,
 }
-METRIC_KEY = ("service_name", "window_type", "window_start")
+# The column with the most values leads, since Spark sorts fastest when the first one decides.
+METRIC_KEY = ("window_start", "service_name", "window_type")
 METRIC_WRITE: Schema = {"write_id": "bigint", "written_ms": "bigint", **METRIC}
 
 # Invalid and late records share one layout; each leaves the other's columns null.

@@ -1,6 +1,6 @@
 """Services' log files: ``<folder>/host=<host>/<name>.log``, one JSON record per line.
 
-Spark reads each file once, so a file must be complete when it appears: rotate it into the folder.
+Spark reads each file once, so a file must be complete when it appears: rotate it in under a new name.
 A log may also be a folder ``<name>.log/`` of such files. Names in paths are URL-encoded.
 """
 
@@ -37,9 +37,11 @@ def stream_log_lines(spark: SparkSession, folder: str, max_files_per_batch: int
 
 def file_stream(spark: SparkSession, max_files_per_batch: int | None = None) -> DataStreamReader:
     """A reader that works off a backlog of files in batches of bounded size, oldest first."""
+    # By default Spark silently skips a file that turns up over a week after it was written.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if max_files_per_batch:
-        return spark.readStream.option("maxFilesPerTrigger", max_files_per_batch)
-    return spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+        return reader.option("maxFilesPerTrigger", max_files_per_batch)
+    return reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
 
 
 def restore_log_files(lines: DataFrame, folder: str) -> None:

@@ -19,8 +19,14 @@ from logweir.sources.table import Batch, Layout, Table
 # Files ordered by request let a trace skip almost every page by its minimum and maximum.
 _TRACE_ORDER = ("correlation_id", "event_time_ms")
 
+# A document's id spells its event time. Naming both lets a time filter run before the newest copies are picked.
 _SEARCH = Layout(
-    SEARCH_DOC, "log_day", utc_day("event_time_ms"), key=("doc_id",), file_order=_TRACE_ORDER, spread=("doc_id",)
+    SEARCH_DOC,
+    "log_day",
+    utc_day("event_time_ms"),
+    key=("event_time_ms", "doc_id"),
+    file_order=_TRACE_ORDER,
+    spread=("doc_id",),
 )
 _METRICS = Layout(
     METRIC,
@@ -61,7 +67,7 @@ class SearchStore(_TimeTable):
         self, logs: DataFrame, arrival: Sequence[str], batch: Batch | None = None, gather: bool = False
     ) -> None:
         """Store enriched logs; ``gather`` those of many days. Of several with one id, the last to arrive wins."""
-        self.write(newest_per_key(to_search_docs(logs), ["doc_id"], *arrival), batch, gather)
+        self.write(newest_per_key(to_search_docs(logs), self.layout.key, *arrival), batch, gather)
 
     def read_request(self, correlation_id: str) -> DataFrame:
         """The documents of one request.
@@ -72,11 +78,15 @@ class SearchStore(_TimeTable):
         return candidates.where(F.col("correlation_id") == correlation_id)
 
     def read_newest(self, documents: int) -> DataFrame:
-        """The last few days, enough of them to hold the newest ``documents``."""
+        """The documents of the last few instants, enough of them to hold the newest ``documents``."""
         days, span = sorted(self.commits()), 1
-        while span < len(days) and self.read(days[-span:]).limit(documents).count() < documents:
+        while True:
+            instants = self._scan(self.commits(days[-span:])).select("event_time_ms").distinct()
+            newest = instants.orderBy(F.desc("event_time_ms")).limit(documents)
+            found, first_ms = newest.selectExpr("count(*)", "nvl(min(event_time_ms), 0)").first()
+            if found == documents or span >= len(days):
+                return self.read(days[-span:]).where(f"event_time_ms >= {first_ms}")
             span *= 2
-        return self.read(days[-span:])
 
 
 class Archive(_TimeTable):
@@ -145,6 +155,14 @@ class Stores:
             MetricsStore(spark, f"{root}/metrics") if metrics else None,
         )
 
+    @classmethod
+    def existing(cls, spark: SparkSession, root: str) -> Stores:
+        """The stores that some job has written, so that a mistyped folder does not pass for empty ones."""
+        stores = cls.under(spark, root)
+        if not any(table.version for table in stores.tables()):
+            raise FileNotFoundError(f"There are no stores under {root}.")
+        return stores
+
     def tables(self) -> list[Table]:
         """The stores that are switched on."""
         return [table for table in (self.dead_letters, self.search, self.archive, self.metrics) if table]

@@ -122,7 +122,7 @@ class Table:
         rows = self._scan({name: ids for name, ids in chosen.items() if name not in layered})
         if not layered:
             return rows
-        key = [self.layout.partition, *self.layout.key]
+        key = [*self.layout.key, self.layout.partition]
         return rows.unionByName(newest_per_key(self._scan(layered), key, "version"))
 
     def read_commit(self, version: int) -> DataFrame:

@@ -7,10 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from logweir.functions.sql import with_exprs
+from logweir.operators.ordered import slice_count
 from logweir.operators.topic import place_records
 from logweir.schemas import TOPIC_RECORD, Schema
 from logweir.sources.table import Batch, Layout, Table, version_of
 
+# This many records are worth a file of their own.
+_FILE_RECORDS = 1_000_000
+
 
 class Topic(Table):
     """A topic with one folder per partition and records in offset order within each file.
@@ -35,11 +39,13 @@ class Topic(Table):
 
     def publish(self, records: DataFrame, order: Sequence[str], batch: Batch | None = None) -> None:
         """Append records so that those of one key share a partition and follow each other in ``order``."""
-        if not self.holds(batch):
-            placed = place_records(records, self.partitions, order, self.next_offsets())
-            # Numbering has left the records in even slices of one partition each, which make good files as they are.
-            renumbered = with_exprs(placed, partition_no="new_partition", record_offset="new_offset")
-            self.write(renumbered, batch, gather=False)
+        if self.holds(batch):
+            return
+        count = records.count()
+        placed = place_records(records, self.partitions, order, self.next_offsets(), count)
+        renumbered = with_exprs(placed, partition_no="new_partition", record_offset="new_offset")
+        # Numbering leaves the records in even slices. Large ones make good files without another shuffle.
+        self.write(renumbered, batch, gather=count < _FILE_RECORDS * slice_count(self.spark, count))
 
 
 def from_kafka_rows(rows: DataFrame) -> DataFrame:

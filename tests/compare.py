@@ -38,6 +38,11 @@ def rows_of(frame):
     return [tuple(row) for row in frame.collect()]
 
 
+def plan_of(frame):
+    """A DataFrame's physical plan as text."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def _sort_key(row):
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value + 0.0:.6g}" for value in row if isinstance(value, float)]

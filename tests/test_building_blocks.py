@@ -9,14 +9,10 @@ from logweir.operators import ordered
 from logweir.operators.graphs import connected_components, shortest_reach
 from logweir.operators.joins import lookup_join
 from logweir.plans import ingestion, investigation, monitoring, searches
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, plan_of, rows_of
 from tests.odd_tables import TINY_LIMITS, frame
 
 
-def plan_of(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.fixture(params=["one slice", "tiny slices"])
 def slicing(request):
     if request.param == "tiny slices":

@@ -2,6 +2,8 @@
 
 import json
 import math
+import os
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -123,3 +125,20 @@ def test_a_named_query_is_printed(run, odd_dir, capsys):
     assert "edge-gateway" in capsys.readouterr().out
     with pytest.raises(SystemExit):
         run(f"query no_such_query {odd_dir}")
+
+
+def test_a_mistyped_folder_is_an_error_and_not_an_empty_answer(run, capsys):
+    with pytest.raises(SystemExit):
+        run("tail @nowhere")
+    assert "no stores under" in capsys.readouterr().err
+
+
+def test_a_file_that_turns_up_weeks_late_is_still_collected(spark, run, tmp_path):
+    host = tmp_path / "logs" / "host=node-1"
+    host.mkdir(parents=True)
+    for age_days in (0, 30):
+        file, written = host / f"{age_days}.log", time.time() - age_days * 86_400
+        file.write_text(json.dumps(record(0)))
+        os.utime(file, (written, written))
+        run("collect @logs @records @collecting")
+    assert read_collected(spark, f"{tmp_path}/records").count() == 2

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from logweir.plans import named_queries
-from tests.compare import assert_matches_sql, sql_statements
+from tests.compare import assert_matches_sql, plan_of, sql_statements
 from tests.odd_tables import TINY_LIMITS, write_tables
 
 QUERIES = named_queries()
@@ -15,7 +15,7 @@ UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPyt
 
 def compare(spark, folder, name):
     result = QUERIES[name](spark, folder)
-    plan = result._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of(result)
     assert not [step for step in UNSCALABLE_STEPS if step in plan]
     return assert_matches_sql(result, folder, STATEMENTS[name])
 

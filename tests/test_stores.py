@@ -26,7 +26,7 @@ from logweir.sources.table import Batch, Table
 from logweir.sources.tables import read_table
 from logweir.sources.topic import Topic, from_kafka_rows, to_kafka_rows
 from tests import by_hand
-from tests.compare import assert_same_rows, contents, rows_of, run_sql
+from tests.compare import assert_same_rows, contents, plan_of, rows_of, run_sql
 from tests.odd_tables import MIDNIGHT, event, frame, stamp
 
 
@@ -262,3 +262,12 @@ def test_an_archive_can_go_by_processing_time(spark, tmp_path):
     archive.append_logs(logs_of(spark, event(1, 0, ingest_ts_ms=MIDNIGHT), event(2, MIDNIGHT)))
     found = archive.read_range(MIDNIGHT, MIDNIGHT + 1).select("log_hour", "correlation_id")
     assert rows_of(found) == [("2025-03-11--00", "r1")]
+
+
+def test_a_time_filter_reaches_the_files_of_a_day_that_is_not_compacted(spark, stores):
+    for number in range(2):
+        logs = logs_of(spark, event(number, 5, correlation_id="r"), event(2 + number, HOUR + number))
+        stores.search.upsert_logs(logs, schemas.EVENT_ARRIVAL)
+    found = stores.search.read_range(5, HOUR)
+    assert rows_of(found.select("correlation_id", "processing_ts_ms")) == [("r", 1)]
+    assert "GreaterThanOrEqual(event_time_ms,5)" in plan_of(found)

@@ -7,8 +7,8 @@ from logweir.functions.times import MINUTE, to_datetime
 from logweir.operators import alerts, health, load_reports, search, traces
 from logweir.operators.enrichment import promote_extra, sample_debug, valid_logs
 from logweir.operators.metrics import SLIDING, TUMBLING, WindowKind, service_metrics, with_epoch_bounds
-from logweir.plans.operations import health_snapshot
 from logweir.plans import streams_sql
+from logweir.plans.operations import health_snapshot
 from logweir.sources.tables import read_table
 from tests.compare import assert_matches_sql, rows_of
 from tests.odd_tables import event, frame
@@ -108,6 +108,16 @@ def test_health_reading_survives_missing_and_empty_stores(spark, tmp_path):
     assert rows_of(health_snapshot(spark, str(tmp_path))) == [("cell", 5, 7, 3, None, None, None, 0, None, None)]
 
 
+def test_a_snapshot_lists_the_services_unless_they_are_too_many(spark, request):
+    polls = frame(spark, [poll(1, 5, (7, 4))], schemas.HEALTH_POLL)
+    readings = [("dispatch", 0.5, None), ("billing", 0.00125, 20.25)]
+    services = spark.createDataFrame(readings, "service string, error_rate double, avg_latency_ms double")
+    listed = health.health_snapshots(polls, services, None).first().metrics_store
+    assert listed == (0.5, [("billing", 0.0012, 20.2), ("dispatch", 0.5, None)])
+    request.getfixturevalue("tiny_limits")
+    assert health.health_snapshots(polls, services, None).first().metrics_store == (0.5, None)
+
+
 def test_run_summary_uses_only_the_recent_latencies(spark, tiny_limits):
     done = [(n, 999.0) for n in range(30)] + [(7_900, 40.0), (8_000, 10.0), (9_000, 30.0), (10_000, 20.0)]
     requests = [{"request_id": at, "run_id": 1, "sent_ms": 0, "completed_ms": at, "latency_ms": ms} for at, ms in done]
