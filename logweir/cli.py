@@ -23,6 +23,7 @@ from logweir.operators import alerts, dashboards, health, records, search, trace
 from logweir.operators.enrichment import DEBUG_KEEP_RATE
 from logweir.plans import named_queries
 from logweir.session import build_session, materialize
+from logweir.sources.files import Folder
 from logweir.sources.log_files import file_stream, write_service_logs
 from logweir.sources.search_bulk import write_bulk_requests
 from logweir.sources.stores import Stores, read_plain_archive
@@ -77,13 +78,15 @@ def _ship(spark: SparkSession, options: Options) -> None:
 def _process(spark: SparkSession, options: Options) -> None:
     """Fan the log topic out to search, archive, metrics and dead letters."""
     stores = Stores.under(spark, options.stores, options.search, options.archive, options.metrics)
-    job = TopicProcessor(stores, options.checkpoint, options.debug_keep_rate)
+    job = TopicProcessor(stores, options.checkpoint, options.debug_keep_rate, max_ahead_ms=options.max_ahead_ms)
 
     def tidy(_: Batch) -> None:
         for table in (stores.search, stores.archive, stores.metrics):
             if table:
                 table.compact_settled(options.compact_at)
 
+    if options.topic and options.interval:
+        raise ValueError("A topic table is worked off once; schedule the command instead of giving --interval.")
     if options.topic:
         job.catch_up(Topic(spark, options.topic), after_batch=tidy)
         return
@@ -118,7 +121,7 @@ def _backfill(spark: SparkSession, options: Options) -> None:
 def _adopt(spark: SparkSession, options: Options) -> None:
     """Add an existing Parquet archive, in folders of any shape, to the archive."""
     archive = Stores.under(spark, options.stores).archive
-    archive.write(read_plain_archive(spark, options.folder), Batch(f"adopt-{options.folder}", 0))
+    archive.write(read_plain_archive(spark, options.folder), Batch(Folder(spark, options.folder).uri, 0))
 
 
 def _replay(spark: SparkSession, options: Options) -> DataFrame:
@@ -245,6 +248,7 @@ def _parser() -> argparse.ArgumentParser:
     for brokered in (ship, process):
         brokered.add_argument("--kafka-topic", default="logs")
     process.add_argument("--max-records", type=int, help="the most Kafka records in one batch")
+    process.add_argument("--max-ahead-ms", type=int, help="quarantine events stamped further ahead of their arrival")
     process.add_argument("--compact-at", type=int, default=50, help="compact quiet partitions with this many commits")
     for store in ("search", "archive", "metrics"):
         process.add_argument(f"--{store}", action=argparse.BooleanOptionalAction, default=True)

@@ -15,7 +15,7 @@ POLLS = Layout(HEALTH_POLL, "day", utc_day("sample_ms"))
 
 def poll_deployment(topic: Topic, job: StreamJob, deployment: str, poll_id: int, now_ms: int) -> DataFrame:
     """One poll: where each partition of the topic ends, and how far the job that works it off has come."""
-    committed = topic.next_offsets(job.carried.last_batch(topic.root, default=0))
+    committed = topic.next_offsets(job.caught_up_to(topic))
     offsets = [(number, end, committed.get(number)) for number, end in sorted(topic.next_offsets().items())]
     stages = [("source", sum(committed.values()))]
     return topic.spark.createDataFrame([(poll_id, deployment, now_ms, offsets, stages)], ddl(HEALTH_POLL))

@@ -116,10 +116,18 @@ def partition_lag_profile(polls: DataFrame) -> DataFrame:
     )
 
 
-def _reading_before_last(readings: DataFrame, counter: str, name: str) -> DataFrame:
-    answered = readings.where(f"{counter} IS NOT NULL")
-    newest = first_per_group(answered, ["deployment"], "sample_ms DESC, poll_id DESC", 2, "age")
-    return newest.where("age = 2").selectExpr("deployment", f"{_reading(counter)} AS {name}")
+def _last_readings(polls: DataFrame) -> DataFrame:
+    """Each deployment's last reading, beside the latest earlier ones in which its broker and its job answered."""
+    # The last two polls for each combination of answers are enough, so a deployment shrinks to eight rows in the scan.
+    readings = with_exprs(poll_readings(polls), answers="struct(isnull(total_messages), isnull(records_processed))")
+    recent = first_per_group(readings, ["deployment", "answers"], "sample_ms DESC, poll_id DESC", 2, "age")
+    earlier = "OVER (PARTITION BY deployment ORDER BY sample_ms, poll_id)"
+    linked = with_exprs(
+        recent,
+        broker_before=f"lag({_reading('total_messages')}) IGNORE NULLS {earlier}",
+        job_before=f"lag({_reading('records_processed')}) IGNORE NULLS {earlier}",
+    )
+    return newest_per_key(linked, ["deployment"], *POLL_ORDER)
 
 
 def service_readings(metrics: DataFrame) -> DataFrame:
@@ -153,13 +161,10 @@ def health_snapshots(polls: DataFrame, services: DataFrame | None, docs: DataFra
 
     Each lists the ``service_readings``, unless those measure too large to be sent to every task.
     """
-    readings = poll_readings(polls)
     ingest_rate = _rate("total_messages", "broker_before")
     processing_rate = _rate("records_processed", "job_before")
     return (
-        newest_per_key(readings, ["deployment"], *POLL_ORDER)
-        .join(_reading_before_last(readings, "total_messages", "broker_before"), "deployment", "left")
-        .join(_reading_before_last(readings, "records_processed", "job_before"), "deployment", "left")
+        _last_readings(polls)
         .selectExpr(
             "deployment",
             "sample_ms",

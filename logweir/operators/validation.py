@@ -30,6 +30,16 @@ def validate_events(events: DataFrame) -> DataFrame:
     return with_exprs(with_costly(events, "event_time_ms", parse_instant("timestamp")), reason=reason)
 
 
+def reject_future(checked: DataFrame, max_ahead_ms: int) -> DataFrame:
+    """Also give a reason to validated events stamped over ``max_ahead_ms`` after their ingest time, if they have one.
+
+    One such event would otherwise drag the stream's time with it and make all that follow late.
+    """
+    too_early = f"ingest_ts_ms > 0 AND event_time_ms - {max_ahead_ms} > ingest_ts_ms"
+    fault = f"CASE WHEN {too_early} THEN concat('future_timestamp:', timestamp) END"
+    return with_exprs(checked, reason=f"coalesce(reason, {fault})")
+
+
 def keep_valid(checked: DataFrame) -> DataFrame:
     """The validated events without a fault, with their level in upper case."""
     return with_exprs(checked.where("reason IS NULL").drop("reason"), level="upper(level)")

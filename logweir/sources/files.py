@@ -20,6 +20,11 @@ class Folder:
         self._new_path = context._jvm.org.apache.hadoop.fs.Path
         self._system = self._new_path(self.root).getFileSystem(context._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, which is the same however ``root`` was spelled."""
+        return self._system.makeQualified(self._new_path(self.root)).toString()
+
     def path(self, name: str) -> str:
         """The full path of a name."""
         return f"{self.root}/{name}"

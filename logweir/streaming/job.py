@@ -137,8 +137,13 @@ class StreamJob(ABC):
 
     def catch_up(self, source: Table, after_batch: Callable[[Batch], None] | None = None) -> None:
         """Handle the new commits of a table that is only ever appended to, each as one batch."""
-        for version in range(self.carried.last_batch(source.root, default=0) + 1, source.version + 1):
-            self._apply(self.prepare(source.read_commit(version)), Batch(source.root, version), after_batch)
+        writer = Folder(self.spark, source.root).uri
+        for version in range(self.caught_up_to(source) + 1, source.version + 1):
+            self._apply(self.prepare(source.read_commit(version)), Batch(writer, version), after_batch)
+
+    def caught_up_to(self, source: Table) -> int:
+        """The last version of the table that ``catch_up`` has handled."""
+        return self.carried.last_batch(Folder(self.spark, source.root).uri, default=0)
 
     def closing_batch(self) -> Batch:
         """The identity of a last step that settles whatever is still open once the stream has ended."""

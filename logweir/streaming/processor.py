@@ -11,7 +11,7 @@ from logweir.operators.dead_letters import all_letters
 from logweir.operators.enrichment import DEBUG_KEEP_RATE, WALL_CLOCK, enrich, is_kept
 from logweir.operators.lateness import late_logs, with_window_time
 from logweir.operators.metrics import TUMBLING, WINDOWS, WindowKind
-from logweir.operators.validation import validate_events
+from logweir.operators.validation import reject_future, validate_events
 from logweir.operators.wire import decode_events
 from logweir.schemas import EVENT_ARRIVAL, TOPIC_ARRIVAL
 from logweir.session import cached
@@ -27,7 +27,8 @@ class EventProcessor(StreamJob):
     Invalid events become dead letters. A late event is left out of the metrics and reported as a dead
     letter, but still reaches search and archive. Neither invalid nor sampled-out events move the
     stream's time. ``clock`` is the SQL expression for the processing time; Spark fixes the default
-    per batch, so a retried batch stamps the same time again.
+    per batch, so a retried batch stamps the same time again. With ``max_ahead_ms``, events from a
+    clock that runs further ahead count as invalid too.
     """
 
     carries = OPEN_WINDOWS
@@ -40,14 +41,17 @@ class EventProcessor(StreamJob):
         debug_keep_rate: float = DEBUG_KEEP_RATE,
         windows: Sequence[WindowKind] = WINDOWS,
         clock: str = WALL_CLOCK,
+        max_ahead_ms: int | None = None,
     ) -> None:
         super().__init__(stores.dead_letters.spark, checkpoint)
-        self.stores, self.windows, self.clock = stores, windows, clock
+        self.stores, self.windows, self.clock, self.max_ahead_ms = stores, windows, clock, max_ahead_ms
         self._is_kept = is_kept(debug_keep_rate)
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        checked = validate_events(source).where(f"reason IS NOT NULL OR {self._is_kept}")
-        return with_exprs(checked, processing_ts_ms=self.clock)
+        checked = validate_events(source)
+        if self.max_ahead_ms is not None:
+            checked = reject_future(checked, self.max_ahead_ms)
+        return with_exprs(checked.where(f"reason IS NOT NULL OR {self._is_kept}"), processing_ts_ms=self.clock)
 
     def handle(self, rows: DataFrame, batch: Batch) -> None:
         stores, carried = self.stores, self.carried

@@ -52,11 +52,11 @@ def test_from_posted_batches_to_answers(run, tmp_path, capsys):
     bodies = [[record(minute)] for minute in range(7)] + [[record(7, level="fatal"), record(7, level="LOUD")]]
     posts = [{"batch_id": n, "received_ms": n, "body": json.dumps(body)} for n, body in enumerate(bodies)]
     store_table(tmp_path / "posts", posts, schemas.POSTED_BATCH)
-    for backlog, documents in ((9, 0), (0, 7)):
+    for backlog, documents, same_topic in ((9, 0, "@topic"), (0, 7, "@posts/../topic")):
         run("ship @posts @topic @shipping")
         ((broker, search),) = run("health @stores @topic @processing", "broker", "search_store")
         assert (broker["total_messages"], broker["consumer_lag"], search["indexed_docs"]) == (9, backlog, documents)
-        run("process @stores @processing --topic @topic")
+        run(f"process @stores @processing --topic {same_topic}")
 
     assert run("trace @stores r1", "step", "message") == [(1, "try 2 failed"), (2, "try 3 failed")]
     assert run("tail @stores --rows 2", "position", "message") == [(1, "try 6 failed"), (2, "try 5 failed")]

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from logweir import schemas
-from logweir.functions.times import MINUTE, SECOND
+from logweir.functions.times import DAY, MINUTE, SECOND
 from logweir.jobs.recovery_drill import stop_unacknowledged
 from logweir.operators import lateness
 from logweir.operators.dead_letters import LATE
@@ -92,6 +92,18 @@ def test_a_late_event_misses_the_metrics_but_not_the_stores(spark, inbox, tmp_pa
     assert job.carried.rows("open_windows").where("closes_ms <= 95000").isEmpty()
 
 
+def test_a_clock_far_ahead_can_be_kept_from_making_everything_late(spark, inbox, tmp_path):
+    job = EventProcessor(Stores.under(spark, str(tmp_path)), f"{tmp_path}/checkpoint", max_ahead_ms=MINUTE)
+    job.start(
+        inbox.send(event(1, 365 * DAY), event(2, MINUTE + 2), event(3, MINUTE + 4), event(4, 0))
+    ).awaitTermination()
+    assert sorted(rows_of(job.stores.dead_letters.read().select("record_id", "reason"))) == [
+        (1, "future_timestamp:1971-01-01T00:00:00.000Z"),
+        (3, "future_timestamp:1970-01-01T00:01:00.004Z"),
+    ]
+    assert job.stores.metrics.read_windows(TUMBLING, 0, DAY).count() == 2
+
+
 def test_a_crash_between_two_stores_neither_loses_nor_doubles_a_row(spark, inbox, tmp_path, monkeypatch):
     stream = inbox.send(event(1, 0), event(2, 200_000), event(3, 1), event(4, 200_001, level="LOUD"))
     calm, troubled = processor(spark, tmp_path / "calm"), processor(spark, tmp_path / "troubled")
