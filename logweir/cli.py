@@ -22,7 +22,7 @@ from logweir.jobs.shipper import POST_HEADERS, Shipper, ship_collected
 from logweir.operators import alerts, dashboards, health, records, search, traces
 from logweir.operators.enrichment import DEBUG_KEEP_RATE
 from logweir.plans import named_queries
-from logweir.session import build_session, materialize
+from logweir.session import build_session
 from logweir.sources.files import Folder
 from logweir.sources.log_files import file_stream, write_service_logs
 from logweir.sources.search_bulk import write_bulk_requests
@@ -156,7 +156,7 @@ def _trace(spark: SparkSession, options: Options) -> DataFrame:
     if options.cold:
         archive, near_ms = stores.archive, options.near
         rows = archive.read() if near_ms is None else archive.read_range(near_ms - DAY, near_ms + DAY)
-        steps = traces.whole_traces(materialize(search.filter_logs(rows, request)))
+        steps = traces.whole_traces(search.filter_logs(rows, request))
     else:
         steps = traces.trace_steps(stores.search.read_request(options.correlation_id))
     return steps.select("step", "timestamp", "service_name", "level", "status_code", "message").orderBy("step")

@@ -131,9 +131,9 @@ def label_logs(logs: DataFrame, templates: DataFrame) -> DataFrame:
     messages = _tokenized(logs.where("message IS NOT NULL").select("message").distinct(), "message")
     layouts = materialize(_anchored_layouts(_tokenized(templates, "template")))
     trials = _token_places(messages).join(layouts, _PLACE).join(messages, "text_id")
+    blanked = with_exprs(trials, template=_template("tokens", "blanks"), wildcards="size(array_remove(blanks, false))")
     labels = (
-        with_exprs(trials, template=_template("tokens", "blanks"), wildcards="size(array_remove(blanks, false))")
-        .join(templates, "template", "left_semi")
+        lookup_join(blanked, templates.select("template"), "template", "left_semi")
         .groupBy("message")
         .agg(*exprs("min(struct(wildcards, template)).template AS template"))
     )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from logweir.functions.numbers import floor_to
 from logweir.functions.sql import exprs, quoted, with_exprs
 from logweir.functions.times import HOUR
+from logweir.operators.joins import lookup_join
 from logweir.operators.ordered import sum_through, with_run, with_running
 from logweir.operators.traces import in_requests
 from logweir.schemas import NO_REQUEST
@@ -93,12 +94,14 @@ def incident_impact(logs: DataFrame, min_errors: int = 2, min_percent: int = 20)
         .agg(*exprs("count(*) AS errors"))
     )
     outage = ["service_name", "start_ms"]
-    during = errors.join(materialize(_outage_hours(hourly, min_errors, min_percent)), ["service_name", "hour_ms"])
+    bad_hours = materialize(_outage_hours(hourly, min_errors, min_percent))
+    during = lookup_join(errors, bad_hours, ["service_name", "hour_ms"], "inner")
     sizes = during.groupBy(*outage).agg(
         *exprs(
             f"max(hour_ms) + {HOUR} AS end_ms", "sum(errors) AS errors", "count(DISTINCT region) AS regions", _REQUESTS
         )
     )
+    # Both sides are distinct, so even a flooding id brings only one row per outage and one per service.
     failing = in_requests(errors).selectExpr("correlation_id", "service_name AS other").distinct()
     others = (
         during.select(*outage, "correlation_id")

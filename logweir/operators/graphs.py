@@ -12,6 +12,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from logweir.functions.sql import exprs
+from logweir.operators.joins import lookup_join
 from logweir.session import materialize
 
 # A task looks at this many Arrow batches of edges at a time: a million edges at Spark's default batch size.
@@ -32,7 +33,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     connected component analysis" (ICDE 2020).
     """
     merges: list[DataFrame] = []
-    edges = materialize(edges.where("a != b").hint("rebalance", "a"))
+    # Ranges keep a node's edges in one task's share, yet cut a hub's into many.
+    edges = materialize(edges.where("a != b").repartitionByRange("a", "b"))
     while not merges or not edges.isEmpty():
         merge = materialize(_least_reachable(edges, seed=len(merges)))
         merges.append(merge)
@@ -40,8 +42,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     labels = merges.pop()
     for merge in reversed(merges):
-        onward = labels.selectExpr("node AS target", "target AS final")
-        labels = merge.join(onward, "target", "left").selectExpr("node", "nvl(final, target) AS target")
+        followed = lookup_join(merge, labels.toDF("target", "final"), "target")
+        labels = materialize(followed.selectExpr("node", "nvl(final, target) AS target"))
     return labels.withColumnRenamed("target", "component")
 
 
@@ -75,13 +77,10 @@ def _least_connected(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarr
 
 
 def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
-    return (
-        edges.join(merge.selectExpr("node AS a", "target AS new_a"), "a")
-        .join(merge.selectExpr("node AS b", "target AS new_b"), "b")
-        .where("new_a != new_b")
-        .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
-        .distinct()
-    )
+    for end in ("a", "b"):
+        edges = lookup_join(edges, merge.toDF(end, f"new_{end}"), end)
+    apart = edges.where("new_a != new_b")
+    return apart.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()
 
 
 def shortest_reach(edges: DataFrame) -> DataFrame:

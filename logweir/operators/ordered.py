@@ -30,11 +30,15 @@ _WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 @dataclass(frozen=True)
 class Running:
-    """A sum or maximum over part of a row's group. Both skip nulls; an empty sum is 0."""
+    """A sum or maximum over part of a row's group. Both skip nulls; an empty sum is 0.
+
+    With ``tied``, only the rows count that equal this one in that many leading columns of the order.
+    """
 
     function: str
     value: str
     frame: str
+    tied: int = 0
 
     def over(self, value: str, partition: Sequence[str], order: Sequence[str]) -> str:
         """The same function of ``value`` as a plain window expression."""
@@ -51,9 +55,9 @@ def sum_through(value: str) -> Running:
     return Running("sum", value, _THROUGH)
 
 
-def sum_before(value: str) -> Running:
+def sum_before(value: str, tied: int = 0) -> Running:
     """The sum over the group's earlier rows."""
-    return Running("sum", value, _BEFORE)
+    return Running("sum", value, _BEFORE, tied)
 
 
 def max_before(value: str) -> Running:
@@ -92,19 +96,23 @@ def with_running(
 
     marked = rows.withColumn("_cuts", _cuts(rows, position, row_count, slices))
     sliced = with_count_up_to(marked, "_slice", "_cuts", position, slices - 1)
-    within = _with_windows(sliced.drop("_cuts").repartitionById(slices, "_slice"), keys, order, columns)
-    # At most two rows per slice, and the number of slices is bounded.
-    others = F.broadcast(_other_slices(sliced, keys, columns))
-    joined = with_exprs(within, _part=_part(keys)).join(others, "_part", "left")
-    merged = {name: column.merged(name, f"_other.{name}") for name, column in columns.items()}
-    return with_exprs(joined, **merged).drop("_slice", "_part", "_other")
-
-
-def _with_windows(
-    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], columns: dict[str, Running]
-) -> DataFrame:
-    windows = {name: column.over(column.value, ["_slice", *keys], order) for name, column in columns.items()}
-    return with_exprs(sliced, **windows)
+    result = _with_windows(sliced.drop("_cuts").repartitionById(slices, "_slice"), keys, order, columns)
+    for tied in sorted({column.tied for column in columns.values()}):
+        group, alike = [*keys, *order[:tied]], {name: one for name, one in columns.items() if one.tied == tied}
+        # At most two rows per slice, and the number of slices is bounded.
+        others = F.broadcast(_other_slices(sliced, group, alike))
+        joined = with_exprs(result, _part=_part(group)).join(others, "_part", "left")
+        merged = {name: column.merged(name, f"_other.{name}") for name, column in alike.items()}
+        result = with_exprs(joined, **merged).drop("_part", "_other")
+    return result.drop("_slice")
+
+
+def _with_windows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: dict[str, Running]) -> DataFrame:
+    windows = {
+        name: column.over(column.value, ["_slice", *keys, *order[: column.tied]], order[column.tied :])
+        for name, column in columns.items()
+    }
+    return with_exprs(rows, **windows)
 
 
 def _part(keys: Sequence[str]) -> str:

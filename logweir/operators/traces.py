@@ -36,12 +36,17 @@ def trace_steps(docs: DataFrame, length: int = TRACE_LENGTH) -> DataFrame:
 def whole_traces(archive: DataFrame) -> DataFrame:
     """Every row with its ``step`` in its id's trace, however long. Rows of the same millisecond share a step.
 
-    Steps are worked out on counts per millisecond, so no task ever holds a hot id or its repeats.
+    The rows are read once and stored with a number each. That tells even identical copies apart, so
+    that they too are cut into slices and no task holds a hot id or its repeats.
     """
-    moment = ["correlation_id", "event_time_ms"]
-    counts = materialize(archive.groupBy(*moment).agg(*exprs("count(*) AS logs")))
-    steps = with_running(counts, moment[:1], moment[1:], earlier=sum_before("logs"))
-    return archive.join(steps.selectExpr(*moment, "earlier + 1 AS step"), moment)
+    counted = with_running(
+        materialize(with_exprs(archive, row_no="monotonically_increasing_id()")),
+        ["correlation_id"],
+        ["event_time_ms", "row_no"],
+        earlier=sum_before("1"),
+        simultaneous=sum_before("1", tied=1),
+    )
+    return counted.selectExpr(*archive.columns, "earlier - simultaneous + 1 AS step")
 
 
 def assembled_traces(docs: DataFrame, *fields: str, length: int = TRACE_LENGTH) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logweir.operators import dependencies, errors, traces
-from logweir.session import materialize
 from logweir.sources.tables import read_table
 
 
@@ -24,7 +23,7 @@ def trace_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each asked-for request through the cold archive, with no cap. The archive is scanned once."""
     shown = ["event_time_ms", "timestamp", "service_name", "level", "message"]
     rows = _archive(spark, data_dir).selectExpr("correlation_id", *shown)
-    found = materialize(traces.asked_for(rows, read_table(spark, data_dir, "trace_lookups")))
+    found = traces.asked_for(rows, read_table(spark, data_dir, "trace_lookups"))
     return traces.whole_traces(found).selectExpr("correlation_id", "step", *shown)
 
 

@@ -23,7 +23,8 @@ class Topic(Table):
     """
 
     def __init__(self, spark: SparkSession, root: str, partitions: int = 3, headers: Schema | None = None) -> None:
-        layout = Layout({**TOPIC_RECORD, **(headers or {})}, "partition_no", file_order=("record_offset",))
+        columns = {**TOPIC_RECORD, **(headers or {})}
+        layout = Layout(columns, "partition_no", file_order=("record_offset",), spread=("record_offset div 100000",))
         super().__init__(spark, root, layout)
         self.partitions = partitions
 

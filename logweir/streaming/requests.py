@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from logweir.functions.numbers import floor_to
 from logweir.functions.sql import exprs, quoted, with_exprs
 from logweir.functions.times import SECOND, utc_day
+from logweir.operators.joins import lookup_join
 from logweir.operators.traces import in_requests
 from logweir.operators.validation import CHECKED_FIELDS, valid_events
 from logweir.schemas import EVENT_ARRIVAL, GATEWAY
@@ -123,8 +124,7 @@ def unanswered(openings: DataFrame, closings: DataFrame, wait_ms: int) -> DataFr
         .agg(*exprs("max(until_ms) AS until_ms", "min(from_ms) AS from_ms"))
     )
     return (
-        with_exprs(openings, slot=slot)
-        .join(covered, ["correlation_id", "slot"], "left")
+        lookup_join(with_exprs(openings, slot=slot), covered, ["correlation_id", "slot"])
         .where("(ingest_ts_ms <= until_ms OR ingest_ts_ms >= from_ms) IS NOT TRUE")
         .selectExpr(*openings.columns)
     )

@@ -8,6 +8,7 @@ import pytest
 from logweir.operators import ordered
 from logweir.operators.graphs import connected_components, shortest_reach
 from logweir.operators.joins import lookup_join
+from logweir.operators.traces import whole_traces
 from logweir.plans import ingestion, investigation, monitoring, searches
 from tests.compare import assert_same_rows, plan_of, rows_of
 from tests.odd_tables import TINY_LIMITS, frame
@@ -54,6 +55,17 @@ def test_one_group_with_one_instant_still_spreads_over_all_tasks(spark):
     assert max(Counter(task for task, _ in placed).values()) < 20_000
 
 
+def test_identical_copies_of_one_log_share_a_step_but_not_a_task(spark):
+    session = spark.newSession()
+    session.conf.set(ordered.SLICE_ROWS_SETTING, "1000")
+    rows = session.range(20_000).selectExpr(
+        "'hot' AS correlation_id", "if(id BETWEEN 5 AND 19990, 5, id) AS event_time_ms"
+    )
+    steps = whole_traces(rows).selectExpr("spark_partition_id()", "step = event_time_ms + 1").collect()
+    assert len(steps) == 20_000 and all(right for _, right in steps)
+    assert max(Counter(task for task, _ in steps).values()) < 2_500
+
+
 def test_lookback_reaches_across_blocks(spark):
     positions = random.Random(2).sample(range(-500, 500), 600)
     rows = spark.createDataFrame([("a", at) for at in positions], "key string, at bigint")
