@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.sql import exprs
+from logweir.session import for_sketching
 
 BROADCAST_BYTES_SETTING = "spark.logweir.maxBroadcastBytes"
 _MAX_BROADCAST_BYTES = 32 * 1024 * 1024
@@ -40,7 +41,8 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     if rows.isStreaming:
         return _salted_join(rows, lookup, keys, how)
     key_hash = F.xxhash64(*keys)
-    is_hot = key_hash.isin(rows.select(key_hash.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0])
+    frequent = for_sketching(rows.select(key_hash.alias("key"))).freqItems(["key"], _HOT_SHARE)
+    is_hot = key_hash.isin(frequent.first()[0])
     hot = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), keys, how)
     return hot.unionByName(rows.where(~is_hot).join(lookup, keys, how))
 

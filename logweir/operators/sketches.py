@@ -12,6 +12,7 @@ from logweir.functions.sql import exprs, quoted, with_exprs
 from logweir.functions.times import DAY, utc_day
 from logweir.operators.percentiles import PERCENTS
 from logweir.operators.traces import in_requests
+from logweir.session import for_sketching
 
 ALL_DAYS = "all"
 FLOOD_FIELDS = ("correlation_id", "host", "message")
@@ -22,7 +23,8 @@ def approx_latency_percentiles(logs: DataFrame, percents: Sequence[int] = PERCEN
     shares = ", ".join(f"{percent / 100}d" for percent in percents)
     measured = with_exprs(logs.where(is_measured("latency_ms")), day_ms=floor_to("event_time_ms", DAY))
     return (
-        measured.groupingSets([["service_name", "day_ms"], ["service_name"]], "service_name", "day_ms")
+        for_sketching(measured)
+        .groupingSets([["service_name", "day_ms"], ["service_name"]], "service_name", "day_ms")
         .agg(*exprs("count(*) AS n", f"percentile_approx(latency_ms, array({shares}), {accuracy}) AS picks"))
         .selectExpr(
             "service_name",
@@ -36,7 +38,7 @@ def approx_latency_percentiles(logs: DataFrame, percents: Sequence[int] = PERCEN
 def request_sketches(logs: DataFrame, log2_buckets: int = 14) -> DataFrame:
     """One HyperLogLog sketch of the request ids per service and day: 16 KB at most, about 0.8% off."""
     return (
-        in_requests(logs)
+        for_sketching(in_requests(logs))
         .groupBy(*exprs("service_name", f"{floor_to('event_time_ms', DAY)} AS day_ms"))
         # The sketch would skip an empty string, but not its hash.
         .agg(*exprs("count(*) AS logs", f"hll_sketch_agg(xxhash64(correlation_id), {log2_buckets}) AS sketch"))
@@ -61,7 +63,8 @@ def hot_keys(logs: DataFrame, fields: Sequence[str] = FLOOD_FIELDS, share: float
     reported, tracked = math.ceil(2 / share), math.ceil(60 / share)
     sketches = ", ".join(f"({quoted(field)}, approx_top_k(string({field}), {reported}, {tracked}))" for field in fields)
     return (
-        logs.selectExpr("count(*) AS total_rows", f"array({sketches}) AS sketches")
+        for_sketching(logs)
+        .selectExpr("count(*) AS total_rows", f"array({sketches}) AS sketches")
         .selectExpr("total_rows", "inline(sketches) AS (field, items)")
         .selectExpr("field", "inline(items) AS (value, estimate)", "total_rows")
         .where(f"value IS NOT NULL AND estimate >= double({0.75 * share}) * total_rows")

@@ -82,6 +82,19 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/logweir/{purpose}-{uuid.uuid4().hex}"
 
 
+def task_count(spark: SparkSession) -> int:
+    """A number of tasks that keeps the cluster busy, even one that has not got all its executors yet."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """The same rows in no more tasks than the cluster can use, without a shuffle.
+
+    One task merges the sketches of all others, so their number must follow the cluster and not the data.
+    """
+    return rows.coalesce(task_count(rows.sparkSession))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Cut the lineage of ``rows`` by writing them to the shared folder.
 

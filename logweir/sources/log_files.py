@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from logweir.session import task_count
 from logweir.sources.table import gathered
 
 # Jobs cache their batch, so even without a limit of the caller's, a backlog is taken a terabyte at a time.
@@ -56,7 +57,7 @@ def restore_log_files(lines: DataFrame, folder: str) -> None:
         "line_id",
         "line",
     )
-    order, tasks = ("host", "name", "line_id"), int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order, tasks = ("host", "name", "line_id"), task_count(lines.sparkSession)
     in_order = named.repartitionByRange(tasks, *order).sortWithinPartitions(*order).drop("line_id")
     in_order.write.mode("append").partitionBy("host", "name").text(folder)
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from logweir.functions.sql import with_exprs
+from logweir.session import for_sketching
 from logweir.sources.files import Folder
 
 # Small row groups let all cores share a batch that consists of few files.
@@ -22,7 +23,8 @@ _MAX_STRETCHES = 240
 def even_cuts(rows: DataFrame, arrival: str, stretches: int = 3, stretch_rows: int = STRETCH_ROWS) -> list[int]:
     """The values of an integer expression that cut ``rows`` into ``stretches`` or more, of about equal size."""
     shares = ", ".join(f"{step / _MAX_STRETCHES}d" for step in range(_MAX_STRETCHES))
-    count, quantiles = rows.selectExpr("count(*)", f"percentile_approx({arrival}, array({shares}), 1000)").first()
+    figures = ["count(*)", f"percentile_approx({arrival}, array({shares}), 1000)"]
+    count, quantiles = for_sketching(rows).selectExpr(*figures).first()
     stretches = min(max(stretches, math.ceil(count / stretch_rows)), _MAX_STRETCHES) if count else 0
     return sorted({quantiles[number * _MAX_STRETCHES // stretches] for number in range(1, stretches)})
 
