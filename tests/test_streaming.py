@@ -39,8 +39,10 @@ class Inbox:
         self.folder.mkdir()
 
     def send(self, *events):
-        name = f"{len(list(self.folder.iterdir()))}.parquet"
-        pq.write_table(to_arrow(events, schemas.NUMBERED_EVENT), self.folder / name)
+        """Let the events appear as one complete file, and return the stream of all files."""
+        draft, name = self.folder / ".draft", f"{len(list(self.folder.iterdir()))}.parquet"
+        pq.write_table(to_arrow(events, schemas.NUMBERED_EVENT), draft)
+        draft.rename(self.folder / name)
         return self.spark.readStream.schema(schemas.ddl(schemas.NUMBERED_EVENT)).parquet(str(self.folder))
 
 
@@ -94,9 +96,8 @@ def test_a_late_event_misses_the_metrics_but_not_the_stores(spark, inbox, tmp_pa
 
 def test_a_clock_far_ahead_can_be_kept_from_making_everything_late(spark, inbox, tmp_path):
     job = EventProcessor(Stores.under(spark, str(tmp_path)), f"{tmp_path}/checkpoint", max_ahead_ms=MINUTE)
-    job.start(
-        inbox.send(event(1, 365 * DAY), event(2, MINUTE + 2), event(3, MINUTE + 4), event(4, 0))
-    ).awaitTermination()
+    events = [event(1, 365 * DAY), event(2, MINUTE + 2), event(3, MINUTE + 4), event(4, 0)]
+    job.start(inbox.send(*events)).awaitTermination()
     assert sorted(rows_of(job.stores.dead_letters.read().select("record_id", "reason"))) == [
         (1, "future_timestamp:1971-01-01T00:00:00.000Z"),
         (3, "future_timestamp:1970-01-01T00:01:00.004Z"),
@@ -154,9 +155,8 @@ def test_an_opening_is_reported_only_after_its_wait(spark, inbox, tmp_path):
         return event(at, 0, service_name=schemas.GATEWAY, correlation_id=key, status_code=status)
 
     job = UnansweredRequests(spark, f"{tmp_path}/unanswered", f"{tmp_path}/checkpoint")
-    job.start(
-        inbox.send(at_gateway(1, "lost", 0), at_gateway(2, "slow", 0), at_gateway(10_001, "x", 200))
-    ).awaitTermination()
+    first = [at_gateway(1, "lost", 0), at_gateway(2, "slow", 0), at_gateway(10_001, "x", 200)]
+    job.start(inbox.send(*first)).awaitTermination()
     assert job.reports.read().isEmpty()
     job.start(inbox.send(at_gateway(10_002, "slow", 504))).awaitTermination()
     assert rows_of(job.reports.read().select("correlation_id")) == [("lost",)]
@@ -204,3 +204,16 @@ def test_acknowledged_input_is_not_read_again(spark, inbox, tmp_path):
     query = job.start(inbox.send(event(3, 0)))
     query.awaitTermination()
     assert sum(json.loads(progress.json)["numInputRows"] for progress in query.recentProgress) == 1
+
+
+def test_a_job_with_an_interval_keeps_running_and_keeps_only_its_latest_state(spark, inbox, tmp_path):
+    job = processor(spark, tmp_path)
+    query = job.start(inbox.send(event(1, 0)), interval="200 milliseconds")
+    try:
+        query.processAllAvailable()
+        inbox.send(event(2, 1, level="ERROR"))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(job.stores.metrics.read_windows(TUMBLING, 0, MINUTE).select("count", "error_rate")) == [(2, 0.5)]
+    assert len(list(tmp_path.glob("checkpoint/carried/rows-*"))) == 1
