@@ -61,11 +61,11 @@ def _offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks = np.empty(len(nodes), np.int64)
         ranks[numbers] = np.concatenate([share["rank_a"], share["rank_b"]])
         by_rank = np.argsort(ranks)
-        targets = by_rank[_least_connected(*np.split(np.argsort(by_rank)[numbers], 2), len(nodes))]
+        targets = by_rank[least_connected(*np.split(np.argsort(by_rank)[numbers], 2), len(nodes))]
         yield pa.record_batch({"node": nodes.take(by_rank), "target": nodes.take(targets), "rank": ranks[targets]})
 
 
-def _least_connected(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+def least_connected(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
     """For each of the numbers below ``size``, the least one that the edges ``(left, right)`` tie it to."""
     least = np.arange(size)
     while (apart := least[left] != least[right]).any():
