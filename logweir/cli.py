@@ -196,8 +196,7 @@ def _health(spark: SparkSession, options: Options) -> DataFrame:
     stores, polls = Stores.under(spark, options.stores), Table(spark, f"{options.stores}/health_polls", POLLS)
     job, now_ms = TopicProcessor(stores, options.checkpoint), time.time_ns() // 1_000_000
     polls.write(poll_deployment(Topic(spark, options.topic), job, options.deployment, polls.version, now_ms))
-    recent = polls.read(sorted(polls.commits())[-2:])
-    return health.health_snapshots(recent, health.service_readings(stores.metrics.read()), stores.search.read())
+    return health.health_snapshots(polls.read(), health.service_readings(stores.metrics.read()), stores.search.read())
 
 
 def _export(spark: SparkSession, options: Options) -> None:

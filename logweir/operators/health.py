@@ -9,7 +9,6 @@ from logweir.functions.numbers import divide_half_even
 from logweir.functions.sql import exprs, with_exprs
 from logweir.functions.times import SECOND
 from logweir.operators.dashboards import latest_windows
-from logweir.operators.joins import fits_broadcast
 from logweir.operators.ordered import first_per_group, max_before, newest_per_key, with_running
 
 POLL_ORDER = ("sample_ms", "poll_id")
@@ -139,8 +138,7 @@ def _metrics_section(services: DataFrame | None) -> Column:
     if services is None:
         return F.lit(None).cast(_METRICS_SECTION)
     listed = "sort_array(collect_list(struct(service, bround(error_rate, 4), bround(avg_latency_ms, 1))))"
-    section = f"struct(max(error_rate), {listed if fits_broadcast(services) else 'NULL'})"
-    return services.selectExpr(f"CAST({section} AS {_METRICS_SECTION})").scalar()
+    return services.selectExpr(f"CAST(struct(max(error_rate), {listed}) AS {_METRICS_SECTION})").scalar()
 
 
 def search_store_reading(docs: DataFrame) -> DataFrame:
@@ -159,7 +157,7 @@ def _search_section(docs: DataFrame | None) -> Column:
 def health_snapshots(polls: DataFrame, services: DataFrame | None, docs: DataFrame | None) -> DataFrame:
     """One nested reading per deployment, with a section per source. A missing source gives nulls, not a failure.
 
-    Each lists the ``service_readings``, unless those measure too large to be sent to every task.
+    Each lists all ``service_readings``, so it grows with the fleet but not with the traffic.
     """
     ingest_rate = _rate("total_messages", "broker_before")
     processing_rate = _rate("records_processed", "job_before")

@@ -18,17 +18,13 @@ def _published(report: DataFrame, folder: str) -> DataFrame:
 
 
 def health_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write one nested health reading per deployment, and return its main figures. A missing source gives nulls.
-
-    The services' readings are also written beside it, for a fleet too large to be listed in each one.
-    """
-    folder = scratch_folder(spark, "health")
+    """Write one nested health reading per deployment, and return its main figures. A missing source gives nulls."""
     polls = read_table_if_present(spark, data_dir, "health_polls")
     metrics = read_table_if_present(spark, data_dir, "metric_writes")
     docs = read_table_if_present(spark, data_dir, "search_docs")
-    services = None if metrics is None else _published(health.service_readings(metrics), f"{folder}/services")
+    services = None if metrics is None else health.service_readings(metrics)
     snapshots = health.health_snapshots(no_rows(spark, HEALTH_POLL) if polls is None else polls, services, docs)
-    return _published(snapshots, f"{folder}/snapshots").selectExpr(
+    return _published(snapshots, scratch_folder(spark, "health")).selectExpr(
         "deployment", "sample_ms", "broker.*", "stream_job.*", "search_store.*", "metrics_store.worst_error_rate"
     )
 

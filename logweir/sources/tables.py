@@ -22,26 +22,12 @@ TABLES: dict[str, schemas.Schema] = {
     "region_sites": schemas.REGION_SITE,
 }
 
-# From this size on, a file has enough row groups to be read in parallel.
-_LARGE_FILE_BYTES = 128 * 1024 * 1024
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A recorded table, with its declared schema."""
     return spark.read.schema(schemas.ddl(TABLES[name])).parquet(f"{folder}/{name}.parquet")
 
 
-def read_table_spread(spark: SparkSession, folder: str, name: str, min_kib: int = 512) -> DataFrame:
-    """A recorded table for work that costs far more per row than a shuffle does, such as parsing.
-
-    A single file of middling size, from ``min_kib`` on, has too few row groups to keep all cores
-    busy, so its rows are dealt out first. Any other table is read as it lies.
-    """
-    rows, size = read_table(spark, folder, name), Folder(spark, folder).file_size(f"{name}.parquet")
-    is_middling = size is not None and min_kib * 1024 <= size < _LARGE_FILE_BYTES
-    return rows.repartition(spark.sparkContext.defaultParallelism) if is_middling else rows
-
-
 def read_table_if_present(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
     """A recorded table, or ``None`` if the folder has none of that name."""
     return read_table(spark, folder, name) if Folder(spark, folder).exists(f"{name}.parquet") else None

@@ -108,14 +108,12 @@ def test_health_reading_survives_missing_and_empty_stores(spark, tmp_path):
     assert rows_of(health_snapshot(spark, str(tmp_path))) == [("cell", 5, 7, 3, None, None, None, 0, None, None)]
 
 
-def test_a_snapshot_lists_the_services_unless_they_are_too_many(spark, request):
+def test_a_snapshot_lists_all_services_whatever_the_broadcast_limit(spark, tiny_limits):
     polls = frame(spark, [poll(1, 5, (7, 4))], schemas.HEALTH_POLL)
     readings = [("dispatch", 0.5, None), ("billing", 0.00125, 20.25)]
     services = spark.createDataFrame(readings, "service string, error_rate double, avg_latency_ms double")
     listed = health.health_snapshots(polls, services, None).first().metrics_store
     assert listed == (0.5, [("billing", 0.0012, 20.2), ("dispatch", 0.5, None)])
-    request.getfixturevalue("tiny_limits")
-    assert health.health_snapshots(polls, services, None).first().metrics_store == (0.5, None)
 
 
 def test_run_summary_uses_only_the_recent_latencies(spark, tiny_limits):
