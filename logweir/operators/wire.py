@@ -1,49 +1,62 @@
 """Whole tables of events to and from their binary wire format, a proto3 message.
 
-Spark's own Protobuf functions need a connector that the stock distribution lacks, so the
-``protobuf`` package does the work here, one Arrow batch at a time.
+Spark's own Protobuf functions need a connector that the stock distribution lacks. Where it is on the class path, set
+``spark.logweir.protobufConnector`` to ``true`` and everything stays in the JVM; that path is untested. Otherwise the
+``protobuf`` package does the work, an Arrow batch at a time, and only the columns that it needs leave the JVM.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from operator import attrgetter
+from typing import Iterator
 
 import pyarrow as pa
+from google.protobuf import descriptor_pb2
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.protobuf.functions import from_protobuf, to_protobuf
 from pyspark.sql.types import StructType
 
 from logweir.functions.sql import with_exprs
 from logweir.schemas import EVENT, ddl
 
 PARSE_ERROR = "protobuf_parse_error"
+CONNECTOR_SETTING = "spark.logweir.protobufConnector"
+
+_MESSAGE = "Event"
 
 # Tasks carry these few functions with them, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _message_class(extra_as_map: bool) -> type:
-    """The event message. On the wire, a map and a list of key-value entries are the same thing."""
-    from google.protobuf import descriptor_pb2, descriptor_pool, message_factory
-
+def descriptor_set(extra_as_map: bool = True) -> bytes:
+    """The definition of the event message. On the wire, a map and a list of key-value entries are the same thing."""
     field = descriptor_pb2.FieldDescriptorProto
     scalars = {"string": field.TYPE_STRING, "int": field.TYPE_INT32, "bigint": field.TYPE_INT64}
     scalars["double"] = field.TYPE_DOUBLE
     file = descriptor_pb2.FileDescriptorProto(name="event.proto", syntax="proto3")
-    event = file.message_type.add(name="Event")
+    event = file.message_type.add(name=_MESSAGE)
     entry = event.nested_type.add(name="ExtraEntry", options={"map_entry": extra_as_map})
     entry.field.add(name="key", number=1, type=field.TYPE_STRING)
     entry.field.add(name="value", number=2, type=field.TYPE_STRING)
+    entries = {"label": field.LABEL_REPEATED, "type": field.TYPE_MESSAGE, "type_name": f".{_MESSAGE}.ExtraEntry"}
     for tag, (name, kind) in enumerate(EVENT.items(), start=1):
-        if kind in scalars:
-            event.field.add(name=name, number=tag, type=scalars[kind])
-        else:
-            event.field.add(name=name, number=tag, label=field.LABEL_REPEATED, type_name=".Event.ExtraEntry")
-    pool = descriptor_pool.DescriptorPool()
-    pool.Add(file)
-    return message_factory.GetMessageClass(pool.FindMessageTypeByName("Event"))
+        event.field.add(name=name, number=tag, **({"type": scalars[kind]} if kind in scalars else entries))
+    return descriptor_pb2.FileDescriptorSet(file=[file]).SerializeToString()
+
+
+def _message_class(descriptors: bytes) -> type:
+    from google.protobuf import descriptor_pb2, message_factory
+
+    return message_factory.GetMessages(descriptor_pb2.FileDescriptorSet.FromString(descriptors).file)[_MESSAGE]
+
+
+def _has_connector(rows: DataFrame) -> bool:
+    return rows.sparkSession.conf.get(CONNECTOR_SETTING, "false") == "true"
 
 
 def _with_raw_len(records: DataFrame) -> DataFrame:
@@ -62,16 +75,25 @@ def encode_events(events: DataFrame) -> DataFrame:
     """Replace the event fields by ``record_key`` (the UTF-8 correlation id), ``payload`` and ``raw_len``."""
     # Zeros are left out of a payload, but the encoder would write a negative one.
     keyed = with_exprs(events, record_key="binary(correlation_id)", latency_ms="if(latency_ms = 0, 0d, latency_ms)")
-    passed = keyed.drop(*EVENT).schema
+    event = F.expr(f"struct({', '.join(EVENT)})")
+    if _has_connector(events):
+        payload = to_protobuf(event, _MESSAGE, binaryDescriptorSet=descriptor_set())
+    else:
+        payload = _encoded_in_python(event)
+    return _with_raw_len(keyed.withColumn("payload", payload).drop(*EVENT))
+
+
+def _encoded_in_python(event: Column) -> Column:
+    descriptors = descriptor_set()
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        message = _message_class(extra_as_map=True)
-        for batch in batches:
-            rows = zip(*(_python_values(batch.column(name)) for name in EVENT))
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        message = _message_class(descriptors)
+        for events in batches:
+            rows = zip(*map(_python_values, events.flatten()))
             payloads = [message(**dict(zip(EVENT, row))).SerializeToString(deterministic=True) for row in rows]
-            yield batch.select(passed.names).append_column("payload", pa.array(payloads, pa.binary()))
+            yield pa.array(payloads, pa.binary())
 
-    return _with_raw_len(keyed.mapInArrow(encode, StructType([*passed, *StructType.fromDDL("payload binary")])))
+    return F.arrow_udf(encode, "binary").asNondeterministic()(event)
 
 
 def decode_events(records: DataFrame, fields: Sequence[str] = tuple(EVENT)) -> DataFrame:
@@ -80,32 +102,42 @@ def decode_events(records: DataFrame, fields: Sequence[str] = tuple(EVENT)) -> D
     Bad bytes never fail the job: their fields are null and ``decode_error`` says so. Catalyst cannot
     prune what Python returns, so ask only for the fields that you need.
     """
-    decoded = StructType.fromDDL(ddl({"decode_error": "string", **{name: EVENT[name] for name in fields}}))
-    arrow_fields = list(to_arrow_schema(decoded))
+    if _has_connector(records):
+        lenient = {"mode": "PERMISSIVE", "emit.default.values": "true"}
+        event = from_protobuf("payload", _MESSAGE, options=lenient, binaryDescriptorSet=descriptor_set())
+    else:
+        event = _decoded_in_python(fields)
+    failure = f"if(_event IS NULL, '{PARSE_ERROR}', NULL) AS decode_error"
+    decoded = records.withColumn("_event", event)
+    return _with_raw_len(decoded.selectExpr("* EXCEPT (_event)", failure, *(f"_event.{name}" for name in fields)))
+
+
+def _decoded_in_python(fields: Sequence[str]) -> Column:
+    layout = StructType.fromDDL(ddl({name: EVENT[name] for name in fields}))
+    arrow_fields, descriptors = list(to_arrow_schema(layout)), descriptor_set(extra_as_map=False)
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         from google.protobuf.message import DecodeError
 
-        message = _message_class(extra_as_map=False)
+        message = _message_class(descriptors)
+        unreadable = message()
 
-        def parse(payload: bytes | None) -> object | None:
+        def parse(payload: bytes | None) -> object:
             try:
-                return None if payload is None else message.FromString(payload)
+                return unreadable if payload is None else message.FromString(payload)
             except (DecodeError, UnicodeDecodeError):
-                return None
+                return unreadable
 
-        for batch in batches:
-            events = [parse(payload) for payload in batch.column("payload").to_numpy(zero_copy_only=False)]
-            for field in arrow_fields:
-                batch = batch.append_column(field, pa.array(_field_values(events, field.name), field.type))
-            yield batch
+        for payloads in batches:
+            events = list(map(parse, payloads.to_numpy(zero_copy_only=False)))
+            columns = [pa.array(_field_values(events, field.name), field.type) for field in arrow_fields]
+            failed = pa.array([event is unreadable for event in events], pa.bool_())
+            yield pa.StructArray.from_arrays(columns, fields=arrow_fields, mask=failed)
 
-    return _with_raw_len(records.mapInArrow(decode, StructType([*records.schema, *decoded])))
+    # Otherwise Catalyst copies the call into each filter on its result, and the bytes are parsed again.
+    return F.arrow_udf(decode, layout).asNondeterministic()("payload")
 
 
 def _field_values(events: list, name: str) -> list:
-    if name == "decode_error":
-        return [PARSE_ERROR if event is None else None for event in events]
-    if name == "extra":
-        return [None if event is None else {pair.key: pair.value for pair in event.extra} for event in events]
-    return [getattr(event, name, None) for event in events]
+    values = map(attrgetter(name), events)
+    return [{pair.key: pair.value for pair in pairs} for pairs in values] if name == "extra" else list(values)
