@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame
 
 from logweir.functions.sql import exprs
 from logweir.operators.joins import lookup_join
-from logweir.session import materialize
+from logweir.session import materialize, task_count
 
 # A task looks at this many Arrow batches of edges at a time: a million edges at Spark's default batch size.
 _BATCHES_AT_ONCE = 100
+_CHAINS_PER_BLOCK = 64
 
 # Tasks carry these few functions with them, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -92,12 +93,23 @@ def shortest_reach(edges: DataFrame) -> DataFrame:
     known = materialize(edges.where("source != target").selectExpr("source", "target", "1 AS hops").distinct())
     covered = 1
     while not (longest := known.where(f"hops = {covered}")).isEmpty():
-        extended = (
-            longest.selectExpr("source", "target AS via")
-            .join(known.withColumnRenamed("source", "via"), "via")
-            .where("source != target")
-            .selectExpr("source", "target", f"hops + {covered} AS hops")
-        )
+        extended = _chained(longest, known).selectExpr("source", "target", f"hops + {covered} AS hops")
         known = materialize(known.unionByName(extended).groupBy("source", "target").agg(*exprs("min(hops) AS hops")))
         covered *= 2
     return known
+
+
+def _chained(first: DataFrame, second: DataFrame) -> DataFrame:
+    """The ends of each chain of ``first`` continued by one of ``second``, with the ``hops`` of that one.
+
+    The chains into a hub are dealt into blocks of bounded size, each of which meets a copy of the chains out of it.
+    """
+    blocks = f"ceil(count(*) / {_CHAINS_PER_BLOCK}) AS blocks"
+    hubs = materialize(first.groupBy(*exprs("target AS via")).agg(*exprs(blocks)))
+    inward = lookup_join(first.selectExpr("source", "target AS via"), hubs, "via", "inner")
+    outward = lookup_join(second.withColumnRenamed("source", "via"), hubs, "via", "inner")
+    dealt = inward.selectExpr("source", "via", "pmod(xxhash64(source), blocks) AS block")
+    copied = outward.selectExpr("via", "target", "hops", "explode(sequence(0, blocks - 1)) AS block")
+    # The output is far larger than the input, by whose size adaptive execution would choose the number of tasks.
+    spread = dealt.repartition(task_count(first.sparkSession), "via", "block")
+    return spread.hint("merge").join(copied, ["via", "block"]).where("source != target")

@@ -14,32 +14,55 @@ BROADCAST_BYTES_SETTING = "spark.logweir.maxBroadcastBytes"
 _MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 _HOT_SHARE = 0.001
 _STREAM_SALTS = 64
+_FILTER_WORDS = 2**21
 
 
 def fits_broadcast(lookup: DataFrame) -> bool:
     """Measure ``lookup`` and tell whether it is small enough to send to every executor."""
     limit = int(lookup.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_MAX_BROADCAST_BYTES)))
-    return lookup.selectExpr("nvl(sum(octet_length(to_json(struct(*)))), 0)").first()[0] <= limit
+    row_bytes = " + ".join(_bytes_of(f"`{name}`", kind) for name, kind in lookup.dtypes)
+    return lookup.selectExpr(f"nvl(sum({row_bytes}), 0)").first()[0] <= limit
+
+
+def _bytes_of(column: str, kind: str) -> str:
+    if kind.startswith(("array", "map", "struct")):
+        return _bytes_of(f"to_json({column})", "string")
+    return f"8 + nvl(octet_length({column}), 0)" if kind in ("string", "binary") else "8"
+
+
+def possibly_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is among the ``wanted`` ones, and a few others, found without shuffling them.
+
+    The keys make a Bloom filter in which each sets four bits of one 64-bit word. It is a table of a fixed greatest
+    number of words, so it can be broadcast however many keys there are; ten million let 1% of the other rows pass.
+    """
+    word = f"pmod(xxhash64({key}), {_FILTER_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, shiftright(hash({key}), {6 * place}))" for place in range(4))
+    words = wanted.groupBy(*exprs(f"{word} AS _word")).agg(*exprs(f"bit_or({bits}) AS _bits"))
+    return rows.join(F.broadcast(words), F.expr(f"_word = {word} AND ~_bits & ({bits}) = 0"), "left_semi")
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a lookup that has one row per key, without piling a hot key on one task.
 
-    A lookup measured to be small is broadcast. Otherwise only its rows for the hot keys are, of
-    which there are at most a thousand, and the other keys take an ordinary shuffle join. A stream
+    A lookup measured to be small is broadcast, and a larger one takes a ``hot_key_join``. A stream
     cannot be searched for hot keys, so it is spread over copies of a large lookup instead.
-
-    Adaptive execution cannot stand in for this where the lookup is an aggregate on the same key: it
-    splits only joins that directly follow a shuffle on both sides. Both inputs are read several
-    times, so materialize a costly one.
+    Both inputs are read several times, so materialize a costly one.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if rows.select(keys).dtypes != lookup.select(keys).dtypes:
         raise TypeError(f"Both sides of the join must have the same types in {', '.join(keys)}.")
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    if rows.isStreaming:
-        return _salted_join(rows, lookup, keys, how)
+    return (_salted_join if rows.isStreaming else hot_key_join)(rows, lookup, keys, how)
+
+
+def hot_key_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
+    """A shuffle join in which the rows of hot keys stay where they are, and their at most 1,000 lookups are broadcast.
+
+    Adaptive execution cannot stand in for this where the lookup is an aggregate on the same key: it
+    splits only joins that directly follow a shuffle on both sides.
+    """
     key_hash = F.xxhash64(*keys)
     frequent = for_sketching(rows.select(key_hash.alias("key"))).freqItems(["key"], _HOT_SHARE)
     is_hot = key_hash.isin(frequent.first()[0])

@@ -6,10 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from logweir.functions.numbers import ceil_to, divide_half_even
-from logweir.functions.sql import exprs
+from logweir.functions.numbers import ceil_to, divide_half_even, floor_to
+from logweir.functions.sql import exprs, with_exprs
 from logweir.functions.times import SECOND
-from logweir.operators.ordered import group_max, group_sum, max_before, sum_through, with_running
+from logweir.operators.joins import lookup_join
+from logweir.operators.ordered import group_max, max_before, sum_through, with_running
 from logweir.operators.percentiles import PERCENTS, nearest_index
 from logweir.session import materialize
 
@@ -17,6 +18,8 @@ from logweir.session import materialize
 RATE_WINDOW_S = 2
 RECENT_REQUESTS = 5_000
 
+_SALTS = 64
+
 
 def status_counts(requests: DataFrame) -> DataFrame:
     """Each run's completed requests by status hundred; 'error' counts those that got no response."""
@@ -30,32 +33,51 @@ def run_summaries(
     window_s: int = RATE_WINDOW_S,
     percents: Sequence[int] = PERCENTS,
 ) -> DataFrame:
-    """Each run's closing statistics: totals, achieved rate and percentiles of its ``recent`` last latencies."""
-    timed = "int(completed_ms IS NOT NULL AND latency_ms IS NOT NULL)"
-    numbered = with_running(
-        requests,
-        ["run_id"],
-        ["completed_ms", "request_id"],
-        timed_so_far=sum_through(timed),
-        timed_in_all=group_sum(timed),
-        as_of_ms=group_max("greatest(sent_ms, completed_ms)"),
-    )
-    is_recent = f"completed_ms IS NOT NULL AND timed_in_all - timed_so_far < {recent}"
-    runs = numbered.groupBy("run_id", "as_of_ms").agg(
+    """Each run's closing statistics: totals, achieved rate and percentiles of its ``recent`` last latencies.
+
+    Counts per second give the totals, and the second from which on a run has enough latencies. Only the requests
+    from there on are sorted, and in salted parts, since even one second may hold most of them.
+    """
+    totals = materialize(_run_totals(requests, recent, window_s))
+    tail = lookup_join(requests, totals, "run_id", "inner").where("completed_ms >= tail_ms")
+    newness = """row_number() OVER (
+        PARTITION BY run_id, salt ORDER BY isnull(latency_ms), completed_ms DESC, request_id DESC)"""
+    ranked = with_exprs(with_exprs(tail, salt=f"pmod(hash(request_id), {_SALTS})"), newness=newness)
+    parts = ranked.groupBy("run_id", "salt").agg(
         *exprs(
-            "count(*) AS sent",
-            "count(completed_ms) AS completed",
-            "count_if(completed_ms IS NULL) AS in_flight",
-            f"count_if(completed_ms >= as_of_ms - {window_s * SECOND}) / {window_s} AS achieved_rps",
-            f"sort_array(collect_list(latency_ms) FILTER (WHERE {is_recent})) AS latencies",
+            f"count_if(completed_ms >= as_of_ms - {window_s * SECOND}) AS lately",
+            f"""collect_list(struct(completed_ms, request_id, latency_ms))
+                FILTER (WHERE latency_ms IS NOT NULL AND newness <= {recent}) AS timed""",
         )
     )
+    newest = f"slice(sort_array(flatten(collect_list(timed)), false), 1, {recent}).latency_ms"
+    tails = parts.groupBy("run_id").agg(*exprs("sum(lately) AS lately", f"sort_array({newest}) AS latencies"))
+    runs = totals.join(tails, "run_id", "left").selectExpr(
+        "* EXCEPT (tail_ms, lately)", "sent - completed AS in_flight", f"nvl(lately, 0) / {window_s} AS achieved_rps"
+    )
     picks = {percent: f"get(latencies, int({nearest_index(percent, 'size(latencies)')}))" for percent in percents}
     return runs.selectExpr(
         "* EXCEPT (latencies)", *(f"nvl(bround({pick}, 1), 0d) AS p{p}" for p, pick in picks.items())
     )
 
 
+def _run_totals(requests: DataFrame, recent: int, window_s: int) -> DataFrame:
+    """Each run's last instant and counts, and ``tail_ms``: no earlier completion matters for its rate or latencies."""
+    seconds = requests.groupBy(*exprs("run_id", f"{floor_to('completed_ms', SECOND)} AS second_ms")).agg(
+        *exprs("count(*) AS n", "count(latency_ms) AS timed", "max(greatest(sent_ms, completed_ms)) AS last_ms")
+    )
+    later = with_exprs(seconds, timed_later="sum(timed) OVER (PARTITION BY run_id ORDER BY second_ms DESC) - timed")
+    first_needed = f"min(second_ms) FILTER (WHERE timed > 0 AND timed_later < {recent})"
+    return later.groupBy("run_id").agg(
+        *exprs(
+            "max(last_ms) AS as_of_ms",
+            "sum(n) AS sent",
+            "sum(if(second_ms IS NULL, 0, n)) AS completed",
+            f"least({first_needed}, max(last_ms) - {window_s * SECOND}) AS tail_ms",
+        )
+    )
+
+
 def throughput_series(requests: DataFrame, window_s: int = RATE_WINDOW_S) -> DataFrame:
     """Totals, requests in flight and the trailing rate of each run, at every second in which something happened."""
     seconds = (

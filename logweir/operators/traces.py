@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from logweir.functions.numbers import floor_to, is_measured
 from logweir.functions.sql import exprs, quoted, with_exprs
 from logweir.functions.times import HOUR
-from logweir.operators.joins import lookup_join
+from logweir.operators.joins import fits_broadcast, lookup_join, possibly_among
 from logweir.operators.ordered import first_per_group, sum_before, with_running
 from logweir.schemas import GATEWAY, NO_REQUEST
 from logweir.session import materialize
@@ -22,9 +23,16 @@ def in_requests(logs: DataFrame) -> DataFrame:
 
 
 def asked_for(logs: DataFrame, lookups: DataFrame) -> DataFrame:
-    """The logs whose exact correlation id is among ``lookups``. Asking twice changes nothing."""
-    ids = lookups.select("correlation_id").where("correlation_id IS NOT NULL").distinct()
-    return lookup_join(logs, ids, "correlation_id", "left_semi")
+    """The logs whose exact correlation id is among ``lookups``. Asking twice changes nothing.
+
+    The logs are scanned once. Ids too many to broadcast are first reduced to a Bloom filter, and only the logs that
+    pass it are stored and joined.
+    """
+    ids = lookups.select("correlation_id").where("correlation_id IS NOT NULL")
+    if fits_broadcast(ids):
+        return logs.join(F.broadcast(ids), "correlation_id", "left_semi")
+    candidates = materialize(possibly_among(logs, ids, "correlation_id"))
+    return lookup_join(candidates, ids.distinct(), "correlation_id", "left_semi")
 
 
 def trace_steps(docs: DataFrame, length: int = TRACE_LENGTH) -> DataFrame:

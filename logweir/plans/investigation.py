@@ -14,9 +14,10 @@ def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trace_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each asked-for request across all services in the search store, in time order."""
-    docs = traces.asked_for(read_table(spark, data_dir, "search_docs"), read_table(spark, data_dir, "trace_lookups"))
     shown = ["doc_id", "event_time_ms", "service_name", "level", "status_code", "latency_ms", "message"]
-    return traces.trace_steps(docs).selectExpr("correlation_id", "step", "span_count", *shown)
+    docs = read_table(spark, data_dir, "search_docs").selectExpr("correlation_id", *shown)
+    found = traces.asked_for(docs, read_table(spark, data_dir, "trace_lookups"))
+    return traces.trace_steps(found).selectExpr("correlation_id", "step", "span_count", *shown)
 
 
 def trace_archive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,6 +34,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+SKETCH_WAVES = 8
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The library also runs on any session of your own."""
@@ -88,11 +90,12 @@ def task_count(spark: SparkSession) -> int:
 
 
 def for_sketching(rows: DataFrame) -> DataFrame:
-    """The same rows in no more tasks than the cluster can use, without a shuffle.
+    """The same rows in no more tasks than the cluster runs in some waves, without a shuffle.
 
-    One task merges the sketches of all others, so their number must follow the cluster and not the data.
+    One task merges the sketches of all others, so their number must follow the cluster and not the data. With a
+    single wave, though, one lost task would double the time of the scan.
     """
-    return rows.coalesce(task_count(rows.sparkSession))
+    return rows.coalesce(SKETCH_WAVES * task_count(rows.sparkSession))
 
 
 def materialize(rows: DataFrame) -> DataFrame:

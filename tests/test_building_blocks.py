@@ -7,8 +7,8 @@ import pytest
 
 from logweir.operators import ordered
 from logweir.operators.graphs import connected_components, shortest_reach
-from logweir.operators.joins import lookup_join
-from logweir.operators.traces import whole_traces
+from logweir.operators.joins import lookup_join, possibly_among
+from logweir.operators.traces import asked_for, whole_traces
 from logweir.plans import ingestion, investigation, monitoring, searches
 from tests.compare import assert_same_rows, plan_of, rows_of
 from tests.odd_tables import TINY_LIMITS, frame
@@ -160,3 +160,32 @@ def test_hot_traces_are_trimmed_before_their_only_shuffle(spark, data_dir):
 
 def test_the_tail_does_not_sort_the_store(spark, data_dir):
     assert "TakeOrderedAndProject(limit=30" in plan_of(searches.tail_logs(spark, data_dir))
+
+
+def test_the_bloom_filter_loses_no_key_and_shuffles_no_row(spark):
+    rows = spark.range(200_000).selectExpr("string(id) AS key", "'bulky' AS message")
+    passed = possibly_among(rows, spark.range(0, 200_000, 4).selectExpr("string(id) AS key"), "key")
+    assert [line for line in plan_of(passed).splitlines() if "Exchange hash" in line and "_word" not in line] == []
+    keys = {int(row.key) for row in passed.collect()}
+    assert keys >= set(range(0, 200_000, 4)) and len(keys) < 50_100
+
+
+def test_logs_are_scanned_once_for_ids_too_many_to_broadcast(spark, tiny_limits):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    logs = spark.range(3000).selectExpr("if(id % 3 = 0, '-', string(id)) AS correlation_id")
+    lookups = frame(spark, [{"correlation_id": key} for key in ("-", "7", "7", None)], {"correlation_id": "string"})
+    found = asked_for(logs.mapInArrow(counted, logs.schema), lookups)
+    assert Counter(row.correlation_id for row in found.collect()) == {"-": 1000, "7": 1}
+    assert scanned.value == 3000
+
+
+def test_all_chains_through_a_hub_are_found(spark):
+    spokes = [(f"in{n}", "hub") for n in range(200)] + [("hub", f"out{n}") for n in range(150)]
+    reach = shortest_reach(spark.createDataFrame(spokes, "source string, target string"))
+    assert dict(reach.groupBy("hops").count().collect()) == {1: 350, 2: 200 * 150}

@@ -2,7 +2,7 @@
 
 import pytest
 
-from logweir.session import for_sketching, materialize, run_together, shared_folder, task_count
+from logweir.session import SKETCH_WAVES, for_sketching, materialize, run_together, shared_folder, task_count
 
 
 def session_with_folder(spark, folder):
@@ -48,4 +48,4 @@ def test_a_failed_action_is_raised_after_the_others_have_finished(spark):
 def test_the_number_of_sketches_follows_the_cluster_and_not_the_input(spark):
     rows = for_sketching(spark.range(0, 10_000, 1, 20 * task_count(spark)))
     tasks = [task for (task,) in rows.selectExpr("spark_partition_id()").collect()]
-    assert len(tasks) == 10_000 and len(set(tasks)) == task_count(spark)
+    assert len(tasks) == 10_000 and len(set(tasks)) == SKETCH_WAVES * task_count(spark)
