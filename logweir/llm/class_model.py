@@ -33,7 +33,7 @@ _PARTIAL_SCORE = "n_tokens long, n_known long, unigram_score double, score doubl
 
 @dataclass(frozen=True)
 class Settings:
-    """How a model is trained. The last two only divide the work, and do not change a score."""
+    """How a model is trained, and how the work is divided."""
 
     classes: int = 64
     passes: int = 8
@@ -45,6 +45,7 @@ class Settings:
     lexicon_words: int = 2_000_000
     """Words with a share of one in so many tokens, hence at most so many, are sent to every task. Others are joined."""
     tokens_per_salt: int = 1_000_000_000
+    """A frequent word's neighbour counts are first summed apart for each so many tokens of the corpus."""
 
 
 @dataclass(frozen=True)

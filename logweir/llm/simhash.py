@@ -25,7 +25,7 @@ from logweir.functions.sql import exprs, with_exprs
 from logweir.llm.columns import DOCUMENT_KEY, Carrier, with_document_key
 from logweir.llm.words import Words, bounds_of, ranges, text_function
 from logweir.operators.graphs import connected_components, least_connected
-from logweir.operators.joins import lookup_join
+from logweir.operators.joins import hot_key_join, lookup_join
 from logweir.session import materialize
 
 _SEED = 42
@@ -66,7 +66,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     row without an id takes part, but a group of only such rows has a null ``component_id``.
     """
     members, leaders = _members_and_leaders(docs, shingle_words, max_distance)
-    grouped = lookup_join(members, leaders, "fingerprint")
+    grouped = hot_key_join(members, leaders, ["fingerprint"])
     return grouped.selectExpr("doc_id", "fingerprint", "leader.doc_id AS component_id")
 
 
@@ -90,11 +90,11 @@ def _members_and_leaders(docs: DataFrame, shingle_words: int, max_distance: int)
     first = "min(struct(doc, version, doc_id, fingerprint)) AS first"
     distinct = materialize(members.groupBy("fingerprint").agg(*exprs(first)))
     components = connected_components(spanning_links(distinct, max_distance)).toDF("fingerprint", "component")
-    placed = distinct.join(components, "fingerprint", "left")
+    placed = materialize(distinct.join(components, "fingerprint", "left"))
     linked = placed.where("component IS NOT NULL")
     heads = materialize(linked.groupBy("component").agg(*exprs("min(first) AS leader")))
     alone = placed.where("component IS NULL").selectExpr("fingerprint", "first AS leader")
-    return members, materialize(lookup_join(linked, heads, "component").select(*alone.columns).unionByName(alone))
+    return members, materialize(hot_key_join(linked, heads, ["component"]).select(*alone.columns).unionByName(alone))
 
 
 def spanning_links(fingerprints: DataFrame, max_distance: int = 3, shard_size: int = 512) -> DataFrame:

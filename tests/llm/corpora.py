@@ -31,7 +31,8 @@ def junk(seed, n_words):
 
 def table(spark, rows, ddl):
     schema = StructType.fromDDL(ddl)
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema)))
+    named = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)))
 
 
 def texts_table(spark, texts):

@@ -46,7 +46,8 @@ def test_scores_equal_the_formula_when_most_words_are_joined_and_counts_are_salt
             if token:
                 score += math.log10((counts[token] + 0.5) / (sizes[own] + 0.5 * (members[own] + 1)))
         unigram = sum(math.log10((counts[token] + 1) / (total + len(counts) + 1)) for token in tokens)
-        return doc_id, len(tokens), sum(token in counts for token in tokens), unigram, score, 10 ** (-score / len(tokens))
+        known = sum(token in counts for token in tokens)
+        return doc_id, len(tokens), known, unigram, score, 10 ** (-score / len(tokens))
 
     def order(row):
         return str(row[0]), row[1]

@@ -14,7 +14,7 @@ LABEL = "doc_id long, good boolean"
 
 
 def test_the_text_view_teaches_the_metadata_view_about_unlabelled_sources(spark):
-    rows = [(n, (junk if n % 2 else prose)(n, 60), "en", f"site{n % 4 if n < 200 else 4 + n % 4}", 0) for n in range(800)]
+    rows = [(n, (junk if n % 2 else prose)(n, 60), "en", f"site{n % 4 + 4 * (n >= 200)}", 0) for n in range(800)]
     described = describe(table(spark, rows, DOCUMENT))
     labels = table(spark, [(n, n % 2 == 0) for n in range(200)], LABEL)
 

@@ -21,7 +21,7 @@ def estimates(spark, minhash, pairs):
 
 @pytest.mark.parametrize(("bits", "n_words"), [(4, 1000), (4, 12), (1, 300), (2, 40), (8, 40)])
 def test_estimates_are_unbiased_also_when_most_bins_are_empty(spark, bits, n_words):
-    pairs = [(prose(seed, n_words), f"{prose(seed, n_words)} {prose(f'more {seed}', n_words // 2)}") for seed in range(150)]
+    pairs = [(prose(n, n_words), f"{prose(n, n_words)} {prose(f'more {n}', n_words // 2)}") for n in range(150)]
     errors = [found - jaccard(*pair) for found, pair in zip(estimates(spark, MinHash(bits=bits), pairs), pairs)]
     assert abs(statistics.mean(errors)) < 0.015
     assert statistics.stdev(errors) < (0.06 if bits < 4 else 0.045)
@@ -41,7 +41,9 @@ def test_a_fingerprint_depends_on_its_text_alone(spark):
     docs, minhash = texts_table(spark, [*ODD_TEXTS, *(prose(n, n) for n in range(20))] * 2), MinHash()
     together = minhash.with_fingerprint(with_clashes(docs, "fingerprint"))
     apart = minhash.with_fingerprint(docs.repartition(9))
-    assert len({(row.text, bytes(row.fingerprint)) for row in together.collect() + apart.collect()}) == len(ODD_TEXTS) + 19
+    distinct = {(row.text, bytes(row.fingerprint)) for row in together.collect() + apart.collect()}
+    assert len(distinct) == len(ODD_TEXTS) + 19
     assert len(together.first().fingerprint) == 128 and "Exchange" not in plan_of(together)
     assert minhash.with_fingerprint(texts_table(spark, [])).isEmpty()
-    assert together.selectExpr("*", "binary(NULL) AS none").select(minhash.likeness("fingerprint", "none")).first()[0] is None
+    with_null = together.selectExpr("*", "binary(NULL) AS none")
+    assert with_null.select(minhash.likeness("fingerprint", "none")).first()[0] is None

@@ -25,7 +25,8 @@ def test_three_correlated_margins_are_met_at_once(spark):
         source = draw.choices(["web", "books", "forum"], [7, 1, 2])[0]
         lang = draw.choices(["en", "de"], [9, 1] if source == "web" else [1, 1])[0]
         rows.append((doc_id, source, lang, draw.choices([0, 1], [3, 1 + (lang == "de")])[0], draw.randint(1, 200)))
-    shares = {"source": {"web": 0.5, "books": 0.2, "forum": 0.3}, "lang": {"en": 0.6, "de": 0.4}, "topic": {0: 0.5, 1: 0.5}}
+    shares = {"source": {"web": 0.5, "books": 0.2, "forum": 0.3}, "lang": {"en": 0.6, "de": 0.4}}
+    shares["topic"] = {0: 0.5, 1: 0.5}
     docs = with_clashes(table(spark, rows, PROFILE), "margin_0", "tokens", "probability")
     mixture = mixing.fit(docs, [Margin(*margin) for margin in shares.items()], keep_share=0.25)
     result, budget = mixing.sample(docs, mixture).collect(), 0.25 * sum(row[-1] for row in rows)

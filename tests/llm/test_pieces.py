@@ -31,7 +31,8 @@ def write_model(path, kind, scores):
 
 def test_odd_texts_get_the_ids_of_the_library_and_come_back(spark, library):
     draw = random.Random(0)
-    bits = [" ", "  ", " " * 17, "\n", "\r", "the", "ing", "=", "==", "-", "é", "梦", "🦜", "<s>", "<0x41>", "1", ");"]
+    bits = [" ", "  ", " " * 17, "\n", "\r", "the", "ing", "=", "==", "-"]
+    bits += ["é", "梦", "🦜", "<s>", "<0x41>", "1", ");"]
     texts = [*ODD_TEXTS, *("".join(draw.choices(bits, k=25)) for _ in range(500)), *(" " * n for n in range(40))]
     texts += [prose(1, 50_000), "ab" * 20_000, "=" * 3001, "a▁b"]
     docs = with_clashes(texts_table(spark, texts), "encoded", "token_ids")
@@ -48,7 +49,8 @@ def test_odd_texts_get_the_ids_of_the_library_and_come_back(spark, library):
 def test_random_models_with_unknown_characters(spark, tmp_path, kind):
     draw = random.Random(kind)
     spelled = {draw.choice(["", "▁"]) + "".join(draw.choices("abc", k=draw.randint(1, 4))) for _ in range(120)}
-    path = write_model(tmp_path / "random.model", kind, {one: -draw.uniform(1, 9) for one in sorted({*spelled, *"▁abc"})})
+    scores = {piece: -draw.uniform(1, 9) for piece in sorted({*spelled, *"▁abc"})}
+    path = write_model(tmp_path / "random.model", kind, scores)
     texts = ["".join(draw.choices("aaabbbccc  xy", k=draw.randint(0, 40))) for _ in range(400)]
     rows = pieces.encode(texts_table(spark, texts), pieces.read_model(path)).collect()
     processor = SentencePieceProcessor(model_file=str(path))
@@ -63,7 +65,8 @@ def test_random_models_with_unknown_characters(spark, tmp_path, kind):
 
 def test_decoding_odd_ids(spark, library):
     hello, broken_byte = library.encode("hello"), library.piece_to_id("<0xFF>")
-    rows = table(spark, zip([None, [], [1, *hello, 2], [*hello, broken_byte], [*hello, None, 10**6]]), "token_ids array<int>")
+    lists = [None, [], [1, *hello, 2], [*hello, broken_byte], [*hello, None, 10**6]]
+    rows = table(spark, zip(lists), "token_ids array<int>")
     texts = [row.text for row in pieces.decode(rows, load_vocabulary()).collect()]
     assert texts == [None, "", "hello", "hello�", "hello ⁇  ⁇ "]
 

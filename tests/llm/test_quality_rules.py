@@ -26,7 +26,8 @@ def measures_of(text):
 def with_symbols(spark, rows):
     """Measured documents of 1,000 words that differ only in ``(lang, good, n_symbols)``."""
     others = ["1000L AS n_words", "5000L AS word_chars", "0L AS n_dup_lines", "0L AS n_repeat_words", "9L AS n_lines"]
-    return table(spark, rows, "lang string, good boolean, n_symbols long").selectExpr("*", *others, "false AS base_failed")
+    given = table(spark, rows, "lang string, good boolean, n_symbols long")
+    return given.selectExpr("*", *others, "false AS base_failed")
 
 
 def test_measures_of_odd_and_long_texts(spark):
@@ -64,7 +65,8 @@ def test_no_stratum_loses_more_than_allowed_even_where_a_stricter_cutoff_would_p
     for row in chosen:
         assert 0.003 < math.exp(-1000 * row.cutoffs.symbols / scales[row.stratum]) < 0.05
         assert row.p_value <= 0.05 / 20
-        assert row.good_rejected == sum(r[:2] == (row.stratum, True) and r[2] / 1000 > row.cutoffs.symbols for r in rows)
+        shares = [symbols / 1000 for lang, good, symbols in rows if good and lang == row.stratum]
+        assert row.good_rejected == sum(share > row.cutoffs.symbols for share in shares)
 
 
 def test_small_strata_are_pooled_and_unproven_cutoffs_reject_nothing(spark):
@@ -95,7 +97,8 @@ def test_the_recorded_corpus_keeps_its_good_documents_and_needs_no_python(spark,
     result = queries.quality_verdicts(spark, data_dir)
     rows = {row.doc_id: row for row in result.collect()}
     docs = pq.read_table(f"{data_dir}/documents.parquet").to_pylist()
-    assert {doc_id: row[1:7] for doc_id, row in rows.items()} == {doc["doc_id"]: measures_of(doc["text"]) for doc in docs}
+    expected = {doc["doc_id"]: measures_of(doc["text"]) for doc in docs}
+    assert {doc_id: row[1:7] for doc_id, row in rows.items()} == expected
     assert not any(row.kept and row.base_failed for row in rows.values())
     labels = pq.read_table(f"{data_dir}/labels.parquet").to_pylist()
     judged = [(rows[label["doc_id"]], label["quality"]) for label in labels]

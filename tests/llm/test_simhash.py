@@ -59,7 +59,8 @@ def test_no_link_is_lost_when_crowded_shards_are_cut(spark, distance, shard_size
 
 
 def test_one_row_of_each_group_stays(spark):
-    rows = [(5, "a b c"), (2, "A  b c"), (2, "A  b c"), (None, "a b c"), (None, "x y z"), (7, None), (8, ""), (7, "k l")]
+    rows = [(5, "a b c"), (2, "A  b c"), (2, "A  b c"), (None, "a b c"), (None, "x y z")]
+    rows += [(7, None), (8, ""), (7, "k l")]
     docs = with_clashes(table(spark, rows, "doc_id long, text string"), "doc", "version", "copy")
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -37,7 +37,8 @@ def test_odd_pages_come_back(spark, tmp_path):
         (None, "v", large, "revisit", 5),
     ]
     write_warc(with_clashes(table(spark, reversed(pages), PAGE), "key", "payload", "shard"), str(tmp_path), SMALL)
-    rows = sorted(read_warc(spark, str(tmp_path)).collect(), key=lambda row: (row.page_id or 99, row.url, row.record_type))
+    rows = read_warc(spark, str(tmp_path)).collect()
+    rows.sort(key=lambda row: (row.page_id or 99, row.url, row.record_type))
     assert [(row.page_id, row.record_type, row.refers_to) for row in rows] == [(p[0], *p[3:]) for p in pages]
     by_id = {row.record_id: row for row in rows}
     assert len(by_id) == len(pages)
