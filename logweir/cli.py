@@ -7,13 +7,15 @@ import inspect
 import logging
 import time
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from logweir import schemas
 from logweir.functions.times import DAY, to_epoch_ms
-from logweir.jobs.backfill import backfill
+from logweir.jobs.alerting import AlertingPipeline
+from logweir.jobs.backfill import backfill, restore_search, rewind
 from logweir.jobs.health_poll import POLLS, poll_deployment
 from logweir.jobs.ingest import FileIngest, line_account
 from logweir.jobs.maintenance import apply_retention
@@ -21,6 +23,7 @@ from logweir.jobs.quarantine import quarantined_by_reason, replay_letters
 from logweir.jobs.shipper import POST_HEADERS, Shipper, ship_collected
 from logweir.operators import alerts, dashboards, health, records, search, traces
 from logweir.operators.enrichment import DEBUG_KEEP_RATE
+from logweir.operators.topic import numbered_events
 from logweir.plans import named_queries
 from logweir.session import build_session
 from logweir.sources.files import Folder
@@ -28,11 +31,10 @@ from logweir.sources.log_files import file_stream, write_service_logs
 from logweir.sources.search_bulk import write_bulk_requests
 from logweir.sources.stores import Stores, read_plain_archive
 from logweir.sources.table import Batch, Table
-from logweir.sources.topic import Topic, publish_to_kafka, stream_kafka_topic
-from logweir.streaming.alerts import AlertMonitor
+from logweir.sources.topic import DeadLetterTopic, Topic, publish_to_kafka, stream_kafka_topic
+from logweir.streaming.alerts import INCIDENTS, AlertMonitor
 from logweir.streaming.collector import start_collector, stream_collected
-from logweir.streaming.job import run_with_restarts
-from logweir.streaming.processor import TopicProcessor
+from logweir.streaming.processor import PolledProcessor
 from logweir.streaming.rates import ProcessingRate
 from logweir.streaming.requests import TraceAssembler, UnansweredRequests
 from logweir.streaming.windows import WindowCorrections
@@ -53,7 +55,7 @@ MONITORS = {
 def _collect(spark: SparkSession, options: Options) -> None:
     """Follow log files, and write their lines as tagged, masked JSON records."""
     pace = {"interval": options.interval, "max_files_per_batch": options.max_files}
-    run_with_restarts(lambda: start_collector(spark, options.logs, options.records, options.checkpoint, **pace))
+    start_collector(spark, options.logs, options.records, options.checkpoint, **pace).awaitTermination()
 
 
 def _follow(spark: SparkSession, options: Options, folder: str, schema: schemas.Schema) -> DataFrame:
@@ -61,7 +63,7 @@ def _follow(spark: SparkSession, options: Options, folder: str, schema: schemas.
 
 
 def _ship(spark: SparkSession, options: Options) -> None:
-    """Publish a folder of posted batches, or of collected records, to a topic table."""
+    """Publish a folder of posted batches, or of collected records, to a topic folder."""
     if options.collected:
         job = Shipper(Topic(spark, options.topic, options.partitions), options.checkpoint, ship_collected)
         source = stream_collected(spark, options.source, options.max_files)
@@ -70,38 +72,45 @@ def _ship(spark: SparkSession, options: Options) -> None:
         source = _follow(spark, options, options.source, schemas.POSTED_BATCH)
 
     def forward(_: Batch) -> None:
-        publish_to_kafka(job.topic.read_commit(job.topic.version), options.kafka, options.kafka_topic)
+        publish_to_kafka(job.topic.read(last_only=True), options.kafka, options.kafka_topic)
 
-    run_with_restarts(lambda: job.start(source, options.interval, after_batch=forward if options.kafka else None))
+    job.start(source, options.interval, after_batch=forward if options.kafka else None).awaitTermination()
 
 
 def _process(spark: SparkSession, options: Options) -> None:
-    """Fan the log topic out to search, archive, metrics and dead letters."""
+    """Fan the log topic out to search, archive, metrics and dead letters, and optionally run the alert on it."""
     stores = Stores.under(spark, options.stores, options.search, options.archive, options.metrics)
-    job = TopicProcessor(stores, options.checkpoint, options.debug_keep_rate, max_ahead_ms=options.max_ahead_ms)
+    if options.dead_letter_topic:
+        stores = replace(stores, dead_letters=DeadLetterTopic(spark, options.dead_letter_topic))
 
-    def tidy(_: Batch) -> None:
-        for table in (stores.search, stores.archive, stores.metrics):
-            if table:
-                table.compact_settled(options.compact_at)
+    def tidy(batch: Batch) -> None:
+        if (batch.number + 1) % options.fold_every == 0:
+            for table in stores.tables():
+                table.fold()
 
-    if options.topic and options.interval:
-        raise ValueError("A topic table is worked off once; schedule the command instead of giving --interval.")
     if options.topic:
-        job.catch_up(Topic(spark, options.topic), after_batch=tidy)
-        return
-    if options.kafka:
+        source = Topic(spark, options.topic).stream()
+    elif options.kafka:
         source = stream_kafka_topic(spark, options.kafka, options.kafka_topic, options.max_records)
     else:
         source = _follow(spark, options, options.records, schemas.TOPIC_RECORD)
-    run_with_restarts(lambda: job.start(source, options.interval, after_batch=tidy))
+    settings = {"debug_keep_rate": options.debug_keep_rate, "max_ahead_ms": options.max_ahead_ms}
+    if options.alert:
+        AlertingPipeline(stores, options.stores, options.checkpoint, **settings).run(source, options.interval, tidy)
+    else:
+        PolledProcessor(stores, options.checkpoint, **settings).start(source, options.interval, tidy).awaitTermination()
 
 
 def _watch(spark: SparkSession, options: Options) -> None:
-    """Run a live monitor on a folder of arriving Parquet files."""
+    """Run a live monitor on a folder of arriving Parquet files, or on the events of a topic folder."""
     monitor, schema = MONITORS[options.monitor]
-    job, source = monitor(spark, options.target, options.checkpoint), _follow(spark, options, options.source, schema)
-    run_with_restarts(lambda: job.start(source, options.interval))
+    if not options.topic:
+        source = _follow(spark, options, options.source, schema)
+    elif schema == schemas.NUMBERED_EVENT:
+        source = numbered_events(Topic(spark, options.source).stream())
+    else:
+        raise ValueError(f"The monitor '{options.monitor}' does not follow events, so it cannot read a topic.")
+    monitor(spark, options.target, options.checkpoint).start(source, options.interval).awaitTermination()
 
 
 def _ingest(spark: SparkSession, options: Options) -> DataFrame:
@@ -113,11 +122,25 @@ def _ingest(spark: SparkSession, options: Options) -> DataFrame:
 
 
 def _backfill(spark: SparkSession, options: Options) -> None:
-    """Reprocess the events of a time range into the stores."""
-    events = spark.read.schema(schemas.ddl(schemas.NUMBERED_EVENT)).parquet(options.events)
+    """Reprocess a time range into the stores, from a folder of events or from a topic folder."""
+    if options.topic:
+        events = numbered_events(Topic(spark, options.source).read())
+    else:
+        events = spark.read.schema(schemas.ddl(schemas.NUMBERED_EVENT)).parquet(options.source)
     backfill(events, Stores.under(spark, options.stores), options.start, options.end, options.debug_keep_rate)
 
 
+def _rewind(spark: SparkSession, options: Options) -> None:
+    """Reprocess a whole topic folder into the stores, with nothing counted as late."""
+    rewind(Topic(spark, options.topic).read(), Stores.under(spark, options.stores), options.debug_keep_rate)
+
+
+def _restore(spark: SparkSession, options: Options) -> None:
+    """Refill the search store from the archive."""
+    stores = Stores.existing(spark, options.stores)
+    restore_search(stores.archive, stores.search, options.days)
+
+
 def _adopt(spark: SparkSession, options: Options) -> None:
     """Add an existing Parquet archive, in folders of any shape, to the archive."""
     archive = Stores.under(spark, options.stores).archive
@@ -125,9 +148,9 @@ def _adopt(spark: SparkSession, options: Options) -> None:
 
 
 def _replay(spark: SparkSession, options: Options) -> DataFrame:
-    """Repair quarantined events, archive those that recover, and count the rest."""
+    """Repair quarantined events, store those that recover, and count the rest."""
     stores = Stores.existing(spark, options.stores)
-    replay_letters(stores.dead_letters, stores.archive)
+    replay_letters(stores, days=options.days)
     return quarantined_by_reason(stores.dead_letters)
 
 
@@ -146,7 +169,7 @@ def _retain(spark: SparkSession, options: Options) -> DataFrame:
 def _unused(spark: SparkSession, options: Options) -> None:
     """List the paths that compaction, retention or a crash left behind, for deletion."""
     for table in Stores.existing(spark, options.stores).tables():
-        for path in table.unused_folders() + table.old_manifests():
+        for path in table.unused_folders():
             print(path)
 
 
@@ -191,11 +214,16 @@ def _alerts(spark: SparkSession, options: Options) -> DataFrame:
     return states.where(f"eval_ms >= {options.start} AND eval_ms < {options.end}").orderBy("eval_ms", "service_name")
 
 
+def _incidents(spark: SparkSession, options: Options) -> DataFrame:
+    """List the incidents that 'process --alert' has recorded."""
+    return Table(spark, f"{options.stores}/incidents", INCIDENTS).read().drop("day").orderBy("pending_ms")
+
+
 def _health(spark: SparkSession, options: Options) -> DataFrame:
-    """Poll a topic table and the main job, and give one reading of backlog, rates and stores."""
+    """Poll a topic folder and the main job, and give one reading of backlog, rates and stores."""
     stores, polls = Stores.under(spark, options.stores), Table(spark, f"{options.stores}/health_polls", POLLS)
-    job, now_ms = TopicProcessor(stores, options.checkpoint), time.time_ns() // 1_000_000
-    polls.write(poll_deployment(Topic(spark, options.topic), job, options.deployment, polls.version, now_ms))
+    job, now_ms = PolledProcessor(stores, options.checkpoint), time.time_ns() // 1_000_000
+    polls.write(poll_deployment(Topic(spark, options.topic), job, options.deployment, time.time_ns(), now_ms))
     return health.health_snapshots(polls.read(), health.service_readings(stores.metrics.read()), stores.search.read())
 
 
@@ -213,6 +241,10 @@ def _query(spark: SparkSession, options: Options) -> DataFrame:
     return named_queries()[options.name](spark, options.data_dir)
 
 
+def _day(text: str) -> str:
+    return date.fromisoformat(text).isoformat()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="logweir", description="Collect, store and analyse service logs on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -241,26 +273,32 @@ def _parser() -> argparse.ArgumentParser:
 
     process = command(_process, "stores checkpoint", paced, live)
     source = process.add_mutually_exclusive_group(required=True)
-    source.add_argument("--topic", help="work off a topic table that 'ship' wrote")
+    source.add_argument("--topic", help="follow a topic folder that 'ship' wrote")
     source.add_argument("--records", help="follow a folder of Parquet files of topic records")
     source.add_argument("--kafka", metavar="SERVERS", help="follow a Kafka topic")
     for brokered in (ship, process):
         brokered.add_argument("--kafka-topic", default="logs")
     process.add_argument("--max-records", type=int, help="the most Kafka records in one batch")
     process.add_argument("--max-ahead-ms", type=int, help="quarantine events stamped further ahead of their arrival")
-    process.add_argument("--compact-at", type=int, default=50, help="compact quiet partitions with this many commits")
+    process.add_argument("--fold-every", type=int, default=50, help="merge the stores' new files after so many batches")
+    process.add_argument("--dead-letter-topic", help="publish dead letters to this topic folder instead of the stores")
+    process.add_argument("--alert", action="store_true", help="also run the error-rate alert, and keep its incidents")
     for store in ("search", "archive", "metrics"):
         process.add_argument(f"--{store}", action=argparse.BooleanOptionalAction, default=True)
 
-    command(_watch, "source target checkpoint", paced, live).add_argument("--monitor", choices=MONITORS, required=True)
+    watch = command(_watch, "source target checkpoint", paced, live)
+    watch.add_argument("--monitor", choices=MONITORS, required=True)
 
     ingest = command(_ingest, "logs stores checkpoint", paced, shown)
-    reprocess = command(_backfill, "events stores", ranged)
-    for sampling in (process, ingest, reprocess):
+    reprocess = command(_backfill, "source stores", ranged)
+    for of_events in (watch, reprocess):
+        of_events.add_argument("--topic", action="store_true", help="the source is a topic folder that 'ship' wrote")
+    for sampling in (process, ingest, reprocess, command(_rewind, "topic stores")):
         sampling.add_argument("--debug-keep-rate", type=float, default=DEBUG_KEEP_RATE)
 
     command(_adopt, "folder stores")
-    command(_replay, "stores", shown)
+    for daily in (command(_replay, "stores", shown), command(_restore, "stores")):
+        daily.add_argument("--days", nargs="+", type=_day, metavar="YYYY-MM-DD", help="only these UTC days")
     command(_compact, "stores")
     retain = command(_retain, "stores", shown)
     retain.add_argument("--as-of", type=date.fromisoformat, required=True)
@@ -278,6 +316,7 @@ def _parser() -> argparse.ArgumentParser:
     find.add_argument("--where", action="append", default=[], metavar="FIELD=VALUE", help="may be repeated")
     command(_panels, "stores", ranged, shown)
     command(_alerts, "stores", ranged, shown).add_argument("--threshold", type=float, default=2.0, help="in percent")
+    command(_incidents, "stores", shown)
     command(_health, "stores topic checkpoint", shown).add_argument("--deployment", default="main")
     command(_export, "stores folder", ranged).add_argument("--bulk", action="store_true")
 

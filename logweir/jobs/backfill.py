@@ -1,43 +1,77 @@
-"""Reprocessing a stretch of history into stores that already hold data."""
+"""Reprocessing history into stores that already hold data."""
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 
-from logweir.functions.sql import with_exprs
-from logweir.operators.enrichment import sample_debug, valid_logs
-from logweir.operators.joins import lookup_join
+from logweir.functions.sql import exprs, with_exprs
+from logweir.operators.enrichment import DEBUG_KEEP_RATE, DOC_ID, from_archive_rows, sample_debug, valid_logs
 from logweir.operators.metrics import to_metrics, window_totals
+from logweir.operators.ordered import newest_per_key, sum_through, with_running
+from logweir.operators.topic import numbered_events
 from logweir.schemas import EVENT_ARRIVAL
-from logweir.session import cached, run_together
-from logweir.sources.stores import Stores
+from logweir.session import cached, materialize, run_together
+from logweir.sources.stores import Archive, SearchStore, Stores
 
 
 def backfill(events: DataFrame, stores: Stores, start_ms: int, end_ms: int, debug_keep_rate: float = 1.0) -> None:
     """Reprocess the valid events whose event time is in ``[start_ms, end_ms)``. Nothing counts as late.
 
     Windows that lie wholly in the range replace the stored ones; a window that sticks out would be
-    incomplete, so it stays. Documents are upserted, and the archive gets the logs that it lacks.
+    incomplete, so it stays. Documents are upserted, and the archive gets the copies that it lacks.
     The ingest time stands in for the processing time, so a second backfill writes the same values.
     """
     if start_ms >= end_ms:
         raise ValueError("A backfill's start must lie before its end.")
     in_range = valid_logs(events, clock="ingest_ts_ms").where(f"event_time_ms BETWEEN {start_ms} AND {end_ms - 1}")
-    with cached(sample_debug(in_range, debug_keep_rate), eager=True) as logs:
+    archived = stores.archive and stores.archive.read_range(start_ms, end_ms)
+    is_whole = f"window_start_ms >= {start_ms} AND window_end_ms <= {end_ms}"
+    _reprocess(sample_debug(in_range, debug_keep_rate), stores, archived, is_whole)
+
+
+def rewind(records: DataFrame, stores: Stores, debug_keep_rate: float = DEBUG_KEEP_RATE) -> None:
+    """Backfill everything in the topic, which mends the windows that late logs and bad clocks left short.
+
+    Records that do not decode are passed over, since the live job has reported them.
+    """
+    logs = sample_debug(valid_logs(numbered_events(records), clock="ingest_ts_ms"), debug_keep_rate)
+    _reprocess(logs, stores, stores.archive and stores.archive.read(), is_whole="true")
+
+
+def _reprocess(logs: DataFrame, stores: Stores, archived: DataFrame | None, is_whole: str) -> None:
+    with cached(logs, eager=True):
         outputs = []
         if stores.metrics:
-            whole = window_totals(logs).where(f"window_start_ms >= {start_ms} AND window_end_ms <= {end_ms}")
-            outputs.append(lambda: stores.metrics.write(to_metrics(whole)))
+            outputs.append(lambda: stores.metrics.write(to_metrics(window_totals(logs).where(is_whole))))
         if stores.search:
             outputs.append(lambda: stores.search.upsert_logs(logs, EVENT_ARRIVAL, gather=True))
         if stores.archive:
-            missing = not_archived(logs, stores.archive.read_range(start_ms, end_ms))
-            outputs.append(lambda: stores.archive.append_logs(missing, gather=True))
-        run_together(events.sparkSession, outputs)
+            outputs.append(lambda: stores.archive.append_logs(not_archived(logs, archived), gather=True))
+        run_together(logs.sparkSession, outputs)
 
 
 def not_archived(logs: DataFrame, archived: DataFrame) -> DataFrame:
-    """The logs of which ``archived`` holds no copy."""
-    identity = ["correlation_id", "service_name", "event_time_ms", "level", "message"]
-    held = with_exprs(archived, message="nvl(message, '')").selectExpr(*identity).distinct()
-    return lookup_join(logs, held, identity, "left_anti")
+    """The copies of each log beyond as many as ``archived`` holds; those that arrived first count as held.
+
+    The archive's copies open a running balance with a debt, which each of the others pays off by one. So there is
+    no join, and a much-repeated log is cut into slices like any other group.
+    """
+    identity = "xxhash64(correlation_id, service_name, level, nvl(message, ''))"
+    debts = archived.groupBy(*exprs("event_time_ms", f"{identity} AS identity")).agg(*exprs("-count(*) AS copies"))
+    ledger = with_exprs(logs, identity=identity, copies="1L").unionByName(debts, allowMissingColumns=True)
+    keys, order = ["event_time_ms", "identity"], ["copies", *EVENT_ARRIVAL]
+    balanced = with_running(materialize(ledger), keys, order, balance=sum_through("copies"))
+    return balanced.where("balance > 0").selectExpr(*logs.columns)
+
+
+def restore_search(archive: Archive, search: SearchStore, days: Collection[str] | None = None) -> str:
+    """Give the search store the documents of the archived logs that it lacks, and return the commit that holds them.
+
+    ``days`` are UTC event days, by default all. Stored documents stay as they are. Of several archive rows with one
+    ``doc_id``, the one processed last is taken.
+    """
+    rows = with_exprs(archive.read_days(days), doc_id=DOC_ID)
+    latest = newest_per_key(rows, ["doc_id"], "processing_ts_ms", "level", "message", "host", "extra_json")
+    return search.write(from_archive_rows(latest.join(search.read_days(days).select("doc_id"), "doc_id", "left_anti")))

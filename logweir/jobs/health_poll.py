@@ -8,14 +8,14 @@ from logweir.functions.times import utc_day
 from logweir.schemas import HEALTH_POLL, ddl
 from logweir.sources.table import Layout
 from logweir.sources.topic import Topic
-from logweir.streaming.job import StreamJob
+from logweir.streaming.processor import PolledProcessor
 
 POLLS = Layout(HEALTH_POLL, "day", utc_day("sample_ms"))
 
 
-def poll_deployment(topic: Topic, job: StreamJob, deployment: str, poll_id: int, now_ms: int) -> DataFrame:
+def poll_deployment(topic: Topic, job: PolledProcessor, deployment: str, poll_id: int, now_ms: int) -> DataFrame:
     """One poll: where each partition of the topic ends, and how far the job that works it off has come."""
-    committed = topic.next_offsets(job.caught_up_to(topic))
+    committed = job.committed_offsets()
     offsets = [(number, end, committed.get(number)) for number, end in sorted(topic.next_offsets().items())]
     stages = [("source", sum(committed.values()))]
     return topic.spark.createDataFrame([(poll_id, deployment, now_ms, offsets, stages)], ddl(HEALTH_POLL))

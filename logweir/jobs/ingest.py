@@ -12,7 +12,7 @@ from logweir.operators.dead_letters import invalid_letters
 from logweir.operators.enrichment import DEBUG_KEEP_RATE, enrich, is_kept
 from logweir.operators.metrics import WINDOW, WINDOWS, to_metrics, window_totals
 from logweir.operators.records import COLLECTOR, is_collectable, lines_to_events, parse_lines
-from logweir.operators.validation import validate_events
+from logweir.operators.validation import NOT_AN_OBJECT, STATUS_OUT_OF_RANGE, validate_events
 from logweir.session import cached, job_settings, run_together
 from logweir.sources.log_files import stream_log_lines
 from logweir.sources.stores import Stores
@@ -31,10 +31,11 @@ def classify_lines(lines: DataFrame, debug_keep_rate: float = DEBUG_KEEP_RATE, c
     A line that is no JSON object becomes an invalid event whose message is the line, all digits masked.
     """
     records = parse_lines(with_exprs(lines, line=f"CASE WHEN {is_collectable('line')} THEN line END"))
-    fault = "CASE WHEN NOT parsed THEN 'not_a_json_object' WHEN status_code IS NULL THEN 'status_out_of_range' END"
+    fault = f"CASE WHEN NOT parsed THEN '{NOT_AN_OBJECT}' WHEN status_code IS NULL THEN '{STATUS_OUT_OF_RANGE}' END"
     events = with_exprs(
         lines_to_events(with_exprs(records, parsed="record IS NOT NULL"), "read_ms", collector),
         decode_error=fault,
+        raw_len="octet_length(line)",
         message=f"if(parsed, message, {mask_digits('line')})",
     )
     outcome = f"""CASE WHEN line IS NULL THEN 'skipped' WHEN reason IS NOT NULL THEN 'invalid'
@@ -83,7 +84,7 @@ class FileIngest(StreamJob):
 
     def _archive_and_measure(self, logs: DataFrame, batch: Batch) -> None:
         archive, metrics = self.stores.archive, self.stores.metrics
-        is_first_load = archive.version == 0
+        is_first_load = not archive.exists()
         archive.append_logs(logs, batch)
         if metrics:
             metrics.write(to_metrics(window_totals(logs) if is_first_load else recounted_windows(logs, archive)), batch)
@@ -94,6 +95,7 @@ def recounted_windows(logs: DataFrame, archive: Archive) -> DataFrame:
     reach = max(kind.size_ms for kind in WINDOWS)
     edges = ", ".join(floor_to(f"(event_time_ms + {shift})", HOUR) for shift in (-reach, reach))
     hours = logs.selectExpr(f"explode(array({edges})) AS hour_ms").distinct().selectExpr(utc_hour("hour_ms"))
+    # The logs are archived already, so these are at most three names for each folder that they were written to.
     totals = window_totals(archive.read({name for (name,) in hours.collect()}))
     return totals.join(window_totals(logs), list(WINDOW), "left_semi")
 

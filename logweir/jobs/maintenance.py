@@ -50,8 +50,7 @@ def expire_days(store: Table, as_of: date, keep_days: int) -> DataFrame:
         return store.read().groupBy(*exprs(f"{store.layout.partition} AS day")).agg(*exprs(f"count(*) AS {name}"))
 
     before = materialize(rows_by_day("rows_before"))
-    store.drop({day for day in store.commits() if day < first_kept})
-    store.free_own_folders()
+    store.drop(store.commits([day for day in store.partitions() if day < first_kept]))
     return before.join(rows_by_day("rows_after"), "day", "left").selectExpr(
         "day", f"day < '{first_kept}' AS expired", "rows_before", "nvl(rows_after, 0) AS rows_after"
     )
@@ -70,7 +69,7 @@ def remask_archive(rows: DataFrame, target: Archive) -> DataFrame:
         if not written.where(has_digit("user_id")).isEmpty():
             raise RuntimeError("A user id was still unmasked after rewriting; the new archive was not published.")
 
-    target.replace(set(target.commits()), mask_fields(rows), check=require_masked)
+    target.replace(target.commits(), mask_fields(rows), check=require_masked)
     hosts = target.read().groupBy(*exprs("nvl(host, '') AS host"))
     return (
         hosts.agg(*exprs("count(*) AS row_count", "count(DISTINCT user_id) AS masked_ids"))

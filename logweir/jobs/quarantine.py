@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
 
@@ -12,11 +12,18 @@ from logweir.operators.dead_letters import INVALID, all_letters, invalid_letters
 from logweir.operators.enrichment import valid_logs
 from logweir.operators.lateness import late_logs, with_window_time
 from logweir.operators.metrics import TUMBLING
-from logweir.operators.validation import keep_valid, reason_class, repair_events, validate_events
+from logweir.operators.validation import (
+    NOT_AN_OBJECT,
+    STATUS_OUT_OF_RANGE,
+    keep_valid,
+    reason_class,
+    repair_events,
+    validate_events,
+)
 from logweir.operators.wire import decode_events
 from logweir.schemas import DEAD_LETTER, EVENT, EVENT_ARRIVAL
 from logweir.session import cached, materialize, run_together
-from logweir.sources.stores import Archive, DeadLetters
+from logweir.sources.stores import DeadLetters, Stores
 from logweir.sources.table import Batch, Layout, Table
 
 VALID_RECORDS = Layout(
@@ -47,39 +54,55 @@ def quarantine_events(events: DataFrame, dead_letters: DeadLetters, batch: Batch
 
 
 def replay_letters(
-    dead_letters: DeadLetters, archive: Archive, repair: Callable[[DataFrame], DataFrame] = repair_events
+    stores: Stores, repair: Callable[[DataFrame], DataFrame] = repair_events, days: Collection[str] | None = None
 ) -> DataFrame:
-    """Apply ``repair`` to the quarantined events, archive those that now pass, and keep the rest as they were.
+    """Apply ``repair`` to the events quarantined on some ``days`` or on all, and send those that now pass on.
 
-    Returns each ``letter`` beside its repaired fields and their ``reason``, null if it is recovered.
-    Recovered letters are first set apart within the channel in one commit, and leave it only once
-    archived. So a replay that is cut short at any point neither loses nor doubles an event.
+    They reach the archive, and the search store if it is switched on. The others stay as they were, but
+    under the reason that remains. Returns each ``letter`` beside its repaired fields and that ``reason``, if any.
+    Recovered letters are first set apart within the channel in one commit, and leave it only once they are stored.
+    So a replay that is cut short at any point neither loses nor doubles an event.
     """
-    _archive_recovered(dead_letters, archive)
-    letters = dead_letters.read([INVALID]).selectExpr(
-        f"struct({', '.join(DEAD_LETTER)}) AS letter",
-        "event.*",
-        "CASE WHEN event IS NULL THEN reason END AS decode_error",
-    )
-    outcomes = materialize(validate_events(repair(letters)))
-    if not outcomes.where("reason IS NULL").isEmpty():
+    if not stores.archive:
+        raise ValueError("Recovered events go to the archive, so it must be switched on.")
+    dead_letters = stores.dead_letters
+    _store_recovered(stores)
+    shelved = dead_letters.commits(dead_letters.shelves(INVALID, days))
+    letters = dead_letters.read_commits(shelved).selectExpr(f"struct({', '.join(DEAD_LETTER)}) AS letter", "event.*")
+    outcomes = materialize(_revalidate(repair(letters)))
+    if not outcomes.where("reason IS DISTINCT FROM letter.reason").isEmpty():
         sorted_out = outcomes.selectExpr(
-            "letter.* EXCEPT (kind, event)",
+            "letter.* EXCEPT (kind, reason, event)",
             f"if(reason IS NULL, '{_RECOVERED}', '{INVALID}') AS kind",
+            "reason",
             f"if(reason IS NULL, struct({', '.join(EVENT)}), letter.event) AS event",
         )
-        dead_letters.replace([INVALID], sorted_out)
-        _archive_recovered(dead_letters, archive)
+        dead_letters.replace(shelved, sorted_out)
+        _store_recovered(stores)
     return outcomes
 
 
-def _archive_recovered(dead_letters: DeadLetters, archive: Archive) -> None:
-    for commit in dead_letters.commits().get(_RECOVERED, []):
-        archive.append_logs(valid_logs(dead_letters.read([_RECOVERED]).select("event.*")), Batch(f"replay-{commit}", 0))
-        dead_letters.drop([_RECOVERED])
+def _revalidate(repaired: DataFrame) -> DataFrame:
+    """Validate again. A fault that was found while reading the record stands until the repair fills its gap."""
+    unread = f"""CASE WHEN letter.event IS NULL AND service_name IS NULL THEN letter.reason
+        WHEN letter.reason = '{NOT_AN_OBJECT}' AND service_name = '' THEN letter.reason
+        WHEN status_code IS NULL THEN '{STATUS_OUT_OF_RANGE}' END"""
+    return validate_events(with_exprs(repaired, decode_error=unread))
+
+
+def _store_recovered(stores: Stores) -> None:
+    dead_letters = stores.dead_letters
+    if waiting := dead_letters.commits(dead_letters.shelves(_RECOVERED)):
+        # All were set apart by one commit, since a replay first sends on what the one before left.
+        batch = Batch(f"replay-{min(min(ids) for ids in waiting.values())}", 0)
+        logs = valid_logs(dead_letters.read_commits(waiting).select("record_id", "event.*"))
+        stores.archive.append_logs(logs, batch, gather=True)
+        if stores.search:
+            stores.search.upsert_logs(logs, EVENT_ARRIVAL, batch, gather=True)
+        dead_letters.drop(waiting)
 
 
 def quarantined_by_reason(dead_letters: DeadLetters) -> DataFrame:
     """How many events are still quarantined, by reason."""
-    classed = with_exprs(dead_letters.read([INVALID]), reason=reason_class("reason"))
+    classed = with_exprs(dead_letters.read_kind(INVALID), reason=reason_class("reason"))
     return classed.groupBy("reason").agg(*exprs("count(*) AS dead_letters"))

@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from logweir.functions.sql import exprs
 from logweir.functions.times import parse_instant
 from logweir.operators.records import explode_batches, is_acceptable, normalize_records, parse_lines, record_text
 from logweir.operators.wire import encode_events
@@ -31,8 +32,9 @@ class Shipment(NamedTuple):
 
 def _publish(records: DataFrame, topic: Topic, order: Sequence[str], batch: Batch | None) -> Shipment:
     with cached(encode_events(normalize_records(records, clock="append_ms"))) as encoded:
-        shipment = Shipment(*encoded.selectExpr("count_if(accepted)", "count_if(NOT accepted)").first())
-        topic.publish(encoded.where("accepted"), ["append_ms", *order], batch)
+        counts = dict(encoded.groupBy(*exprs(f"if(accepted, {topic.partition_of}, NULL)")).count().collect())
+        shipment = Shipment(failed=counts.pop(None, 0), accepted=sum(counts.values()))
+        topic.publish(encoded.where("accepted"), ["append_ms", *order], batch, counts)
     _log.info("Shipped %d records to %s; %d failed", shipment.accepted, topic.root, shipment.failed)
     return shipment
 

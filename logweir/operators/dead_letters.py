@@ -25,17 +25,18 @@ def invalid_letters(checked: DataFrame) -> DataFrame:
     """A letter for each validated event that has a reason.
 
     ``detail`` is a short one-line text for people. The whole event, and the payload if there was
-    one, are kept beside it so that the letter can be replayed.
+    one, are kept beside it so that the letter can be replayed. ``raw_len`` is that of the payload or
+    line; an event that came as neither is measured as JSON.
     """
     event = f"CASE WHEN service_name IS NOT NULL THEN struct({', '.join(EVENT)}) END"
     payload = "payload" if "payload" in checked.columns else "binary(NULL)"
-    wire_form = "payload" if "payload" in checked.columns else f"to_json({event})"
+    raw_len = "raw_len" if "raw_len" in checked.columns else f"octet_length(to_json({event}))"
     description = f"coalesce(to_json({event}), concat('undecodable bytes ', hex({payload})), 'no payload')"
     return _as_letters(
         checked.where("reason IS NOT NULL"),
         kind=f"'{INVALID}'",
         reason="reason",
-        raw_len=f"coalesce(octet_length({wire_form}), 0)",
+        raw_len=raw_len,
         detail=rf"""translate(left({description}, {MAX_DETAIL_CHARS}), '"\n', '\' ')""",
         payload=payload,
         event=event,

@@ -16,6 +16,7 @@ from logweir.operators.validation import keep_valid, validate_events
 
 DEBUG_KEEP_RATE = 0.1
 WALL_CLOCK = "unix_millis(current_timestamp())"
+DOC_ID = f"concat_ws(':', correlation_id, service_name, event_time_ms, {message_hash('message')})"
 
 
 def enrich(checked: DataFrame, clock: str = WALL_CLOCK) -> DataFrame:
@@ -54,11 +55,7 @@ def sample_debug(logs: DataFrame, keep_rate: float = DEBUG_KEEP_RATE) -> DataFra
 
 def to_search_docs(logs: DataFrame) -> DataFrame:
     """Add ``doc_id``, which a redelivered log shares with its first copy; an empty ``extra`` becomes null."""
-    return with_exprs(
-        logs,
-        doc_id=f"concat_ws(':', correlation_id, service_name, event_time_ms, {message_hash('message')})",
-        extra="CASE WHEN size(extra) > 0 THEN extra END",
-    )
+    return with_exprs(logs, doc_id=DOC_ID, extra="CASE WHEN size(extra) > 0 THEN extra END")
 
 
 def to_archive_rows(logs: DataFrame) -> DataFrame:
@@ -66,6 +63,13 @@ def to_archive_rows(logs: DataFrame) -> DataFrame:
     return with_exprs(logs, extra_json="CASE WHEN size(extra) > 0 THEN to_json(extra) END").drop("extra")
 
 
+def from_archive_rows(rows: DataFrame) -> DataFrame:
+    """Replace ``extra_json`` by ``extra``, its members as text; null if it has none or is no JSON object."""
+    parsed = with_costly(rows, "extra", loose_json.parse_object("extra_json")).drop("extra_json")
+    as_texts = f"transform_values(extra, (k, v) -> {loose_json.as_text('v')})"
+    return with_exprs(parsed, extra=f"CASE WHEN size(extra) > 0 THEN {as_texts} END")
+
+
 def enrich_lookup(logs: DataFrame, lookup: DataFrame, key: str = "region") -> DataFrame:
     """Attach the lookup's columns to every log, batch or stream; ``matched`` tells whether it lists the key."""
     joined = lookup_join(logs, with_exprs(lookup, matched="true"), key)

@@ -65,10 +65,11 @@ TOTALS: Schema = {
 }
 
 
-def log_totals(logs: DataFrame, *keys: Column | str) -> DataFrame:
-    """The totals of the logs of each group."""
+def log_totals(logs: DataFrame, *keys: Column | str, more: Sequence[str] = ()) -> DataFrame:
+    """The totals of the logs of each group; ``more`` are further aggregates."""
     return logs.groupBy(*keys).agg(
         *exprs(
+            *more,
             "count(*) AS count",
             "count_if(level = 'ERROR') AS error_count",
             "count_if(level IN ('WARN', 'WARNING')) AS warn_count",
@@ -126,9 +127,10 @@ def window_totals(logs: DataFrame, windows: Sequence[WindowKind] = WINDOWS) -> D
     return merge_totals(window_shares(logs, windows), list(WINDOW))
 
 
-def to_metrics(totals: DataFrame) -> DataFrame:
-    """Window totals as rows of the metrics table."""
+def to_metrics(totals: DataFrame, *leading: str) -> DataFrame:
+    """Window totals as rows of the metrics table, after any ``leading`` columns."""
     return with_measures(totals).selectExpr(
+        *leading,
         "timestamp_millis(window_start_ms) AS window_start",
         "timestamp_millis(window_end_ms) AS window_end",
         "service_name",

@@ -9,25 +9,31 @@ from pyspark.sql import DataFrame
 from logweir.functions.sql import exprs, with_exprs
 from logweir.operators.ordered import sum_before, with_running
 from logweir.operators.wire import decode_events, encode_events
+from logweir.schemas import NUMBERED_EVENT
 from logweir.session import materialize
 
 
 def place_records(
-    records: DataFrame,
-    partitions: int,
-    order: Sequence[str],
-    next_offsets: Mapping[int, int],
-    row_count: int | None = None,
+    records: DataFrame, partition: str, order: Sequence[str], next_offsets: Mapping[int, int], row_count: int
 ) -> DataFrame:
-    """Add ``new_partition`` and ``new_offset``, so that a key stays in one partition and keeps ``order``.
+    """Add ``new_partition``, as the expression ``partition`` gives it, and a ``new_offset`` that keeps ``order``.
 
-    The partition is the CRC-32 of ``record_key`` modulo ``partitions``, and a null key counts as empty.
     Offsets run without gaps from the partition's entry in ``next_offsets``, or from 0.
     """
-    keyed = with_exprs(records, new_partition=f"int(nvl(crc32(record_key), 0) % {partitions})")
+    keyed = with_exprs(records, new_partition=partition)
     placed = with_running(keyed, ["new_partition"], order, row_count, new_offset=sum_before("1"))
-    starts = ", ".join(f"{next_offsets.get(number, 0)}L" for number in range(partitions))
-    return with_exprs(placed, new_offset=f"new_offset + array({starts})[new_partition]")
+    starts = ", ".join(f"{next_offsets.get(number, 0)}L" for number in range(max(next_offsets, default=0) + 1))
+    return with_exprs(placed, new_offset=f"new_offset + nvl(get(array({starts}), new_partition), 0)")
+
+
+def numbered_events(records: DataFrame) -> DataFrame:
+    """The topic records that decode, batch or stream, as events that arrive in the topic's order.
+
+    The time of appending stands in for the ingest time, and ``record_id`` is made of partition and offset.
+    """
+    decoded = decode_events(records).where("decode_error IS NULL")
+    record_id = "shiftleft(bigint(partition_no), 48) + record_offset"
+    return with_exprs(decoded, record_id=record_id, ingest_ts_ms="append_ms").selectExpr(*NUMBERED_EVENT)
 
 
 def _split_ids(decoded: DataFrame) -> DataFrame:

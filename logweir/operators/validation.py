@@ -11,6 +11,10 @@ from logweir.schemas import NO_REQUEST
 # The accepted levels, in any case.
 LEVELS = ("DEBUG", "INFO", "WARN", "WARNING", "ERROR")
 
+# The faults of a log line that show while it is read.
+NOT_AN_OBJECT = "not_a_json_object"
+STATUS_OUT_OF_RANGE = "status_out_of_range"
+
 # The fields that decide whether an event is valid.
 CHECKED_FIELDS = ("timestamp", "service_name", "level", "correlation_id")
 

@@ -70,13 +70,13 @@ def delivery_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
         start_collector(spark, logs, collected, f"{folder}/collecting").awaitTermination()
         shipper = Shipper(broker, f"{folder}/shipping", ship_collected)
         shipper.start(stream_collected(spark, collected)).awaitTermination()
-        TopicProcessor(stores, f"{folder}/processing").catch_up(broker)
+        TopicProcessor(stores, f"{folder}/processing").start(broker.stream()).awaitTermination()
     return tally(
         ["host"],
         lines.where("endswith(file_name, '.log')").selectExpr("host", "1 AS lines"),
         read_collected(spark, collected).selectExpr("get_json_object(line, '$.host') AS host", "1 AS collected"),
         wire.decode_events(broker.read().select("payload"), ["host"]).selectExpr("host", "1 AS shipped"),
-        stores.dead_letters.read([INVALID]).selectExpr("host", "1 AS invalid"),
+        stores.dead_letters.read_kind(INVALID).selectExpr("host", "1 AS invalid"),
         stores.archive.read().selectExpr("host", "1 AS archived"),
     )
 

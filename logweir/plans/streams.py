@@ -8,16 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logweir.functions.numbers import floor_to
 from logweir.functions.times import MINUTE, to_epoch_ms
+from logweir.jobs.alerting import AlertingPipeline
+from logweir.jobs.backfill import rewind
 from logweir.jobs.recovery_drill import stop_unacknowledged
 from logweir.operators.dead_letters import INVALID, LATE
 from logweir.operators.joins import tally
 from logweir.operators.metrics import SLIDING, TUMBLING, WindowKind, with_epoch_bounds
-from logweir.schemas import MEASURES
-from logweir.session import scratch_folder
+from logweir.schemas import MEASURES, METRIC_KEY
+from logweir.session import materialize, scratch_folder
 from logweir.sources.replay import deliveries, even_cuts, replay
 from logweir.sources.search_bulk import daily_index
 from logweir.sources.stores import Archive, DeadLetters, MetricsStore, SearchStore, Stores
 from logweir.sources.tables import read_table
+from logweir.sources.topic import DeadLetterTopic
 from logweir.streaming.alerts import AlertMonitor
 from logweir.streaming.areas import AreaErrors
 from logweir.streaming.job import StreamJob
@@ -49,17 +52,50 @@ def process_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     _feed(TopicProcessor(stores, checkpoint), data_dir, "topic_records", "append_ms")
     minute = f"{floor_to('event_time_ms', MINUTE)} AS minute_ms"
     tumbling = stores.metrics.read().where(TUMBLING.selector)
-    invalid = stores.dead_letters.read([INVALID])
+    invalid = stores.dead_letters.read_kind(INVALID)
     return tally(
         ["service_name", "minute_ms"],
         stores.archive.read().selectExpr("service_name", minute, "1 AS archived"),
         stores.search.read().selectExpr("service_name", minute, "1 AS documents"),
-        stores.dead_letters.read([LATE]).selectExpr("service AS service_name", minute, "1 AS dead_letters"),
+        stores.dead_letters.read_kind(LATE).selectExpr("service AS service_name", minute, "1 AS dead_letters"),
         invalid.selectExpr("'' AS service_name", "0 AS minute_ms", "count(*) AS dead_letters"),
         tumbling.selectExpr("service_name", "unix_millis(window_start) AS minute_ms", "count", "error_count"),
     )
 
 
+def topic_to_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the main job on the topic with the error-rate alert following its metrics, and return the incidents."""
+    target, checkpoint = _folders(spark, "alerting")
+    stores = Stores.under(spark, target, search=False, archive=False)
+    pipeline = AlertingPipeline(stores, target, checkpoint, windows=[TUMBLING])
+    records = read_table(spark, data_dir, "topic_records")
+    for stream in deliveries(records, "append_ms", even_cuts(records, "append_ms"), scratch_folder(spark, "inbox")):
+        pipeline.run(stream)
+    pipeline.monitor.finish()
+    return pipeline.monitor.incidents.read().drop("day", "severity")
+
+
+def rewind_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the main job on the topic, then reprocess all of it, and return each window beside its live count."""
+    target, checkpoint = _folders(spark, "rewind")
+    stores = Stores.under(spark, target)
+    _feed(TopicProcessor(stores, checkpoint), data_dir, "topic_records", "append_ms")
+    live = materialize(stores.metrics.read().selectExpr(*METRIC_KEY, "count AS live_count"))
+    rewind(read_table(spark, data_dir, "topic_records"), stores)
+    return with_epoch_bounds(stores.metrics.read().join(live, list(METRIC_KEY), "left")).selectExpr(
+        "service_name", "window_type", "window_start_ms", "nvl(live_count, 0) AS live_count", *MEASURES
+    )
+
+
+def publish_dead_letter_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let the main job publish its invalid and late records on a topic, and return them as parsed back from it."""
+    target, checkpoint = _folders(spark, "dead-letter-topic")
+    topic = DeadLetterTopic(spark, target)
+    _feed(TopicProcessor(Stores(topic), checkpoint, windows=[TUMBLING]), data_dir, "topic_records", "append_ms")
+    of_late = [f"if(kind = '{LATE}', {name}, NULL) AS {name}" for name in ("service", "cid", "event_time_ms")]
+    return topic.letters().selectExpr("partition_no", "record_offset", "reason", "raw_len", "detail", *of_late)
+
+
 def resume_after_stop(spark: SparkSession, data_dir: str, stop_at: str = "2025-03-11T00:00Z") -> DataFrame:
     """Crash the main job with a batch written but not acknowledged, start it again, and count what the stores hold."""
     target, checkpoint = _folders(spark, "recovery")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logweir.functions.times import to_epoch_ms
 from logweir.jobs import maintenance
-from logweir.jobs.backfill import backfill
+from logweir.jobs.backfill import backfill, restore_search
 from logweir.jobs.quarantine import quarantined_by_reason, replay_letters
 from logweir.operators import audits
 from logweir.operators.dead_letters import invalid_letters
@@ -17,6 +17,7 @@ from logweir.operators.validation import reason_class, validate_events
 from logweir.schemas import MEASURES
 from logweir.session import run_together, scratch_folder
 from logweir.sources.replay import split_evenly
+from logweir.sources.search_bulk import daily_index
 from logweir.sources.stores import Archive, Stores
 from logweir.sources.tables import read_table
 
@@ -26,11 +27,10 @@ def backfill_time_range(
 ) -> DataFrame:
     """Reprocess a stretch of history into the stores, and return the metrics with the recomputed rows marked."""
     stores = Stores.under(spark, scratch_folder(spark, "backfill"))
-    stores.metrics.write(current_metrics(read_table(spark, data_dir, "metric_writes")))
-    version_before = stores.metrics.version
+    first = stores.metrics.write(current_metrics(read_table(spark, data_dir, "metric_writes")))
     backfill(read_table(spark, data_dir, "log_events"), stores, to_epoch_ms(start), to_epoch_ms(end))
-    return with_epoch_bounds(stores.metrics.read_versioned()).selectExpr(
-        "service_name", "window_type", "window_start_ms", *MEASURES, f"version > {version_before} AS backfilled"
+    return with_epoch_bounds(stores.metrics.read_commits(stores.metrics.commits())).selectExpr(
+        "service_name", "window_type", "window_start_ms", *MEASURES, f"commit != '{first}' AS backfilled"
     )
 
 
@@ -39,7 +39,7 @@ def replay_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "replay")
     stores = Stores.under(spark, folder, search=False, metrics=False)
     stores.dead_letters.write(invalid_letters(validate_events(read_table(spark, data_dir, "log_events"))))
-    outcomes = replay_letters(stores.dead_letters, stores.archive)
+    outcomes = replay_letters(stores)
     quarantined_by_reason(stores.dead_letters).write.json(f"{folder}/still_quarantined")
     return outcomes.selectExpr(
         "letter.record_id",
@@ -51,6 +51,21 @@ def replay_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def restore_search_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refill the search store from the archive, and return its documents with the restored ones marked."""
+    stores = Stores.under(spark, scratch_folder(spark, "restore"), metrics=False)
+    docs, logs = (read_table(spark, data_dir, name) for name in ("search_docs", "log_archive"))
+    run_together(spark, [lambda: stores.search.write(docs), lambda: stores.archive.write(logs)])
+    restored = restore_search(stores.archive, stores.search)
+    return stores.search.read_commits(stores.search.commits()).selectExpr(
+        "doc_id",
+        f"{daily_index('event_time_ms')} AS log_index",
+        f"commit = '{restored}' AS restored",
+        *("event_time_ms", "level", "message", "host", "processing_ts_ms"),
+        "nvl(array_size(map_keys(extra)), 0) AS extra_keys",
+    )
+
+
 def read_archive_range(
     spark: SparkSession, data_dir: str, start: str = "2025-03-08T22:30Z", end: str = "2025-03-09T10:15Z"
 ) -> DataFrame:

@@ -8,8 +8,6 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-_NUMBERED = "[0-9]*.json"
-
 
 class Folder:
     """A folder on a Hadoop file system. Names are relative to it."""
@@ -17,7 +15,8 @@ class Folder:
     def __init__(self, spark: SparkSession, root: str) -> None:
         context = spark.sparkContext
         self.root = root.rstrip("/")
-        self._new_path = context._jvm.org.apache.hadoop.fs.Path
+        self._apache = context._jvm.org.apache
+        self._new_path = self._apache.hadoop.fs.Path
         self._system = self._new_path(self.root).getFileSystem(context._jsc.hadoopConfiguration())
 
     @property
@@ -33,17 +32,20 @@ class Folder:
         """Whether there is a file or folder of that name."""
         return self._system.exists(self._new_path(self.path(name)))
 
-    def file_size(self, name: str) -> int | None:
-        """The size of a file in bytes; ``None`` for a folder."""
-        status = self._system.getFileStatus(self._new_path(self.path(name)))
-        return status.getLen() if status.isFile() else None
+    def usage(self, name: str) -> tuple[int, int]:
+        """The number of files in a folder, and their bytes."""
+        summary = self._system.getContentSummary(self._new_path(self.path(name)))
+        return summary.getFileCount(), summary.getLength()
 
     def glob(self, pattern: str) -> list[str]:
         """The names that match ``pattern``, sorted."""
         literal_root = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.root)
-        found = self._system.globStatus(self._new_path(f"{literal_root}/{pattern}")) or []
-        depth = pattern.count("/") + 1
-        return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
+        found = self._system.globStatus(self._new_path(f"{literal_root}/{pattern}"))
+        if not found:
+            return []
+        # One call into the JVM fetches all paths as "{a,b}", where a loop would make three calls for each.
+        paths = self._apache.commons.lang3.ArrayUtils.toString(self._apache.hadoop.fs.FileUtil.stat2Paths(found))
+        return sorted(f",{paths[1:-1]}".split(f",{self.uri}/")[1:])
 
     def read_json(self, name: str) -> dict:
         """The content of a small JSON file."""
@@ -74,31 +76,5 @@ class Folder:
         self._system.mkdirs(self._new_path(self.path(name)))
 
     def discard(self, name: str) -> None:
-        """Remove a folder. Only for uniquely named ones that the caller wrote itself in this run."""
+        """Remove a file or folder. Only for those that the caller wrote itself in this run."""
         self._system.delete(self._new_path(self.path(name)), True)
-
-
-class Versions:
-    """Numbered JSON files in a folder, of which the newest counts."""
-
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self._folder = Folder(spark, root)
-        self._number = max((int(name.removesuffix(".json")) for name in self._folder.glob(_NUMBERED)), default=0)
-        self._content = self._folder.read_json(f"{self._number}.json") if self._number else {}
-
-    def latest(self) -> tuple[int, dict]:
-        """The newest version and its content; 0 and nothing before the first."""
-        while self._folder.exists(f"{self._number + 1}.json"):
-            self._number, self._content = self._number + 1, self._folder.read_json(f"{self._number + 1}.json")
-        return self._number, self._content
-
-    def superseded(self) -> list[str]:
-        """The paths of all versions but the newest."""
-        names = self._folder.glob(_NUMBERED)
-        newest = f"{self.latest()[0]}.json"
-        return [self._folder.path(name) for name in names if name != newest]
-
-    def publish(self, number: int, content: dict) -> None:
-        """Add version ``number``. It fails if another writer has added it meanwhile."""
-        self._folder.publish_json(f"{number}.json", content)
-        self._number, self._content = number, content

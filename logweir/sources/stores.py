@@ -2,24 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.functions.numbers import floor_to
-from logweir.functions.times import MINUTE, to_datetime, utc_day, utc_hour
+from logweir.functions.times import MINUTE, to_datetime, to_epoch_ms, utc_day, utc_hour
 from logweir.operators.enrichment import to_archive_rows, to_search_docs
 from logweir.operators.metrics import WindowKind, to_metrics
 from logweir.operators.ordered import newest_per_key
 from logweir.schemas import ARCHIVE_ROW, DEAD_LETTER, METRIC, METRIC_KEY, SEARCH_DOC, ddl
 from logweir.sources.table import Batch, Layout, Table
+from logweir.sources.topic import DeadLetterTopic
 
-# Files ordered by request let a trace skip almost every page by its minimum and maximum.
+# A trace skips almost every row group by its Bloom filter, and almost every page of the others by its bounds.
 _TRACE_ORDER = ("correlation_id", "event_time_ms")
+_TRACE_FILTER = {"parquet.bloom.filter.enabled#correlation_id": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
 
-# A document's id spells its event time. Naming both lets a time filter run before the newest copies are picked.
+# A document's id spells its event time. Naming both lets a time filter also prune the keys of the later commits.
 _SEARCH = Layout(
     SEARCH_DOC,
     "log_day",
@@ -27,6 +29,7 @@ _SEARCH = Layout(
     key=("event_time_ms", "doc_id"),
     file_order=_TRACE_ORDER,
     spread=("doc_id",),
+    file_options=_TRACE_FILTER,
 )
 _METRICS = Layout(
     METRIC,
@@ -36,7 +39,15 @@ _METRICS = Layout(
     file_order=("window_type", "window_start"),
     spread=(floor_to("unix_millis(window_start)", 10 * MINUTE),),
 )
-_DEAD_LETTERS = Layout(DEAD_LETTER, "kind", spread=("record_id", "record_offset", "detail"), file_format="json")
+# A broken record may claim any ingest time, or none.
+_INGEST_DAY = utc_day(f"if(ingest_ts_ms BETWEEN 0 AND {to_epoch_ms('9999-01-01')}, ingest_ts_ms, 0)")
+_DEAD_LETTERS = Layout(
+    DEAD_LETTER,
+    "shelf",
+    f"concat(kind, '-', {_INGEST_DAY})",
+    spread=("record_id", "record_offset", "detail"),
+    file_format="json",
+)
 
 
 class _TimeTable(Table):
@@ -53,9 +64,13 @@ class _TimeTable(Table):
         """The rows in ``[start_ms, end_ms)``, reading only the partitions that overlap it."""
         first, last = self.partition_at(start_ms), self.partition_at(end_ms - 1)
         start, end = self.time_literal.format(start_ms), self.time_literal.format(end_ms)
-        rows = self.read({name for name in self.commits() if first <= name <= last})
+        rows = self.read({name for name in self.partitions() if first <= name <= last})
         return rows.where(f"{self.time_column} >= {start} AND {self.time_column} < {end}")
 
+    def read_days(self, days: Collection[str] | None = None) -> DataFrame:
+        """The rows of some UTC days, given as ``YYYY-MM-DD``, or of all."""
+        return self.read(None if days is None else {name for name in self.partitions() if name[:10] in days})
+
 
 class SearchStore(_TimeTable):
     """Recent logs by event day, one document per ``doc_id``, so a redelivered log is stored once."""
@@ -72,14 +87,14 @@ class SearchStore(_TimeTable):
     def read_request(self, correlation_id: str) -> DataFrame:
         """The documents of one request.
 
-        Their ids start with the request's. Only a filter on the key can run before the newest copies are picked.
+        Their ids start with the request's, and a filter on the key also prunes the keys of the later commits.
         """
         candidates = self.read().where(F.col("doc_id").startswith(f"{correlation_id}:"))
         return candidates.where(F.col("correlation_id") == correlation_id)
 
     def read_newest(self, documents: int) -> DataFrame:
         """The documents of the last few instants, enough of them to hold the newest ``documents``."""
-        days, span = sorted(self.commits()), 1
+        days, span = self.partitions(), 1
         while True:
             instants = self._scan(self.commits(days[-span:])).select("event_time_ms").distinct()
             newest = instants.orderBy(F.desc("event_time_ms")).limit(documents)
@@ -96,7 +111,8 @@ class Archive(_TimeTable):
     """
 
     def __init__(self, spark: SparkSession, root: str, time_column: str = "event_time_ms") -> None:
-        super().__init__(spark, root, Layout(ARCHIVE_ROW, "log_hour", utc_hour(time_column), file_order=_TRACE_ORDER))
+        files = {"file_order": _TRACE_ORDER, "file_options": _TRACE_FILTER}
+        super().__init__(spark, root, Layout(ARCHIVE_ROW, "log_hour", utc_hour(time_column), **files))
         self.time_column = time_column
 
     @staticmethod
@@ -128,17 +144,26 @@ class MetricsStore(_TimeTable):
 
 
 class DeadLetters(Table):
-    """The one channel for invalid and late records, as JSON lines."""
+    """The one channel for invalid and late records, as JSON lines on a shelf for each kind and day of ingest."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root, _DEAD_LETTERS)
 
+    def shelves(self, kind: str, days: Collection[str] | None = None) -> list[str]:
+        """The partitions with the letters of one kind, of some days or of all."""
+        named = (name.partition("-") for name in self.partitions())
+        return [f"{kind}-{day}" for own, _, day in named if own == kind and (days is None or day in days)]
+
+    def read_kind(self, kind: str) -> DataFrame:
+        """The letters of one kind."""
+        return self.read(self.shelves(kind))
+
 
 @dataclass(frozen=True)
 class Stores:
     """The targets of a job. A store that is ``None`` is switched off; dead letters are always kept."""
 
-    dead_letters: DeadLetters
+    dead_letters: DeadLetters | DeadLetterTopic
     search: SearchStore | None = None
     archive: Archive | None = None
     metrics: MetricsStore | None = None
@@ -159,13 +184,13 @@ class Stores:
     def existing(cls, spark: SparkSession, root: str) -> Stores:
         """The stores that some job has written, so that a mistyped folder does not pass for empty ones."""
         stores = cls.under(spark, root)
-        if not any(table.version for table in stores.tables()):
+        if not any(table.exists() for table in stores.tables()):
             raise FileNotFoundError(f"There are no stores under {root}.")
         return stores
 
     def tables(self) -> list[Table]:
-        """The stores that are switched on."""
-        return [table for table in (self.dead_letters, self.search, self.archive, self.metrics) if table]
+        """The stores that are switched on and kept as tables."""
+        return [one for one in (self.dead_letters, self.search, self.archive, self.metrics) if isinstance(one, Table)]
 
 
 def read_plain_archive(spark: SparkSession, root: str) -> DataFrame:

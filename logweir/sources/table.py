@@ -1,25 +1,35 @@
-"""Partitioned folders that change atomically, so that jobs can be stopped and retried at any point.
+"""Partitioned folders that jobs can be stopped and retried on at any point.
 
-Spark writes each change to new folders, ``<partition>=<value>/commit=<id>``. A small manifest then
-names the folders that count and the last batch of every writer. Until it appears, readers see none of
-the change; once it has, the same batch is never applied again. A table has one writer at a time.
+Spark writes each change to new folders, ``<partition>=<value>/commit=<id>``. They count once a small marker file
+appears. A marker is named after the batch that it commits, so the same batch is never applied again, and it may name
+older folders that the new ones replace. A commit neither reads nor lists what earlier ones wrote.
+
+A table has one writing job at a time, and at most one job that replaces folders beside it.
 """
 
 from __future__ import annotations
 
+import hashlib
+import time
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logweir.functions.sql import with_exprs
-from logweir.operators.ordered import newest_per_key
 from logweir.schemas import Schema, ddl
 from logweir.session import job_settings
-from logweir.sources.files import Folder, Versions
+from logweir.sources.files import Folder
+
+# The ids of some commits of each of some partitions, oldest first.
+Commits = Mapping[str, Sequence[str]]
 
+_MARKERS = "_commits"
+_SMALL_FILE_BYTES = 32 * 1024 * 1024
 # Into how many shares the rows of a coarse partition are dealt before they are gathered.
 _SHARES = 16
 
@@ -30,6 +40,11 @@ class Batch(NamedTuple):
     writer: str
     number: int
 
+    @property
+    def name(self) -> str:
+        """The same identity in a form that suits a file name."""
+        return f"{hashlib.sha256(self.writer.encode()).hexdigest()[:16]}-{self.number}"
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -45,17 +60,13 @@ class Layout:
     file_order: tuple[str, ...] = ()
     spread: tuple[str, ...] = ()
     file_format: str = "parquet"
+    file_options: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def columns(self) -> Schema:
         return {**self.schema, self.partition: self.schema.get(self.partition, "string")}
 
 
-def version_of(commit: str) -> int:
-    """The version of its table that a commit made."""
-    return int(commit.partition("-")[0])
-
-
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     """An empty table, which the optimizer removes from any plan."""
     columns = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in schema.items())
@@ -79,158 +90,191 @@ def gathered(rows: DataFrame, folder: str, spread: Sequence[str] = ()) -> DataFr
 class Table:
     """A stored table. If its layout has a key, a written row replaces the stored row with that key.
 
-    Such an upsert only adds files, so it costs what the batch holds and not what the partition holds.
-    Readers pick the newest row per key until ``compact`` folds a partition's commits into one.
+    Such an upsert only adds files, so it costs what the batch holds and not what the partition holds. Commits are
+    ordered by the writer's clock, and readers skip the rows that a later commit has overwritten.
     """
 
     def __init__(self, spark: SparkSession, root: str, layout: Layout) -> None:
         self.spark = spark
         self.layout = layout
         self._folder = Folder(spark, root)
-        self._versions = Versions(spark, self._folder.path("_manifests"))
-        self._written: set[str] = set()
-        self._listed: tuple[list[str], DataFrame | None] = [], None
+        self._markers: dict[str, dict] = {}
+        self._own_commits: set[str] = set()
 
     @property
     def root(self) -> str:
         """The table's folder."""
         return self._folder.root
 
-    @property
-    def version(self) -> int:
-        """The number of changes so far."""
-        return self._versions.latest()[0]
-
-    def commits(self, partitions: Collection[str] | None = None) -> dict[str, list[str]]:
-        """The commits that count, oldest first, in each partition or only in the given ones."""
-        commits = self._versions.latest()[1].get("commits", {})
-        return commits if partitions is None else {name: commits[name] for name in sorted(commits.keys() & partitions)}
+    def exists(self) -> bool:
+        """Whether anything has ever been committed."""
+        return self._folder.exists(_MARKERS)
 
     def holds(self, batch: Batch | None) -> bool:
         """Whether the batch has been applied."""
-        applied = self._versions.latest()[1].get("batches", {})
-        return batch is not None and batch.number <= applied.get(batch.writer, -1)
+        return batch is not None and self._folder.exists(f"{_MARKERS}/{batch.name}")
+
+    def partitions(self) -> list[str]:
+        """The names of the partition folders in order, some of which may have no rows."""
+        return [name.partition("=")[2] for name in self._folder.glob(f"{self.layout.partition}=*")]
+
+    def commits(self, partitions: Collection[str] | None = None) -> dict[str, list[str]]:
+        """The commits that count, oldest first, in each partition or only in the given ones."""
+        counting = defaultdict(list)
+        for partition, found in self._found(partitions).items():
+            replaced: set[str] = set()
+            for commit in reversed(found):
+                if commit not in replaced and (marker := self._marker(commit)):
+                    replaced.update(marker["replaces"].get(partition, ()))
+                    if partition not in marker["empties"]:
+                        counting[partition].insert(0, commit)
+        return dict(counting)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or only the given ones. No other folder is even listed."""
-        return self.read_versioned(partitions).drop("version")
+        return self.read_commits(self.commits(partitions)).drop("commit")
 
-    def read_versioned(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """Like ``read``, with the ``version`` of the table that wrote each row."""
-        chosen = self.commits(partitions)
-        layered = {name: ids for name, ids in chosen.items() if self.layout.key and len(ids) > 1}
-        rows = self._scan({name: ids for name, ids in chosen.items() if name not in layered})
+    def read_commits(self, commits: Commits) -> DataFrame:
+        """The rows that these commits leave, each with its ``commit``.
+
+        Overwritten rows are removed by an anti join with the bare keys of the later commits. Unlike a window, that
+        lets any filter of the caller's run in the scan, so only the rows that match are checked.
+        """
+        layered = {name: ids for name, ids in commits.items() if self.layout.key and len(ids) > 1}
+        rows = self._scan({name: ids for name, ids in commits.items() if name not in layered})
         if not layered:
             return rows
-        key = [*self.layout.key, self.layout.partition]
-        return rows.unionByName(newest_per_key(self._scan(layered), key, "version"))
+        later = self._scan({name: ids[1:] for name, ids in layered.items()})
+        keys = later.selectExpr(*(f"{name} AS later_{name}" for name in (*self.layout.key, "commit")))
+        overwrites = " AND ".join([*(f"later_{name} = {name}" for name in self.layout.key), "later_commit > commit"])
+        return rows.unionByName(self._scan(layered).join(keys, F.expr(overwrites), "left_anti"))
 
-    def read_commit(self, version: int) -> DataFrame:
-        """The rows that one version of the table wrote."""
-        written = {name: [one for one in ids if version_of(one) == version] for name, ids in self.commits().items()}
-        return self._scan(written).drop("version")
+    def write(self, rows: DataFrame, batch: Batch | None = None, gather: bool = True) -> str | None:
+        """Append or upsert ``rows``, unless ``batch`` has been applied, and return the new commit.
 
-    def write(self, rows: DataFrame, batch: Batch | None = None, gather: bool = True) -> None:
-        """Append or upsert ``rows``, unless ``batch`` has been applied. They must be unique on the table's key.
-
-        Without ``gather`` nothing is shuffled and each task writes its own files, which suits rows
-        that fall into few partitions.
+        The rows must be unique on the table's key. Without ``gather`` nothing is shuffled and each task writes its own
+        files, which suits rows that fall into few partitions.
         """
-        if not self.holds(batch):
-            self._commit(self._placed(rows, gather), batch=batch)
+        if self.holds(batch):
+            return None
+        commit = f"{time.time_ns():020}-{batch.name if batch else uuid.uuid4().hex}"
+        self._write_files(rows, commit, gather)
+        self._mark(commit, {})
+        return commit
+
+    def replace(self, old: Commits, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> None:
+        """Swap the ``old`` commits for ``rows`` in one step. ``check`` sees the new files and vetoes by raising."""
+        commit = _successor(old)
+        self._write_files(rows, commit, gather=True)
+        if check:
+            check(self._scan({name: [commit] for name in self._found(commit=commit)}))
+        self._mark(commit, old)
+
+    def drop(self, old: Commits) -> None:
+        """Take commits out of the table. Only the files that this very object wrote are also deleted."""
+        if old:
+            self._mark(_successor(old), old)
+        for name in self._names({name: self._own_commits.intersection(ids) for name, ids in old.items()}):
+            self._folder.discard(name)
 
-    def replace(
-        self, partitions: Collection[str], rows: DataFrame, check: Callable[[DataFrame], None] | None = None
-    ) -> None:
-        """Swap ``partitions`` for ``rows`` in one step. ``check`` sees the new files first and vetoes by raising."""
-        self._commit(self._placed(rows, gather=True), retire=partitions, check=check)
+    def compact(self, partitions: Collection[str] | None = None) -> list[str]:
+        """Rewrite the partitions with several commits or several small files into few ordered files, and name them."""
 
-    def drop(self, partitions: Collection[str]) -> None:
-        """Take whole partitions out of the table, without reading or writing any row."""
-        if self.commits(partitions):
-            self._commit(None, retire=partitions)
+        def is_fragmented(partition: str, ids: list[str]) -> bool:
+            if len(ids) > 1:
+                return True
+            files, size = self._folder.usage(self._name(partition, ids[0]))
+            return files > 1 and size < files * _SMALL_FILE_BYTES and not self._marker(ids[0])["replaces"]
 
-    def compact(self, partitions: Collection[str] | None = None) -> list[str]:
-        """Rewrite the partitions that have several commits into few ordered files, and return their names."""
-        chosen = [name for name, ids in self.commits(partitions).items() if len(ids) > 1]
-        if chosen:
-            rows = self.read(chosen)
-            self.replace(chosen, rows, check=lambda written: self._require_equal_counts(rows, written))
-        return chosen
+        return self._rewrite({name: ids for name, ids in self.commits(partitions).items() if is_fragmented(name, ids)})
 
-    def compact_settled(self, min_commits: int) -> list[str]:
-        """Compact the partitions with at least ``min_commits`` commits that the latest change left alone.
+    def fold(self, min_commits: int = 4) -> list[str]:
+        """Merge the newer commits of each partition that has ``min_commits`` to merge, also while it is being written.
 
-        A live job can call this between batches: each hour or day is then rewritten once it has gone quiet.
+        A commit that is larger than all later ones together is left alone. So however often a live job calls this, a
+        row is rewritten only a logarithmic number of times.
         """
-        latest = self.version
-        fragmented = {name: ids for name, ids in self.commits().items() if len(ids) >= min_commits}
-        return self.compact([name for name, ids in fragmented.items() if version_of(ids[-1]) < latest])
-
-    def old_manifests(self) -> list[str]:
-        """The manifests that a newer one has replaced. They are safe to delete while no job uses the table."""
-        return self._versions.superseded()
+        tails = {}
+        for partition, ids in self.commits().items():
+            if len(ids) >= min_commits:
+                sizes = [self._folder.usage(self._name(partition, commit))[1] for commit in ids]
+                while sizes and sizes[0] > sum(sizes[1:]):
+                    del sizes[0]
+                if len(sizes) >= min_commits:
+                    tails[partition] = ids[-len(sizes) :]
+        return self._rewrite(tails)
 
     def unused_folders(self) -> list[str]:
-        """The folders that no longer count, or never did. They are safe to delete while no job uses the table."""
-        used = set(self._folders(self.commits()))
-        return [self._folder.path(name) for name in self._folder.glob(self._name("*", "*")) if name not in used]
-
-    def free_own_folders(self) -> None:
-        """Delete the unused folders that this very object wrote. Those of other runs are never touched."""
-        for name in self._written - set(self._folders(self.commits())):
-            self._folder.discard(name)
-            self._written.remove(name)
+        """The folders with files that no longer count, or never did. They are safe to delete while no job runs."""
+        unused = set(self._names(self._found())) - set(self._names(self.commits()))
+        return [self._folder.path(name) for name in sorted(unused) if self._folder.usage(name)[0]]
 
     def _name(self, partition: str, commit: str) -> str:
         return f"{self.layout.partition}={partition}/commit={commit}"
 
-    def _folders(self, commits: Mapping[str, list[str]]) -> list[str]:
+    def _names(self, commits: Mapping[str, Collection[str]]) -> list[str]:
         return [self._name(partition, commit) for partition, ids in commits.items() for commit in ids]
 
-    def _scan(self, commits: Mapping[str, list[str]]) -> DataFrame:
-        paths, columns = [self._folder.path(name) for name in self._folders(commits)], self.layout.columns
+    def _found(self, partitions: Collection[str] | None = None, commit: str = "*") -> dict[str, list[str]]:
+        found = defaultdict(list)
+        for pattern in ["*"] if partitions is None else sorted(partitions):
+            for name in self._folder.glob(self._name(pattern, commit)):
+                partition, one = (part.partition("=")[2] for part in name.split("/"))
+                found[partition].append(one)
+        return found
+
+    def _marker(self, commit: str) -> dict | None:
+        """The marker of a commit; none if its writer failed, even if a later attempt at the same batch succeeded."""
+        name = f"{_MARKERS}/{commit.partition('-')[2]}"
+        if name not in self._markers and self._folder.exists(name):
+            self._markers[name] = self._folder.read_json(name)
+        marker = self._markers.get(name)
+        return marker if marker and marker["commit"] == commit else None
+
+    def _mark(self, commit: str, old: Commits) -> None:
+        replaces = {
+            name: [*ids, *(older for one in ids for older in self._marker(one)["replaces"].get(name, ()))]
+            for name, ids in old.items()
+        }
+        # An empty folder leads the readers of a partition that got no rows to the marker.
+        empties = [name for name in old if not self._folder.exists(self._name(name, commit))]
+        for name in [_MARKERS, *self._names(dict.fromkeys(empties, [commit]))]:
+            self._folder.make(name)
+        marker = {"commit": commit, "replaces": replaces, "empties": empties}
+        self._folder.publish_json(f"{_MARKERS}/{commit.partition('-')[2]}", marker)
+
+    def _scan(self, commits: Commits) -> DataFrame:
+        paths, columns = list(map(self._folder.path, self._names(commits))), {**self.layout.columns, "commit": "string"}
         if not paths:
-            return no_rows(self.spark, {**columns, "version": "bigint"})
-        # Committed folders never change, so reading the same ones again needs no second listing.
-        if paths != self._listed[0]:
-            reader = self.spark.read.schema(ddl({**columns, "commit": "string"})).option("basePath", self.root)
-            with job_settings(self.spark):
-                self._listed = paths, reader.load(paths, self.layout.file_format)
-        return self._listed[1].selectExpr(*columns, "bigint(substring_index(commit, '-', 1)) AS version")
-
-    def _placed(self, rows: DataFrame, gather: bool) -> DataFrame:
-        layout = self.layout
+            return no_rows(self.spark, columns)
+        reader = self.spark.read.schema(ddl(columns)).option("basePath", self.root)
+        with job_settings(self.spark):
+            return reader.load(paths, self.layout.file_format).selectExpr(*columns)
+
+    def _write_files(self, rows: DataFrame, commit: str, gather: bool) -> None:
+        layout, folders = self.layout, [self.layout.partition, "commit"]
         derived = [f"{layout.partition_value} AS {layout.partition}"] if layout.partition_value else []
         placed = rows.selectExpr(*layout.schema, *derived)
-        return gathered(placed, layout.partition, layout.spread) if gather else placed
-
-    def _write_files(self, rows: DataFrame, commit: str) -> dict[str, list[str]]:
-        folders = [self.layout.partition, "commit"]
-        ordered = with_exprs(rows, commit=f"'{commit}'").sortWithinPartitions(*folders, *self.layout.file_order)
-        ordered.write.save(self.root, self.layout.file_format, mode="append", partitionBy=folders)
-        names = self._folder.glob(self._name("*", commit))
-        self._written.update(names)
-        return {name.split("/")[0].partition("=")[2]: [commit] for name in names}
-
-    def _commit(
-        self,
-        rows: DataFrame | None,
-        retire: Collection[str] = (),
-        batch: Batch | None = None,
-        check: Callable[[DataFrame], None] | None = None,
-    ) -> None:
-        version, manifest = self._versions.latest()
-        added = {} if rows is None else self._write_files(rows, f"{version + 1}-{uuid.uuid4().hex[:12]}")
-        if check:
-            check(self._scan(added))
-        kept = {name: ids for name, ids in manifest.get("commits", {}).items() if name not in retire}
-        commits = {name: kept.get(name, []) + added.get(name, []) for name in sorted(kept.keys() | added.keys())}
-        batches = manifest.get("batches", {}) | ({batch.writer: batch.number} if batch else {})
-        self._versions.publish(version + 1, {"commits": commits, "batches": batches})
-
-    def _require_equal_counts(self, old: DataFrame, new: DataFrame) -> None:
-        partition = self.layout.partition
-        signed = old.selectExpr(partition, "1 AS sign").union(new.selectExpr(partition, "-1"))
-        if unequal := signed.groupBy(partition).sum("sign").where("`sum(sign)` != 0").head():
-            raise RuntimeError(f"Not published: compaction changed the row count of {partition}={unequal[0]}.")
+        if gather:
+            placed = gathered(placed, layout.partition, layout.spread)
+        ordered = with_exprs(placed, commit=f"'{commit}'").sortWithinPartitions(*folders, *layout.file_order)
+        ordered.write.save(self.root, layout.file_format, mode="append", partitionBy=folders, **layout.file_options)
+        self._own_commits.add(commit)
+
+    def _rewrite(self, old: Commits) -> list[str]:
+        rows, partition = self.read_commits(old), self.layout.partition
+
+        def require_equal_counts(written: DataFrame) -> None:
+            signed = rows.selectExpr(partition, "1 AS sign").union(written.selectExpr(partition, "-1"))
+            if unequal := signed.groupBy(partition).sum("sign").where("`sum(sign)` != 0").head():
+                raise RuntimeError(f"Not published: compaction changed the row count of {partition}={unequal[0]}.")
+
+        if old:
+            self.replace(old, rows, require_equal_counts)
+        return list(old)
+
+
+def _successor(old: Commits) -> str:
+    """An id right after those of the ``old`` commits, so that whatever is written meanwhile stays the newer."""
+    stamps = [int(commit.partition("-")[0]) for ids in old.values() for commit in ids]
+    return f"{max(stamps, default=time.time_ns()) + 1:020}-{uuid.uuid4().hex}"

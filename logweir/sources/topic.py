@@ -1,52 +1,93 @@
-"""The partitioned log topic, kept as a table or in Kafka. Both give the same columns."""
+"""The partitioned log topic, kept in a folder or in Kafka. Both give the same columns."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logweir.functions.sql import with_exprs
-from logweir.operators.ordered import slice_count
+from logweir.functions.sql import exprs, quoted, with_exprs
+from logweir.operators.enrichment import WALL_CLOCK
+from logweir.operators.ordered import first_per_group, slice_count
 from logweir.operators.topic import place_records
-from logweir.schemas import TOPIC_RECORD, Schema
-from logweir.sources.table import Batch, Layout, Table, version_of
+from logweir.schemas import DEAD_LETTER, NO_REQUEST, TOPIC_RECORD, Schema, ddl
+from logweir.session import cached, task_count
+from logweir.sources.feed import Feed
+from logweir.sources.table import Batch, gathered
 
 # This many records are worth a file of their own.
 _FILE_RECORDS = 1_000_000
 
 
-class Topic(Table):
-    """A topic with one folder per partition and records in offset order within each file.
+class Topic(Feed):
+    """A topic with one folder per partition in each append, and records in offset order within each file.
 
     ``headers`` are further columns that travel with each record, such as where it came from.
     """
 
+    placed_by = "record_key"
+
     def __init__(self, spark: SparkSession, root: str, partitions: int = 3, headers: Schema | None = None) -> None:
-        columns = {**TOPIC_RECORD, **(headers or {})}
-        layout = Layout(columns, "partition_no", file_order=("record_offset",), spread=("record_offset div 100000",))
-        super().__init__(spark, root, layout)
+        super().__init__(spark, root, {**TOPIC_RECORD, **(headers or {})}, ["partition_no"])
         self.partitions = partitions
 
-    def next_offsets(self, version: int | None = None) -> dict[int, int]:
-        """The offset that each non-empty partition gives to its next record, now or as of an earlier ``version``.
-
-        Only the last commit of each partition is read.
+    @property
+    def partition_of(self) -> str:
+        """The partition of a record: the CRC-32 of its key, a null one being empty, modulo the partitions."""
+        return f"int(nvl(crc32({self.placed_by}), 0) % {self.partitions})"
+
+    def next_offsets(self) -> dict[int, int]:
+        """The offset that each non-empty partition gives to its next record."""
+        return dict(self.note.get("next_offsets", []))
+
+    def publish(
+        self,
+        records: DataFrame,
+        order: Sequence[str],
+        batch: Batch | None = None,
+        counts: Mapping[int, int] | None = None,
+    ) -> None:
+        """Append records so that those of one key share a partition and follow each other in ``order``.
+
+        Pass their ``counts`` by ``partition_of`` if those are known.
         """
-        until = self.version if version is None else version
-        last = {name: [one for one in ids if version_of(one) <= until][-1:] for name, ids in self.commits().items()}
-        ends = self._scan(last).groupBy("partition_no").max("record_offset")
-        return {number: offset + 1 for number, offset in ends.collect()}
-
-    def publish(self, records: DataFrame, order: Sequence[str], batch: Batch | None = None) -> None:
-        """Append records so that those of one key share a partition and follow each other in ``order``."""
         if self.holds(batch):
             return
-        count = records.count()
-        placed = place_records(records, self.partitions, order, self.next_offsets(), count)
-        renumbered = with_exprs(placed, partition_no="new_partition", record_offset="new_offset")
+        counts = dict(records.groupBy(*exprs(self.partition_of)).count().collect()) if counts is None else counts
+        total, starts = sum(counts.values()), self.next_offsets()
+        placed = place_records(records, self.partition_of, order, starts, total)
+        rows = with_exprs(placed, partition_no="new_partition", record_offset="new_offset").selectExpr(*self.schema)
         # Numbering leaves the records in even slices. Large ones make good files without another shuffle.
-        self.write(renumbered, batch, gather=count < _FILE_RECORDS * slice_count(self.spark, count))
+        if total < _FILE_RECORDS * slice_count(self.spark, total):
+            rows = gathered(rows, "partition_no", ["record_offset div 100000"])
+        ends = starts | {number: starts.get(number, 0) + count for number, count in counts.items()}
+        self.append(rows.sortWithinPartitions("partition_no", "record_offset"), batch, next_offsets=list(ends.items()))
+
+
+class DeadLetterTopic(Topic):
+    """Dead letters as JSON records without keys, for other consumers. The main job takes it in place of the table."""
+
+    placed_by = "payload"
+    _SOURCE = ("partition_no", "record_offset", "record_id")
+
+    def __init__(self, spark: SparkSession, root: str, partitions: int = 1) -> None:
+        super().__init__(spark, root, partitions)
+
+    def write(self, letters: DataFrame, batch: Batch | None = None) -> None:
+        """Publish each letter as one JSON object, with any payload in Base64, in the order of the source records."""
+        records = letters.selectExpr(
+            f"{WALL_CLOCK} AS append_ms",
+            "binary(NULL) AS record_key",
+            f"binary(to_json(struct({', '.join(DEAD_LETTER)}))) AS payload",
+            *(f"{name} AS source_{name}" for name in self._SOURCE),
+        )
+        with cached(records):
+            self.publish(records, [f"source_{name}" for name in self._SOURCE], batch)
+
+    def letters(self) -> DataFrame:
+        """The letters parsed back, one for each source record however often it was delivered."""
+        parsed = self.read().selectExpr(f"from_json(string(payload), {quoted(ddl(DEAD_LETTER))}) AS letter")
+        return first_per_group(parsed.select("letter.*"), self._SOURCE, "reason", 1, "delivery").drop("delivery")
 
 
 def from_kafka_rows(rows: DataFrame) -> DataFrame:
@@ -73,9 +114,13 @@ def stream_kafka_topic(
 def to_kafka_rows(records: DataFrame) -> DataFrame:
     """Topic records as rows for Spark's Kafka sink.
 
-    Kafka keeps order only for a single producer, so each partition is sent by one task, in offset order.
+    Kafka keeps order only for a single producer, so all records of a key are sent by one task, in offset order.
+    Records without a key, and logs outside any request, have no order to keep and are spread over all tasks.
     """
-    in_order = records.repartition("partition_no").sortWithinPartitions("partition_no", "record_offset")
+    is_ordered = f"record_key != binary({quoted(NO_REQUEST)})"
+    shares = exprs("record_key", f"if({is_ordered}, NULL, record_offset)")
+    spread = records.repartition(task_count(records.sparkSession), *shares)
+    in_order = spread.sortWithinPartitions("partition_no", "record_offset")
     return in_order.selectExpr("partition_no AS `partition`", "record_key AS key", "payload AS value")
 
 

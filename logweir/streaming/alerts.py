@@ -23,6 +23,7 @@ INCIDENT = {
     "peak_value": "double",
     "severity": "string",
 }
+INCIDENTS = Layout(INCIDENT, "day", utc_day("pending_ms"), key=("service_name", "pending_ms"))
 _WRITE = {
     "service_name": "string",
     "window_start_ms": "bigint",
@@ -63,21 +64,28 @@ class AlertMonitor(StreamJob):
 
     A tick is evaluated once, as soon as a later write shows that all of its own have arrived. The job
     remembers the writes that future ticks can still see, and the runs of breaches that are unbroken.
+    Only if it ``looks_ahead`` does a tick see the windows that a fast clock has put into its future.
     """
 
     reads = (*METRIC_KEY, "write_id", "written_ms", "error_rate")
     carries = {"visible_writes": _WRITE, "open_runs": _RUN}
 
-    def __init__(self, spark: SparkSession, target: str, checkpoint: str, rule: AlertRule = ERROR_RATE_RULE) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        target: str,
+        checkpoint: str,
+        rule: AlertRule = ERROR_RATE_RULE,
+        looks_ahead: bool = False,
+    ) -> None:
         super().__init__(spark, checkpoint)
-        self.rule = rule
-        layout = Layout(INCIDENT, "day", utc_day("pending_ms"), key=("service_name", "pending_ms"))
-        self.incidents = Table(spark, target, layout)
+        self.rule, self._visible_from = rule, "written_ms" if looks_ahead else "greatest(written_ms, window_start_ms)"
+        self.incidents = Table(spark, target, INCIDENTS)
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return with_exprs(
             with_exprs(source, window_start_ms="unix_millis(window_start)"),
-            first_tick=ceil_to("greatest(written_ms, window_start_ms)", self.rule.every_ms),
+            first_tick=ceil_to(self._visible_from, self.rule.every_ms),
             last_tick=self.rule.last_tick,
         ).selectExpr(*_WRITE, "written_ms", "window_type")
 

@@ -15,13 +15,12 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import ClassVar
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from logweir.schemas import Schema, ddl
 from logweir.session import job_settings, run_together
-from logweir.sources.files import Folder, Versions
+from logweir.sources.files import Folder
 from logweir.sources.table import Batch, Table, no_rows
 
 _log = logging.getLogger(__name__)
@@ -42,18 +41,14 @@ class Carried:
     def __init__(self, spark: SparkSession, root: str, schemas: Mapping[str, Schema]) -> None:
         self._spark, self._schemas = spark, schemas
         self._folder = Folder(spark, root)
-        self._versions = Versions(spark, root)
-        self._own_snapshot: str | None = None
-
-    @property
-    def version(self) -> int:
-        """The number of batches so far."""
-        return self._versions.latest()[0]
+        self.steps = max((int(name.removesuffix(".json")) for name in self._folder.glob("[0-9]*.json")), default=0)
+        self._state = self._folder.read_json(f"{self.steps}.json") if self.steps else {}
+        self._own_files: list[str] = []
 
     @property
     def clock_ms(self) -> int | None:
         """The greatest time that any batch has reported; ``None`` before the first."""
-        return self._versions.latest()[1].get("clock_ms")
+        return self._state.get("clock_ms")
 
     def clock_after(self, instant_ms: int | None) -> int | None:
         """The clock once it has also seen ``instant_ms``."""
@@ -61,40 +56,40 @@ class Carried:
 
     def holds(self, batch: Batch) -> bool:
         """Whether the batch has been committed in full."""
-        return batch.number <= self.last_batch(batch.writer, default=-1)
-
-    def last_batch(self, writer: str, default: int) -> int:
-        """The number of the writer's last committed batch."""
-        return self._versions.latest()[1].get("batches", {}).get(writer, default)
+        return batch.number <= self._state.get("batches", {}).get(batch.writer, -1)
 
     def rows(self, name: str) -> DataFrame:
-        """A table as the last batch left it; empty before the first."""
-        snapshot = self._versions.latest()[1].get("snapshot")
-        if snapshot is None:
+        """A table as the last batch left it; empty if that wrote none."""
+        if name not in self._state.get("tables", ()):
             return no_rows(self._spark, self._schemas[name])
-        return self._spark.read.schema(ddl(self._schemas[name])).parquet(self._folder.path(f"{snapshot}/{name}"))
+        path = self._folder.path(f"{self._state['snapshot']}/{name}")
+        return self._spark.read.schema(ddl(self._schemas[name])).parquet(path)
 
     def commit(
-        self, batch: Batch, *outputs: Callable[[], None], clock_ms: int | None = None, **tables: DataFrame
+        self, batch: Batch, *outputs: Callable[[], object], clock_ms: int | None = None, **tables: DataFrame
     ) -> None:
         """Write the batch's ``outputs`` and the next ``tables`` side by side, and only then move on.
 
         After a crash anywhere in between, the batch starts again from the old tables, and the outputs
         that had been committed recognize it.
         """
-        version, manifest = self._versions.latest()
-        snapshot = f"rows-{uuid.uuid4().hex}"
+        snapshot, record = f"rows-{uuid.uuid4().hex}", f"{self.steps + 1}.json"
         saves = [
-            partial(tables[name].selectExpr(*schema).write.parquet, self._folder.path(f"{snapshot}/{name}"))
-            for name, schema in self._schemas.items()
+            partial(rows.selectExpr(*self._schemas[name]).write.parquet, self._folder.path(f"{snapshot}/{name}"))
+            for name, rows in tables.items()
         ]
         run_together(self._spark, [*outputs, *saves])
-        batches = manifest.get("batches", {}) | {batch.writer: batch.number}
-        manifest = {"snapshot": snapshot, "clock_ms": self.clock_after(clock_ms), "batches": batches}
-        self._versions.publish(version + 1, manifest)
-        if self._own_snapshot:
-            self._folder.discard(self._own_snapshot)
-        self._own_snapshot = snapshot
+        state = {
+            "snapshot": snapshot,
+            "tables": list(tables),
+            "clock_ms": self.clock_after(clock_ms),
+            "batches": self._state.get("batches", {}) | {batch.writer: batch.number},
+        }
+        self._folder.publish_json(record, state)
+        self.steps, self._state = self.steps + 1, state
+        for name in self._own_files:
+            self._folder.discard(name)
+        self._own_files = [record, snapshot]
 
 
 class StreamJob(ABC):
@@ -130,32 +125,19 @@ class StreamJob(ABC):
 
         def on_batch(rows: DataFrame, number: int) -> None:
             # A new checkpoint numbers its batches from 0 again, but has a new id.
-            self._apply(rows, Batch(self._stream_id(), number), after_batch)
+            batch, started = Batch(self._stream_id(), number), time.monotonic()
+            if not self.carried.holds(batch):
+                self.handle(rows, batch)
+                _log.info("%s handled batch %d in %.1f s", type(self).__name__, number, time.monotonic() - started)
+            if after_batch:
+                after_batch(batch)
 
         writer = self.prepare(source).writeStream.outputMode(self.output_mode).foreachBatch(on_batch)
         return start_stream(self.spark, writer, self._checkpoint.root, interval)
 
-    def catch_up(self, source: Table, after_batch: Callable[[Batch], None] | None = None) -> None:
-        """Handle the new commits of a table that is only ever appended to, each as one batch."""
-        writer = Folder(self.spark, source.root).uri
-        for version in range(self.caught_up_to(source) + 1, source.version + 1):
-            self._apply(self.prepare(source.read_commit(version)), Batch(writer, version), after_batch)
-
-    def caught_up_to(self, source: Table) -> int:
-        """The last version of the table that ``catch_up`` has handled."""
-        return self.carried.last_batch(Folder(self.spark, source.root).uri, default=0)
-
     def closing_batch(self) -> Batch:
         """The identity of a last step that settles whatever is still open once the stream has ended."""
-        return Batch(f"{self._stream_id()}-end", self.carried.version)
-
-    def _apply(self, rows: DataFrame, batch: Batch, after_batch: Callable[[Batch], None] | None) -> None:
-        if not self.carried.holds(batch):
-            started = time.monotonic()
-            self.handle(rows, batch)
-            _log.info("%s handled batch %d in %.1f s", type(self).__name__, batch.number, time.monotonic() - started)
-        if after_batch:
-            after_batch(batch)
+        return Batch(f"{self._stream_id()}-end", self.carried.steps)
 
     def _stream_id(self) -> str:
         return self._checkpoint.read_json("metadata")["id"]
@@ -176,16 +158,3 @@ class AggregationJob(StreamJob):
             rows.write.format("noop").mode("append").save()
         else:
             self.totals.write(rows, batch)
-
-
-def run_with_restarts(start: Callable[[], StreamingQuery], restarts: int = 3, pause_s: float = 10.0) -> None:
-    """Run a stream to its end. After a failure, pause and start it again from its checkpoint, ``restarts`` times."""
-    for restarts_left in reversed(range(restarts + 1)):
-        try:
-            start().awaitTermination()
-            return
-        except StreamingQueryException as failure:
-            if not restarts_left:
-                raise
-            _log.warning("The stream failed and restarts in %s s: %s", pause_s, failure)
-            time.sleep(pause_s)

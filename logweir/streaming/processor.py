@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from logweir.functions.sql import with_exprs
+from logweir.functions.sql import exprs, with_exprs
 from logweir.operators.dead_letters import all_letters
 from logweir.operators.enrichment import DEBUG_KEEP_RATE, WALL_CLOCK, enrich, is_kept
 from logweir.operators.lateness import late_logs, with_window_time
@@ -15,9 +15,11 @@ from logweir.operators.validation import reject_future, validate_events
 from logweir.operators.wire import decode_events
 from logweir.schemas import EVENT_ARRIVAL, TOPIC_ARRIVAL
 from logweir.session import cached
+from logweir.sources.feed import Feed
 from logweir.sources.stores import Stores
 from logweir.sources.table import Batch
 from logweir.streaming.job import StreamJob
+from logweir.streaming.metric_writes import heartbeat, minute_writes
 from logweir.streaming.windows import OPEN_WINDOWS, advance_windows, still_open
 
 
@@ -28,7 +30,8 @@ class EventProcessor(StreamJob):
     letter, but still reaches search and archive. Neither invalid nor sampled-out events move the
     stream's time. ``clock`` is the SQL expression for the processing time; Spark fixes the default
     per batch, so a retried batch stamps the same time again. With ``max_ahead_ms``, events from a
-    clock that runs further ahead count as invalid too.
+    clock that runs further ahead count as invalid too. A ``metric_feed`` gets the history of the
+    one-minute metrics, for the live alert to follow.
     """
 
     carries = OPEN_WINDOWS
@@ -42,32 +45,53 @@ class EventProcessor(StreamJob):
         windows: Sequence[WindowKind] = WINDOWS,
         clock: str = WALL_CLOCK,
         max_ahead_ms: int | None = None,
+        metric_feed: Feed | None = None,
     ) -> None:
+        if metric_feed and TUMBLING not in windows:
+            raise ValueError("A metric feed needs the one-minute windows.")
         super().__init__(stores.dead_letters.spark, checkpoint)
         self.stores, self.windows, self.clock, self.max_ahead_ms = stores, windows, clock, max_ahead_ms
-        self._is_kept = is_kept(debug_keep_rate)
+        self.metric_feed, self._is_kept = metric_feed, is_kept(debug_keep_rate)
 
     def prepare(self, source: DataFrame) -> DataFrame:
         checked = validate_events(source)
         if self.max_ahead_ms is not None:
             checked = reject_future(checked, self.max_ahead_ms)
-        return with_exprs(checked.where(f"reason IS NOT NULL OR {self._is_kept}"), processing_ts_ms=self.clock)
+        return with_exprs(checked, kept=self._is_kept, processing_ts_ms=self.clock)
 
     def handle(self, rows: DataFrame, batch: Batch) -> None:
-        stores, carried = self.stores, self.carried
+        carried = self.carried
         with cached(rows) as checked:
-            logs = enrich(checked, clock="processing_ts_ms")
+            logs = enrich(checked.where("kept"), clock="processing_ts_ms")
             stamped, newest_ms = with_window_time(logs, self.arrival, [TUMBLING, *self.windows], carried.clock_ms)
             clock_ms = carried.clock_after(newest_ms)
             with cached(advance_windows(stamped, carried.rows("open_windows"), self.windows)) as totals:
-                outputs = [lambda: stores.dead_letters.write(all_letters(checked, late_logs(stamped)), batch)]
-                if stores.search:
-                    outputs.append(lambda: stores.search.upsert_logs(logs, self.arrival, batch))
-                if stores.archive:
-                    outputs.append(lambda: stores.archive.append_logs(logs, batch))
-                if stores.metrics:
-                    outputs.append(lambda: stores.metrics.upsert_totals(totals.where("changed"), batch))
-                carried.commit(batch, *outputs, clock_ms=clock_ms, open_windows=still_open(totals, clock_ms))
+                outputs = self._outputs(checked, logs, stamped, totals, batch)
+                tables = {"open_windows": still_open(totals, clock_ms), **self._progress(checked)}
+                carried.commit(batch, *outputs, clock_ms=clock_ms, **tables)
+
+    def _outputs(
+        self, checked: DataFrame, logs: DataFrame, stamped: DataFrame, totals: DataFrame, batch: Batch
+    ) -> list[Callable[[], object]]:
+        stores = self.stores
+        outputs = [lambda: stores.dead_letters.write(all_letters(checked, late_logs(stamped)), batch)]
+        if stores.search:
+            outputs.append(lambda: stores.search.upsert_logs(logs, self.arrival, batch))
+        if stores.archive:
+            outputs.append(lambda: stores.archive.append_logs(logs, batch))
+        if stores.metrics:
+            outputs.append(lambda: stores.metrics.upsert_totals(totals.where("changed"), batch))
+        if self.metric_feed:
+            outputs.append(lambda: self._feed_metrics(checked, stamped, batch))
+        return outputs
+
+    def _feed_metrics(self, checked: DataFrame, stamped: DataFrame, batch: Batch) -> None:
+        arrived_at, carried = self.arrival[0], self.carried
+        writes = minute_writes(stamped, arrived_at, carried.rows("open_windows"), carried.clock_ms)
+        self.metric_feed.append(writes.unionByName(heartbeat(checked, arrived_at), allowMissingColumns=True), batch)
+
+    def _progress(self, checked: DataFrame) -> dict[str, DataFrame]:
+        return {}
 
 
 class TopicProcessor(EventProcessor):
@@ -78,3 +102,17 @@ class TopicProcessor(EventProcessor):
     def prepare(self, source: DataFrame) -> DataFrame:
         checked = super().prepare(decode_events(source.selectExpr(*TOPIC_ARRIVAL, "payload")))
         return with_exprs(checked, payload="CASE WHEN reason IS NOT NULL THEN payload END")
+
+
+class PolledProcessor(TopicProcessor):
+    """The same, also noting how far it has read each partition, so that a health poll can tell its backlog."""
+
+    carries = {**OPEN_WINDOWS, "offsets": {"partition_no": "int", "next_offset": "bigint"}}
+
+    def committed_offsets(self) -> dict[int, int]:
+        """The offset after the last one handled, for each partition that has had a record."""
+        return dict(self.carried.rows("offsets").collect())
+
+    def _progress(self, checked: DataFrame) -> dict[str, DataFrame]:
+        offsets = self.carried.rows("offsets").union(checked.selectExpr("partition_no", "record_offset + 1"))
+        return {"offsets": offsets.groupBy("partition_no").agg(*exprs("max(next_offset) AS next_offset"))}

@@ -10,14 +10,17 @@ import pytest
 
 from logweir import schemas
 from logweir.cli import main
-from logweir.functions.times import MINUTE
+from logweir.functions.times import DAY, MINUTE
+from logweir.jobs.health_poll import POLLS
 from logweir.sources.log_files import read_log_lines
 from logweir.sources.stores import Stores
+from logweir.sources.table import Table
+from logweir.sources.topic import DeadLetterTopic
 from logweir.streaming.collector import read_collected
 from logweir.streaming.requests import TraceAssembler
 from tests import by_hand
 from tests.compare import rows_of
-from tests.odd_tables import MIDNIGHT, event, stamp, to_arrow
+from tests.odd_tables import MIDNIGHT, event, frame, stamp, to_arrow
 
 FIRST_HOUR = "--start 2025-03-11T00:00 --end 2025-03-11T01:00"
 
@@ -74,8 +77,32 @@ def test_from_posted_batches_to_answers(run, tmp_path, capsys):
     assert kept == [("metrics", "2025-03-10", True), ("metrics", "2025-03-11", False), ("search", "2025-03-11", True)]
     run("unused @stores")
     unused = capsys.readouterr().out
-    assert "search/log_day=2025-03-11/" in unused and "search/_manifests/1.json" in unused
-    assert "metrics/day=2025-03-11" not in unused and "search/_manifests/2.json" not in unused
+    assert "search/log_day=2025-03-11/" in unused and "metrics/day=2025-03-11" not in unused
+    run("restore @stores --days 2025-03-11")
+    assert run("trace @stores r3", "step", "level") == [(1, "ERROR"), (2, "ERROR")]
+
+
+def test_a_topic_feeds_the_alert_the_monitors_and_a_rewind(spark, run, tmp_path):
+    bodies = [*([record(minute)] for minute in range(9)), [record(0), record(9, level="LOUD")]]
+    posts = [{"batch_id": n, "received_ms": MIDNIGHT + n * MINUTE, "body": json.dumps(b)} for n, b in enumerate(bodies)]
+    store_table(tmp_path / "posts", posts, schemas.POSTED_BATCH)
+    run("ship @posts @topic @shipping")
+    run("process @stores @processing --topic @topic --alert --dead-letter-topic @letters --fold-every 1")
+    assert run("incidents @stores", "service_name", "firing_ms") == [("billing", MIDNIGHT + 7 * MINUTE)]
+    letters = DeadLetterTopic(spark, f"{tmp_path}/letters").letters()
+    assert sorted(rows_of(letters.select("reason"))) == [("invalid_level:LOUD",), ("late_event",)]
+    run("rewind @topic @stores")
+    run(f"backfill @topic @copy --topic {FIRST_HOUR}")
+    for stores in ("@stores", "@copy"):
+        assert ("volume", MIDNIGHT, 2.0) in run(f"panels {stores} {FIRST_HOUR}", "panel", "time_ms", "value")
+    run("watch @topic @traces @watching --monitor traces --topic")
+    assert TraceAssembler(spark, f"{tmp_path}/traces", f"{tmp_path}/watching").traces.read().count() == 9
+
+
+def test_a_deployment_last_polled_days_ago_is_still_reported(spark, run, tmp_path):
+    polls = [{"poll_id": day, "deployment": f"cell-{day}", "sample_ms": day * DAY} for day in range(4)]
+    Table(spark, f"{tmp_path}/stores/health_polls", POLLS).write(frame(spark, polls, schemas.HEALTH_POLL))
+    assert len(run("health @stores @topic @processing", "deployment")) == 5
 
 
 def test_from_log_files_to_records_and_stores(spark, run, tmp_path):

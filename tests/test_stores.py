@@ -2,6 +2,7 @@
 
 import json
 import re
+from collections import Counter
 from datetime import date
 from pathlib import Path
 
@@ -9,25 +10,27 @@ import pyarrow.parquet as pq
 import pytest
 
 from logweir import schemas
+from logweir.functions.sql import with_exprs
 from logweir.functions.times import DAY, HOUR, MINUTE, to_datetime
 from logweir.jobs import maintenance
-from logweir.jobs.backfill import backfill
+from logweir.jobs.backfill import backfill, restore_search
 from logweir.jobs.ingest import FileIngest
 from logweir.jobs.quarantine import VALID_RECORDS, quarantine_topic, quarantined_by_reason, replay_letters
 from logweir.jobs.shipper import POST_HEADERS, ship_batches
 from logweir.operators.dead_letters import invalid_letters
 from logweir.operators.enrichment import valid_logs
 from logweir.operators.metrics import service_metrics
+from logweir.operators.search import filter_logs
 from logweir.operators.validation import validate_events
 from logweir.plans import upkeep
-from logweir.sources.files import Versions
+from logweir.sources.files import Folder
 from logweir.sources.stores import Archive, Stores
 from logweir.sources.table import Batch, Table
 from logweir.sources.tables import read_table
 from logweir.sources.topic import Topic, from_kafka_rows, to_kafka_rows
 from tests import by_hand
 from tests.compare import assert_same_rows, contents, plan_of, rows_of, run_sql
-from tests.odd_tables import MIDNIGHT, event, frame, stamp
+from tests.odd_tables import MIDNIGHT, event, frame, read_rows, stamp
 
 
 @pytest.fixture
@@ -43,7 +46,7 @@ def logs_of(spark, *events):
     return valid_logs(events_of(spark, *events), clock="ingest_ts_ms").coalesce(1)
 
 
-def crash(*_):
+def crash(*_, **__):
     raise OSError("made-up crash")
 
 
@@ -58,7 +61,7 @@ def test_a_repeated_batch_is_recognized_after_a_restart(spark, stores):
 
 def test_readers_do_not_see_files_that_were_never_committed(spark, stores, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Versions, "publish", crash)
+        patch.setattr(Folder, "publish_json", crash)
         stores.archive.append_logs(logs_of(spark, event(1, 0)), Batch("job", 0))
     assert stores.archive.read().isEmpty()
     stores.archive.append_logs(logs_of(spark, event(1, 0)), Batch("job", 0))
@@ -66,12 +69,26 @@ def test_readers_do_not_see_files_that_were_never_committed(spark, stores, monke
     assert len(stores.archive.unused_folders()) == 1
 
 
-def test_of_two_writers_the_slower_fails_instead_of_overwriting(spark, stores):
-    stores.archive.append_logs(logs_of(spark, event(1, 0)))
-    rival = Archive(spark, stores.archive.root)
-    with pytest.raises(FileExistsError):
-        stores.archive.replace([], stores.archive.read(), lambda _: rival.append_logs(logs_of(spark, event(2, 0))))
-    assert sorted(row.correlation_id for row in stores.archive.read().collect()) == ["r1", "r2"]
+def test_what_is_written_during_a_swap_survives_it_and_stays_the_newer(spark, stores):
+    def upsert(message):
+        live_job = Stores.under(spark, stores.search.root.removesuffix("/search")).search
+        live_job.upsert_logs(logs_of(spark, event(1, 0, message=message)), schemas.EVENT_ARRIVAL)
+
+    upsert("Aa")
+    old = stores.search.commits()
+    stores.search.replace(old, stores.search.read_commits(old), check=lambda _: upsert("BB"))
+    assert rows_of(stores.search.read().select("message")) == [("BB",)]
+
+
+def test_a_commit_neither_lists_nor_reads_earlier_ones(spark, stores, monkeypatch):
+    stores.archive.append_logs(logs_of(spark, event(1, 0)), Batch("job", 0))
+    with monkeypatch.context() as patch:
+        patch.setattr(Folder, "glob", crash)
+        patch.setattr(Folder, "read_json", crash)
+        for number in (0, 1):
+            Archive(spark, stores.archive.root).append_logs(logs_of(spark, event(2, 0)), Batch("job", number))
+    assert stores.archive.read().count() == 2
+    assert len({marker.stat().st_size for marker in Path(stores.archive.root).glob("_commits/[!.]*")}) == 1
 
 
 def test_the_last_of_two_messages_with_one_hash_wins(spark, stores):
@@ -112,6 +129,12 @@ def test_compaction_keeps_every_row_in_fewer_ordered_files(spark, stores):
     assert stores.archive.compact() == []
 
 
+def test_an_hour_that_four_tasks_wrote_in_one_batch_ends_as_one_file(spark, stores):
+    stores.archive.append_logs(logs_of(spark, *(event(n, n) for n in range(20))).repartition(4), Batch("job", 0))
+    report = maintenance.compact_archive(stores.archive)
+    assert rows_of(report.select("row_count", "files_before", "files_after")) == [(20, 4, 1)]
+
+
 def test_a_compaction_that_loses_a_row_is_not_published(spark, stores, monkeypatch):
     fragment(spark, stores.archive)
     before = stores.archive.commits(), contents(stores)
@@ -138,13 +161,13 @@ def test_retention_drops_whole_days_and_deletes_only_its_own_files(spark, stores
         ("2025-03-10", False, 1, 1),
         ("2025-03-20", False, 1, 1),
     ]
-    version = later_run.version
+    files = sorted(tmp_path.rglob("*"))
     maintenance.expire_days(later_run, date(2025, 3, 11), keep_days=1)
-    assert later_run.version == version
+    assert sorted(tmp_path.rglob("*")) == files
     (expired,) = later_run.unused_folders()
     assert "log_day=2025-03-09" in expired and Path(expired).exists()
-    stores.search.free_own_folders()
-    assert not Path(expired).exists() and stores.search.read().count() == 2
+    maintenance.expire_days(stores.search, date(2025, 3, 12), keep_days=1)
+    assert not list(tmp_path.glob("search/log_day=2025-03-10/*/*.parquet")) and later_run.read().count() == 1
 
 
 def test_remasking_changes_nothing_but_digits_in_user_ids(spark, stores, odd_dir):
@@ -167,6 +190,41 @@ def test_a_second_backfill_changes_nothing(spark, stores):
     assert contents(stores) == once
 
 
+@pytest.mark.parametrize("held", [0, 1, 29, 30, 31])
+def test_a_backfill_adds_only_the_copies_that_the_archive_lacks(spark, stores, tiny_limits, held):
+    deliveries = [event(n, 10, correlation_id="r") for n in range(31)]
+    stores.archive.append_logs(logs_of(spark, *deliveries[:held]))
+    backfill(events_of(spark, *deliveries[:30]), Stores(stores.dead_letters, archive=stores.archive), 0, MINUTE)
+    assert sorted(row.processing_ts_ms for row in stores.archive.read().collect()) == list(range(max(held, 30)))
+
+
+def test_the_search_store_is_restored_from_the_archive(spark, tables):
+    def recency(row):
+        texts = (row[name] for name in ("level", "message", "host", "extra_json"))
+        return row["processing_ts_ms"], *((text is not None, text or "") for text in texts)
+
+    docs = {
+        by_hand.doc_id(row): row | {"restored": True, "extra": by_hand.load_object(row["extra_json"] or "")}
+        for row in sorted(read_rows(tables, "log_archive"), key=recency)
+    }
+    docs |= {doc["doc_id"]: doc | {"restored": False} for doc in read_rows(tables, "search_docs")}
+    shown = ("restored", "event_time_ms", "level", "message", "host", "processing_ts_ms")
+    expected = [
+        (doc_id, f"logs-{to_datetime(doc['event_time_ms']):%Y.%m.%d}", *map(doc.get, shown), len(doc["extra"] or {}))
+        for doc_id, doc in docs.items()
+    ]
+    assert_same_rows(rows_of(upkeep.restore_search_from_archive(spark, tables)), expected)
+
+
+def test_a_restore_takes_only_its_days_and_a_second_one_changes_nothing(spark, stores):
+    stores.archive.append_logs(logs_of(spark, event(1, MIDNIGHT - 1), event(2, MIDNIGHT, extra={"k": "1.50"})))
+    restore_search(stores.archive, stores.search, ["2025-03-11"])
+    assert rows_of(stores.search.read().select("correlation_id", "extra")) == [("r2", {"k": "1.50"})]
+    before = stores.search.commits(), stores.archive.commits()
+    restore_search(stores.archive, stores.search, ["2025-03-11"])
+    assert (stores.search.commits(), stores.archive.commits()) == before
+
+
 @pytest.mark.parametrize("failing_step", [None, "append_logs", "drop"])
 def test_replay_recovers_each_event_once_wherever_it_is_cut_short(spark, stores, monkeypatch, failing_step):
     mendable, hopeless = event(1, 0, level=" fatal", timestamp="2025-03-10 23:00:00"), event(2, 0, level="LOUD")
@@ -174,22 +232,56 @@ def test_replay_recovers_each_event_once_wherever_it_is_cut_short(spark, stores,
     if failing_step:
         with monkeypatch.context() as patch, pytest.raises(OSError):
             patch.setattr(stores.dead_letters if failing_step == "drop" else stores.archive, failing_step, crash)
-            replay_letters(stores.dead_letters, stores.archive)
+            replay_letters(stores)
     for _ in range(2):
-        replay_letters(stores.dead_letters, stores.archive)
+        replay_letters(stores)
         assert rows_of(stores.archive.read().select("level", "timestamp")) == [("ERROR", "2025-03-10T23:00:00Z")]
+        assert rows_of(stores.search.read().select("correlation_id")) == [("r1",)]
         assert rows_of(quarantined_by_reason(stores.dead_letters)) == [("invalid_level", 1)]
 
 
+def test_replay_counts_the_fault_that_remains_even_if_nothing_recovers(spark, stores):
+    twice_wrong = event(1, 0, correlation_id="", service_name=""), event(2, 0, level="fatal", timestamp="soon")
+    stores.dead_letters.write(invalid_letters(validate_events(events_of(spark, *twice_wrong))))
+    assert sorted(rows_of(replay_letters(stores).select("letter.reason", "reason"))) == [
+        ("invalid_level:fatal", "bad_timestamp:soonZ"),
+        ("missing_correlation_id", "missing_service_name"),
+    ]
+    assert dict(quarantined_by_reason(stores.dead_letters).collect()) == {"missing_service_name": 1, "bad_timestamp": 1}
+    settled = stores.dead_letters.commits()
+    replay_letters(stores)
+    assert stores.dead_letters.commits() == settled and not stores.archive.exists()
+
+
+def test_replay_of_one_day_leaves_the_other_days_unread(spark, stores):
+    mendable = [event(n, 0, level="fatal", ingest_ts_ms=at) for n, at in enumerate([MIDNIGHT - 1, MIDNIGHT, 2**62])]
+    stores.dead_letters.write(invalid_letters(validate_events(events_of(spark, *mendable))))
+    assert rows_of(replay_letters(stores, days=["2025-03-11"]).select("correlation_id")) == [("r1",)]
+    assert list(stores.dead_letters.commits()) == ["invalid-1970-01-01", "invalid-2025-03-10"]
+
+
+def test_a_status_out_of_range_stays_quarantined_until_a_repair_supplies_one(spark, stores, tmp_path):
+    fields = {"timestamp": stamp(0), "service_name": "café", "level": "INFO", "status_code": 99_999_999_999}
+    line = json.dumps(fields, ensure_ascii=False).encode()
+    (tmp_path / "logs/host=node-1").mkdir(parents=True)
+    (tmp_path / "logs/host=node-1/a.log").write_bytes(line)
+    FileIngest(stores, f"{tmp_path}/counts", f"{tmp_path}/checkpoint").run(f"{tmp_path}/logs")
+    replay_letters(stores)
+    assert rows_of(stores.dead_letters.read().select("reason", "raw_len")) == [("status_out_of_range", len(line))]
+    assert stores.archive.read().isEmpty()
+    replay_letters(stores, repair=lambda events: with_exprs(events, status_code="nvl(status_code, 500)"))
+    assert rows_of(stores.archive.read().select("status_code")) == [(500,)] and stores.dead_letters.read().isEmpty()
+
+
 def test_each_topic_record_lands_in_exactly_one_output(spark, stores, odd_dir, tmp_path):
     records, valid = read_table(spark, odd_dir, "topic_records"), Table(spark, f"{tmp_path}/valid", VALID_RECORDS)
     quarantine_topic(records, valid, stores.dead_letters)
     place = ["partition_no", "record_offset"]
     set_aside = records.join(valid.read(), place, "left_anti").select(*place, "payload")
     assert_same_rows(rows_of(stores.dead_letters.read().select(*place, "payload")), rows_of(set_aside))
-    lines = [line for file in tmp_path.glob("dead_letters/kind=*/*/*.json") for line in file.read_bytes().splitlines()]
+    lines = [line for file in tmp_path.glob("dead_letters/shelf=*/*/*.json") for line in file.read_bytes().splitlines()]
     assert len([json.loads(line) for line in lines]) == records.count() - valid.read().count()
-    replay_letters(stores.dead_letters, stores.archive)
+    replay_letters(stores)
     assert stores.dead_letters.read().count() + stores.archive.read().count() == len(lines)
 
 
@@ -227,6 +319,14 @@ def test_kafka_rows_map_to_topic_records_and_back(spark):
     assert rows_of(to_kafka_rows(records)) == [(2, b"k", b"\x08"), (2, b"k", b"\x09")]
 
 
+def test_kafka_gets_a_request_from_one_task_but_a_partition_from_many(spark):
+    key = "binary(if(id % 2 = 0, '-', string(id % 100))) AS record_key"
+    records = spark.range(2000).selectExpr("id AS record_offset", "0 AS partition_no", key, "binary('') AS payload")
+    senders = to_kafka_rows(records).selectExpr("string(key)", "spark_partition_id()").distinct().collect()
+    tasks = Counter(key for key, _ in senders)
+    assert tasks.pop("-") > 3 and set(tasks.values()) == {1}
+
+
 def test_file_ingest_loads_each_file_once_and_masks_everything(spark, stores, tmp_path):
     def add_file(name, *instants):
         # The user ids and the cut-off line are made up.
@@ -249,12 +349,19 @@ def test_file_ingest_loads_each_file_once_and_masks_everything(spark, stores, tm
     assert_same_rows(rows_of(stores.metrics.read().drop("day")), rows_of(service_metrics(stores.archive.read())))
 
 
-def test_a_live_job_compacts_only_the_hours_that_have_gone_quiet(spark, stores):
-    for number, instant in enumerate([0, 1, HOUR, HOUR + 1]):
-        stores.archive.append_logs(logs_of(spark, event(number, instant)))
-    assert stores.archive.compact_settled(min_commits=3) == []
-    assert stores.archive.compact_settled(min_commits=2) == ["1970-01-01--00"]
-    assert [len(ids) for ids in stores.archive.commits().values()] == [1, 2]
+def test_folding_merges_the_new_commits_and_spares_a_large_old_one(spark, stores):
+    def upsert(*events):
+        stores.search.upsert_logs(logs_of(spark, *events), schemas.EVENT_ARRIVAL)
+
+    upsert(*(event(n, n, message=str(n**9)) for n in range(3000)))
+    (large,) = stores.search.commits()["1970-01-01"]
+    for number in range(5):
+        upsert(event(5, 5, message=str(5**9), host=f"node-{number}"), event(9000 + number, 0))
+        assert stores.search.fold(min_commits=3) == ["1970-01-01"] * (number in (2, 4))
+    first, *folded = stores.search.commits()["1970-01-01"]
+    assert first == large and len(folded) == 1
+    assert rows_of(stores.search.read_request("r5").select("host")) == [("node-4",)]
+    assert stores.search.read().count() == 3005
 
 
 def test_an_archive_can_go_by_processing_time(spark, tmp_path):
@@ -271,3 +378,13 @@ def test_a_time_filter_reaches_the_files_of_a_day_that_is_not_compacted(spark, s
     found = stores.search.read_range(5, HOUR)
     assert rows_of(found.select("correlation_id", "processing_ts_ms")) == [("r", 1)]
     assert "GreaterThanOrEqual(event_time_ms,5)" in plan_of(found)
+
+
+def test_a_search_of_a_live_day_filters_in_the_scan_and_never_finds_an_overwritten_document(spark, stores):
+    for level in ("ERROR", "WARN", "INFO"):
+        logs = logs_of(spark, event(1, 0, level=level), event(2, 0, level=level, correlation_id=level))
+        stores.search.upsert_logs(logs, schemas.EVENT_ARRIVAL)
+    for level, requests in {"ERROR": ["ERROR"], "WARN": ["WARN"], "INFO": ["INFO", "r1"]}.items():
+        found = filter_logs(stores.search.read(), {"level": level})
+        assert f"EqualTo(level,{level})" in plan_of(found) and "Exchange hash" not in plan_of(found)
+        assert sorted(row.correlation_id for row in found.collect()) == requests

@@ -21,7 +21,6 @@ from logweir.sources.stores import Stores
 from logweir.sources.tables import read_table
 from logweir.streaming.alerts import AlertMonitor
 from logweir.streaming.areas import AreaErrors
-from logweir.streaming.job import run_with_restarts
 from logweir.streaming.processor import EventProcessor
 from logweir.streaming.rates import ProcessingRate
 from logweir.streaming.requests import TraceAssembler, UnansweredRequests
@@ -89,7 +88,8 @@ def test_a_late_event_misses_the_metrics_but_not_the_stores(spark, inbox, tmp_pa
     stores = job.stores
     assert rows_of(stores.metrics.read_windows(TUMBLING, 0, MINUTE).select("count", "error_count")) == [(3, 1)]
     assert rows_of(stores.metrics.read_windows(SLIDING, 0, 1).select("count")) == [(1,)]
-    assert rows_of(stores.dead_letters.read([LATE]).select("record_id", "cid", "event_time_ms")) == [(7, "r7", 40_000)]
+    late = stores.dead_letters.read_kind(LATE)
+    assert rows_of(late.select("record_id", "cid", "event_time_ms")) == [(7, "r7", 40_000)]
     assert stores.archive.read().count() == stores.search.read().count() == 6
     assert job.carried.rows("open_windows").where("closes_ms <= 95000").isEmpty()
 
@@ -110,16 +110,10 @@ def test_a_crash_between_two_stores_neither_loses_nor_doubles_a_row(spark, inbox
     calm, troubled = processor(spark, tmp_path / "calm"), processor(spark, tmp_path / "troubled")
     calm.start(stream).awaitTermination()
     monkeypatch.setattr(troubled.stores.search, "write", crash)
-    runs = iter([troubled, processor(spark, tmp_path / "troubled")])
-    run_with_restarts(lambda: next(runs).start(stream), restarts=1, pause_s=0)
-    assert contents(troubled.stores) == contents(calm.stores)
-
-
-def test_a_job_that_keeps_failing_gives_up(spark, inbox, tmp_path, monkeypatch):
-    job, stream = Archiver(Stores.under(spark, str(tmp_path)).archive, f"{tmp_path}/run"), inbox.send(event(1, 0))
-    monkeypatch.setattr(job.archive, "write", crash)
     with pytest.raises(StreamingQueryException, match="made-up crash"):
-        run_with_restarts(lambda: job.start(stream), restarts=1, pause_s=0)
+        troubled.start(stream).awaitTermination()
+    processor(spark, tmp_path / "troubled").start(stream).awaitTermination()
+    assert contents(troubled.stores) == contents(calm.stores)
 
 
 def test_stores_can_be_switched_off_but_not_the_dead_letters(spark, inbox, tmp_path):
