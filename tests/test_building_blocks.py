@@ -165,7 +165,8 @@ def test_the_tail_does_not_sort_the_store(spark, data_dir):
 def test_the_bloom_filter_loses_no_key_and_shuffles_no_row(spark):
     rows = spark.range(200_000).selectExpr("string(id) AS key", "'bulky' AS message")
     passed = possibly_among(rows, spark.range(0, 200_000, 4).selectExpr("string(id) AS key"), "key")
-    assert [line for line in plan_of(passed).splitlines() if "Exchange hash" in line and "_word" not in line] == []
+    above_the_filter = plan_of(passed).partition("BroadcastExchange")[0]
+    assert "bulky" in above_the_filter and "Exchange" not in above_the_filter
     keys = {int(row.key) for row in passed.collect()}
     assert keys >= set(range(0, 200_000, 4)) and len(keys) < 50_100
 
