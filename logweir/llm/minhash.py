@@ -45,15 +45,15 @@ class MinHash:
         """The Jaccard similarity, 0 to 1, that two fingerprints estimate for their shingle sets; null for a null."""
         lowest_bits = sum(1 << bit for bit in range(0, 32, self.bits))
 
-        def differing_bins(start: Column) -> Column:
-            one, other = (F.conv(F.hex(F.substring(side, start, 4)), 16, 10).cast("long") for side in (left, right))
-            bits = one.bitwiseXOR(other)
+        def differing_bins(pair: Column, place: Column) -> Column:
+            one, other = (F.conv(F.hex(F.substring(pair[side], 4 * place + 1, 4)), 16, 10) for side in (0, 1))
+            bits = one.cast("long").bitwiseXOR(other.cast("long"))
             for shift in (shift for shift in (1, 2, 4) if shift < self.bits):
                 bits = bits.bitwiseOR(F.shiftright(bits, shift))
             return F.bit_count(bits.bitwiseAND(lowest_bits))
 
-        starts = F.sequence(F.lit(1), F.lit(self.bins * self.bits // 8), F.lit(4))
-        differing = F.aggregate(starts, F.lit(0), lambda total, start: total + differing_bins(start))
+        by_place = F.transform(F.array_repeat(F.array(left, right), self.bins * self.bits // 32), differing_bins)
+        differing = F.aggregate(by_place, F.lit(0), lambda total, bins: total + bins)
         estimate = 1 - differing / (self.bins * (1 - 0.5**self.bits))
         return F.when(F.isnotnull(left) & F.isnotnull(right), F.greatest(estimate, F.lit(0.0)))
 
