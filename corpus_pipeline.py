@@ -20,18 +20,25 @@ from logweir.session import materialize
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that pass the quality rules, as calibrated on the labelled ones. Null and empty texts go."""
     carrier = Carrier(docs, "doc_id", "text", "lang")
-    holdout = lookup_join(carrier.rows, materialize(recipe.read_labels(spark, sf_dir)), "doc_id", "inner")
-    calibration = quality_rules.calibrate(quality_rules.measure(holdout.drop("carried")))
+    labels = materialize(recipe.read_labels(spark, sf_dir))
+    holdout = lookup_join(docs.selectExpr("bigint(doc_id) AS doc_id", "text", "lang"), labels, "doc_id", "inner")
+    calibration = quality_rules.calibrate(quality_rules.measure(holdout))
     return carrier.unpack(quality_rules.judge(quality_rules.measure(carrier.rows), calibration).where("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the least id, of each group whose SimHash fingerprints link within three bits."""
+    """Keep one row, that with the least id, of each group whose SimHash fingerprints link within three bits.
+
+    Null texts and those without words form one group.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut all but the first copy of each passage of 50 or more words. A document that loses all its words goes."""
+    """Cut all but the first copy of each passage of 50 or more words. A document that loses all its words goes.
+
+    Null and empty texts stay, and repeated rows are cut alike.
+    """
     carrier = Carrier(docs, "doc_id", "text", "n_chars")
     cut = suffix_dedup.cut_repeats(carrier.rows)
     left = cut.where((cut.removed_words == 0) | cut.text.rlike(WORD))
@@ -39,7 +46,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw half of the tokens, in the target shares of source, language and topic. Null is a value of each."""
+    """Draw half of the tokens, in the target shares of source, language and topic. Null is a value of each.
+
+    Texts without words are drawn like the others of their source and language, and repeated rows stay or go together.
+    """
     carrier = Carrier(docs, "doc_id", "text", "source", "lang")
     profiles = mixing.with_tokens_and_topic(carrier.rows)
     mixture = mixing.fit(profiles, recipe.MARGINS, recipe.KEEP_SHARE)

@@ -33,7 +33,8 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_labels(spark: SparkSession, data_dir: str, good: str = "quality = 1") -> DataFrame:
     """``(doc_id, good)``, once for each labelled document. It is good if none of its labels says otherwise."""
-    return read_corpus(spark, data_dir, "labels").groupBy("doc_id").agg(*exprs(f"bool_and({good}) AS good"))
+    labels = with_exprs(read_corpus(spark, data_dir, "labels"), doc_id="bigint(doc_id)")
+    return labels.groupBy("doc_id").agg(*exprs(f"bool_and({good}) AS good"))
 
 
 def read_linked_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,6 +49,16 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert {row.doc_id: row.text for row in pieces.decode(encoded, load_vocabulary()).collect()} == mixed
 
 
+def test_each_stage_takes_odd_rows_that_no_earlier_one_has_removed(spark, tmp_path):
+    text, long_word = prose(0, 80), "x" * 200_000
+    rows = [(1, None), (2, ""), (3, " \n"), (4, text), (4, text), (5, text), (6, long_word), (None, None)]
+    docs = write_corpus(spark, tmp_path, rows, [(None, 1), (4, None)])
+    *others, mixed, encoded = (stage(spark, docs, str(tmp_path)).collect() for _, stage in corpus_pipeline.STAGES)
+    assert [sorted(row.doc_id or 0 for row in rows) for rows in others] == [[4, 4, 5], [1, 4, 6], [0, 1, 2, 3, 4, 4, 6]]
+    assert {row[:2] for row in mixed} <= set(rows) and [row.doc_id for row in mixed].count(4) in (0, 2)
+    assert len(encoded) == len(rows) and {row.doc_id for row in encoded if not row.round_trip} == {1, None}
+
+
 def test_no_documents(spark, tmp_path):
     write_corpus(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
