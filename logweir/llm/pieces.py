@@ -1,21 +1,13 @@
-"""SentencePiece encoding and decoding of a corpus, by Viterbi search over a trie of its words.
+"""SentencePiece encoding and decoding of a corpus.
 
-No piece spans the start of a word, so a task segments each distinct marked word of its texts only once. Sorted, those
-words are the leaves of a trie in depth-first order. The best segmentation of every prefix of the current word lies
-on a stack, and the next word pops only what it does not share.
-
-With a unigram model the best segmentation is that with the highest score. The scores of a BPE model only rank its
-merges, so there a piece may follow another only if merging the characters of the two gives the same two again. Just
-one path obeys that throughout, and it is the BPE encoding (Berglund and van der Merwe, 2023). Either way the ids are
-those that SentencePiece itself gives.
+No piece spans the start of a word, so a task sorts the distinct marked words of its texts and segments them all in
+one Viterbi pass over their trie. For unigram and BPE models alike, the ids are those that SentencePiece itself gives.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
-from itertools import pairwise
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -27,22 +19,22 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from logweir.functions.sql import with_exprs
 from logweir.llm.columns import Carrier
+from logweir.llm.viterbi import Step, bpe_step, segment, unigram_step
 from logweir.llm.words import from_binary, text_function, to_binary
 
 # Stands for a space in a model's pieces. This module spells it as a plain space throughout.
 _MARK = "▁"
 # Large chunks share more words and prefixes.
 _CHUNK_BYTES = 8 << 20
-_REMEMBERED_PAIRS = 200_000
-_UNKNOWN_PENALTY = 10.0
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """The pieces of a SentencePiece model."""
 
-    pieces: dict[str, tuple[int, float]]
-    """The id and score of each piece that text can match."""
+    ids: dict[str, int]
+    """The pieces that text can match."""
+    scores: dict[str, float]
     surfaces: list[bytes]
     """What each id decodes to."""
     byte_ids: list[int]
@@ -60,12 +52,12 @@ def read_model(path: str | Path) -> Vocabulary:
     """
     model = ModelProto.FromString(Path(path).read_bytes())
     kinds, trainer, normalizer = ModelProto.SentencePiece, model.trainer_spec, model.normalizer_spec
-    pieces, surfaces, byte_ids = {}, [], {}
+    ids, surfaces, byte_ids = {}, [], {}
     for number, entry in enumerate(model.pieces):
         surface = b""
         if entry.type == kinds.NORMAL:
             surface = entry.piece.replace(_MARK, " ").encode()
-            pieces[surface.decode()] = number, entry.score
+            ids[surface.decode()] = number
         elif entry.type == kinds.BYTE:
             surface = bytes.fromhex(entry.piece[3:-1])
             byte_ids[surface[0]] = number
@@ -76,10 +68,11 @@ def read_model(path: str | Path) -> Vocabulary:
         surfaces.append(surface)
     if trainer.model_type not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE) or normalizer.precompiled_charsmap:
         raise ValueError("Only unigram and BPE models without character normalisation are supported.")
-    if any(" " in piece.lstrip(" ") for piece in pieces):
+    if any(" " in piece.lstrip(" ") for piece in ids):
         raise ValueError("The model has pieces that span words.")
     return Vocabulary(
-        pieces,
+        ids,
+        {piece: model.pieces[number].score for piece, number in ids.items()},
         surfaces,
         [number for _, number in sorted(byte_ids.items())],
         trainer.unk_id,
@@ -122,13 +115,13 @@ class _Codec:
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self.vocabulary = vocabulary
-        self.unknown_score = min(score for _, score in vocabulary.pieces.values()) - _UNKNOWN_PENALTY
+        self._surfaces = pa.array(vocabulary.surfaces, pa.binary())
 
     def encode(self, texts: pa.Array) -> pa.Array:
         words, bounds = self._marked_words(texts)
         distinct = words.dictionary_encode()
         order = pc.sort_indices(distinct.dictionary).to_numpy()
-        segmented = self._segment(distinct.dictionary.take(order).to_numpy(zero_copy_only=False))
+        segmented = self._ids_of(distinct.dictionary.take(order))
         tokens = segmented.take(np.argsort(order)[distinct.indices.to_numpy()])
         token_ids = pa.ListArray.from_arrays(tokens.offsets.take(bounds), tokens.values, mask=texts.is_null())
         round_trip = pc.equal(self.decode(token_ids), texts.cast(pa.binary()))
@@ -158,68 +151,21 @@ class _Codec:
         edges = np.flatnonzero(is_edge)
         return to_binary(data, edges).view(pa.string()), np.searchsorted(edges, bounds)
 
-    def _segment(self, sorted_words: np.ndarray) -> pa.ListArray:
-        """The ids of each word. ``stack[n]`` is the score and last piece of the best path over n characters."""
-        pieces, score_of, is_bpe = self.vocabulary.pieces, self._endings.get, self.vocabulary.is_bpe
-        may_follow, unknown_score, no_path = self._may_follow, self.unknown_score, -math.inf
-        ids, bounds, stack, previous = [], [0], [(0.0, "")], ""
-        for word in sorted_words:
-            shared = 0
-            for own, other in zip(word, previous):
-                if own != other:
-                    break
-                shared += 1
-            del stack[shared + 1 :]
-            for end in range(shared + 1, len(word) + 1):
-                best, start, piece = (no_path, ""), end - 1, word[end - 1]
-                score = score_of(piece, unknown_score)
-                while score is not None:
-                    so_far, last = stack[start]
-                    if so_far + score >= best[0] and score > no_path and (not is_bpe or may_follow(last, piece)):
-                        best = so_far + score, piece
-                        if is_bpe:
-                            break
-                    start -= 1
-                    score = score_of(piece := word[start:end]) if start >= 0 else None
-                stack.append(best)
-            previous, end, backwards = word, len(word), []
-            while end:
-                piece = stack[end][1]
-                if piece in pieces:
-                    backwards.append(pieces[piece][0])
-                else:
-                    self._add_unknown(piece, backwards)
-                end -= len(piece)
-            ids += reversed(backwards)
+    def _ids_of(self, sorted_words: pa.Array) -> pa.ListArray:
+        """A character outside the model is spelled in bytes; failing those, a run of them is one unknown id."""
+        known, byte_ids, unknown_id = self.vocabulary.ids, self.vocabulary.byte_ids, self.vocabulary.unknown_id
+        ids, bounds = [], [0]
+        for pieces in segment(sorted_words.to_numpy(zero_copy_only=False), self._step):
+            for piece in pieces:
+                if piece in known:
+                    ids.append(known[piece])
+                elif byte_ids:
+                    ids += [byte_ids[byte] for byte in piece.encode()]
+                elif len(ids) == bounds[-1] or ids[-1] != unknown_id:
+                    ids.append(unknown_id)
             bounds.append(len(ids))
         return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))
 
-    def _add_unknown(self, character: str, backwards: list[int]) -> None:
-        if self.vocabulary.byte_ids:
-            backwards += (self.vocabulary.byte_ids[byte] for byte in reversed(character.encode()))
-        elif backwards[-1:] != [self.vocabulary.unknown_id]:
-            backwards.append(self.vocabulary.unknown_id)
-
-    @cached_property
-    def _surfaces(self) -> pa.Array:
-        return pa.array(self.vocabulary.surfaces, pa.binary())
-
-    @cached_property
-    def _endings(self) -> dict[str, float]:
-        """The score of each piece. The endings of pieces are listed too, so a search leftwards knows when to stop."""
-        pieces = self.vocabulary.pieces
-        endings = {piece[start:]: -math.inf for piece in pieces for start in range(1, len(piece))}
-        endings |= {piece[-1]: self.unknown_score for piece in pieces}
-        return endings | {piece: score for piece, (_, score) in pieces.items()}
-
     @cached_property
-    def _may_follow(self):
-        return lru_cache(_REMEMBERED_PAIRS)(self._survive_merging)
-
-    def _survive_merging(self, left: str, right: str) -> bool:
-        """Whether merging the characters of two pieces, best score first and leftmost of equals, gives these two."""
-        pieces, parts = self.vocabulary.pieces, list(left + right)
-        while merges := [(-pieces[a + b][1], place) for place, (a, b) in enumerate(pairwise(parts)) if a + b in pieces]:
-            _, place = min(merges)
-            parts[place : place + 2] = [parts[place] + parts[place + 1]]
-        return parts == ([left, right] if left else [right])
+    def _step(self) -> Step:
+        return (bpe_step if self.vocabulary.is_bpe else unigram_step)(self.vocabulary.scores)
