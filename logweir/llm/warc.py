@@ -74,6 +74,8 @@ _PAGE = pa.schema(
 )
 _HEADER_BYTES = 512
 _DRAWS_PER_SHARD = 16
+_MIN_SHARD_BYTES = 16 << 20
+_MAX_SHARDS = 32_768
 _BATCH_BYTES = 8 << 20
 _ROWS_AT_ONCE = 256
 
@@ -82,11 +84,12 @@ _ROWS_AT_ONCE = 256
 class Layout:
     """How an archive is cut into files, and which pages are stored only once."""
 
-    file_bytes: int = 256 << 20
+    file_bytes: int = 1_000_000_000
     """No file is larger, compressed, unless it holds a single page."""
-    shard_bytes: int = 16 << 20
-    """One task writes about so many uncompressed bytes; more if that would take over ``max_shards`` tasks."""
-    max_shards: int = 32_768
+    shard_bytes: int = 8 << 30
+    """One task writes about so many uncompressed bytes."""
+    min_shards: int = 256
+    """A smaller crawl is still shared among so many tasks, as far as each gets some megabytes."""
     min_revisit_bytes: int = 100
     date: str = "1970-01-01T00:00:00Z"
     """The time of capture in all headers."""
@@ -127,7 +130,8 @@ def write_warc(pages: DataFrame, folder: str, layout: Layout = Layout()) -> Data
 def _shard_cuts(index: DataFrame, layout: Layout) -> list[int]:
     """The keys at which a new shard starts. Keys are drawn by their hash, each as likely as its record is large."""
     total = index.selectExpr(f"nvl(sum(size + {_HEADER_BYTES}L), 1)").first()[0]
-    shards = min(math.ceil(total / layout.shard_bytes), layout.max_shards)
+    to_keep_busy = min(layout.min_shards, total / _MIN_SHARD_BYTES)
+    shards = min(math.ceil(max(total / layout.shard_bytes, to_keep_busy)), _MAX_SHARDS)
     chance = f"(size + {_HEADER_BYTES}L) * {shards * _DRAWS_PER_SHARD / total}D"
     drawn = index.where(f"shiftrightunsigned(xxhash64(key), 11) / pow(2, 53) < {chance}").select("key").distinct()
     keys = np.sort(drawn.toArrow()["key"].to_numpy())
