@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import ExitStack
+from itertools import cycle
 
 from pyspark.sql import DataFrame
 
@@ -32,14 +34,16 @@ class AlertingPipeline:
     def run(
         self, records: DataFrame, interval: str | None = None, after_batch: Callable[[Batch], None] | None = None
     ) -> None:
-        """Run both streams every ``interval`` until one fails, or without one, work off what is waiting and return."""
+        """Run both streams every ``interval`` until one ends, or without one, work off what is waiting and return."""
         main = self.main_job.start(records, interval, after_batch)
         if not interval:
             main.awaitTermination()
-        alert = self.monitor.start(self._writes.stream(), interval)
-        try:
-            while not alert.awaitTermination(1) and not (interval and main.awaitTermination(1)):
-                pass
-        finally:
-            main.stop()
-            alert.stop()
+            self.monitor.start(self._writes.stream()).awaitTermination()
+            return
+        with ExitStack() as running:
+            running.callback(main.stop)
+            alert = self.monitor.start(self._writes.stream(), interval)
+            running.callback(alert.stop)
+            for stream in cycle([main, alert]):
+                if stream.awaitTermination(timeout=1):
+                    return

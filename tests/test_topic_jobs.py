@@ -6,6 +6,9 @@ import math
 from collections import Counter, defaultdict
 from itertools import groupby
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from logweir import schemas
 from logweir.functions.times import MINUTE, SECOND
 from logweir.jobs.alerting import AlertingPipeline
@@ -77,6 +80,17 @@ def test_planted_errors_fire_on_the_sixth_tick_and_then_resolve(spark, tmp_path)
     assert incidents_after([9, 10, 11]) == [(3 * MINUTE, 8 * MINUTE, 10 * MINUTE, "warning")]
 
 
+def test_the_alert_is_stopped_when_the_main_job_fails(spark, tmp_path):
+    def crash(_):
+        raise OSError("made-up crash")
+
+    topic, stores = Topic(spark, f"{tmp_path}/topic"), Stores.under(spark, str(tmp_path), search=False, archive=False)
+    publish(topic, event(1, 0))
+    with pytest.raises(StreamingQueryException, match="made-up crash"):
+        AlertingPipeline(stores, str(tmp_path), f"{tmp_path}/checkpoint").run(topic.stream(), "1 second", crash)
+    assert spark.streams.active == []
+
+
 def test_a_rewind_gives_every_window_all_its_records(spark, tables):
     windows, live = defaultdict(list), Counter()
     for _, one, at_ms, seen_ms in kept_records(tables):
