@@ -12,6 +12,7 @@ from logweir.session import for_sketching
 
 BROADCAST_BYTES_SETTING = "spark.logweir.maxBroadcastBytes"
 _MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+_HASH_ENTRY_BYTES = 40
 _HOT_SHARE = 0.001
 _STREAM_SALTS = 64
 _FILTER_WORDS = 2**21
@@ -21,7 +22,7 @@ def fits_broadcast(lookup: DataFrame) -> bool:
     """Measure ``lookup`` and tell whether it is small enough to send to every executor."""
     limit = int(lookup.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_MAX_BROADCAST_BYTES)))
     row_bytes = " + ".join(_bytes_of(f"`{name}`", kind) for name, kind in lookup.dtypes)
-    return lookup.selectExpr(f"nvl(sum({row_bytes}), 0)").first()[0] <= limit
+    return lookup.selectExpr(f"nvl(sum({_HASH_ENTRY_BYTES}L + {row_bytes}), 0)").first()[0] <= limit
 
 
 def _bytes_of(column: str, kind: str) -> str:
