@@ -13,7 +13,7 @@ from logweir.functions.sql import with_exprs
 from logweir.llm import mixing, pieces, quality_rules, recipe, simhash, suffix_dedup
 from logweir.llm.columns import Carrier
 from logweir.llm.words import WORD
-from logweir.operators.joins import lookup_join
+from logweir.operators.joins import possibly_among
 from logweir.session import materialize
 
 
@@ -21,8 +21,9 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Keep the documents that pass the quality rules, as calibrated on the labelled ones. Null and empty texts go."""
     carrier = Carrier(docs, "doc_id", "text", "lang")
     labels = materialize(recipe.read_labels(spark, sf_dir))
-    holdout = lookup_join(docs.selectExpr("bigint(doc_id) AS doc_id", "text", "lang"), labels, "doc_id", "inner")
-    calibration = quality_rules.calibrate(quality_rules.measure(holdout))
+    # The labelled documents are picked out and measured where they lie, so that the join shuffles no text.
+    candidates = possibly_among(docs.selectExpr("bigint(doc_id) AS doc_id", "text", "lang"), labels, "doc_id")
+    calibration = quality_rules.calibrate(quality_rules.measure(candidates).join(labels, "doc_id"))
     return carrier.unpack(quality_rules.judge(quality_rules.measure(carrier.rows), calibration).where("kept"))
 
 
