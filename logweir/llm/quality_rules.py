@@ -1,10 +1,11 @@
 """Quality rules whose cutoffs are proven, on labelled documents, to reject few good ones. All in Spark SQL.
 
 The rules tighten together along a fixed ladder of levels. For each stratum and level, an exact binomial test asks
-whether the level rejects more than the allowed share of the good documents. The strata share the error probability
-equally (Bonferroni), and a stratum's levels are tested in a fixed sequence from lenient to strict, which needs no
-further correction. All levels that pass are therefore safe at once, and the labels may also choose among them.
-See Angelopoulos et al., "Learn then Test" (2021).
+whether the level rejects more than the allowed share of the good documents: it passes just if the Clopper-Pearson
+upper bound on that share is within the limit. The strata share the error probability equally (Bonferroni), and a
+stratum's levels are tested in a fixed sequence from lenient to strict, which needs no further correction. All levels
+that pass are therefore safe at once, and the labels may also choose among them. See Angelopoulos et al., "Learn then
+Test" (2021).
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ from logweir.session import materialize
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "base_failed")
 
-_SYMBOL = "[#*$%&|<>]"
+_WORD = quoted(WORD)
+_SYMBOL = quoted("[#*$%&|<>]")
 _TERMS_AT_ONCE = 4096
 
 
@@ -75,33 +77,45 @@ def measure(docs: DataFrame, min_words: int = 50, max_repeat_pct: int = 50) -> D
     """
     carrier = Carrier(docs, "text")
     split = with_exprs(
-        with_costly(carrier.rows, "words", f"regexp_extract_all(nvl(text, ''), {quoted(WORD)}, 0)"),
-        lines=f"filter(split(nvl(text, ''), '\\n'), line -> line RLIKE {quoted(WORD)})",
-        # Sorting brings equal runs together, so a long text costs n log n and nothing is shuffled.
-        runs="""sort_array(transform(
-            slice(words, 1, greatest(size(words) - 2, 0)),
-            (word, i) -> struct(concat_ws(' ', word, words[i + 1], words[i + 2]) AS run, i AS start)))""",
-    )
-    repeats = with_exprs(
-        split,
-        starts="""sort_array(filter(
-            runs, (this, i) -> this.run = get(runs, i - 1).run OR this.run = get(runs, i + 1).run).start)""",
+        _with_repeated_runs(with_costly(carrier.rows, "words", f"regexp_extract_all(nvl(text, ''), {_WORD}, 0)")),
+        lines=f"filter(split(nvl(text, ''), '\\n'), line -> line RLIKE {_WORD})",
     )
     counts = f"""named_struct(
         'n_words', size(words),
         'word_chars', length(concat_ws('', words)),
-        'n_symbols', regexp_count(nvl(text, ''), {quoted(_SYMBOL)}),
+        'n_symbols', regexp_count(nvl(text, ''), {_SYMBOL}),
         'n_dup_lines', size(lines) - size(array_distinct(lines)),
         'n_repeat_words', aggregate(
             transform(starts, (start, i) -> least(3, start - get(starts, i - 1))), 0, (sum, n) -> sum + n),
         'n_lines', size(lines))"""
     counted = with_exprs(
-        with_costly(repeats, "counts", counts), **{name: f"bigint(counts.{name})" for name in MEASURES[:-1]}
+        with_costly(split, "counts", counts), **{name: f"bigint(counts.{name})" for name in MEASURES[:-1]}
     )
     failed = f"n_words < {min_words} OR 100 * n_repeat_words > {max_repeat_pct} * n_words"
     return carrier.unpack(with_exprs(counted, base_failed=failed), *MEASURES)
 
 
+def _with_repeated_runs(rows: DataFrame) -> DataFrame:
+    """Add the ascending ``starts`` of the runs of three ``words`` that occur twice or more.
+
+    Sorting brings equal runs together, so a long text costs n log n and nothing is shuffled. All runs are sorted as
+    numbers, each its hash followed by its start. Only the few that share a hash are then compared as text.
+    """
+    numbers = """sort_array(transform(
+        slice(words, 1, greatest(size(words) - 2, 0)),
+        (word, i) -> shiftleft(xxhash64(word || words[i + 1] || words[i + 2]), 32) | i))"""
+    twins = "filter(arrays_zip(numbers, following), pair -> shiftright(pair.numbers ^ pair.following, 32) = 0)"
+    runs = f"""sort_array(transform(
+        transform(array_union(twins.numbers, twins.following), number -> int(number & {2**32 - 1})),
+        i -> struct(concat_ws(' ', slice(words, i + 1, 3)) AS run, i AS start)))"""
+    starts = """sort_array(filter(
+        runs, (this, i) -> this.run = get(runs, i - 1).run OR this.run = get(runs, i + 1).run).start)"""
+    following = "slice(numbers, 2, size(numbers))"
+    for name, step in dict(numbers=numbers, following=following, twins=twins, runs=runs, starts=starts).items():
+        rows = with_exprs(rows, **{name: step})
+    return rows
+
+
 def binomial_cdf(hits: str, trials: str, chance: float) -> str:
     """SQL for the exact probability of at most ``hits`` in ``trials``. Terms are summed as logarithms, in blocks."""
     none = f"{trials} * log1p(-{chance}D)"
