@@ -13,9 +13,10 @@ DOCUMENT_KEY = ["doc", "version"]
 def with_document_key(docs: DataFrame) -> DataFrame:
     """Add the ``DOCUMENT_KEY``, which is never null and orders documents by id, those without one last.
 
-    Rows that are equal in id and text are the same document. Different texts under one id are different documents.
+    Rows that are equal in id and text are the same document. Different texts under one id are different documents,
+    told apart by 64 bits because one id, or the lack of one, may be shared by much of a corpus.
     """
-    return with_exprs(docs, doc=f"nvl(bigint(doc_id), {2**63 - 1})", version="hash(text)")
+    return with_exprs(docs, doc=f"nvl(bigint(doc_id), {2**63 - 1})", version="xxhash64(text)")
 
 
 class Carrier:

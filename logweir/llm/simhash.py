@@ -78,9 +78,11 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     _, leaders = _members_and_leaders(docs, shingle_words, max_distance)
     staying = leaders.where("leader.fingerprint = fingerprint").select("leader.doc", "leader.version")
     carrier = Carrier(docs, "doc_id", "text")
-    rows = with_document_key(carrier.rows).join(staying, DOCUMENT_KEY, "left_semi")
-    numbered = with_exprs(rows, copy="row_number() OVER (PARTITION BY doc, version ORDER BY to_json(carried))")
-    return carrier.unpack(numbered.where("copy = 1"))
+    # Each task drops its repeated rows before the shuffle, which the join then shares. A semi join would be moved
+    # below the window, and bring all repeats of a row to one task.
+    copy = "row_number() OVER (PARTITION BY doc, version ORDER BY to_json(carried))"
+    once = with_exprs(with_document_key(carrier.rows), copy=copy).where("copy = 1")
+    return carrier.unpack(once.join(staying, DOCUMENT_KEY))
 
 
 def _members_and_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:

@@ -38,13 +38,13 @@ from logweir.llm.words import (
     to_binary,
 )
 
-_SEED = "seed long, doc long, version int, position int"
+_SEED = "seed long, doc long, version long, position int"
 # Words as 32-bit codes: those from the suffix's position on, and those before it from right to left.
 _SUFFIX = f"{_SEED}, suffix binary, before binary"
 _SUFFIX_ORDER = ("seed", "suffix", "before", "doc", "version", "position")
 # Without a hash: the windows that start from `first` to `last` are repeats, unless one is found to be an original.
 # With a hash: the window at `first` is the original if no earlier one has that hash.
-_FINDING = "doc long, version int, first int, last int, window_hash long"
+_FINDING = "doc long, version long, first int, last int, window_hash long"
 _CUT_TEXT = "text string, spans array<struct<start: int, stop: int>>"
 
 
