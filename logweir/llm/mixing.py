@@ -153,12 +153,14 @@ def sample(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
     """Add each document's ``probability``, and ``sampled``: whether it is drawn. Columns of those names are replaced.
 
     The draw is a hash of ``seed`` and ``doc_id``, so a repeated task, or any other partitioning, draws the same.
-    Rows with equal ids, or none, share one draw. A document without tokens has the probability of its cell.
+    Rows with equal ids share one draw, and a row without an id is drawn by all that it holds. A document without
+    tokens has the probability of its cell.
     """
     factors = [
         F.get(F.lit(factor.tolist()), _place(F.col(column), named))
         for column, named, factor in zip(mixture.columns, mixture.values, mixture.factors)
     ]
     probability = F.least(math.prod(factors, start=F.lit(1.0)), F.lit(1.0))
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id").cast("long")), 11) / float(2**53)
+    content = F.when(F.isnull("doc_id"), F.to_json(F.struct("*")))
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id").cast("long"), content), 11) / float(2**53)
     return docs.withColumns({"probability": probability, "sampled": draw < probability})

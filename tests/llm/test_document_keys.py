@@ -1,11 +1,12 @@
-"""Deduplication where ids do not tell the documents apart. All texts are made up."""
+"""Deduplication and sampling where ids do not tell the documents apart. All texts are made up."""
 
 import pytest
 from pyspark.sql import functions as F
 
+from logweir.llm import mixing
 from logweir.llm.simhash import drop_near_duplicates
 from logweir.llm.suffix_dedup import cut_repeats
-from tests.llm.corpora import plan_of, prose, table
+from tests.llm.corpora import plan_of, prose, table, with_clashes
 
 
 @pytest.fixture(scope="module")
@@ -37,3 +38,11 @@ def test_repeated_rows_are_dropped_before_the_texts_are_shuffled(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert trim and "Join" in above and "Join" not in below
     assert sorted(row.n for row in kept.collect()) == [0, 100]
+
+
+def test_documents_without_ids_are_drawn_one_by_one(spark):
+    rows = [(None, f"text {n}", "web", 2) for n in range(1000)]
+    docs = with_clashes(table(spark, rows * 2, "doc_id long, text string, source string, n_words long"), "content")
+    mixture = mixing.fit(docs, [mixing.Margin("source")], keep_share=0.5)
+    drawn = mixing.sample(docs.repartition(3), mixture).where("sampled").groupBy("text").count().collect()
+    assert 450 < len(drawn) < 550 and {copies for _, copies in drawn} == {2}
