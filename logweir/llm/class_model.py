@@ -1,8 +1,11 @@
 """Scoring texts with a class-based bigram model (Brown et al., Computational Linguistics 1992).
 
 ``P(word | previous word) = P(class | previous class) * P(word | class)``. The tokens of a text are its words with
-A to Z in lower case, and then one end. A frequent word is clustered on its own. Any other word, seen or not, has too
-few neighbours for that and is clustered together with those that end like it. Every word keeps its own count.
+A to Z in lower case, and then one end. Every word seen ``min_count`` times gets its class from its own neighbours.
+Any other word, seen or not, has too few for that and takes the class of its ending. Every word keeps its own count.
+
+Passes of exchanges over the most frequent words and the endings shape the classes. Then one exchange, on tables that
+stay distributed, moves each further word from the class of its ending to its best one.
 """
 
 from __future__ import annotations
@@ -19,8 +22,20 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from logweir.functions.sql import exprs
-from logweir.llm.word_classes import NEIGHBOURS, cluster, count_neighbours, merge_neighbours
-from logweir.llm.words import Words, bounds_of, in_chunks, text_function
+from logweir.llm.word_classes import (
+    CLASS_PAIRS,
+    CONTEXTS,
+    NEIGHBOURS,
+    best_class,
+    cluster,
+    count_neighbours,
+    list_contexts,
+    merge_neighbours,
+    pack_pairs,
+    sum_contexts,
+    sum_pairs,
+)
+from logweir.llm.words import Words, bounds_of, from_binary, in_chunks, text_function, to_binary
 from logweir.session import materialize
 
 # Unit 0 is the end of a text, the next ones are the hashed endings of words, and the rest are frequent words.
@@ -28,7 +43,8 @@ _ENDINGS = 1024
 _ENDING_BYTES = 3
 _ENDING_UNIT = f"1 + crc32(substring(word, -{_ENDING_BYTES})) % {_ENDINGS}"
 _LONGEST_LEXICON_WORD = 32
-_PARTIAL_SCORE = "n_tokens long, n_known long, unigram_score double, score double, rare array<binary>"
+_LEXICON_ORDER = [("n", "descending"), ("word", "ascending")]
+_PARTIAL_SCORE = "n_tokens long, n_known long, unigram_score double, score double, marked binary, rare array<binary>"
 
 
 @dataclass(frozen=True)
@@ -38,8 +54,9 @@ class Settings:
     classes: int = 64
     passes: int = 8
     clustered_words: int = 8192
-    """At most so many words, each seen ``min_count`` times or more, are clustered on their own."""
+    """So many of the most frequent words take part in the ``passes``. All further words are placed after those."""
     min_count: int = 10
+    """Every word seen so many times gets its class from its own neighbours."""
     added_count: float = 0.5
     """Added to the count of each word of a class, and of one unseen word."""
     lexicon_words: int = 2_000_000
@@ -65,11 +82,15 @@ class Lexicon:
         """The unit of each word, and its count; 0 for a word that is not in the lexicon."""
         ranks = pc.index_in(words, self.words).fill_null(len(self.words)).to_numpy()
         units, tied = ranks + 1 + _ENDINGS, ranks >= self.clustered
-        endings = pc.binary_slice(words.filter(tied), -_ENDING_BYTES, 2**30).to_numpy(zero_copy_only=False)
-        units[tied] = 1 + np.fromiter(map(zlib.crc32, endings), np.int64) % _ENDINGS
+        units[tied] = _ending_units(words.filter(tied))
         return units, np.append(self.counts, 0)[ranks]
 
 
+def _ending_units(words: pa.Array) -> np.ndarray:
+    endings = pc.binary_slice(words, -_ENDING_BYTES, 2**30).to_numpy(zero_copy_only=False)
+    return 1 + np.fromiter(map(zlib.crc32, endings), np.int64) % _ENDINGS
+
+
 @dataclass(frozen=True)
 class ClassTables:
     """The part of a model whose size does not depend on the corpus. Probabilities are logarithms to base 10."""
@@ -84,7 +105,10 @@ class ClassTables:
 
 @dataclass(frozen=True)
 class ClassModel:
-    """A trained model. ``rare_words`` holds ``(word, n)`` for all the words outside the lexicon."""
+    """A trained model. ``rare_words`` holds ``(word, n, class)`` for all the words outside the lexicon.
+
+    ``class`` is null for a word seen too seldom to have its own.
+    """
 
     tables: ClassTables
     rare_words: DataFrame
@@ -93,7 +117,7 @@ class ClassModel:
 
 
 def train(docs: DataFrame, settings: Settings = Settings()) -> ClassModel:
-    """Learn a model from the ``text`` of all rows, in two scans.
+    """Learn a model from the ``text`` of all rows, in at most four scans.
 
     A null text is empty and a repeated row counts each time. Without any rows, all classes are equally likely.
     """
@@ -110,14 +134,24 @@ def train(docs: DataFrame, settings: Settings = Settings()) -> ClassModel:
     lexicon, rare_words = _collect_lexicon(words.where(is_frequent), settings), words.where(f"NOT ({is_frequent})")
 
     salts = n_tokens // settings.tokens_per_salt + 1
-    partials = texts.mapInArrow(partial(_count_neighbours, lexicon=lexicon, salts=salts), NEIGHBOURS)
-    neighbours = merge_neighbours(partials, lexicon.n_units, salted=salts > 1)
-    classes, pairs = cluster(neighbours, lexicon.n_units, settings.classes, settings.passes)
+    n_head = min(settings.clustered_words, lexicon.clustered)
+    head = Lexicon(lexicon.words.take(np.arange(n_head)), lexicon.counts[:n_head], n_head)
+    partials = texts.mapInArrow(partial(_count_neighbours, lexicon=head, salts=salts), NEIGHBOURS)
+    neighbours = merge_neighbours(partials, head.n_units, salted=salts > 1)
+    classes, pairs = cluster(neighbours, head.n_units, settings.classes, settings.passes)
+
+    if words.where(f"n >= {settings.min_count}").count() > n_head:
+        placed = _place_further_words(texts, head, classes, pairs, settings.min_count)
+        classes = np.append(classes, _collect_classes(placed.where(f"{is_frequent} AND class IS NOT NULL")))
+        rare_words = placed.where(f"NOT ({is_frequent})")
+        pairs = _recount_pairs(texts, lexicon, classes, rare_words, settings.classes)
+    else:
+        rare_words = rare_words.selectExpr("*", "int(NULL) AS class")
 
     sizes = pairs.sum(axis=1)
     shares = (sizes + 1) / (sizes + 1).sum()
     transitions = (pairs + settings.classes * shares) / (sizes + settings.classes)[:, None]
-    members = np.bincount(classes, _words_per_unit(lexicon, rare_words), settings.classes)
+    members = _words_per_class(lexicon, classes, rare_words, settings.classes)
     totals = sizes + settings.added_count * (members + 1)
     tables = ClassTables(lexicon, classes, np.log10(transitions), np.log10(totals), settings.added_count, n_texts)
     return ClassModel(tables, rare_words, n_tokens, n_distinct)
@@ -132,9 +166,9 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _collect_lexicon(frequent: DataFrame, settings: Settings) -> Lexicon:
-    table = frequent.toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+    table = frequent.toArrow().sort_by(_LEXICON_ORDER)
     counts = table["n"].to_numpy()
-    clustered = min(settings.clustered_words, int((counts >= settings.min_count).sum()))
+    clustered = int((counts >= settings.min_count).sum())
     return Lexicon(table["word"].combine_chunks().cast(pa.binary()), counts, clustered)
 
 
@@ -148,10 +182,98 @@ def _count_neighbours(batches: Iterator[pa.RecordBatch], lexicon: Lexicon, salts
     return count_neighbours(map(units_of, in_chunks(batches)), lexicon.n_units, salt)
 
 
-def _words_per_unit(lexicon: Lexicon, rare_words: DataFrame) -> np.ndarray:
-    members = np.bincount(lexicon.look_up(lexicon.words)[0], minlength=lexicon.n_units)
-    for unit, count in rare_words.groupBy(*exprs(_ENDING_UNIT)).count().collect():
-        members[unit] += count
+def _place_further_words(
+    texts: DataFrame, head: Lexicon, classes: np.ndarray, pairs: np.ndarray, min_count: int
+) -> DataFrame:
+    """``(word, n, class)`` for all words outside ``head``: the best class for its neighbours, or null if too rare."""
+
+    def sequence_of(chunk: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        words = Words(chunk["text"], lower=True)
+        distinct, places = words.distinct()
+        units, counts = head.look_up(distinct)
+        further, ends = np.where(counts[places] == 0, places, -1), words.bounds[1:]
+        return distinct, np.insert(further, ends, -1), np.insert(classes[units][places], ends, 0)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words, contexts in sum_contexts(batches, len(pairs)):
+            counts, best = contexts.sum(axis=1) // 2, np.zeros(len(words), np.int32)
+            enough = np.flatnonzero(counts >= min_count)
+            for word, own in zip(enough, classes[_ending_units(words.take(enough))]):
+                best[word] = best_class(pairs, own, contexts[word].astype(float))
+            yield pa.record_batch({"word": words, "n": counts, "class": pa.array(best, mask=counts < min_count)})
+
+    partials = texts.mapInArrow(lambda rows: list_contexts(map(sequence_of, in_chunks(rows)), len(pairs)), CONTEXTS)
+    in_order = partials.repartition("word").sortWithinPartitions("word")
+    return materialize(in_order.mapInArrow(place, "word binary, n long, class int"))
+
+
+def _collect_classes(frequent: DataFrame) -> np.ndarray:
+    return frequent.toArrow().sort_by(_LEXICON_ORDER)["class"].to_numpy()
+
+
+def _recount_pairs(
+    texts: DataFrame, lexicon: Lexicon, classes: np.ndarray, rare_words: DataFrame, n_classes: int
+) -> np.ndarray:
+    """How often each class follows each other one, with every word in its final class."""
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in in_chunks(batches):
+            yield pa.record_batch(_look_up_tokens(chunk["text"], lexicon, classes, n_classes)[0])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = np.zeros(n_classes**2)
+        for chunk in in_chunks(batches):
+            tokens, _ = _final_classes(chunk["text"], chunk["moves"], n_classes)
+            pairs += np.bincount(np.roll(tokens, 1) * n_classes + tokens, minlength=len(pairs))
+        yield pack_pairs(pairs)
+
+    scanned = texts.mapInArrow(mark, "marked binary, rare array<binary>")
+    partials = materialize(scanned.selectExpr("monotonically_increasing_id() AS row", "*"))
+    joined = _join_rare_words(partials, rare_words.where("class IS NOT NULL"), n_classes)
+    return sum_pairs(joined.selectExpr("marked AS text", "moves").mapInArrow(count, CLASS_PAIRS), n_classes)
+
+
+def _look_up_tokens(
+    texts: pa.Array, lexicon: Lexicon, classes: np.ndarray, n_classes: int
+) -> tuple[dict[str, pa.Array], np.ndarray, np.ndarray]:
+    """The columns ``marked`` and ``rare``, each token's count in the lexicon, and the bounds of each text's tokens.
+
+    ``marked`` has the class of each token. That of a ``rare`` word is its ending's, with ``n_classes`` added.
+    """
+    words = Words(texts, lower=True)
+    distinct, places = words.distinct()
+    units, counts = lexicon.look_up(distinct)
+    marks = (classes[units] + n_classes * (counts == 0)).astype(np.min_scalar_type(2 * n_classes))
+    counts, ends, bounds = counts[places], words.bounds[1:], bounds_of(words.counts + 1)
+    is_rare = counts == 0
+    columns = {
+        "marked": to_binary(np.insert(marks[places], ends, 0), bounds),
+        "rare": pa.ListArray.from_arrays(bounds_of(is_rare)[words.bounds], distinct.take(places[is_rare])),
+    }
+    return columns, np.insert(counts, ends, 0), bounds
+
+
+def _join_rare_words(partials: DataFrame, rare_words: DataFrame, n_classes: int, *sums: str) -> DataFrame:
+    """Replace each row's ``rare`` words by the ``sums`` over them and by ``moves``: those with their own class."""
+    found = partials.selectExpr("row", "posexplode(rare) AS (place, word)").join(rare_words.hint("merge"), "word")
+    due = found.groupBy("row").agg(*exprs(f"collect_list(place * {n_classes}L + class) AS moves", *sums))
+    return partials.drop("rare").join(due, "row", "left")
+
+
+def _final_classes(marked: pa.Array, moves: pa.Array, n_classes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The class of each token after the ``moves``, and the bounds of each text's tokens."""
+    marks, bounds = from_binary(marked, np.min_scalar_type(2 * n_classes))
+    rare, classes = np.flatnonzero(marks >= n_classes), (marks % n_classes).astype(np.int64)
+    firsts = np.repeat(np.searchsorted(rare, bounds[:-1]), pc.list_value_length(moves).fill_null(0).to_numpy())
+    places, moved = np.divmod(moves.flatten().to_numpy(), n_classes)
+    classes[rare[firsts + places]] = moved
+    return classes, bounds
+
+
+def _words_per_class(lexicon: Lexicon, classes: np.ndarray, rare_words: DataFrame, n_classes: int) -> np.ndarray:
+    members = np.bincount(classes[lexicon.look_up(lexicon.words)[0]], minlength=n_classes)
+    for own, unit, count in rare_words.groupBy(*exprs("class", f"nvl2(class, 0, {_ENDING_UNIT})")).count().collect():
+        members[classes[unit] if own is None else own] += count
     return members
 
 
@@ -162,47 +284,45 @@ def score(docs: DataFrame, model: ClassModel) -> DataFrame:
     a yardstick. ``n_known`` counts the tokens seen in training. A null or empty text is its end alone. Each row is
     scored by itself, also if its id is null or repeated, and other columns are ignored.
 
-    The scan takes every word outside the lexicon for unseen. A join with the counts of the rare words then adds what
-    is due for them, so the frequent words, which would be hot keys, are never shuffled.
+    The scan takes every word outside the lexicon for unseen. A join with the rare words then brings their counts and
+    classes, so the frequent words, which would be hot keys, are never shuffled.
     """
     scorer = text_function(partial(_score_texts, tables=model.tables), _PARTIAL_SCORE)
     scanned = docs.select("doc_id", scorer("text").alias("partial"))
     partials = materialize(scanned.selectExpr("monotonically_increasing_id() AS row", "doc_id", "partial.*"))
-    found = partials.selectExpr("row", "explode(rare) AS word").join(model.rare_words.hint("merge"), "word")
-    due = found.groupBy("row").agg(
-        *exprs(
-            "count(*) AS known_due",
-            "sum(log10(n + 1)) AS unigram_due",
-            f"sum(log10(n / {model.tables.added_count}D + 1)) AS score_due",
-        )
+    joined = _join_rare_words(
+        partials,
+        model.rare_words,
+        len(model.tables.transitions),
+        "count(*) AS known_due",
+        "sum(log10(n + 1)) AS unigram_due",
+        f"sum(log10(n / {model.tables.added_count}D + 1)) AS score_due",
     )
-    scores = partials.drop("rare").join(due, "row", "left")
+    by_class = partial(_score_classes, steps=model.tables.transitions - model.tables.class_totals)
+    scores = joined.withColumn("class_score", text_function(by_class, "double")("marked", "moves"))
     smoothed_total = model.n_tokens + model.n_distinct + 1
     return scores.selectExpr(
         "doc_id",
         "n_tokens",
         "n_known + nvl(known_due, 0) AS n_known",
         f"unigram_score + nvl(unigram_due, 0) - n_tokens * log10({smoothed_total}) AS unigram_score",
-        "score + nvl(score_due, 0) AS score",
+        "score + nvl(score_due, 0) + class_score AS score",
     ).selectExpr("*", "pow(10, -score / n_tokens) AS perplexity")
 
 
 def _score_texts(texts: pa.Array, tables: ClassTables) -> pa.Array:
-    words = Words(texts, lower=True)
-    distinct, places = words.distinct()
-    units, counts = (values[places] for values in tables.lexicon.look_up(distinct))
-    is_rare = counts == 0
-    rare_bounds = bounds_of(is_rare)[words.bounds]
-
-    classes = tables.classes[np.insert(units, words.bounds[1:], 0)]
-    counts = np.insert(counts, words.bounds[1:], tables.n_texts)
-    emissions = np.log10(counts + tables.added_count) - tables.class_totals[classes]
-    starts = bounds_of(words.counts + 1)[:-1]
+    columns, counts, bounds = _look_up_tokens(texts, tables.lexicon, tables.classes, len(tables.transitions))
+    counts[bounds[1:] - 1], starts = tables.n_texts, bounds[:-1]
     partials = {
-        "n_tokens": words.counts + 1,
+        "n_tokens": np.diff(bounds),
         "n_known": np.add.reduceat(counts > 0, starts, dtype=np.int64),
         "unigram_score": np.add.reduceat(np.log10(counts + 1), starts),
-        "score": np.add.reduceat(tables.transitions[np.roll(classes, 1), classes] + emissions, starts),
-        "rare": pa.ListArray.from_arrays(rare_bounds, distinct.take(places[is_rare])),
+        "score": np.add.reduceat(np.log10(counts + tables.added_count), starts),
     }
-    return pa.record_batch(partials).to_struct_array()
+    return pa.record_batch(partials | columns).to_struct_array()
+
+
+def _score_classes(marked: pa.Array, moves: pa.Array, steps: np.ndarray) -> pa.Array:
+    """The part of each text's score that depends on its classes."""
+    classes, bounds = _final_classes(marked, moves, len(steps))
+    return pa.array(np.add.reduceat(steps[np.roll(classes, 1), classes], bounds[:-1]))

@@ -3,6 +3,8 @@
 The things clustered are numbered *units*, of which unit 0 is the end of a text and keeps class 0 to itself. Each task
 moves the units of its share one after another, and all tasks start the next pass from the merged result. See Kneser
 and Ney (Eurospeech 1993), and Uszkoreit and Brants (ACL 2008) for the distributed form.
+
+Words too many to number and send to every task are moved by their ``CONTEXTS``, which need only the class bigrams.
 """
 
 from __future__ import annotations
@@ -16,11 +18,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from logweir.llm.words import from_binary, scramble, to_binary
+from logweir.llm.words import bounds_of, from_binary, scramble, to_binary
 from logweir.session import materialize
 
 # How often each unit stands beside this one. Neighbour 2u is unit u after it, and 2u + 1 is unit u before it.
 NEIGHBOURS = "unit int, salt int, neighbours binary, counts binary"
+# The classes beside some occurrences of a word, numbered like neighbours. The word itself counts as one more class.
+CONTEXTS = "word binary, beside binary"
+CLASS_PAIRS = "cell long, n double"
 
 _SEQUENCES_AT_ONCE = 8
 
@@ -117,10 +122,20 @@ def _class_pairs(neighbours: DataFrame, classes: np.ndarray, n_classes: int) ->
         pairs = np.zeros((n_classes, n_classes))
         for unit, beside, counts in _unpack(batches, len(classes)):
             pairs[classes[unit]] += _by_class(beside, counts, classes, n_classes)[0]
-        cells = np.flatnonzero(pairs)
-        yield pa.record_batch({"cell": cells, "n": pairs.ravel()[cells]})
+        yield pack_pairs(pairs)
+
+    return sum_pairs(neighbours.mapInArrow(count, CLASS_PAIRS), n_classes)
+
+
+def pack_pairs(pairs: np.ndarray) -> pa.RecordBatch:
+    """A task's counts of class bigrams as ``CLASS_PAIRS`` rows."""
+    cells = np.flatnonzero(pairs)
+    return pa.record_batch({"cell": cells, "n": pairs.ravel()[cells]})
 
-    cells, totals = neighbours.mapInArrow(count, "cell long, n double").groupBy("cell").sum("n").toArrow().columns
+
+def sum_pairs(partials: DataFrame, n_classes: int) -> np.ndarray:
+    """How often each class follows each other one, from the ``CLASS_PAIRS`` rows of all tasks."""
+    cells, totals = partials.groupBy("cell").sum("n").toArrow().columns
     pairs = np.zeros((n_classes, n_classes))
     pairs.flat[cells.to_numpy()] = totals.to_numpy()
     return pairs
@@ -143,6 +158,50 @@ def _exchange(
     yield pa.record_batch({"unit": changed, "class": moved[changed]})
 
 
+def list_contexts(
+    sequences: Iterable[tuple[pa.Array, np.ndarray, np.ndarray]], n_classes: int
+) -> Iterator[pa.RecordBatch]:
+    """Partial ``CONTEXTS`` rows for sequences of whole texts with their ends.
+
+    A sequence is some words, the place of each token among them or -1 if it is not to be listed, and its class.
+    """
+    for some in batched(sequences, _SEQUENCES_AT_ONCE):
+        occurrences, beside = [], []
+        for words, places, classes in some:
+            listed = np.flatnonzero(places >= 0)
+            around = listed[:, None] + [1, -1]
+            neighbours = np.where(places[around] == places[listed, None], n_classes, classes[around]) * 2 + [0, 1]
+            occurrences.append(words.take(places[listed]))
+            beside.append(neighbours.astype(_neighbour_type(n_classes + 1)))
+        encoded = pa.concat_arrays(occurrences).dictionary_encode()
+        owners = encoded.indices.to_numpy()
+        packed = to_binary(np.concatenate(beside)[np.argsort(owners)].ravel(), bounds_of(2 * np.bincount(owners)))
+        yield pa.record_batch({"word": encoded.dictionary, "beside": packed})
+
+
+def sum_contexts(batches: Iterable[pa.RecordBatch], n_classes: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """Each word of sorted ``CONTEXTS`` rows once, with how often it has each neighbour; some words at a time."""
+    width = 2 * (n_classes + 1)
+    last, waiting = pa.array([], pa.binary()), np.zeros((0, width), np.int64)
+    for batch in batches:
+        encoded = pa.concat_arrays([last, batch["word"].cast(pa.binary())]).dictionary_encode()
+        words, owners = encoded.dictionary, encoded.indices.to_numpy()[len(last) :].astype(np.int64)
+        beside, bounds = from_binary(batch["beside"], _neighbour_type(n_classes + 1))
+        cells = np.repeat(owners, np.diff(bounds)) * width + beside
+        counts = np.bincount(cells, minlength=len(words) * width).reshape(-1, width)
+        counts[: len(last)] += waiting
+        yield words[:-1], counts[:-1]
+        last, waiting = words[-1:], counts[-1:]
+    yield last, waiting
+
+
+def best_class(pairs: np.ndarray, own: int, contexts: np.ndarray) -> int:
+    """Where a word of class ``own`` with these summed contexts gives the greatest likelihood, if all others stay."""
+    after, before, doubled, pairs = contexts[:-2:2], contexts[1:-2:2], contexts[-2], pairs.copy()
+    _add(pairs, own, -after, -before, -doubled)
+    return 1 + int(np.argmax(_gains(pairs, after, before, doubled)[1:]))
+
+
 def _add(pairs: np.ndarray, own: int, after: np.ndarray, before: np.ndarray, doubled: int) -> None:
     pairs[own] += after
     pairs[:, own] += before
@@ -151,9 +210,10 @@ def _add(pairs: np.ndarray, own: int, after: np.ndarray, before: np.ndarray, dou
 
 def _gains(pairs: np.ndarray, after: np.ndarray, before: np.ndarray, doubled: int) -> np.ndarray:
     """For each class, by how much ``log_likelihood`` grows if a unit with these neighbours joins it."""
-    now, within, sizes = _x_log_x(pairs), pairs.diagonal(), pairs.sum(axis=1) + before
-    rows = (_x_log_x(pairs + after) - now).sum(axis=1)
-    columns = (_x_log_x(pairs + before[:, None]) - now).sum(axis=0)
+    within, sizes = pairs.diagonal(), pairs.sum(axis=1) + before
+    follows, precedes = after > 0, before > 0
+    now, added = np.concatenate([pairs.T[follows], pairs[precedes]]), np.concatenate([after[follows], before[precedes]])
+    beside = (_x_log_x(now + added[:, None]) - _x_log_x(now)).sum(axis=0)
     crossing = _x_log_x(within + after + before + doubled) - _x_log_x(within + after) - _x_log_x(within + before)
     growth = _x_log_x(sizes + after.sum() + doubled) - _x_log_x(sizes)
-    return rows + columns + crossing + now.diagonal() - 2 * growth
+    return beside + crossing + _x_log_x(within) - 2 * growth

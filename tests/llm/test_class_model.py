@@ -23,7 +23,8 @@ def tokens_of(text):
 def classes_of(model, words):
     words = sorted(set(words) - {""})
     units, _ = model.tables.lexicon.look_up(pa.array([word.encode() for word in words], pa.binary()))
-    return dict(zip(words, model.tables.classes[units].tolist())) | {"": 0}
+    joined = {bytes(row.word).decode(): row.asDict().get("class") for row in model.rare_words.collect()}
+    return {word: joined.get(word) or own for word, own in zip(words, model.tables.classes[units].tolist())} | {"": 0}
 
 
 def test_scores_equal_the_formula_when_most_words_are_joined_and_counts_are_salted(spark):
@@ -66,6 +67,29 @@ def test_clustering_finds_the_word_classes_of_a_grammar(spark):
     assert sorted(map(sorted, found)) == [[1], [2], [3]]
 
 
+@pytest.mark.parametrize("lexicon_words", [2_000_000, 100])
+def test_words_past_the_most_frequent_get_the_class_of_their_own_neighbours(spark, lexicon_words):
+    draw, kinds = random.Random(1), [[f"{kind}{number}" for number in range(8)] for kind in ("det", "noun", "verb")]
+    texts = [" ".join(draw.choice(kind) for _ in range(5) for kind in kinds) for _ in range(300)]
+    # Made-up words that all end alike, so that only their neighbours tell their kind.
+    further = {f"{stem}{place}ing": place for place in range(3) for stem in ("a", "b", "long" * 10)}
+    for word, place in [*further.items()] * 10 + [("seldom0ing", 0), ("seldom1ing", 1)] * 9:
+        texts.append(" ".join(word if kind is kinds[place] else draw.choice(kind) for kind in kinds))
+    settings = Settings(classes=4, clustered_words=24, lexicon_words=lexicon_words)
+    classes = classes_of(class_model.train(texts_table(spark, texts), settings), " ".join([*texts, "unseeing"]).split())
+    assert {classes[kind[0]] for kind in kinds} == {1, 2, 3}
+    assert [classes[word] for word in further] == [classes[kinds[place][0]] for place in further.values()]
+    assert classes["seldom0ing"] == classes["seldom1ing"] == classes["unseeing"]
+
+
+def test_contexts_are_summed_over_batches_and_tell_a_repeated_word_apart():
+    sequence = pa.array([b"a", b"b"]), np.array([0, 0, -1, 1, -1]), np.array([1, 1, 1, 1, 0])
+    [rows] = word_classes.list_contexts([sequence], 2)
+    summed = word_classes.sum_contexts([rows[:1], rows, rows[1:], rows[1:]], 2)
+    found = [pair for words, counts in summed for pair in zip(words.to_pylist(), counts.tolist())]
+    assert found == [(b"a", [0, 2, 2, 0, 2, 2]), (b"b", [3, 0, 0, 3, 0, 0])]
+
+
 def test_the_gain_of_a_move_is_the_change_in_likelihood():
     draw = np.random.default_rng(0)
     pairs, after = draw.integers(0, 30, (5, 5)).astype(float), draw.integers(0, 9, 5).astype(float)
