@@ -14,17 +14,21 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logweir.functions.sql import exprs, with_exprs
 from logweir.llm.columns import Carrier
 from logweir.llm.words import Words, text_function
+from logweir.operators.joins import lookup_join
 from logweir.session import materialize
 
-_MAX_CELLS = 5_000_000
+_LOCAL_BYTES = 32 * 1024 * 1024
 _CONTENT_WORD_BYTES = 5
 _MAX_SWEEPS = 1000
 _TOLERANCE = 1e-9
+_TOKEN_TOLERANCE = 1e-8
 # Keeps the factor of a value that cannot reach its target finite.
 _MAX_FACTOR = 1e30
 
@@ -34,26 +38,25 @@ class Margin:
     """The target shares of the tokens by the values of one column.
 
     Give the ``shares`` of some values; what they leave of 1 goes to all other values together. Or give an
-    ``exponent``: shares then follow that power of each value's tokens, so 1 keeps them and 0 makes them equal. Nulls,
-    and values with less than ``min_share`` of the tokens, then count as one value, so that no stray name is blown up.
+    ``exponent``: shares then follow that power of each value's tokens, so 1 keeps them and 0 makes them equal. Every
+    value then has its own target, however small it is, and so has null.
     """
 
     column: str
     shares: Mapping[str, float] | None = None
     exponent: float = 1.0
-    min_share: float = 0.001
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """The fitted factors. Each array has an entry for each of a margin's ``values``, after one for all others."""
+    """The fitted factors: for each margin a table ``(key, target, factor, expected)`` with a row for each value.
 
-    columns: list[str]
-    values: list[list[str]]
-    factors: list[np.ndarray]
-    target_tokens: list[np.ndarray]
-    expected_tokens: list[np.ndarray]
-    """Equal to the targets, unless the margins contradict each other."""
+    ``key`` is ``=`` and the value. It is empty for null, and for all that a margin's ``shares`` do not name. The
+    ``expected`` tokens equal the ``target``, unless the margins contradict each other.
+    """
+
+    margins: list[Margin]
+    factors: list[DataFrame]
 
 
 def with_tokens_and_topic(docs: DataFrame, topics: int = 8) -> DataFrame:
@@ -76,55 +79,104 @@ def _profile(texts: pa.Array, topics: int) -> pa.Array:
     return pa.record_batch({"n_words": words.counts, "topic": topic}).to_struct_array()
 
 
-def fit(docs: DataFrame, margins: Sequence[Margin], keep_share: float, tokens: str = "n_words") -> Mixture:
+def fit(
+    docs: DataFrame,
+    margins: Sequence[Margin],
+    keep_share: float,
+    tokens: str = "n_words",
+    local_bytes: int = _LOCAL_BYTES,
+) -> Mixture:
     """Rake all of ``docs`` to the margins, for a sample with ``keep_share`` of the tokens.
 
     Null and negative token counts are 0, and a repeated row counts each time. A value with too few tokens for its
-    share is taken whole, and the others make up for it. Only the cells are collected, whose number the margins bound.
+    share is taken whole, and the others make up for it. There may be any number of values and cells. Cells measured
+    to fit in ``local_bytes`` are collected, which gives the same factors without Spark jobs for each sweep.
     """
     if not 0 < keep_share <= 1:
         raise ValueError("The share of the tokens to keep must be above 0 and at most 1.")
-    names = [f"margin_{place}" for place in range(len(margins))]
-    keys = [F.col(margin.column).cast("string").alias(name) for margin, name in zip(margins, names)]
-    summed = materialize(docs.where(F.col(tokens) > 0).groupBy(*keys).agg(F.sum(tokens).alias("tokens")))
-    total = summed.selectExpr("nvl(sum(tokens), 0)").first()[0]
-    values = [_named_values(summed, name, margin, total) for margin, name in zip(margins, names)]
-    if math.prod(len(named) + 1 for named in values) > _MAX_CELLS:
-        raise ValueError(f"The margins make more than {_MAX_CELLS} cells; name fewer values.")
-
-    places = [_place(F.col(name), named).alias(name) for name, named in zip(names, values)]
-    *cells, mass = (column.to_numpy() for column in summed.groupBy(*places).sum("tokens").toArrow().columns)
-    present = [np.bincount(cell, mass, len(named) + 1) for cell, named in zip(cells, values)]
-    targets = [_targets(margin, had, keep_share * total) for margin, had in zip(margins, present)]
-    factors, expected = rake(cells, mass, targets)
-    return Mixture([margin.column for margin in margins], values, factors, targets, expected)
+    cells = materialize(docs.where(F.col(tokens) > 0).groupBy(*_keys(margins)).agg(F.sum(tokens).alias("tokens")))
+    row_bytes = " + ".join(["8L", *(f"8 + octet_length(key_{place})" for place in range(len(margins)))])
+    total, size = cells.selectExpr("nvl(sum(tokens), 0)", f"nvl(sum({row_bytes}), 0)").first()
+    targets = [
+        _targets(margin, cells.selectExpr(f"key_{place} AS key", "tokens"), keep_share * total)
+        for place, margin in enumerate(margins)
+    ]
+    return Mixture(list(margins), (_rake_collected if size <= local_bytes else _rake_distributed)(cells, targets))
 
 
-def _named_values(summed: DataFrame, name: str, margin: Margin, total: int) -> list[str]:
-    if margin.shares is not None:
-        return list(map(str, margin.shares))
-    sizes = summed.where(f"{name} IS NOT NULL").groupBy(name).agg(F.sum("tokens").alias("tokens"))
-    return sorted(value for value, _ in sizes.where(F.col("tokens") >= margin.min_share * total).collect())
+def _keys(margins: Sequence[Margin]) -> list[Column]:
+    """A document's key in each margin, as ``key_0`` and so on. None is null, so that they can be joined on."""
+    keys = []
+    for place, margin in enumerate(margins):
+        value = F.col(margin.column).cast("string")
+        if margin.shares is not None:
+            value = F.when(value.isin(list(map(str, margin.shares))), value)
+        keys.append(F.coalesce(F.concat(F.lit("="), value), F.lit("")).alias(f"key_{place}"))
+    return keys
 
 
-def _place(value: Column, named: list[str]) -> Column:
-    """The place of a value among the named ones, from 1; 0 for any other."""
-    return F.coalesce(F.array_position(F.lit(named).cast("array<string>"), value.cast("string")), F.lit(0)).cast("int")
+def _probability(n_margins: int) -> str:
+    return f"least({' * '.join(['1D', *(f'factor_{place}' for place in range(n_margins))])}, 1D)"
 
 
-def _targets(margin: Margin, present: np.ndarray, budget: float) -> np.ndarray:
-    """The tokens to draw of each value: its share of the budget, but no more than it has."""
+def _targets(margin: Margin, cells: DataFrame, budget: float) -> DataFrame:
+    """``(key, target)``, the tokens to draw of each value: its share of the budget, but no more than it has."""
+    values = cells.groupBy("key").agg(*exprs("double(sum(tokens)) AS present"))
     if margin.shares is None:
-        weights = present**margin.exponent
+        values = values.withColumn("weight", F.pow("present", float(margin.exponent)))
     else:
-        weights = np.array([max(1 - sum(margin.shares.values()), 0), *margin.shares.values()])
-    is_whole = present == 0
+        shares = [(f"={value}", float(share)) for value, share in margin.shares.items()]
+        shares.append(("", max(1.0 - sum(margin.shares.values()), 0.0)))
+        weights = cells.sparkSession.createDataFrame(shares, "key string, weight double")
+        values = weights.join(values, "key", "left").fillna(0, "present")
+    values, rate = materialize(values), 0.0
+    # Each value that is taken whole leaves more for the others, so the rate rises until no further one is.
     while True:
-        rate = (budget - present[is_whole].sum()) / (weights[~is_whole].sum() or 1)
-        targets = np.where(is_whole, present, weights * rate)
-        if (targets <= present).all():
-            return targets
-        is_whole |= targets > present
+        is_whole = f"weight * {rate}D >= present"
+        taken, weight = values.selectExpr(f"sum(if({is_whole}, present, 0))", f"sum(if({is_whole}, 0, weight))").first()
+        if not weight or (budget - taken) / weight <= rate:
+            return values.selectExpr("key", f"least(weight * {rate}D, present) AS target")
+        rate = (budget - taken) / weight
+
+
+def _rake_collected(cells: DataFrame, targets: Sequence[DataFrame]) -> list[DataFrame]:
+    *keys, mass = cells.toArrow().columns
+    tables = [target.toArrow() for target in targets]
+    places = [pc.index_in(key, table["key"].combine_chunks()).to_numpy() for key, table in zip(keys, tables)]
+    factors, totals = rake(places, mass.to_numpy(), [table["target"].to_numpy() for table in tables])
+    return [
+        cells.sparkSession.createDataFrame(
+            table.append_column("factor", [factor]).append_column("expected", [expected.astype(float)])
+        )
+        for table, factor, expected in zip(tables, factors, totals)
+    ]
+
+
+def _rake_distributed(cells: DataFrame, targets: Sequence[DataFrame]) -> list[DataFrame]:
+    """The sweeps of ``rake`` as aggregations and joins. Each cell carries its factors, and none is collected."""
+    places = range(len(targets))
+    cells = cells.withColumns({f"factor_{place}": F.lit(1.0) for place in places})
+    corrected = f"least(factor * if(expected > 0, target / expected, 1), {_MAX_FACTOR}D)"
+    is_off = f"abs(expected - target) > {_TOKEN_TOLERANCE}D + {_TOLERANCE}D * target"
+
+    def totals(place: int) -> DataFrame:
+        sums = exprs(f"max(factor_{place}) AS factor", f"sum(tokens * {_probability(len(targets))}) AS expected")
+        return materialize(targets[place].join(cells.groupBy(*exprs(f"key_{place} AS key")).agg(*sums), "key", "left"))
+
+    for _ in range(_MAX_SWEEPS):
+        is_met = True
+        for place in places:
+            reached = totals(place)
+            is_met = is_met and reached.where(is_off).isEmpty()
+            cells = materialize(_with_factor(cells, with_exprs(reached, factor=corrected), place))
+        if is_met:
+            break
+    return [totals(place).fillna({"factor": 1.0, "expected": 0.0}) for place in places]
+
+
+def _with_factor(rows: DataFrame, factors: DataFrame, place: int) -> DataFrame:
+    key, factor = f"key_{place}", f"factor_{place}"
+    return lookup_join(rows.drop(factor), factors.select("key", "factor").toDF(key, factor), key).fillna(1.0, factor)
 
 
 def rake(
@@ -141,7 +193,7 @@ def rake(
         is_met = True
         for margin, target in enumerate(targets):
             reached = totals(margin)
-            is_met &= np.allclose(reached, target, rtol=_TOLERANCE)
+            is_met &= np.allclose(reached, target, rtol=_TOLERANCE, atol=_TOKEN_TOLERANCE)
             correction = np.divide(target, reached, out=np.ones(len(target)), where=reached > 0)
             factors[margin] = np.minimum(factors[margin] * correction, _MAX_FACTOR)
         if is_met:
@@ -154,13 +206,13 @@ def sample(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
 
     The draw is a hash of ``seed`` and ``doc_id``, so a repeated task, or any other partitioning, draws the same.
     Rows with equal ids share one draw, and a row without an id is drawn by all that it holds. A document without
-    tokens has the probability of its cell.
+    tokens has the probability of its cell, in which a value that had no tokens to fit has the factor 1.
     """
-    factors = [
-        F.get(F.lit(factor.tolist()), _place(F.col(column), named))
-        for column, named, factor in zip(mixture.columns, mixture.values, mixture.factors)
-    ]
-    probability = F.least(math.prod(factors, start=F.lit(1.0)), F.lit(1.0))
     content = F.when(F.isnull("doc_id"), F.to_json(F.struct("*")))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id").cast("long"), content), 11) / float(2**53)
-    return docs.withColumns({"probability": probability, "sampled": draw < probability})
+    rows = docs.select(F.struct("*").alias("doc"), draw.alias("draw"), *_keys(mixture.margins))
+    for place, factors in enumerate(mixture.factors):
+        rows = _with_factor(rows, factors, place)
+    probability = F.expr(_probability(len(mixture.margins)))
+    drawn = F.col("doc").withField("probability", probability).withField("sampled", F.col("draw") < probability)
+    return rows.select(drawn.alias("doc")).select("doc.*")

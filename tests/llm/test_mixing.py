@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from logweir.llm import mixing, queries
+from logweir.llm import mixing, queries, recipe
 from logweir.llm.mixing import Margin
 from tests.llm.corpora import ODD_TEXTS, prose, table, texts_table, with_clashes, words_of
 
@@ -49,8 +49,34 @@ def test_scarce_absent_unwanted_and_null_values(spark):
     assert [row.probability for row in mixing.sample(docs, mixture).collect()] == pytest.approx(
         [170 / 900, 1, 0, 170 / 900, 170 / 900]
     )
-    assert mixture.target_tokens[0].tolist() == pytest.approx([0, 170, 10, 0])
-    assert mixture.expected_tokens[0].tolist() == pytest.approx([0, 170, 10, 0])
+    fitted, tokens = mixture.factors[0].collect(), {"": 0, "=big": 170, "=tiny": 10, "=absent": 0}
+    assert {row.key: row.target for row in fitted} == pytest.approx(tokens)
+    assert {row.key: row.expected for row in fitted} == pytest.approx(tokens)
+
+
+def test_a_hot_source_gets_no_more_than_each_of_a_long_tail(spark):
+    rows = [(0, "hot", "en", 0, 100_000), *((doc_id, f"small{doc_id}", "en", 0, 100) for doc_id in range(1, 2001))]
+    docs = table(spark, rows, PROFILE)
+    result = mixing.sample(docs, mixing.fit(docs, recipe.MARGINS, recipe.KEEP_SHARE)).collect()
+    expected = tokens_by(result, "source", "probability")
+    assert expected["hot"] == pytest.approx(150_000 / 2001)
+    assert list(expected.values()) == pytest.approx([150_000 / 2001] * 2001)
+
+
+def test_raking_and_drawing_without_collecting_give_the_same(spark, tiny_limits):
+    sources, langs = {"hot": 9000, "": 3, None: 5, "small": 4}, {"en": 3, "de": 2, "fr": 1}
+    cells = [(source, lang, 0, size * part) for source, size in sources.items() for lang, part in langs.items()]
+    rows = [(doc_id, *cell) for doc_id, cell in enumerate([*cells, ("hot", "de", 0, 9), ("wordless", "en", 0, 0)])]
+    docs = with_clashes(table(spark, rows, PROFILE), "doc", "draw", "key_0", "factor_1")
+    margins = [Margin("source", exponent=0), Margin("lang", {"en": 0.4, "de": 0.3, "absent": 0.1})]
+    collected, distributed = (mixing.fit(docs, margins, 0.0005, local_bytes=limit) for limit in (10**6, 0))
+    for one, other in zip(collected.factors, distributed.factors):
+        assert sorted(map(tuple, other.collect())) == list(map(pytest.approx, sorted(map(tuple, one.collect()))))
+    drawn, budget = mixing.sample(docs, distributed), 0.0005 * sum(row[-1] for row in rows)
+    result = drawn.collect()
+    assert drawn.columns == [*docs.columns, "probability", "sampled"] and len(result) == len(rows)
+    equal = dict.fromkeys(sources, budget / 4) | {"wordless": 0}
+    assert tokens_by(result, "source", "probability") == pytest.approx(equal)
 
 
 def test_no_documents(spark):
