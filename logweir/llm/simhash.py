@@ -167,7 +167,8 @@ def _count_filter(
     meetings, granted = [], np.zeros(size, np.int64)
     for shift in range(0, 64, 8):
         # All of a shard share a byte that lies under its mask, so that one counts without being listed.
-        is_common = (masks >> shift) & 0xFF == 0xFF
+        # A pair is found only if it meets in a list, so the last byte that it needs is never granted.
+        is_common = ((masks >> shift) & 0xFF == 0xFF) & (granted < min_shared - 1)
         granted += is_common
         listed = np.flatnonzero(~is_common)
         keys = shards[listed] << 8 | (fingerprints[listed] >> shift) & 0xFF

@@ -58,6 +58,17 @@ def test_no_link_is_lost_when_crowded_shards_are_cut(spark, distance, shard_size
     assert groups_of(signed, edges) == groups_of(signed, close_pairs(signed, distance))
 
 
+def test_a_lone_pair_is_linked_in_a_shard_that_is_cut_four_times(spark):
+    draw, one = random.Random(0), 0x0123456789ABCDEF
+    other = one ^ (1 << 0 | 1 << 26 | 1 << 36)
+    # The crowd shares the pair's shard through three cuts. The fourth masks all five bytes in which the pair agrees.
+    crowd = {one ^ draw.getrandbits(64) & ~0xFFFFFF8000FFF000 for _ in range(600)}
+    values = [one, other, *(value for value in crowd if (value ^ one).bit_count() > 6)]
+    groups = groups_of(values, simhash.spanning_links(table(spark, zip(values), "fingerprint long")).collect())
+    assert len(values) > 512 and groups[one] == {one, other}
+    assert groups == groups_of(values, close_pairs(dict(zip(values, values)), 3))
+
+
 def test_one_row_of_each_group_stays(spark):
     rows = [(5, "a b c"), (2, "A  b c"), (2, "A  b c"), (None, "a b c"), (None, "x y z")]
     rows += [(7, None), (8, ""), (7, "k l")]
